@@ -1,0 +1,90 @@
+"""Changes to the stored sales: typed entries, corrections, purges and exports."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.entries import accepted_entries, check_entries, rejected_entries
+from tillbook.operators.merges import (
+    corrected_sales,
+    has_sales_key,
+    latest_corrections,
+    without_keys,
+)
+from tillbook.operators.performance import control_totals
+from tillbook.operators.stores import unlisted_stores
+from tillbook.schemas import SALES
+from tillbook.session import summary_frame
+from tillbook.sources.layouts import UNDATED, Layout
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Batch, DelimitedTable, Table
+from tillbook.sources.warehouse import Warehouse
+
+REJECTED_ENTRIES = "rejected_entries"
+KEYLESS_CORRECTIONS = "keyless_corrections"
+
+
+def ingest_entries(
+    warehouse: Warehouse,
+    entries: DataFrame,
+    batch: Batch | None = None,
+    into: Table | None = None,
+) -> DataFrame:
+    """Append the good entries to the sales (or ``into``), and set the bad ones aside.
+
+    Returns every entry with its verdict. The entries are parsed once for all three uses.
+    """
+    checked = materialize(check_entries(entries))
+    rejected = rejected_entries(checked)
+    warehouse.ensure(REJECTED_ENTRIES, rejected.schema).append(rejected, batch)
+    (into or warehouse.core_table(SALES)).append(accepted_entries(checked), batch)
+    return checked
+
+
+def apply_corrections(
+    warehouse: Warehouse, corrections: DataFrame, batch: Batch | None = None
+) -> None:
+    """Merge restatements into the sales. Applying the same ones again changes nothing."""
+    apply_latest_corrections(warehouse, latest_corrections(corrections), batch)
+
+
+def apply_latest_corrections(
+    warehouse: Warehouse, latest: DataFrame, batch: Batch | None = None
+) -> None:
+    """Merge one correction per key, rewriting only the months that are corrected.
+
+    Corrections without a full key are stored apart, each once.
+    """
+    latest = materialize(latest)
+    keyed = latest.where(has_sales_key())
+    apart = warehouse.ensure(KEYLESS_CORRECTIONS, latest.schema)
+    known = apart.read().select("correction_id")
+    apart.append(without_keys(latest.where(~has_sales_key()), known), batch)
+    warehouse.core_table(SALES).rewrite(lambda rows: corrected_sales(rows, keyed), keyed, batch)
+
+
+def delete_by_key(table: Table, keys: DataFrame) -> None:
+    """Delete from any table all rows that match a row of ``keys``. Unknown keys are no error."""
+    keys = materialize(keys.dropna())
+    if not keys.isEmpty():
+        table.rewrite(lambda rows: without_keys(rows, keys))
+
+
+def purge_unlisted_stores(table: Table, stores: DataFrame) -> None:
+    """Delete the rows of stores missing from the store list. Rows without a store stay."""
+    delete_by_key(table, unlisted_stores(table.read(), stores))
+
+
+def compact_by_year(table: Table) -> DataFrame:
+    """Rewrite a sales table into few files per year; returns each year's totals and file count."""
+    table.compact(Layout.YEAR)
+    files = summary_frame(table.spark, table.file_counts().items(), "year int, file_count bigint")
+    totals = control_totals(table.read().withColumn("year", Layout.YEAR.period()), "year")
+    sales_year = F.nullif("year", F.lit(UNDATED)).alias("sales_year")
+    return totals.join(files, "year").select(sales_year, "*").drop("year")
+
+
+def export_delimited(rows: DataFrame, location: str) -> DelimitedTable:
+    """Export rows as comma-delimited text. A rerun replaces the export once it is complete."""
+    export = DelimitedTable(rows.sparkSession, location)
+    export.overwrite(rows)
+    return export
