@@ -1,0 +1,12 @@
+"""Conditions on missing values."""
+
+import operator
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def known(*names: str) -> Column:
+    """Whether none of these columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

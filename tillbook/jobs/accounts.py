@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.jobs.sales import delete_by_key
+from tillbook.jobs.upkeep import delete_by_key
 from tillbook.operators.accounts import (
     granted_accounts,
     logins_to_delete,

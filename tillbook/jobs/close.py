@@ -6,21 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.jobs.corrections import KEYLESS_CORRECTIONS, apply_winners, standing_corrections
+from tillbook.jobs.entries import REJECTED_ENTRIES, ingest_entries
 from tillbook.jobs.load import load_lines, table_sizes
 from tillbook.jobs.publish import publish, publish_reports
 from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, merge_store_list
-from tillbook.jobs.sales import (
-    KEYLESS_CORRECTIONS,
-    REJECTED_ENTRIES,
-    apply_corrections,
-    ingest_entries,
-)
 from tillbook.operators.audits import file_defects, sales_defects
 from tillbook.operators.entries import accepted_entries, check_entries
-from tillbook.operators.merges import corrected_sales, latest_corrections
+from tillbook.operators.merges import corrected_sales
 from tillbook.schemas import FEATURES, SALES, SCHEMAS, STORES
-from tillbook.session import run_concurrently
+from tillbook.session import run_together
 from tillbook.sources.delimited import parse_lines
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 
@@ -61,17 +58,18 @@ def close_week(
         return Batch(f"close/{close_id}/{name}")
 
     def update_sales() -> None:
-        _note_expected_sales(warehouse, close_id, arrivals, step("expect"))
+        winners = materialize(standing_corrections(warehouse, arrivals.corrections))
+        _note_expected_sales(warehouse, close_id, arrivals, winners, step("expect"))
         load_lines(warehouse, SALES, arrivals.sales_lines, step("files"))
         ingest_entries(warehouse, arrivals.entries, step("entries"))
         # Corrections come last, so that they also reach the rows just added.
-        apply_corrections(warehouse, arrivals.corrections, step("corrections"))
+        apply_winners(warehouse, winners, step("corrections"))
 
     def update_surroundings() -> None:
         merge_features(warehouse, arrivals.feature_lines, step("features"))
         merge_store_list(warehouse, arrivals.store_lines, step("stores"))
 
-    run_concurrently(warehouse.spark, lambda update: update(), [update_sales, update_surroundings])
+    run_together(warehouse.spark, update_sales, update_surroundings)
     audits = {
         SALES_DEFECTS: sales_defects(warehouse.read(SALES), warehouse.read(STORES)),
         FILE_DEFECTS: file_defects(arrivals.sales_lines, SCHEMAS[SALES]),
@@ -88,7 +86,7 @@ def _fingerprint(sales: DataFrame) -> DataFrame:
 
 
 def _note_expected_sales(
-    warehouse: Warehouse, close_id: str, arrivals: Arrivals, batch: Batch
+    warehouse: Warehouse, close_id: str, arrivals: Arrivals, winners: DataFrame, batch: Batch
 ) -> None:
     """Before anything changes, record what the sales must come to. A rerun keeps that record."""
     enlarged = (
@@ -97,7 +95,7 @@ def _note_expected_sales(
         .unionByName(parse_lines(arrivals.sales_lines, SCHEMAS[SALES]))
         .unionByName(accepted_entries(check_entries(arrivals.entries)).drop("entry_id"))
     )
-    expected = _fingerprint(corrected_sales(enlarged, latest_corrections(arrivals.corrections)))
+    expected = _fingerprint(corrected_sales(enlarged, winners))
     entry = expected.withColumn("close_id", F.lit(close_id))
     warehouse.ensure(CLOSE_JOURNAL, entry.schema).append(entry, batch)
 

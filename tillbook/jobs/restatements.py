@@ -1,8 +1,8 @@
 """Deliveries that restate what is stored: feature files and later store lists."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.operators.merges import check_feature_lines, latest_features, unusable_lines, upsert
 from tillbook.operators.weeks import STORE_WEEK
 from tillbook.schemas import FEATURES, SCHEMAS, STORES
@@ -31,6 +31,6 @@ def merge_features(warehouse: Warehouse, lines: DataFrame, batch: Batch | None =
 
 def merge_store_list(warehouse: Warehouse, lines: DataFrame, batch: Batch | None = None) -> None:
     """Replace the entries of the stores that a later list names. Other stores stay listed."""
-    listed = parse_lines(lines, SCHEMAS[STORES]).where(F.col("store").isNotNull())
+    listed = parse_lines(lines, SCHEMAS[STORES]).where(known("store"))
     stores = warehouse.core_table(STORES)
     stores.rewrite(lambda stored: upsert(stored, listed, ["store"]), batch=batch)

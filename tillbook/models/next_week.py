@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DAYS_PER_WEEK, is_friday
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import clip, extrapolate, rounded_amount
 from tillbook.operators.factors import has_markdown, holiday_dates
 from tillbook.operators.weeks import STORE_WEEK, with_real_date
@@ -49,7 +50,7 @@ class NextWeekModel:
         training = examples.select(
             array_to_vector(F.array(*SIGNALS)).alias("features"),
             _excess(F.col("cents"), F.col("level")).alias("label"),
-        ).where(F.col("label").isNotNull())
+        ).where(known("label"))
         if training.isEmpty():
             return cls()
         fitted = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False).fit(
@@ -135,7 +136,7 @@ def holdout_forecasts(dated: DataFrame, features: DataFrame, holdout_days: int =
     (last_day,) = examples.agg(F.max(day)).first()
     held_out = day > (last_day or 0) - holdout_days
     model = NextWeekModel.fit(examples.where(~held_out))
-    return examples.where(held_out & F.col("rule_cents").isNotNull()).select(
+    return examples.where(held_out & known("rule_cents")).select(
         "store",
         "real_date",
         rounded_amount().alias("actual_sales"),

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import to_amount, whole_cents
 from tillbook.operators.factors import REPORTED_FACTORS, has_markdown, pair_weeks
 from tillbook.operators.weeks import STORE_WEEK
@@ -25,7 +26,7 @@ def factor_effects(weeks: DataFrame, features: DataFrame) -> DataFrame:
     if the data cannot tell the terms apart. Centring on each store's means removes the intercepts,
     so one pass reduces any number of stores to a five-by-five system.
     """
-    readings = features.dropna(subset=list(REPORTED_FACTORS)).select(
+    readings = features.where(known(*REPORTED_FACTORS)).select(
         *STORE_WEEK,
         *REPORTED_FACTORS,
         F.col("is_holiday").eqNullSafe(True).cast("double").alias("holiday"),

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import cached, run_concurrently
@@ -33,13 +33,15 @@ def segment_stores(dated: DataFrame, segments: int = 4, restarts: int = 8) -> Da
     """
     profiles = materialize(quarterly_profiles(dated))
     centres = _best_centres(profiles, segments, restarts)
-    distances = F.array(
-        *[sum((F.col(s) - x) ** 2 for s, x in zip(SHARES, centre, strict=True)) for centre in centres]
-    ).cast("array<double>")
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("segment", nearest.cast("int"))
 
 
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre, strict=True))
+
+
 def _best_centres(profiles: DataFrame, segments: int, restarts: int) -> list[list[float]]:
     count = profiles.count()
     if count == 0:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.fields import is_word
+from tillbook.functions.nulls import known
 from tillbook.operators.joins import join_lookup
 from tillbook.schemas import TEXT_WIDTHS
 
@@ -49,8 +50,8 @@ def login_outcomes(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each attempt's ``outcome`` and rights, and how many account rows have its login."""
     logins = accounts.groupBy("login").agg(F.count("*").alias("account_rows"))
     grants = accounts.groupBy("login", "credential").agg(_any_admin().alias("is_admin"))
-    known = join_lookup(attempts, logins, ["login"], "left")
-    matched = join_lookup(known, grants, ["login", "credential"], "left")
+    identified = join_lookup(attempts, logins, ["login"], "left")
+    matched = join_lookup(identified, grants, ["login", "credential"], "left")
     outcome = (
         F.when(F.col("account_rows").isNull(), "unknown_login")
         .when(F.col("is_admin").isNull(), "wrong_credential")
@@ -79,7 +80,7 @@ def denied_changes(entries: DataFrame, requests: DataFrame, accounts: DataFrame)
     return (
         join_lookup(authored, rights, ["author"], "left")
         .select(*authored.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .where(known("reason"))
     )
 
 
@@ -94,7 +95,7 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return (
         _of_kind(requests, ADD_REQUEST)
         .select("request_id", "requested_at", "requested_by", "login", _refusal().alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .where(known("reason"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.functions.dates import is_friday, parse_week_date
+from tillbook.functions.nulls import known
 from tillbook.operators.merges import SALES_KEY
 from tillbook.operators.stores import store_numbers
 from tillbook.operators.weeks import STORE_WEEK
@@ -49,7 +50,7 @@ def sales_defects(sales: DataFrame, stores: DataFrame) -> DataFrame:
     }
     chain_checks = {
         "null_store": rows_where(F.col("store").isNull()),
-        "unlisted_store": rows_where(F.col("store").isNotNull() & F.col("listed").isNull()),
+        "unlisted_store": rows_where(known("store") & F.col("listed").isNull()),
     }
 
     def fold(counts: DataFrame, keys: tuple[str, ...], checks: dict[str, Column]) -> DataFrame:
@@ -94,7 +95,7 @@ def week_mismatches(sales: DataFrame, features: DataFrame) -> DataFrame:
     """
 
     def tagged(rows: DataFrame, is_sale: bool) -> DataFrame:
-        keyed = rows.dropna(subset=list(STORE_WEEK))
+        keyed = rows.where(known(*STORE_WEEK))
         return keyed.select(*STORE_WEEK, "is_holiday", F.lit(is_sale).alias("is_sale"))
 
     sale, holiday = F.col("is_sale"), F.col("is_holiday")

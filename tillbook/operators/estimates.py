@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_week_date
+from tillbook.functions.nulls import known
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -12,7 +13,7 @@ def amount_quantiles(sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per department, posted amounts whose rank is within ``rank_error`` of each quantile."""
     sketch = F.percentile_approx("weekly_sales", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        sales.where(F.col("weekly_sales").isNotNull())
+        sales.where(known("weekly_sales"))
         .groupBy("dept")
         .agg(F.count("*").alias("value_count"), sketch.alias("quantiles"))
         .select(
@@ -31,7 +32,7 @@ def active_stores(sales: DataFrame, relative_error: float = 0.02) -> DataFrame:
     sold = (
         sales.where(F.col("weekly_sales") > 0)
         .select("store", "dept", F.trunc(parse_week_date(), "month").alias("month_start"))
-        .dropna()
+        .where(known("store", "dept", "month_start"))
     )
     return sold.groupingSets([["dept", "month_start"], ["dept"]], "dept", "month_start").agg(
         F.count("*").alias("row_count"),

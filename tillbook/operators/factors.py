@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     percent_change,
     rounded_amount,
@@ -44,13 +45,13 @@ def per_factor(**columns: dict[str, Column]) -> Column:
 
 def factor_means(features: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each known store's ``<factor>_mean`` over all its feature rows, with or without sales."""
-    known = features.where(F.col("store").isNotNull())
-    return known.groupBy("store").agg(*[stable_mean(f).alias(f"{f}_mean") for f in factors])
+    identified = features.where(known("store"))
+    return identified.groupBy("store").agg(*[stable_mean(f).alias(f"{f}_mean") for f in factors])
 
 
 def with_factor_means(features: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The readings of known stores beside the store's ``<factor>_mean``."""
-    readings = features.where(F.col("store").isNotNull()).select(*STORE_WEEK, *factors)
+    readings = features.where(known("store")).select(*STORE_WEEK, *factors)
     return join_lookup(readings, factor_means(features, factors), ["store"])
 
 
@@ -79,7 +80,8 @@ def holiday_dates(features: DataFrame) -> DataFrame:
     votes = features.groupBy("week_date").agg(
         F.count("is_holiday").alias("row_count"), F.count_if("is_holiday").alias("flagged")
     )
-    return with_real_date(votes).where(2 * F.col("flagged") > F.col("row_count")).select("real_date")
+    majority = votes.where(2 * F.col("flagged") > F.col("row_count"))
+    return with_real_date(majority).select("real_date")
 
 
 def pair_counts(features: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -99,7 +101,7 @@ def pair_counts(features: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 def pair_weeks(weeks: DataFrame, features: DataFrame) -> DataFrame:
     """One row per pair: the feature row with the week's ``cents``."""
-    readings = features.dropna(subset=list(STORE_WEEK))
+    readings = features.where(known(*STORE_WEEK))
     return join_lookup(readings, weeks.select(*STORE_WEEK, "cents"), STORE_WEEK, copies=1)
 
 
@@ -116,7 +118,7 @@ def correlations(weeks: DataFrame, features: DataFrame, factors: Sequence[str])
     """
 
     def moments(factor: str) -> list[Column]:
-        complete = F.col("cents").isNotNull() & F.col(factor).isNotNull()
+        complete = known("cents", factor)
         x, y = F.when(complete, F.col(factor)), F.when(complete, F.col("cents"))
         varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         # Spark's corr raises on a constant series in ANSI mode, so the division is done here.
@@ -178,7 +180,7 @@ def fill_forward(features: DataFrame, factors: Sequence[str]) -> DataFrame:
     had none and took an earlier one.
     """
     dates = with_real_date(
-        features.where(F.col("store").isNotNull())
+        features.where(known("store"))
         .groupBy(*STORE_WEEK)
         .agg(F.count("*").alias("row_count"), *[stable_mean(f).alias(f) for f in factors])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DAYS_PER_WEEK
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import extrapolate, rounded_amount, to_amount
 from tillbook.operators.weeks import STORE, latest_weeks, store_history
 
@@ -17,7 +18,7 @@ def last_two_weeks(weeks: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
         return F.max(F.when(F.col("seqnum") == seqnum, F.col(column)))
 
     return (
-        latest_weeks(weeks.dropna(subset=list(keys)), 2, keys)
+        latest_weeks(weeks.where(known(*keys)), 2, keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("week_count"),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     percent_change,
     rounded_amount,
@@ -77,7 +78,7 @@ def holiday_lifts(weeks: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     The flag belongs to the sales row: a week with mixed flags counts in full towards the baseline,
     but only its flagged rows count as holiday sales.
     """
-    return weeks.where(F.col("store").isNotNull()).groupBy(*keys).agg(*holiday_measures())
+    return weeks.where(known("store")).groupBy(*keys).agg(*holiday_measures())
 
 
 def markdown_report(weeks: DataFrame, features: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def lift_summary(lifts: DataFrame, cause: str) -> DataFrame:
 def lift_by_department(lifts: DataFrame, cause: str) -> DataFrame:
     """Lifts per store and department, summarized over the stores that run each department."""
     lift = f"{cause}_lift"
-    measured = lifts.where(F.col(lift).isNotNull())
+    measured = lifts.where(known(lift))
     return measured.groupBy("dept").agg(F.count("*").alias("store_count"), *_spread(lift))
 
 
@@ -134,7 +135,7 @@ def lift_by_store_type(lifts: DataFrame, stores: DataFrame, factors: Sequence[st
     return (
         lifts.join(store_types(stores), "store", "left")
         .select("store_type", per_factor(**{f: {"lift": F.col(f"{f}_lift")} for f in factors}))
-        .where(F.col("lift").isNotNull())
+        .where(known("lift"))
         .groupBy("store_type", "factor")
         .agg(
             F.count("*").alias("store_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_week_date
+from tillbook.functions.nulls import known
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.weeks import STORE_WEEK
@@ -27,7 +28,7 @@ def upsert(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def has_sales_key() -> Column:
     """Whether a correction names its store, department and week."""
-    return F.col("store").isNotNull() & F.col("dept").isNotNull() & F.col("week_date").isNotNull()
+    return known(*SALES_KEY)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -77,4 +78,4 @@ def latest_features(checked: DataFrame) -> DataFrame:
 
 def unusable_lines(checked: DataFrame) -> DataFrame:
     """The unusable feature lines as they were delivered, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).drop(*SCHEMAS[FEATURES].names)
+    return checked.where(known("reason")).drop(*SCHEMAS[FEATURES].names)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_week_date
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     CENTS_PER_UNIT,
     rounded_amount,
@@ -28,7 +29,7 @@ def store_averages(weeks: DataFrame) -> DataFrame:
 
 def above_average_weeks(weeks: DataFrame) -> DataFrame:
     """The week totals that lie strictly above the mean week of their known store."""
-    totals = weeks.dropna(subset=["store", "cents"]).select(*STORE_WEEK, "cents")
+    totals = weeks.where(known("store", "cents")).select(*STORE_WEEK, "cents")
     means = totals.groupBy("store").agg(F.avg("cents").alias("mean"))
     return join_lookup(totals, means, ["store"]).where(F.col("cents") > F.col("mean")).drop("mean")
 
@@ -43,7 +44,7 @@ def best_and_worst(stores: DataFrame, measure: str = "avg_sales") -> DataFrame:
     best = placed.where(F.col(measure) == F.col("highest")).select(
         F.col("store").alias("max_store"),
         F.col(measure).alias("max_performance"),
-        F.pmod(F.hash("store"), F.lit(_TIE_BLOCKS)).alias("block"),
+        F.hash("store").bitwiseAND(_TIE_BLOCKS - 1).alias("block"),
     )
     worst = placed.where(F.col(measure) == F.col("lowest")).select(
         F.col("store").alias("min_store"),
@@ -69,7 +70,7 @@ def rank_by_area(weeks: DataFrame, stores: DataFrame) -> DataFrame:
 def top_departments(sales: DataFrame, n: int) -> DataFrame:
     """Each store's ``n`` best-selling departments and their share of the store's sales."""
     departments = (
-        sales.dropna(subset=["store", "dept", "weekly_sales"])
+        sales.where(known("store", "dept", "weekly_sales"))
         .groupBy("store", "dept")
         .agg(whole_cents(F.sum(to_cents())).alias("cents"))
     )

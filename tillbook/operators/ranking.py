@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.operators.joins import join_lookup
 from tillbook.sources.scratch import materialize
 
@@ -68,7 +69,7 @@ def rank_descending(rows: DataFrame, group: str, value: str, rank: str) -> DataF
     Ties are counted first, so neither a large group nor a common value weighs on one task. Rows
     with a null value are left out.
     """
-    rows = materialize(rows.where(F.col(value).isNotNull()))
+    rows = materialize(rows.where(known(value)))
     ties = rows.groupBy(group, value).count()
     tie = F.struct(group, value).alias("_tie")
     ranks = with_rows_before(ties, group, [F.desc(value)], F.col("count")).select(

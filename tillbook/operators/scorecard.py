@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import rounded_amount, rounded_percent
 from tillbook.operators.factors import REPORTED_FACTORS
 from tillbook.operators.forecast import next_week
@@ -49,19 +50,20 @@ def scorecard(measures: DataFrame) -> DataFrame:
         rounded_percent(f"{cause}_lift").alias(f"{name}_change")
         for cause, name in CAUSE_NAMES.items()
     ]
-    known = measures.where(F.col("store").isNotNull())
-    return known.select("store", "avg_sales", *changes, "next_week_sales")
+    identified = measures.where(known("store"))
+    return identified.select("store", "avg_sales", *changes, "next_week_sales")
 
 
 def standard_reports(measures: DataFrame) -> dict[str, DataFrame]:
-    """The eleven standard reports by name."""
+    """The eleven standard reports by name. The null store has an average, but no lifts."""
     averages = measures.select("store", "avg_sales")
     reports = {
         "store_avg_sales": averages.orderBy("store"),
         "best_worst_store": best_and_worst(averages),
     }
+    identified = measures.where(known("store"))
     for cause, name in CAUSE_NAMES.items():
-        reports[f"{name}_lift_by_store"] = lift_by_store(measures, cause).orderBy("store")
-        reports[f"{name}_lift_summary"] = lift_summary(measures, cause)
+        reports[f"{name}_lift_by_store"] = lift_by_store(identified, cause).orderBy("store")
+        reports[f"{name}_lift_summary"] = lift_summary(identified, cause)
     reports["next_week_forecast"] = measures.where("has_forecast").select("store", *_FORECAST)
     return reports

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.nulls import known
 from tillbook.operators.ranking import top_per_group
 
 
 def store_numbers(rows: DataFrame) -> DataFrame:
     """The distinct known stores of any table."""
-    return rows.select("store").where(F.col("store").isNotNull()).distinct()
+    return rows.select("store").where(known("store")).distinct()
 
 
 def unlisted_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -18,12 +19,12 @@ def unlisted_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_types(stores: DataFrame) -> DataFrame:
     """Each listed store's ``store_type``: the least one, where its entries disagree."""
-    listed = stores.where(F.col("store").isNotNull())
+    listed = stores.where(known("store"))
     return listed.groupBy("store").agg(F.min("store_type").alias("store_type"))
 
 
 def store_areas(stores: DataFrame) -> DataFrame:
     """Each store's entry with the largest floor area. Stores without an area are left out."""
-    sized = stores.where(F.col("store").isNotNull() & (F.col("store_size") > 0))
+    sized = stores.where(known("store") & (F.col("store_size") > 0))
     order = [F.desc("store_size"), F.asc_nulls_last("store_type")]
     return top_per_group(sized, ["store"], order, 1, "entry").drop("entry")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DAYS_PER_WEEK, is_friday
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     extrapolate,
     percent_change,
@@ -58,7 +59,7 @@ def week_steps(dated: DataFrame) -> DataFrame:
 def chain_trend(weeks: DataFrame) -> DataFrame:
     """Chain-wide sales per date, the change on seven days before, and that change extended."""
     dates = with_real_date(
-        weeks.where(F.col("cents").isNotNull())
+        weeks.where(known("cents"))
         .groupBy("week_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -84,7 +85,7 @@ def same_store_growth(dated: DataFrame) -> DataFrame:
     now, then = whole_cents(F.sum("cents")), whole_cents(F.sum("earlier_cents"))
     return (
         dated.withColumn("earlier_cents", F.max("cents").over(year_before))
-        .where(F.col("earlier_cents").isNotNull())
+        .where(known("earlier_cents"))
         .groupBy("real_date")
         .agg(
             F.count("*").alias("store_count"),
@@ -98,7 +99,7 @@ def same_store_growth(dated: DataFrame) -> DataFrame:
 def missing_weeks(weeks: DataFrame) -> DataFrame:
     """The runs of Fridays on which a store reported nothing, between two on which it did."""
     day, previous = F.col("real_date"), F.col("previous")
-    reported = with_real_date(weeks.where(F.col("store").isNotNull())).where(is_friday(day))
+    reported = with_real_date(weeks.where(known("store"))).where(is_friday(day))
     return (
         reported.withColumn("previous", F.lag(day).over(store_history()))
         .where(F.datediff(day, previous) > DAYS_PER_WEEK)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_week_date
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import rounded_amount, to_cents
 from tillbook.operators.ranking import first_rows, top_per_group, with_rows_before
 
@@ -46,7 +47,7 @@ def add_up(totals: DataFrame, keys: Sequence[str] = STORE_WEEK) -> DataFrame:
 
 def dated_totals(sales: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     """``cents`` per key and ``real_date``, from rows with known keys, an amount and a real date."""
-    totals = week_totals(sales.dropna(subset=[*keys, "weekly_sales"]), keys)
+    totals = week_totals(sales.where(known(*keys, "weekly_sales")), keys)
     return with_real_date(totals).select(*keys, "real_date", "cents")
 
 
@@ -57,7 +58,7 @@ def with_real_date(groups: DataFrame) -> DataFrame:
     pushing the filter below the aggregate, where it would parse every row instead of every group.
     """
     real_date = F.when(F.col("row_count") > 0, parse_week_date())
-    return groups.withColumn("real_date", real_date).where(F.col("real_date").isNotNull())
+    return groups.withColumn("real_date", real_date).where(known("real_date"))
 
 
 def store_history() -> WindowSpec:

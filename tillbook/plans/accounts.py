@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs import accounts as jobs
 from tillbook.operators import accounts
 from tillbook.plans.inputs import working_copy
-from tillbook.schemas import ACCOUNT_REQUESTS, ACCOUNTS, ENTRIES, LOGIN_ATTEMPTS
+from tillbook.schemas import ACCOUNTS, ACCOUNT_REQUESTS, ENTRIES, LOGIN_ATTEMPTS
 from tillbook.sources.datasets import read_table, read_tables
 from tillbook.sources.tables import Batch
 

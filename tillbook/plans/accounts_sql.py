@@ -30,7 +30,8 @@ UNION ALL SELECT login, credential, false FROM account_requests WHERE {_VALID_AD
 
 DELETE_ACCOUNTS = """
 SELECT * FROM accounts
-ANTI JOIN (SELECT login FROM account_requests WHERE lower(request_kind) = 'deluser') USING (login)"""
+ANTI JOIN (SELECT login FROM account_requests WHERE lower(request_kind) = 'deluser')
+USING (login)"""
 
 REPLAY_ACCOUNT_REQUESTS = f"""
 WITH allowed AS (
@@ -41,4 +42,5 @@ added AS (
     UNION ALL SELECT login, credential, false, turn FROM allowed WHERE {_VALID_ADD})
 SELECT login, credential, is_admin FROM added a
 WHERE NOT EXISTS (
-    FROM allowed d WHERE lower(request_kind) = 'deluser' AND d.login = a.login AND d.turn > a.turn)"""
+    FROM allowed d
+    WHERE lower(request_kind) = 'deluser' AND d.login = a.login AND d.turn > a.turn)"""

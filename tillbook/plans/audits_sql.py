@@ -13,17 +13,16 @@ _ROW_CHECKS = {
     "unlisted_store": "store IS NOT NULL AND NOT EXISTS (FROM stores s WHERE s.store = d.store)",
 }
 
+_REPEAT_CHECKS = {"repeated_row": "*", "repeated_key": "store, dept, week_date"}
+
+_FAILING = {name: f"FROM dept_sales d WHERE {fails}" for name, fails in _ROW_CHECKS.items()} | {
+    name: f"SELECT {columns} FROM dept_sales EXCEPT ALL SELECT DISTINCT {columns} FROM dept_sales"
+    for name, columns in _REPEAT_CHECKS.items()
+}
+
 AUDIT_SALES_QUALITY = " UNION ALL ".join(
-    [
-        *(
-            f"SELECT '{name}' AS check_name, count(*) AS failed_rows FROM dept_sales d WHERE {fails}"
-            for name, fails in _ROW_CHECKS.items()
-        ),
-        """SELECT 'repeated_row',
-                  count(*) - count(DISTINCT (store, dept, week_date, weekly_sales, is_holiday))
-           FROM dept_sales""",
-        "SELECT 'repeated_key', count(*) - count(DISTINCT (store, dept, week_date)) FROM dept_sales",
-    ]
+    f"SELECT '{name}' AS check_name, count(*) AS failed_rows FROM ({rows})"
+    for name, rows in _FAILING.items()
 )
 
 _BAD_VALUE = " OR ".join(

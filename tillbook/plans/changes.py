@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import restatements, totals
-from tillbook.jobs.sales import apply_corrections, ingest_entries, purge_unlisted_stores
+from tillbook.jobs.corrections import apply_corrections
+from tillbook.jobs.entries import ingest_entries
+from tillbook.jobs.upkeep import purge_unlisted_stores
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.operators.forecast import next_week
 from tillbook.operators.weeks import week_totals

@@ -9,6 +9,7 @@ from tillbook.plans.inputs_sql import (
     factor_lifts,
     high_readings,
     holiday_lifts,
+    mean,
     real_date,
     rounded,
 )
@@ -32,7 +33,7 @@ FROM {high_readings(factor)} WHERE store IS NOT NULL QUALIFY is_high"""
 FILL_MISSING_FACTORS = f"""
 WITH own AS (
     SELECT store, {real_date()} AS real_date,
-           {", ".join(f"avg({exact(f)}) AS own_{f}" for f in _FACTORS)}
+           {", ".join(f"{mean(f)} AS own_{f}" for f in _FACTORS)}
     FROM store_features WHERE store IS NOT NULL AND real_date IS NOT NULL GROUP BY ALL),
 filled AS (
     SELECT *, {", ".join(f"last_value(own_{f} IGNORE NULLS) OVER past AS {f}" for f in _FACTORS)}

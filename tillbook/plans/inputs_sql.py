@@ -14,6 +14,11 @@ def exact(number: str) -> str:
     return f"CAST({number} AS DECIMAL(30, 6))"
 
 
+def mean(reading: str) -> str:
+    """The mean in decimal; that of equal readings is the reading, however many digits it has."""
+    return f"if(min({reading}) = max({reading}), min({reading}), avg({exact(reading)}))"
+
+
 def rounded(number: str, decimals: int = 2) -> str:
     """Rounded half away from zero in decimal, as a double."""
     return f"CAST(round(CAST({number} AS DECIMAL(38, {decimals + 6})), {decimals}) AS DOUBLE)"
@@ -39,8 +44,9 @@ def integer(text: str) -> str:
 
 def number(text: str) -> str:
     """Text as a finite double, else null."""
+    decimal = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
     return (
-        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f"CASE WHEN regexp_full_match({text}, '{decimal}')"
         f" AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"
     )
 

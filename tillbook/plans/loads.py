@@ -7,7 +7,7 @@ from tillbook.functions.numbers import rounded_amount, to_cents
 from tillbook.jobs.close import Arrivals, close_week
 from tillbook.jobs.load import FEEDS, load_lines, reload_table, row_counts
 from tillbook.jobs.publish import publish_from_files
-from tillbook.jobs.sales import export_delimited
+from tillbook.jobs.upkeep import export_delimited
 from tillbook.plans.inputs import sales, working_copy
 from tillbook.schemas import (
     CORRECTIONS,

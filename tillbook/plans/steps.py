@@ -83,7 +83,7 @@ def mean_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_sales_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and the lowest store average."""
     averages = performance.store_averages(store_weeks(spark, data_dir))
-    return averages.agg(F.max("avg_sales").alias("max_sales"), F.min("avg_sales").alias("min_sales"))
+    return averages.agg(F.max("avg_sales"), F.min("avg_sales")).toDF("max_sales", "min_sales")
 
 
 def averages_in_range(spark: SparkSession, data_dir: str) -> DataFrame:

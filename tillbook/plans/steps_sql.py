@@ -10,6 +10,7 @@ from tillbook.plans.inputs_sql import (
     exact,
     factor_lifts,
     holiday_lifts,
+    mean,
     numbered_weeks,
     real_date,
     rounded,
@@ -78,9 +79,9 @@ SELECT store, avg_sales, avg_sales = max_sales AS is_best, avg_sales = min_sales
 FROM ({AVERAGES_IN_RANGE}) WHERE avg_sales IN (max_sales, min_sales)"""
 
 FACTOR_MEANS = f"""
-SELECT store, avg({exact("fuel_price")}) AS fuel_price_mean,
-       avg({exact("temperature")}) AS temperature_mean,
-       avg({exact("unemployment")}) AS unemployment_mean
+SELECT store, {mean("fuel_price")} AS fuel_price_mean,
+       {mean("temperature")} AS temperature_mean,
+       {mean("unemployment")} AS unemployment_mean
 FROM store_features WHERE store IS NOT NULL GROUP BY store"""
 
 FUEL_PAIRS = f"""

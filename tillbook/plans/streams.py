@@ -15,14 +15,14 @@ ENTERED_SALES = "entered_sales"
 def stream_load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales lines as they arrive; returns the stored table's control totals per file."""
     warehouse, lines = working_copy(spark, data_dir), stream_table(spark, data_dir, SALES_LINES)
-    ingest.start_file_load(warehouse, lines, DELIVERED_SALES).awaitTermination()
+    ingest.start_file_load(warehouse, lines, into=DELIVERED_SALES).awaitTermination()
     return control_totals(warehouse.read(DELIVERED_SALES), "file_name")
 
 
 def stream_ingest_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate entries as they arrive; returns the stored table of accepted ones."""
     warehouse, entries = working_copy(spark, data_dir), stream_table(spark, data_dir, ENTRIES)
-    ingest.start_entry_ingest(warehouse, entries, ENTERED_SALES).awaitTermination()
+    ingest.start_entry_ingest(warehouse, entries, into=ENTERED_SALES).awaitTermination()
     return warehouse.read(ENTERED_SALES)
 
 

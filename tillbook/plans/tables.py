@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs.load import FEEDS, load_lines, table_sizes
-from tillbook.jobs.sales import export_delimited, purge_unlisted_stores
+from tillbook.jobs.upkeep import export_delimited, purge_unlisted_stores
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.plans.inputs import features, stores, working_copy
 from tillbook.plans.loads import restore_delivery

@@ -39,6 +39,11 @@ def run_concurrently(
         return [future.result() for future in started]
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for a few different actions."""
+    return run_concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block of actions. Lineage is kept, so lost blocks are recomputed."""

@@ -89,7 +89,7 @@ class Table:
         if latest.schema is None:
             self._commit(latest, (), schema=schema.toNullable().jsonValue(), layout=layout)
         elif not if_absent:
-            raise TableExistsError(self._folder.location)
+            raise TableExistsError(f"There is already a table at {self._folder.location}")
 
     def drop(self, if_present: bool = False) -> None:
         """Drop the table with its rows and its record of batches."""
@@ -229,7 +229,7 @@ class Table:
     def _live(self) -> _Version:
         version = self._latest()
         if version.schema is None:
-            raise TableMissingError(self._folder.location)
+            raise TableMissingError(f"There is no table at {self._folder.location}")
         return version
 
     def _commit(

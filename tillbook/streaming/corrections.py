@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_week_date
-from tillbook.jobs.sales import apply_latest_corrections
+from tillbook.jobs.corrections import apply_winners
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.merges import latest_corrections, upsert
 from tillbook.sources.layouts import Layout
@@ -26,7 +26,7 @@ def start_correction_merge(
     correction only brings the standing winner up again, and merging that changes nothing.
     """
     winners = latest_corrections(corrections)
-    return start_stream(warehouse, "correction_merge", winners, apply_latest_corrections, every)
+    return start_stream(warehouse, "correction_merge", winners, apply_winners, every)
 
 
 def start_daily_figures(

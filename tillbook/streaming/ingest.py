@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.jobs.sales import ingest_entries
+from tillbook.jobs.entries import ingest_entries
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.schemas import SALES, SCHEMAS
 from tillbook.sources.delimited import parse_lines
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start_stream
 
@@ -19,7 +19,7 @@ def _target(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
 
 
 def start_file_load(
-    warehouse: Warehouse, lines: DataFrame, into: str = SALES, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, into: str = SALES
 ) -> StreamingQuery:
     """Append one typed sales row for every line of a stream of file lines.
 
@@ -27,13 +27,15 @@ def start_file_load(
     """
     sales = parse_lines(lines, SCHEMAS[SALES], keep=["file_name"])
     table = _target(warehouse, into, sales)
-    return start_stream(
-        warehouse, f"files_to_{into}", sales, lambda _, rows, batch: table.append(rows, batch), every
-    )
+
+    def append(_: Warehouse, rows: DataFrame, batch: Batch) -> None:
+        table.append(rows, batch)
+
+    return start_stream(warehouse, f"files_to_{into}", sales, append, every)
 
 
 def start_entry_ingest(
-    warehouse: Warehouse, entries: DataFrame, into: str = SALES, every: str | None = None
+    warehouse: Warehouse, entries: DataFrame, every: str | None = None, into: str = SALES
 ) -> StreamingQuery:
     """Append good entries to a table and bad ones to the quarantine, each to exactly one.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.nulls import known
 from tillbook.functions.numbers import rounded_amount
 from tillbook.operators.forecast import next_week
 from tillbook.operators.joins import join_lookup
@@ -56,7 +57,7 @@ def update_store_averages(warehouse: Warehouse, sales: DataFrame, batch: Batch)
         return add_up(sums, STORE).withColumn("avg_sales", mean)
 
     weeks = materialize(_week_cents(sales))
-    with_amount = weeks.where(F.col("cents").isNotNull()).select(*STORE_WEEK)
+    with_amount = weeks.where(known("cents")).select(*STORE_WEEK)
     counted = warehouse.ensure(f"{LIVE_AVERAGES}_weeks", with_amount.schema, Layout.MONTH)
     fresh = with_amount.subtract(counted.read(counted.periods_of(weeks)))
     added = weeks.select("store", "cents", F.lit(0).alias("week_count")).unionByName(
@@ -81,7 +82,7 @@ def update_forecasts(warehouse: Warehouse, sales: DataFrame, batch: Batch) -> No
     Two weeks per store are all there is to remember. A week that two later ones have overtaken
     never comes back, and one that ends among the latest two was there from its first row on.
     """
-    weeks = _week_cents(sales.where(F.col("store").isNotNull()))
+    weeks = _week_cents(sales.where(known("store")))
     latest = warehouse.ensure(f"{LIVE_FORECASTS}_weeks", weeks.schema)
     latest.rewrite(lambda old: latest_weeks(add_up(old.unionByName(weeks)), 2), batch=batch)
     warehouse.table(LIVE_FORECASTS).overwrite(next_week(latest.read()))
@@ -102,9 +103,9 @@ def start_factor_lift(
     arrivals = sales.withColumn("is_sale", F.lit(True)).unionByName(
         readings, allowMissingColumns=True
     )
-    known = arrivals.where(F.col("store").isNotNull()).drop("dept")
+    identified = arrivals.where(known("store")).drop("dept")
     update = partial(_update_factor_lift, factor=factor)
-    return start_stream(warehouse, live_lift_table(factor), known, update, every)
+    return start_stream(warehouse, live_lift_table(factor), identified, update, every)
 
 
 def _update_factor_lift(
