@@ -6,10 +6,10 @@ from pathlib import Path
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, file_lines, frame, rows_of
 from tillbook.jobs.upkeep import export_delimited
-from tillbook.schemas import ACCOUNTS, SALES, SCHEMAS
-from tillbook.sources.delimited import parse_lines, read_csv, read_lines
+from tillbook.schemas import ACCOUNTS, SALES, SALES_LINES, SCHEMAS
+from tillbook.sources.delimited import LINE_END, parse_lines, read_csv, read_lines, write_lines
 from tillbook.sources.tables import DelimitedTable
 
 # Faulty lines made up for the test, and the row that each becomes.
@@ -38,6 +38,13 @@ def test_every_line_of_every_file_becomes_one_row(spark, tmp_path):
     assert_same_rows(typed, [(name, *row) for name in names for row in LINES.values()])
 
 
+def test_archived_lines_are_restored_exactly(spark, tmp_path):
+    lines = ["\N{BYTE ORDER MARK}1,2", "\N{BYTE ORDER MARK}", "a\rb\r", "", *LINES, ""]
+    folder = str(tmp_path / "restored")
+    write_lines(frame(spark, SALES_LINES, file_lines(*lines)).coalesce(1), folder)
+    assert_same_rows(read_lines(spark, folder, LINE_END).select("raw_line"), zip(lines))
+
+
 def test_quoted_files_may_have_a_header(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('a,b,c,d,e\n1,"2","week ""5"", 2010",3.5,TRUE\n1,x\n')
     assert_same_rows(

@@ -216,7 +216,7 @@ def test_a_close_stopped_several_times_ends_like_one_that_was_not(
         with stop_after(changes):
             close.close_week(Warehouse(spark, location), "week 1", arrivals)
     warehouse = Warehouse(spark, location)
-    record = {name: rows for _, name, rows in rows_of(close.close_week(warehouse, "week 1", arrivals))}
+    record = dict(rows_of(close.close_week(warehouse, "week 1", arrivals).drop("section")))
 
     enlarged = f"{tables_sql.APPEND_ENTRIES} UNION ALL {loads_sql.LOAD_SALES_FILE}"
     enlarged_dir = write_dataset(

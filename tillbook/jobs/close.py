@@ -13,7 +13,8 @@ from tillbook.jobs.publish import publish, publish_reports
 from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, merge_store_list
 from tillbook.operators.audits import file_defects, sales_defects
 from tillbook.operators.entries import accepted_entries, check_entries
-from tillbook.operators.merges import corrected_sales
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.merges import corrected_keys, restated_sales, without_keys
 from tillbook.schemas import FEATURES, SALES, SCHEMAS, STORES
 from tillbook.session import run_together
 from tillbook.sources.delimited import parse_lines
@@ -95,7 +96,8 @@ def _note_expected_sales(
         .unionByName(parse_lines(arrivals.sales_lines, SCHEMAS[SALES]))
         .unionByName(accepted_entries(check_entries(arrivals.entries)).drop("entry_id"))
     )
-    expected = _fingerprint(corrected_sales(enlarged, winners))
+    kept = without_keys(enlarged, broadcast_if_small(corrected_keys(winners)))
+    expected = _fingerprint(kept.unionByName(restated_sales(winners)))
     entry = expected.withColumn("close_id", F.lit(close_id))
     warehouse.ensure(CLOSE_JOURNAL, entry.schema).append(entry, batch)
 

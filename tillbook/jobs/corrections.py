@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from tillbook.jobs.upkeep import replace_keys
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.merges import (
     SALES_KEY,
-    corrected_sales,
+    corrected_keys,
     has_sales_key,
     latest_corrections,
+    restated_sales,
     without_keys,
 )
 from tillbook.schemas import CORRECTIONS, SALES, SCHEMAS
@@ -52,7 +54,7 @@ def apply_winners(warehouse: Warehouse, winners: DataFrame, batch: Batch | None
     apart = warehouse.ensure(KEYLESS_CORRECTIONS, SCHEMAS[CORRECTIONS])
     run_together(
         warehouse.spark,
-        lambda: sales.rewrite(lambda rows: corrected_sales(rows, keyed), keyed, batch),
+        lambda: replace_keys(sales, corrected_keys(winners), restated_sales(winners), batch),
         lambda: applied.append(keyed, batch),
         lambda: apart.append(without_keys(keyless, apart.read().select("correction_id")), batch),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.entries import accepted_entries, check_entries, rejected_entries
 from tillbook.schemas import SALES
+from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
@@ -23,6 +24,11 @@ def ingest_entries(
     """
     checked = materialize(check_entries(entries))
     rejected = rejected_entries(checked)
-    warehouse.ensure(REJECTED_ENTRIES, rejected.schema).append(rejected, batch)
-    (into or warehouse.core_table(SALES)).append(accepted_entries(checked), batch)
+    sales = into or warehouse.core_table(SALES)
+    apart = warehouse.ensure(REJECTED_ENTRIES, rejected.schema)
+    run_together(
+        warehouse.spark,
+        lambda: sales.append(accepted_entries(checked), batch),
+        lambda: apart.append(rejected, batch),
+    )
     return checked

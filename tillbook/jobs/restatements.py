@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.nulls import known
-from tillbook.operators.merges import check_feature_lines, latest_features, unusable_lines, upsert
+from tillbook.functions.columns import known
+from tillbook.jobs.upkeep import replace_keys
+from tillbook.operators.merges import check_feature_lines, latest_features, unusable_lines
+from tillbook.operators.stores import store_numbers
 from tillbook.operators.weeks import STORE_WEEK
 from tillbook.schemas import FEATURES, SCHEMAS, STORES
+from tillbook.session import run_together
 from tillbook.sources.delimited import parse_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch
@@ -23,14 +26,17 @@ def merge_features(warehouse: Warehouse, lines: DataFrame, batch: Batch | None =
     checked = materialize(check_feature_lines(lines))
     unusable = unusable_lines(checked)
     apart = warehouse.ensure(UNUSABLE_FEATURE_LINES, unusable.schema)
-    apart.append(unusable.subtract(apart.read()), batch)
-    latest = materialize(latest_features(checked))
-    features = warehouse.core_table(FEATURES)
-    features.rewrite(lambda stored: upsert(stored, latest, STORE_WEEK), latest, batch)
+
+    def upsert() -> None:
+        latest = materialize(latest_features(checked))
+        replace_keys(warehouse.core_table(FEATURES), latest.select(*STORE_WEEK), latest, batch)
+
+    run_together(
+        warehouse.spark, upsert, lambda: apart.append(unusable.subtract(apart.read()), batch)
+    )
 
 
 def merge_store_list(warehouse: Warehouse, lines: DataFrame, batch: Batch | None = None) -> None:
     """Replace the entries of the stores that a later list names. Other stores stay listed."""
     listed = parse_lines(lines, SCHEMAS[STORES]).where(known("store"))
-    stores = warehouse.core_table(STORES)
-    stores.rewrite(lambda stored: upsert(stored, listed, ["store"]), batch=batch)
+    replace_keys(warehouse.core_table(STORES), store_numbers(listed), listed, batch)

@@ -1,23 +1,39 @@
-"""Upkeep of stored tables: deleting by key, compacting and exporting."""
+"""Upkeep of stored tables: replacing and deleting by key, compacting and exporting."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
+from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.merges import without_keys
 from tillbook.operators.performance import control_totals
 from tillbook.operators.stores import unlisted_stores
 from tillbook.session import summary_frame
 from tillbook.sources.layouts import UNDATED, Layout
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DelimitedTable, Table
+from tillbook.sources.tables import Batch, DelimitedTable, Table
+
+
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame | None, batch: Batch | None = None
+) -> None:
+    """In one step, delete every stored row that matches one of the distinct ``keys``, and add rows.
+
+    Only the periods that the keys fall in are rewritten. Keys that are few enough are broadcast,
+    and the stored rows then go from their old files to new ones without any shuffle.
+    """
+    small = fits_broadcast(keys)
+    delete = partial(without_keys, keys=F.broadcast(keys) if small else keys)
+    table.rewrite(delete, touching=keys, batch=batch, adding=rows, regroup=not small)
 
 
 def delete_by_key(table: Table, keys: DataFrame) -> None:
     """Delete from any table all rows that match a row of ``keys``. Unknown keys are no error."""
-    keys = materialize(keys.where(known(*keys.columns)))
+    keys = materialize(keys.where(known(*keys.columns)).distinct())
     if not keys.isEmpty():
-        table.rewrite(lambda rows: without_keys(rows, keys))
+        replace_keys(table, keys, None)
 
 
 def purge_unlisted_stores(table: Table, stores: DataFrame) -> None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import clip, rounded_amount, to_amount, to_cents
 from tillbook.operators.factors import holiday_dates
 from tillbook.operators.joins import DEFAULT_COPIES, join_lookup
@@ -88,7 +88,7 @@ def _with_index(rows: DataFrame, indices: dict[tuple[str, ...], DataFrame]) -> D
 def holdout_forecasts(sales: DataFrame, features: DataFrame, holdout_days: int = 91) -> DataFrame:
     """Train on all but the last ``holdout_days``, and forecast all of those weeks at once."""
     usable = sales.where(known(*STORE_DEPT, "weekly_sales"))
-    dates = with_real_date(usable.groupBy("week_date").agg(F.count("*").alias("row_count")))
+    dates = with_real_date(usable.select("week_date").distinct())
     holidays = holiday_dates(features).withColumn("holiday", F.lit(True))
     calendar = materialize(dates.join(holidays, "real_date", "left").fillna({"holiday": False}))
     day = F.unix_date("real_date")

@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import DAYS_PER_WEEK, is_friday
-from tillbook.functions.nulls import known
 from tillbook.functions.numbers import clip, extrapolate, rounded_amount
 from tillbook.operators.factors import has_markdown, holiday_dates
 from tillbook.operators.weeks import STORE_WEEK, with_real_date
@@ -71,10 +71,8 @@ def _excess(value: Column, level: Column) -> Column:
 
 def _with_plans(dated: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``holiday`` and ``markdown``, each 1 or 0, without dropping or doubling a week."""
-    promoted = features.where(has_markdown()).groupBy(*STORE_WEEK).count()
-    markdowns = with_real_date(promoted.withColumnRenamed("count", "row_count")).select(
-        "store", "real_date", F.lit(1.0).alias("markdown")
-    )
+    promoted = features.where(has_markdown()).select(*STORE_WEEK).distinct()
+    markdowns = with_real_date(promoted).select("store", "real_date", F.lit(1.0).alias("markdown"))
     # One row per date at most: the calendar bounds this broadcast.
     holidays = F.broadcast(holiday_dates(features).withColumn("holiday", F.lit(1.0)))
     return (

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import to_amount, whole_cents
 from tillbook.operators.factors import REPORTED_FACTORS, has_markdown, pair_weeks
 from tillbook.operators.weeks import STORE_WEEK

@@ -19,27 +19,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Mean totals within a tenth of a cent count as equally far from the overall mean.
 _TIE_CENTS = 0.1
-# The sizes up to which numpy draws fastest by shuffling, and at all without replacement.
-_SHUFFLE_LIMIT = 5_000
-_HYPERGEOMETRIC_LIMIT = 10**9
+# Up to this many pairs are simply shuffled; their positions fit in a byte.
+_SHUFFLED_PAIRS = 255
+# numpy cannot draw without replacement from more.
+_HYPERGEOMETRIC_PAIRS = 10**9
+
+_shuffles_by_shape: dict[tuple[int, int], np.ndarray] = {}
 
 
 def lift_significance(
     weeks: DataFrame,
     features: DataFrame,
     factor: str,
-    draws: int = 1000,
+    draws: int = 2500,
     outlying_totals: int = 256,
 ) -> DataFrame:
     """Per store, the ``p_value`` of the lift of its high pairs, from ``draws`` random subsets.
 
     It estimates how often a random subset of as many pairs has a mean total as far from the
-    overall mean, either way. The draws are seeded by the store, so reruns agree.
+    overall mean, either way. The draws are seeded, so reruns agree.
 
     Every pair counts, yet no task holds all pairs of a large store. Spark reduces each store to
     its ``outlying_totals`` most extreme distinct totals, which are drawn one by one, and the
     moments of the others. None of those can dominate their sum, so it is drawn as a normal
-    variate. A store with up to five years of weeks has no others.
+    variate. A store with four years of weeks has no others.
     """
     cents, pairs, high = F.col("cents"), F.col("pairs"), F.col("high")
     totals = materialize(
@@ -78,22 +81,43 @@ def lift_significance(
 
 
 def _p_value(store: dict, draws: int) -> float:
-    random = np.random.default_rng(store["store"] % 2**64)
     total, high = store["pair_count"], store["high_count"]
     deviations, counts = np.array(store["deviation"]), np.array(store["pairs"])
-    others = total - int(counts.sum())
-    # A subset and its complement deviate by the same sum, so the smaller of the two is drawn.
-    drawn = _draw_counts(random, np.append(counts, others), min(high, total - high), draws)
-    sums = drawn[:, :-1] @ deviations
+    if counts.sum() == total <= _SHUFFLED_PAIRS:
+        sums = (_shuffles(total, draws) < high) @ np.repeat(deviations, counts)
+    else:
+        squares = store["squares"] - total * store["mean"] ** 2
+        # A subset and its complement deviate by the same sum, so the smaller of the two is drawn.
+        sums = _subset_sums(deviations, counts, total, squares, min(high, total - high), draws)
+    observed = abs(store["high_mean"] - store["mean"])
+    return float(np.mean(np.abs(sums) / high >= observed - _TIE_CENTS))
+
+
+def _shuffles(size: int, draws: int) -> np.ndarray:
+    """Random orders of ``size`` pairs. Most stores have equally many, and share them."""
+    if (size, draws) not in _shuffles_by_shape:
+        orders = np.tile(np.arange(size, dtype=np.uint8), (draws, 1))
+        _shuffles_by_shape[size, draws] = np.random.default_rng(size).permuted(orders, axis=1)
+    return _shuffles_by_shape[size, draws]
+
+
+def _subset_sums(
+    deviations: np.ndarray, counts: np.ndarray, total: int, squares: float, size: int, draws: int
+) -> np.ndarray:
+    """Summed deviations of random subsets of ``size`` pairs, for a store of any size.
+
+    ``counts`` pairs have the listed ``deviations``. Of the others, all that is known is that the
+    deviations of all ``total`` pairs sum to zero, and their squares to ``squares``.
+    """
+    random, others = np.random.default_rng(total), total - int(counts.sum())
+    drawn = _draw_counts(random, np.append(counts, others), size, draws)
+    sums, taken = drawn[:, :-1] @ deviations, drawn[:, -1]
     if others:
         mean = -(counts @ deviations) / others
-        squares = store["squares"] - total * store["mean"] ** 2 - counts @ deviations**2
-        variance = max(squares / others - mean**2, 0.0)
-        taken = drawn[:, -1]
+        variance = max((squares - counts @ deviations**2) / others - mean**2, 0.0)
         spread = np.sqrt(variance * taken * np.maximum(others - taken, 0) / max(others - 1, 1))
         sums += random.normal(taken * mean, spread)
-    observed = abs(store["high_mean"] - store["mean"])
-    return float(np.mean(np.abs(sums) / high >= observed - _TIE_CENTS))
+    return sums
 
 
 def _draw_counts(
@@ -101,11 +125,10 @@ def _draw_counts(
 ) -> np.ndarray:
     """For each random subset of ``size`` pairs, how many it takes from each of ``counts``."""
     total = int(counts.sum())
-    if total < _HYPERGEOMETRIC_LIMIT:
-        method = "count" if total <= _SHUFFLE_LIMIT else "marginals"
-        return random.multivariate_hypergeometric(counts, size, draws, method)
+    if total < _HYPERGEOMETRIC_PAIRS:
+        return random.multivariate_hypergeometric(counts, size, draws)
     # Among a billion pairs, a small subset is as good as drawn with replacement, and a large one
     # as good as drawn by an independent coin for each pair.
-    if size <= _SHUFFLE_LIMIT:
+    if size * size <= total:
         return random.multinomial(size, counts / total, draws)
     return random.binomial(counts, size / total, (draws, len(counts)))

@@ -8,8 +8,8 @@ always reduced to one row per key before anything is joined to it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.fields import is_word
-from tillbook.functions.nulls import known
 from tillbook.operators.joins import join_lookup
 from tillbook.schemas import TEXT_WIDTHS
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import is_friday, parse_week_date
-from tillbook.functions.nulls import known
 from tillbook.operators.merges import SALES_KEY
 from tillbook.operators.stores import store_numbers
 from tillbook.operators.weeks import STORE_WEEK

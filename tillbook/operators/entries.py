@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import computed_once
 from tillbook.functions.dates import parse_week_date
 from tillbook.functions.fields import parse_flag, parse_integer, parse_number
 
@@ -30,11 +31,10 @@ def check_entries(entries: DataFrame) -> DataFrame:
     fault. Anything typed after the fifth value is a remark and is ignored.
     """
     tokens = F.split("entry_text", _SEPARATOR, len(_VALUES) + 1)
-    typed = entries.withColumn("_tokens", tokens).withColumns(
-        {name: read(F.get("_tokens", i)) for i, (name, (read, _)) in enumerate(_VALUES.items())}
-    )
+    values = {name: read(F.get("tokens", i)) for i, (name, (read, _)) in enumerate(_VALUES.items())}
+    typed = entries.withColumn("tokens", tokens).select("*", computed_once(**values))
     reason = F.when(F.col("entry_text").isNull(), "the entry has no text").when(
-        F.size("_tokens") < len(_VALUES), f"the entry has fewer than {len(_VALUES)} values"
+        F.size("tokens") < len(_VALUES), f"the entry has fewer than {len(_VALUES)} values"
     )
     for name, (_, expected) in _VALUES.items():
         reason = reason.when(F.col(name).isNull(), f"{name} is not {expected}")

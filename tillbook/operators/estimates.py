@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_week_date
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
+from tillbook.operators.weeks import with_real_date
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -29,12 +29,9 @@ def active_stores(sales: DataFrame, relative_error: float = 0.02) -> DataFrame:
 
     The estimate is a function of the set of stores alone, so repeated rows cannot move it.
     """
-    sold = (
-        sales.where(F.col("weekly_sales") > 0)
-        .select("store", "dept", F.trunc(parse_week_date(), "month").alias("month_start"))
-        .where(known("store", "dept", "month_start"))
-    )
-    return sold.groupingSets([["dept", "month_start"], ["dept"]], "dept", "month_start").agg(
+    sold = with_real_date(sales.where(known("store", "dept") & (F.col("weekly_sales") > 0)))
+    monthly = sold.withColumn("month_start", F.trunc("real_date", "month"))
+    return monthly.groupingSets([["dept", "month_start"], ["dept"]], "dept", "month_start").agg(
         F.count("*").alias("row_count"),
         F.approx_count_distinct("store", relative_error).alias("active_stores"),
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import (
     percent_change,
     rounded_amount,
@@ -77,11 +77,8 @@ def holiday_dates(features: DataFrame) -> DataFrame:
 
     A chain-wide calendar is not thrown off by one store's missing or mistaken flag.
     """
-    votes = features.groupBy("week_date").agg(
-        F.count("is_holiday").alias("row_count"), F.count_if("is_holiday").alias("flagged")
-    )
-    majority = votes.where(2 * F.col("flagged") > F.col("row_count"))
-    return with_real_date(majority).select("real_date")
+    votes = features.groupBy("week_date").agg(F.avg(F.col("is_holiday").cast("int")).alias("share"))
+    return with_real_date(votes.where(F.col("share") > 0.5)).select("real_date")
 
 
 def pair_counts(features: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -179,11 +176,8 @@ def fill_forward(features: DataFrame, factors: Sequence[str]) -> DataFrame:
     A date's own value is the mean of its readings. ``carried_count`` says how many of the factors
     had none and took an earlier one.
     """
-    dates = with_real_date(
-        features.where(known("store"))
-        .groupBy(*STORE_WEEK)
-        .agg(F.count("*").alias("row_count"), *[stable_mean(f).alias(f) for f in factors])
-    )
+    weeks = features.where(known("store")).groupBy(*STORE_WEEK)
+    dates = with_real_date(weeks.agg(*[stable_mean(factor).alias(factor) for factor in factors]))
     filled = {f: F.last(f, ignorenulls=True).over(store_history()) for f in factors}
     carried = sum((F.col(f).isNull() & filled[f].isNotNull()).cast("int") for f in factors)
     return dates.select(

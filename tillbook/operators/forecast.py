@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import DAYS_PER_WEEK
-from tillbook.functions.nulls import known
 from tillbook.functions.numbers import extrapolate, rounded_amount, to_amount
 from tillbook.operators.weeks import STORE, latest_weeks, store_history
 

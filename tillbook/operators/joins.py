@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_COPIES = 8
+BROADCAST_BYTES = 64 * 1024**2
 
+_BYTES_PER_VALUE = 16
 _SALT = "_salt"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured now, take no more than ``BROADCAST_BYTES``.
+
+    Spark learns the size of a derived table only after it has begun to shuffle the other side of
+    the join. Where that side is a whole stored table, measuring first is worth a small job.
+    """
+    texts = [F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string"]
+    fixed = F.count("*") * _BYTES_PER_VALUE * len(rows.columns)
+    sizes = rows.agg(fixed, *map(F.sum, texts)).first()
+    return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if ``fits_broadcast`` finds them small enough."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _planned_as_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is under the session's broadcast threshold. Runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -30,8 +55,12 @@ def join_lookup(
 
     Pass ``copies=1`` for a lookup too large to replicate; the second way still applies.
     """
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
-    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    joined = salted.join(replicated, [*keys, _SALT], how)
-    added = [name for name in joined.columns if name not in salted.columns]
+    # Spark's estimate would not count the copies, so it would broadcast them all.
+    if copies > 1 and _planned_as_broadcast(lookup):
+        joined = rows.join(lookup, list(keys), how)
+    else:
+        salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
+        replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        joined = salted.join(replicated, [*keys, _SALT], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, _SALT)]
     return joined.select(*rows.columns, *added)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import (
     percent_change,
     rounded_amount,

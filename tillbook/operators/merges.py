@@ -1,12 +1,10 @@
 """Deleting and replacing rows by key, and choosing which restatement of a key counts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import parse_week_date
-from tillbook.functions.nulls import known
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.weeks import STORE_WEEK
@@ -17,13 +15,8 @@ SALES_KEY = ("store", "dept", "week_date")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys`` in its columns. Rows with a null key stay."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", copies=1)
-
-
-def upsert(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace all rows of each key that ``newer`` has by its rows, and add its new keys."""
-    return without_keys(rows, newer.select(*keys)).unionByName(newer)
+    """The rows that match none of the distinct ``keys``. Rows with a null key stay."""
+    return join_lookup(rows, keys, keys.columns, "left_anti", copies=1)
 
 
 def has_sales_key() -> Column:
@@ -48,11 +41,14 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def corrected_sales(sales: DataFrame, latest: DataFrame) -> DataFrame:
-    """Sales with the rows of each corrected key replaced by one row, or by none if it is void."""
-    keyed = latest.where(has_sales_key())
-    restated = keyed.where(~F.col("is_void")).select(*SCHEMAS[SALES].names)
-    return without_keys(sales, keyed.select(*SALES_KEY)).unionByName(restated)
+def corrected_keys(winners: DataFrame) -> DataFrame:
+    """The keys whose stored rows these corrections remove."""
+    return winners.where(has_sales_key()).select(*SALES_KEY)
+
+
+def restated_sales(winners: DataFrame) -> DataFrame:
+    """The sales rows that these corrections add: one for each key that is not void."""
+    return winners.where(has_sales_key() & ~F.col("is_void")).select(*SCHEMAS[SALES].names)
 
 
 def check_feature_lines(lines: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import parse_week_date
-from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     CENTS_PER_UNIT,
     rounded_amount,

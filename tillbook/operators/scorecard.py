@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import rounded_amount, rounded_percent
 from tillbook.operators.factors import REPORTED_FACTORS
 from tillbook.operators.forecast import next_week

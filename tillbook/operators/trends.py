@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import known
 from tillbook.functions.dates import DAYS_PER_WEEK, is_friday
-from tillbook.functions.nulls import known
 from tillbook.functions.numbers import (
     extrapolate,
     percent_change,
@@ -61,11 +61,7 @@ def chain_trend(weeks: DataFrame) -> DataFrame:
     dates = with_real_date(
         weeks.where(known("cents"))
         .groupBy("week_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("store").alias("store_count"),
-            whole_cents(F.sum("cents")).alias("cents"),
-        )
+        .agg(F.count("store").alias("store_count"), whole_cents(F.sum("cents")).alias("cents"))
     )
     same_weekday = Window.partitionBy(F.weekday("real_date")).orderBy(F.unix_date("real_date"))
     week_before = F.max("cents").over(same_weekday.rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK))

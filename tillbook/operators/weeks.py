@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import computed_once, known
 from tillbook.functions.dates import parse_week_date
-from tillbook.functions.nulls import known
 from tillbook.functions.numbers import rounded_amount, to_cents
 from tillbook.operators.ranking import first_rows, top_per_group, with_rows_before
 
@@ -51,14 +51,12 @@ def dated_totals(sales: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     return with_real_date(totals).select(*keys, "real_date", "cents")
 
 
-def with_real_date(groups: DataFrame) -> DataFrame:
-    """Keep the groups whose ``week_date`` is a real date, and add it as ``real_date``.
+def with_real_date(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose ``week_date`` is a real date, and add it as ``real_date``.
 
-    ``groups`` is an aggregate with a ``row_count``. Tying the date to that count stops Spark from
-    pushing the filter below the aggregate, where it would parse every row instead of every group.
+    Applied to an aggregate, this parses each group's text, not that of every row behind it.
     """
-    real_date = F.when(F.col("row_count") > 0, parse_week_date())
-    return groups.withColumn("real_date", real_date).where(known("real_date"))
+    return rows.select("*", computed_once(real_date=parse_week_date())).where(known("real_date"))
 
 
 def store_history() -> WindowSpec:

@@ -27,6 +27,8 @@ from tillbook.sources.datasets import BYTES_PER_BATCH
 NULL_MARK = "\\N"
 LINE_END = "\n"
 
+_BOM = "\N{BYTE ORDER MARK}"
+
 _PARSERS = {LongType(): parse_integer, DoubleType(): parse_number, BooleanType(): parse_flag}
 
 _EXPORT_OPTIONS = {
@@ -44,7 +46,7 @@ _ESCAPES = {
     "\n": r"\012",
     "\r": r"\015",
     "\0": r"\000",
-    "\N{BYTE ORDER MARK}": r"\357\273\277",
+    _BOM: r"\357\273\277",
 }
 
 
@@ -70,7 +72,12 @@ def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) ->
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore an archived delivery as text files, with LF line ends, in a new folder."""
-    lines.select("raw_line").write.text(folder, lineSep=LINE_END)
+    line = F.col("raw_line")
+    # Readers drop a byte order mark that opens a file, so a line's own is doubled there. The low
+    # 33 bits of the id count the rows of a task, and each task writes one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    guarded = F.when(opens_file & line.startswith(_BOM), F.concat(F.lit(_BOM), line))
+    lines.select(guarded.otherwise(line)).write.text(folder, lineSep=LINE_END)
 
 
 def split_fields(width: int) -> Column:

@@ -2,12 +2,14 @@
 
 from enum import StrEnum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_week_date
 
-# The period of rows without a real date.
+PERIOD = "period"
+
+# The period of rows whose date names none.
 UNDATED = 0
 
 
@@ -19,8 +21,36 @@ class Layout(StrEnum):
     MONTH = "month"
     ISSUE_MONTH = "issue_month"
 
+    @property
+    def column(self) -> str | None:
+        """The column that decides a row's period."""
+        return {Layout.FLAT: None, Layout.ISSUE_MONTH: "issue_date"}.get(self, "week_date")
+
     def period(self) -> Column:
-        """A row's period, from its ``issue_date`` for ``ISSUE_MONTH``, else its ``week_date``."""
-        day = F.col("issue_date") if self is Layout.ISSUE_MONTH else parse_week_date()
-        number = F.year(day) if self is Layout.YEAR else F.year(day) * 100 + F.month(day)
+        """The period of a row."""
+        value = F.col(self.column)
+        if self is Layout.YEAR:
+            number = F.year(parse_week_date(value))
+        elif self is Layout.MONTH:
+            number = _month_as_written(value)
+        else:
+            number = F.year(value) * 100 + F.month(value)
         return F.coalesce(number, F.lit(UNDATED))
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows with their period, if the layout has any."""
+        return rows if self is Layout.FLAT else rows.withColumn(PERIOD, self.period())
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for writing: large periods split and small ones gathered."""
+        return rows if self is Layout.FLAT else self.labelled(rows).hint("rebalance", PERIOD)
+
+
+def _month_as_written(text: Column) -> Column:
+    """The year and month digits of dd/MM/yyyy.
+
+    This runs for every row written and costs a fifth of parsing. It may give a faulty date a month
+    too, which does no harm: all that matters is that equal texts are filed together.
+    """
+    number = F.concat(text.substr(7, 4), text.substr(4, 2)).try_cast("int")
+    return F.when((F.length(text) == 10) & (number % 100).between(1, 12), number)

@@ -17,7 +17,7 @@ wrote them; ``unused_folders`` lists the rest for the site's retention policy.
 import json
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.delimited import read_export, write_export
 from tillbook.sources.folders import Folder
-from tillbook.sources.layouts import Layout
+from tillbook.sources.layouts import PERIOD, Layout
 
 # A replaced folder outlives this many further changes, for the sake of queries still reading it.
 GRACE_VERSIONS = 10
@@ -49,18 +49,40 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Version:
+    """One state of a table. Without a schema, the table does not exist."""
+
     number: int = 0
-    schema: dict | None = None
-    layout: str = Layout.FLAT
+    schema: StructType | None = None
+    layout: Layout = Layout.FLAT
     folders: Sequence[str] = ()
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "_Version":
+        stored = json.loads(text)
+        schema = stored["schema"] and StructType.fromJson(stored["schema"])
+        return cls(**stored | {"schema": schema, "layout": Layout(stored["layout"])})
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self), default=StructType.jsonValue)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
+
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
+    def folders_of(self, periods: Collection[int] | None) -> list[str]:
+        if periods is not None and self.layout == Layout.FLAT:
+            raise ValueError("A flat table has no periods")
+        return [f for f in self.folders if periods is None or _period_of(f) in periods]
+
+    def exchanging(self, old: Sequence[str], new: Sequence[str]) -> list[str]:
+        return [*sorted(set(self.folders) - set(old)), *new]
+
 
 def _period_of(folder: str) -> int | None:
-    _, found, period = folder.rpartition("/period=")
+    _, found, period = folder.rpartition(f"/{PERIOD}=")
     return int(period) if found else None
 
 
@@ -73,6 +95,11 @@ class Table:
         self._known = _Version()
         self._retired: deque[set[str]] = deque()
 
+    @property
+    def layout(self) -> Layout:
+        """How the table is divided into periods."""
+        return self._live().layout
+
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
         return self._latest().schema is not None
@@ -87,25 +114,25 @@ class Table:
         """Create the table, empty and with every column nullable."""
         latest = self._latest()
         if latest.schema is None:
-            self._commit(latest, (), schema=schema.toNullable().jsonValue(), layout=layout)
+            self._commit(replace(latest, schema=schema.toNullable(), layout=layout), ())
         elif not if_absent:
             raise TableExistsError(f"There is already a table at {self._folder.location}")
 
     def drop(self, if_present: bool = False) -> None:
         """Drop the table with its rows and its record of batches."""
         if self.exists() or not if_present:
-            self._commit(self._live(), (), schema=None, batches={})
+            self._commit(replace(self._live(), schema=None, batches={}), ())
             self._remove_retired(keep=0)
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows as they stand now: all of them, or those of some periods of the layout."""
         version = self._live()
-        return self._rows(version, self._folders_of(version, periods))
+        return self._rows(version, version.folders_of(periods))
 
     def periods_of(self, rows: DataFrame) -> set[int] | None:
-        """The periods that these rows would fall in; None, meaning all, for a flat table."""
-        layout = Layout(self._live().layout)
-        if layout is Layout.FLAT:
+        """The periods that these rows fall in; None, meaning all, if their columns do not tell."""
+        layout = self.layout
+        if layout.column not in rows.columns:
             return None
         return {period for (period,) in rows.select(layout.period()).distinct().collect()}
 
@@ -113,43 +140,50 @@ class Table:
         """Add rows, matching columns by name. There is no check for duplicates."""
         version = self._live()
         if not version.includes(batch):
-            self._commit(version, [*version.folders, *self._write(version, rows)], batch)
+            new = self._write(version, version.layout.grouped(version.conform(rows)))
+            self._commit(version, [*version.folders, *new], batch)
 
     def overwrite(self, rows: DataFrame, layout: Layout = Layout.FLAT) -> None:
         """In one step, make the table anew with these rows and their columns."""
-        fresh = _Version(schema=rows.schema.toNullable().jsonValue(), layout=layout)
-        latest = self._latest()
-        written = self._write(fresh, rows)
-        self._commit(latest, written, schema=fresh.schema, layout=layout, batches={})
+        fresh = replace(self._latest(), schema=rows.schema.toNullable(), layout=layout, batches={})
+        self._commit(fresh, self._write(fresh, layout.grouped(rows)))
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         touching: DataFrame | None = None,
         batch: Batch | None = None,
+        adding: DataFrame | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Replace the stored rows by ``change(stored rows)``.
+        """In one step, replace the stored rows by ``change(stored rows)`` and append ``adding``.
 
         With ``touching``, only the periods of those rows are read and rewritten, so the cost
-        follows the reach of the change and not the length of the history.
+        follows the reach of the change and not the length of the history. A change that does not
+        shuffle the stored rows leaves them grouped by period, and can turn ``regroup`` off.
         """
         version = self._live()
-        if not version.includes(batch):
-            periods = None if touching is None else self.periods_of(touching)
-            self._exchange(version, self._folders_of(version, periods), change, batch)
+        if version.includes(batch):
+            return
+        old = version.folders_of(None if touching is None else self.periods_of(touching))
+        arrange = version.layout.grouped if regroup else version.layout.labelled
+        rows = arrange(version.conform(change(self._rows(version, old))))
+        if adding is not None:
+            rows = rows.union(version.layout.grouped(version.conform(adding)))
+        self._commit(version, version.exchanging(old, self._write(version, rows)), batch)
 
     def compact(self, layout: Layout | None = None) -> None:
         """Merge small files: of all rows into a new layout, or of periods written piecemeal."""
         version = self._live()
         target = replace(version, layout=layout or version.layout)
-        if target.layout == Layout.FLAT:
-            self._exchange(target, version.folders, lambda rows: rows.hint("rebalance"))
-        elif target.layout != version.layout:
-            self._exchange(target, version.folders, lambda rows: rows)
-        else:
-            writes = Counter(map(_period_of, version.folders))
-            scattered = {period for period, count in writes.items() if count > 1}
-            self._exchange(version, self._folders_of(version, scattered), lambda rows: rows)
+        old = version.folders
+        if target.layout == version.layout != Layout.FLAT:
+            writes = Counter(map(_period_of, old))
+            old = version.folders_of({period for period, count in writes.items() if count > 1})
+        rows = self._rows(version, old)
+        flat = target.layout is Layout.FLAT
+        new = self._write(target, rows.hint("rebalance") if flat else target.layout.grouped(rows))
+        self._commit(target, version.exchanging(old, new))
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -175,46 +209,22 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _save(self, rows: DataFrame, layout: Layout, path: str) -> None:
-        if layout is Layout.FLAT:
-            rows.write.parquet(path)
-        else:
-            # Rebalancing splits large periods and gathers small ones, so files come out even.
-            spread = rows.withColumn("period", layout.period()).hint("rebalance", "period")
-            spread.write.partitionBy("period").parquet(path)
+        rows.write.parquet(path, partitionBy=None if layout is Layout.FLAT else PERIOD)
 
     def _rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
         if folders:
-            return self._load(schema, [self._folder.path(folder) for folder in folders])
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self._load(version.schema, [self._folder.path(folder) for folder in folders])
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in version.schema]
         return self.spark.range(0).select(nulls).limit(0)
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
-        schema, layout = StructType.fromJson(version.schema), Layout(version.layout)
         write = self._folder.claim("data")
-        self._save(rows.select(schema.names).to(schema), layout, self._folder.path(write))
-        return [write] if layout is Layout.FLAT else self._periods_in(write)
+        self._save(rows, version.layout, self._folder.path(write))
+        return [write] if version.layout is Layout.FLAT else self._periods_in(write)
 
     def _periods_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write)]
 
-    @staticmethod
-    def _folders_of(version: _Version, periods: Collection[int] | None) -> list[str]:
-        if periods is not None and version.layout == Layout.FLAT:
-            raise ValueError("A flat table has no periods")
-        return [f for f in version.folders if periods is None or _period_of(f) in periods]
-
-    def _exchange(
-        self,
-        version: _Version,
-        folders: Sequence[str],
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        written = self._write(version, change(self._rows(version, folders)))
-        untouched = sorted(set(version.folders) - set(folders))
-        self._commit(version, [*untouched, *written], batch)
-
     @staticmethod
     def _file_of(number: int) -> str:
         return f"versions/{number:08d}.json"
@@ -222,8 +232,7 @@ class Table:
     def _latest(self) -> _Version:
         if self._known.number == 0 or self._folder.exists(self._file_of(self._known.number + 1)):
             if names := self._folder.names("versions"):
-                text = self._folder.read_text(f"versions/{names[-1]}")
-                self._known = _Version(**json.loads(text))
+                self._known = _Version.from_json(self._folder.read_text(f"versions/{names[-1]}"))
         return self._known
 
     def _live(self) -> _Version:
@@ -232,14 +241,11 @@ class Table:
             raise TableMissingError(f"There is no table at {self._folder.location}")
         return version
 
-    def _commit(
-        self, base: _Version, folders: Sequence[str], batch: Batch | None = None, **changes
-    ) -> None:
+    def _commit(self, base: _Version, folders: Sequence[str], batch: Batch | None = None) -> None:
         """Publish the successor of ``base``. This fails if another writer got there first."""
-        if batch is not None:
-            changes["batches"] = {**base.batches, batch.source: batch.number}
-        version = replace(base, number=base.number + 1, folders=folders, **changes)
-        self._folder.create_text(self._file_of(version.number), json.dumps(asdict(version)))
+        batches = base.batches | ({batch.source: batch.number} if batch else {})
+        version = replace(base, number=base.number + 1, folders=folders, batches=batches)
+        self._folder.create_text(self._file_of(version.number), version.to_json())
         self._known = version
         self._retired.append(set(base.folders) - set(folders))
         self._remove_retired(keep=GRACE_VERSIONS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import parse_week_date
 from tillbook.jobs.corrections import apply_winners
 from tillbook.operators.joins import join_lookup
-from tillbook.operators.merges import latest_corrections, upsert
+from tillbook.operators.merges import latest_corrections, without_keys
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch
@@ -65,4 +65,4 @@ def _update_daily_figures(warehouse: Warehouse, issued: DataFrame, batch: Batch)
         )
     )
     report = warehouse.ensure(DAILY_CORRECTIONS, figures.schema)
-    report.rewrite(lambda old: upsert(old, figures, ["issue_date"]), batch=batch)
+    report.rewrite(lambda old: without_keys(old, days).unionByName(figures), batch=batch)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.nulls import known
+from tillbook.functions.columns import known
 from tillbook.functions.numbers import rounded_amount
 from tillbook.operators.forecast import next_week
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.operators.lift import factor_lifts, lift_by_store
 from tillbook.operators.merges import without_keys
-from tillbook.operators.stores import store_numbers
 from tillbook.operators.weeks import STORE, STORE_WEEK, add_up, latest_weeks, week_totals
+from tillbook.session import run_together
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch
@@ -116,16 +116,24 @@ def _update_factor_lift(
     A new reading moves the store's mean and can reclassify any of its weeks, so these stores'
     week totals and readings are needed in full. Sales rows are never read twice.
     """
-    name = live_lift_table(factor)
-    stores = materialize(store_numbers(arrivals))
-
-    def extended(suffix: str, rows: DataFrame) -> DataFrame:
-        table = warehouse.ensure(f"{name}_{suffix}", rows.schema)
-        table.append(rows, batch)
-        return join_lookup(table.read(), stores, STORE, "left_semi")
-
-    weeks = extended("weeks", _week_cents(arrivals.where("is_sale")))
-    readings = extended("readings", arrivals.where(~F.col("is_sale")).select(*STORE_WEEK, factor))
+    name, is_sale = live_lift_table(factor), F.col("is_sale")
+
+    def history(kind: str, rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
+        table = warehouse.ensure(f"{name}_{kind}", numbered.schema)
+        table.append(numbered, batch)
+        return table.read()
+
+    histories = run_together(
+        warehouse.spark,
+        lambda: history("weeks", _week_cents(arrivals.where(is_sale))),
+        lambda: history("readings", arrivals.where(~is_sale).select(*STORE_WEEK, factor)),
+    )
+    sold, measured = (rows.where(rows.batch == batch.number).select("store") for rows in histories)
+    stores = broadcast_if_small(materialize(sold.union(measured).distinct()))
+    weeks, readings = (
+        join_lookup(rows.drop("batch"), stores, STORE, "left_semi", copies=1) for rows in histories
+    )
     lifts = lift_by_store(factor_lifts(add_up(weeks), readings, [factor]), factor)
     report = warehouse.ensure(name, lifts.schema)
     report.rewrite(lambda old: without_keys(old, stores).unionByName(lifts), batch=batch)
