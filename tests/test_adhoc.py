@@ -95,6 +95,12 @@ def test_analysts_see_no_credentials_and_the_caller_sees_no_new_views(spark, war
     assert not spark.catalog.tableExists(ACCOUNTS)
 
 
+def test_saved_queries_may_use_the_older_names(spark, warehouse):
+    reload_table(warehouse, STORES, frame(spark, STORES, STORE_ROWS))
+    text = "select Store, Size from storedata where Type = 'A'"
+    assert rows_of(run_query(warehouse_session(warehouse), text)) == [(1, 10)]
+
+
 def test_a_list_goes_on_after_failures_and_delivers_whole_rows(spark, session, tmp_path):
     texts = [
         "SELECT 1 / store_size FROM stores",

@@ -22,9 +22,10 @@ from tillbook.jobs.entries import REJECTED_ENTRIES, ingest_entries
 from tillbook.jobs.load import FEEDS, Administrator, read_feeds, rebuild, reload_table
 from tillbook.jobs.publish import ROW_COUNTS, publish_from_files
 from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, merge_store_list
+from tillbook.operators import joins
 from tillbook.operators.accounts import accounts_except
 from tillbook.operators.entries import accepted_entries, check_entries
-from tillbook.plans import changes_sql, loads_sql, reports_sql, tables_sql
+from tillbook.plans import changes, changes_sql, loads, loads_sql, reports_sql, tables_sql
 from tillbook.plans.inputs import working_copy
 from tillbook.plans.loads import read_arrivals, restore_delivery
 from tillbook.schemas import (
@@ -193,6 +194,33 @@ def test_replay_equals_taking_the_requests_one_by_one(spark, warehouse, seed):
     assert_same_rows(warehouse.read(ACCOUNTS), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (changes.forecast_after_entries, changes_sql.FORECAST_AFTER_ENTRIES),
+        (changes.refresh_weekly_totals, changes_sql.REFRESH_WEEKLY_TOTALS),
+        (loads.load_stores_file, loads_sql.LOAD_STORES_FILE),
+    ],
+    ids=["entries", "totals", "files"],
+)
+def test_a_query_resumes_in_the_warehouse_it_is_given(
+    spark, awkward_dir, tmp_path, stop_after, query, statement
+):
+    with stop_after(1):
+        query(spark, awkward_dir, at=str(tmp_path))
+    for _ in range(2):
+        result = query(spark, awkward_dir, at=str(tmp_path))
+        assert_same_rows(result, run_sql(awkward_dir, statement))
+
+
+def test_keys_too_many_to_broadcast_merge_just_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    corrected = changes.apply_sales_corrections(session, awkward_dir)
+    assert_same_rows(corrected, run_sql(awkward_dir, changes_sql.APPLY_SALES_CORRECTIONS))
+
+
 def test_publishing_after_a_stop_leaves_each_report_once(spark, awkward_dir, tmp_path, stop_after):
     input_dir, output_dir = restore_delivery(spark, awkward_dir, *FEEDS), str(tmp_path / "out")
     with stop_after(12):

@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "learned_dept_season_forecast",
     "learned_next_week_forecast",
     "learned_upcoming_week",
+    "proposed_date_repairs",
     "store_segments",
     "weekly_close",
 }

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, friday, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, file_lines, friday, rows_of, run_sql
 from tillbook.jobs.corrections import KEYLESS_CORRECTIONS
 from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.jobs.load import reload_table
@@ -17,7 +17,7 @@ from tillbook.schemas import CORRECTIONS, ENTRIES, FEATURES, SALES, SALES_LINES
 from tillbook.sources.datasets import read_table, stream_table
 from tillbook.sources.delimited import stream_lines
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import corrections, ingest, reports
+from tillbook.streaming import corrections, ingest, reports, runner
 
 TABLES = awkward_tables()
 
@@ -130,3 +130,13 @@ def test_redelivered_corrections_count_once_a_day(replay, warehouse, awkward_dir
     replay(corrections.start_daily_figures, CORRECTIONS, changes_before_stop=1)
     expected = run_sql(awkward_dir, streams_sql.STREAM_DAILY_CORRECTIONS)
     assert_same_rows(warehouse.read(corrections.DAILY_CORRECTIONS), expected)
+
+
+def test_a_stream_merges_its_own_small_files(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    feed = Feed(warehouse, tmp_path, ingest.start_file_load, SALES_LINES)
+    for files in (1, 2, 1):
+        feed.deliver(SALES_LINES, file_lines(f"1,1,{friday(0)},5,true"))
+        feed.catch_up()
+        assert warehouse.table(SALES).file_counts() == {202101: files}
+    assert warehouse.read(SALES).count() == 3

@@ -8,6 +8,16 @@ DAYS_PER_WEEK = 7
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _FRIDAY = 4
 
+# Ways in which dates get mistyped, and how to rewrite each as year-month-day.
+_LOOSE_FORMS = {
+    rf'(?s)^[\s"]*{form}(?:[\s",].*)?\z': year_first
+    for form, year_first in {
+        r"(\d\d?)/(\d\d?)/([12]\d{3})": "$3-$2-$1",
+        r"(\d\d?)/(\d\d?)/(\d\d)": "20$3-$2-$1",
+        r"([12]\d{3})-(\d\d?)-(\d\d?)": "$1-$2-$3",
+    }.items()
+}
+
 
 def parse_week_date(text: Column | str = "week_date") -> Column:
     """The date written exactly dd/MM/yyyy; null for any other text and for impossible days.
@@ -23,3 +33,21 @@ def parse_week_date(text: Column | str = "week_date") -> Column:
 def is_friday(day: Column) -> Column:
     """Whether the date is a Friday, the day by which a trading week is named."""
     return F.weekday(day) == _FRIDAY
+
+
+def nearest_friday(day: Column) -> Column:
+    """The Friday at most three days away."""
+    return F.next_day(F.date_sub(day, 4), "Friday")
+
+
+def guess_week_date(text: Column) -> Column:
+    """The date that a faulty text seems to mean, or null. For proposals only, never for reports.
+
+    It reads past padding, quotes and trailing remarks, and takes unpadded numbers, the year first,
+    and two-digit years of this century.
+    """
+    rewritten = [
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, year_first))
+        for pattern, year_first in _LOOSE_FORMS.items()
+    ]
+    return F.coalesce(*rewritten).try_cast("date")

@@ -12,13 +12,28 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import ACCOUNTS
+from tillbook.schemas import ACCOUNTS, FEATURES, SALES, STORES
 from tillbook.session import run_concurrently, summary_frame
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 2000
 
+# Older names of the tables and of some columns, which saved queries may still use.
+_OLD_TABLE_NAMES = {
+    FEATURES: "featuredata",
+    SALES: "saledata",
+    STORES: "storedata",
+    ACCOUNTS: "logindata",
+}
+_OLD_COLUMN_NAMES = {
+    "week_date": "date",
+    "is_holiday": "isholiday",
+    "store_type": "type",
+    "store_size": "size",
+    "is_admin": "isadmin",
+}
+
 _RESTRICTIONS = {
     "spark.sql.caseSensitive": "false",
     # Otherwise a query could read any file by its path, or the environment through ${env:...}.
@@ -50,8 +65,11 @@ def warehouse_session(warehouse: Warehouse) -> SparkSession:
     session = analyst_session(warehouse.spark)
     tables = Warehouse(session, warehouse.location)
     for name in tables.table_names():
-        hidden = ["credential"] if name == ACCOUNTS else []
-        tables.read(name).drop(*hidden).createTempView(name)
+        rows = tables.read(name).drop("credential")
+        rows.createOrReplaceTempView(name)
+        if name in _OLD_TABLE_NAMES:
+            renamed = rows.withColumnsRenamed(_OLD_COLUMN_NAMES)
+            renamed.createOrReplaceTempView(_OLD_TABLE_NAMES[name])
     return session
 
 
@@ -78,15 +96,16 @@ def run_queries(session: SparkSession, queries: DataFrame, results_dir: str) ->
     """
 
     def attempt(query: Row) -> tuple:
+        # As JSON, any result can be stored, even one with repeated column names.
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         try:
-            shown = run_query(session, query.query_text or "").limit(SHOWN_ROWS)
-            # As JSON, any result can be stored, even one with repeated column names.
-            as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            stored = _result_table(session, results_dir, query.query_id)
-            stored.overwrite(shown.select(as_json.alias("row")))
-            return query.query_id, True, stored.read().count(), None
+            # Unlike writing a limit, taking one stops scanning as soon as it has enough rows.
+            shown = run_query(session, query.query_text or "").select(as_json).take(SHOWN_ROWS)
         except (QueryRefusedError, *_SPARK_ERRORS) as error:
             return query.query_id, False, None, _headline(error)
+        page = summary_frame(session, shown, "row string").coalesce(1)
+        _result_table(session, results_dir, query.query_id).overwrite(page)
+        return query.query_id, True, len(shown), None
 
     texts = queries.select("query_id", "query_text").toLocalIterator()
     outcomes = run_concurrently(session, attempt, texts)

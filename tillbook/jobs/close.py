@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.jobs.corrections import KEYLESS_CORRECTIONS, apply_winners, standing_corrections
@@ -19,7 +19,7 @@ from tillbook.schemas import FEATURES, SALES, SCHEMAS, STORES
 from tillbook.session import run_together
 from tillbook.sources.delimited import parse_lines
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch
+from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
 
 CLOSE_JOURNAL = "close_journal"
@@ -51,32 +51,42 @@ def close_week(
     """Run the close named ``close_id`` and return its record: ``section``, ``name``, ``row_count``.
 
     After a stop, run it again with the same id and arrivals; finished steps are not repeated.
-    Reports are published only if the stored sales reconcile with the arrivals, and none of
-    ``BLOCKING_CHECKS`` fails for more than ``max_defect_share`` of the rows.
+
+    Merging and validation are confined to the months that the arrivals touch; only the reports read
+    the whole history, once. They are published if those months reconcile with the arrivals, and
+    none of ``BLOCKING_CHECKS`` fails for more than ``max_defect_share`` of their rows.
     """
 
     def step(name: str) -> Batch:
         return Batch(f"close/{close_id}/{name}")
 
-    def update_sales() -> None:
+    def update_sales() -> DataFrame:
+        sales = warehouse.core_table(SALES)
         winners = materialize(standing_corrections(warehouse, arrivals.corrections))
-        _note_expected_sales(warehouse, close_id, arrivals, winners, step("expect"))
+        months, expected = _expected_sales(sales, arrivals, winners)
+        # Noted before anything changes. A rerun keeps the note of the first attempt.
+        note = _fingerprint(expected).withColumn("close_id", F.lit(close_id))
+        warehouse.ensure(CLOSE_JOURNAL, note.schema).append(note, step("expect"))
         load_lines(warehouse, SALES, arrivals.sales_lines, step("files"))
         ingest_entries(warehouse, arrivals.entries, step("entries"))
         # Corrections come last, so that they also reach the rows just added.
         apply_winners(warehouse, winners, step("corrections"))
+        return sales.read(months)
 
-    def update_surroundings() -> None:
-        merge_features(warehouse, arrivals.feature_lines, step("features"))
-        merge_store_list(warehouse, arrivals.store_lines, step("stores"))
-
-    run_together(warehouse.spark, update_sales, update_surroundings)
+    touched, *_ = run_together(
+        warehouse.spark,
+        update_sales,
+        lambda: merge_features(warehouse, arrivals.feature_lines, step("features")),
+        lambda: merge_store_list(warehouse, arrivals.store_lines, step("stores")),
+    )
     audits = {
-        SALES_DEFECTS: sales_defects(warehouse.read(SALES), warehouse.read(STORES)),
+        SALES_DEFECTS: sales_defects(touched, warehouse.read(STORES)),
         FILE_DEFECTS: file_defects(arrivals.sales_lines, SCHEMAS[SALES]),
     }
-    publish(warehouse, audits)
-    _validate(warehouse, close_id, max_defect_share)
+    stored, _ = run_together(
+        warehouse.spark, _fingerprint(touched).first, lambda: publish(warehouse, audits)
+    )
+    _validate(warehouse, close_id, stored, max_defect_share)
     return _record(warehouse, publish_reports(warehouse))
 
 
@@ -86,26 +96,21 @@ def _fingerprint(sales: DataFrame) -> DataFrame:
     return sales.agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
 
 
-def _note_expected_sales(
-    warehouse: Warehouse, close_id: str, arrivals: Arrivals, winners: DataFrame, batch: Batch
-) -> None:
-    """Before anything changes, record what the sales must come to. A rerun keeps that record."""
-    enlarged = (
-        warehouse.core_table(SALES)
-        .read()
-        .unionByName(parse_lines(arrivals.sales_lines, SCHEMAS[SALES]))
-        .unionByName(accepted_entries(check_entries(arrivals.entries)).drop("entry_id"))
-    )
-    kept = without_keys(enlarged, broadcast_if_small(corrected_keys(winners)))
-    expected = _fingerprint(kept.unionByName(restated_sales(winners)))
-    entry = expected.withColumn("close_id", F.lit(close_id))
-    warehouse.ensure(CLOSE_JOURNAL, entry.schema).append(entry, batch)
+def _expected_sales(
+    sales: Table, arrivals: Arrivals, winners: DataFrame
+) -> tuple[set[int] | None, DataFrame]:
+    """The periods that the arrivals touch, and the rows that these must hold after the close."""
+    entered = accepted_entries(check_entries(arrivals.entries)).drop("entry_id")
+    added = parse_lines(arrivals.sales_lines, SCHEMAS[SALES]).unionByName(entered)
+    keys = corrected_keys(winners)
+    periods = sales.periods_of(added.select(keys.columns).union(keys))
+    kept = without_keys(sales.read(periods).unionByName(added), broadcast_if_small(keys))
+    return periods, kept.unionByName(restated_sales(winners))
 
 
-def _validate(warehouse: Warehouse, close_id: str, max_defect_share: float) -> None:
+def _validate(warehouse: Warehouse, close_id: str, stored: Row, max_defect_share: float) -> None:
     journal = warehouse.read(CLOSE_JOURNAL)
     expected = journal.where(F.col("close_id") == close_id).drop("close_id").first()
-    stored = _fingerprint(warehouse.read(SALES)).first()
     if stored != expected:
         raise CloseRefusedError(f"The sales do not reconcile: stored {stored}, expected {expected}")
     excessive = warehouse.read(SALES_DEFECTS).where(

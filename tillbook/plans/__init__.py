@@ -1,7 +1,8 @@
 """Ready-made queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. A query that changes tables works on a
-copy in a warehouse of its own, never on ``data_dir``.
+copy in a warehouse of its own, never on ``data_dir``. That warehouse is new scratch space, unless
+the query is given a location ``at``; run again with the same one, it resumes where it stopped.
 
 Beside each module lies ``<module>_sql``, which states the same results in plain DuckDB SQL. The
 tests compare the two.

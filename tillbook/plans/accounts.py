@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import accounts as jobs
 from tillbook.operators import accounts
-from tillbook.plans.inputs import working_copy
+from tillbook.plans.inputs import batch_of, working_copy
 from tillbook.schemas import ACCOUNTS, ACCOUNT_REQUESTS, ENTRIES, LOGIN_ATTEMPTS
 from tillbook.sources.datasets import read_table, read_tables
-from tillbook.sources.tables import Batch
 
 CHAIN_ADMIN = "chain_admin"
 
@@ -35,23 +34,24 @@ def audit_denied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.denied_changes(*tables)
 
 
-def add_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_accounts(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored accounts after all valid requests to add one."""
-    warehouse = working_copy(spark, data_dir, ACCOUNTS)
-    jobs.add_accounts(warehouse, read_table(spark, data_dir, ACCOUNT_REQUESTS), Batch("adds"))
+    warehouse = working_copy(spark, data_dir, ACCOUNTS, at=at)
+    requests = read_table(spark, data_dir, ACCOUNT_REQUESTS)
+    jobs.add_accounts(warehouse, requests, batch_of(data_dir, "adds"))
     return warehouse.read(ACCOUNTS)
 
 
-def delete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_accounts(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored accounts after all requests to delete one."""
-    warehouse = working_copy(spark, data_dir, ACCOUNTS)
+    warehouse = working_copy(spark, data_dir, ACCOUNTS, at=at)
     jobs.delete_accounts(warehouse, read_table(spark, data_dir, ACCOUNT_REQUESTS))
     return warehouse.read(ACCOUNTS)
 
 
-def replay_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_account_requests(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored accounts after the administrators' adds and deletes, in time order."""
-    warehouse = working_copy(spark, data_dir, ACCOUNTS)
+    warehouse = working_copy(spark, data_dir, ACCOUNTS, at=at)
     requests = read_table(spark, data_dir, ACCOUNT_REQUESTS)
-    jobs.apply_requests(warehouse, requests, Batch(ACCOUNT_REQUESTS))
+    jobs.apply_requests(warehouse, requests, batch_of(data_dir, ACCOUNT_REQUESTS))
     return warehouse.read(ACCOUNTS)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import audits, trends
+from tillbook.operators import audits, repairs, trends
 from tillbook.plans.inputs import dated_weeks, features, sales, store_weeks, stores
-from tillbook.schemas import SALES, SALES_LINES, SCHEMAS
+from tillbook.schemas import CORRECTIONS, SALES, SALES_LINES, SCHEMAS
 from tillbook.sources.datasets import read_table
 
 
@@ -31,3 +31,19 @@ def missing_week_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store-weeks far from the store's usual sales, such as slipped decimal points."""
     return trends.unusual_weeks(dated_weeks(spark, data_dir))
+
+
+def proposed_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misdated sales, each with the Friday it seems to mean and whether that fills a gap."""
+    return repairs.date_repairs(sales(spark, data_dir))
+
+
+def slipped_decimal_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales rows whose decimal point seems to have slipped, with the amount likely meant."""
+    return repairs.slipped_decimals(sales(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending corrections would move each store's average and forecast."""
+    corrections = read_table(spark, data_dir, CORRECTIONS)
+    return repairs.correction_impact(sales(spark, data_dir), corrections)

@@ -1,6 +1,17 @@
 """The results of ``tillbook.plans.audits`` in DuckDB SQL."""
 
-from tillbook.plans.inputs_sql import DATED_WEEKS, WEEKS, flag, integer, number, real_date
+from tillbook.plans.inputs_sql import (
+    CORRECTED_SALES,
+    DATED_WEEKS,
+    WEEKS,
+    flag,
+    forecasts,
+    integer,
+    number,
+    real_date,
+    rounded,
+    weeks,
+)
 
 _ROW_CHECKS = {
     "null_store": "store IS NULL",
@@ -76,3 +87,36 @@ SELECT store, real_date, cents / 100 AS weekly_sales, middle / 100 AS median_sal
        spread / 100 AS median_deviation
 FROM totals JOIN spreads USING (store)
 WHERE spread > 0 AND abs(cents - middle) > 5 * spread"""
+
+SLIPPED_DECIMAL_POSTINGS = f"""
+WITH compared AS (
+    SELECT *, count(*) OVER rest AS others,
+           log10(weekly_sales) - avg(log10(weekly_sales)) OVER rest AS gap,
+           4 * greatest(stddev_pop(log10(weekly_sales)) OVER rest, 0.01) AS tolerance
+    FROM dept_sales WHERE store IS NOT NULL AND dept IS NOT NULL AND weekly_sales > 0
+    WINDOW rest AS (
+        PARTITION BY store, dept
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+SELECT store, dept, week_date, weekly_sales, CAST(round(gap) AS INT) AS places_slipped,
+       {rounded("weekly_sales / pow(10, round(gap))")} AS proposed_sales
+FROM compared WHERE others >= 7 AND abs(gap) > tolerance AND abs(gap - round(gap)) <= tolerance"""
+
+
+def _figures(version: str, sales: str) -> str:
+    return f"""
+LEFT JOIN (SELECT store, {rounded("avg(total)")} AS avg_sales_{version}
+           FROM {weeks(sales=sales)} GROUP BY store) USING (store)
+LEFT JOIN (SELECT store, next_week_sales AS next_week_sales_{version}
+           FROM ({forecasts(sales=sales)})) USING (store)"""
+
+
+CORRECTION_IMPACT = f"""
+SELECT * FROM (
+    SELECT store, count(*) FILTER (WHERE removed) AS removed_rows,
+           count(*) FILTER (WHERE NOT removed) AS added_rows
+    FROM (SELECT *, true AS removed FROM dept_sales
+          UNION ALL SELECT *, false FROM {CORRECTED_SALES})
+    SEMI JOIN sales_corrections USING (store, dept, week_date)
+    GROUP BY store)
+{_figures("before", "dept_sales")}
+{_figures("after", CORRECTED_SALES)}"""

@@ -9,52 +9,55 @@ from tillbook.jobs.upkeep import purge_unlisted_stores
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.operators.forecast import next_week
 from tillbook.operators.weeks import week_totals
-from tillbook.plans.inputs import sales, stores, working_copy
+from tillbook.plans.inputs import batch_of, sales, stores, working_copy
 from tillbook.schemas import CORRECTIONS, ENTRIES, FEATURES, FEATURES_LINES, SALES, SCHEMAS
 from tillbook.sources.datasets import read_table
-from tillbook.sources.tables import Batch
 
 
-def ingest_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sales_lines(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Append the good hand-typed entries to the sales, and return every entry's verdict."""
-    warehouse = working_copy(spark, data_dir, SALES)
-    checked = ingest_entries(warehouse, read_table(spark, data_dir, ENTRIES), Batch(ENTRIES))
+    warehouse = working_copy(spark, data_dir, SALES, at=at)
+    entries = read_table(spark, data_dir, ENTRIES)
+    checked = ingest_entries(warehouse, entries, batch_of(data_dir, ENTRIES))
     return checked.select("entry_id", "accepted", *SCHEMAS[SALES].names, "reason")
 
 
-def forecast_after_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_after_entries(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Each store's next week, forecast from the stored sales once the entries are in."""
-    warehouse = working_copy(spark, data_dir, SALES)
-    ingest_entries(warehouse, read_table(spark, data_dir, ENTRIES), Batch(ENTRIES))
+    warehouse = working_copy(spark, data_dir, SALES, at=at)
+    ingest_entries(warehouse, read_table(spark, data_dir, ENTRIES), batch_of(data_dir, ENTRIES))
     forecasts = next_week(week_totals(warehouse.read(SALES)))
     return forecasts.select("store", "this_week", "next_week_sales")
 
 
-def refresh_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_weekly_totals(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored store-week totals after merging in the accepted entries."""
-    warehouse = working_copy(spark, data_dir)
-    totals.build_totals(warehouse, sales(spark, data_dir))
+    warehouse = working_copy(spark, data_dir, at=at)
+    if not warehouse.table(totals.WEEK_TOTALS).exists():
+        totals.build_totals(warehouse, sales(spark, data_dir))
     accepted = accepted_entries(check_entries(read_table(spark, data_dir, ENTRIES)))
-    totals.add_to_totals(warehouse, accepted, Batch(ENTRIES))
+    totals.add_to_totals(warehouse, accepted, batch_of(data_dir, ENTRIES))
     return totals.read_totals(warehouse)
 
 
-def apply_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_sales_corrections(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored sales after replacing, inserting and withdrawing the corrected keys."""
-    warehouse = working_copy(spark, data_dir, SALES)
+    warehouse = working_copy(spark, data_dir, SALES, at=at)
     apply_corrections(warehouse, read_table(spark, data_dir, CORRECTIONS))
     return warehouse.read(SALES)
 
 
-def merge_features_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_features_file(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The stored features after upserting the delivered feature files."""
-    warehouse = working_copy(spark, data_dir, FEATURES)
+    warehouse = working_copy(spark, data_dir, FEATURES, at=at)
     restatements.merge_features(warehouse, read_table(spark, data_dir, FEATURES_LINES))
     return warehouse.read(FEATURES)
 
 
-def delete_unlisted_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_unlisted_store_sales(
+    spark: SparkSession, data_dir: str, at: str | None = None
+) -> DataFrame:
     """The stored sales after purging the stores that the store list does not know."""
-    table = working_copy(spark, data_dir, SALES).table(SALES)
+    table = working_copy(spark, data_dir, SALES, at=at).table(SALES)
     purge_unlisted_stores(table, stores(spark, data_dir))
     return table.read()

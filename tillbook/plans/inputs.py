@@ -8,6 +8,7 @@ from tillbook.schemas import FEATURES, SALES, STORES
 from tillbook.session import run_concurrently
 from tillbook.sources.datasets import read_table
 from tillbook.sources.scratch import new_folder
+from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -41,10 +42,23 @@ def dated_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_totals(sales(spark, data_dir))
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse in the shared scratch folder, holding copies of the named core tables."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    run_concurrently(
-        spark, lambda name: reload_table(warehouse, name, read_table(spark, data_dir, name)), names
-    )
+def batch_of(data_dir: str, what: str) -> Batch:
+    """Names the taking in of something from a data folder, so that a rerun does not repeat it."""
+    return Batch(f"{what} from {data_dir}")
+
+
+def working_copy(
+    spark: SparkSession, data_dir: str, *names: str, at: str | None = None
+) -> Warehouse:
+    """A warehouse with copies of the named core tables, by default in new scratch space.
+
+    Tables that are already ``at`` the given location are kept, so a stopped job resumes there.
+    """
+    warehouse = Warehouse(spark, at or new_folder(spark, "warehouse"))
+
+    def copy(name: str) -> None:
+        if not warehouse.table(name).exists():
+            reload_table(warehouse, name, read_table(spark, data_dir, name))
+
+    run_concurrently(spark, copy, names)
     return warehouse

@@ -8,7 +8,7 @@ from tillbook.jobs.close import Arrivals, close_week
 from tillbook.jobs.load import FEEDS, load_lines, reload_table, row_counts
 from tillbook.jobs.publish import publish_from_files
 from tillbook.jobs.upkeep import export_delimited
-from tillbook.plans.inputs import sales, working_copy
+from tillbook.plans.inputs import batch_of, sales, working_copy
 from tillbook.schemas import (
     CORRECTIONS,
     ENTRIES,
@@ -40,26 +40,26 @@ def restore_delivery(spark: SparkSession, data_dir: str, *names: str) -> str:
     return folder
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, name: str, at: str | None) -> DataFrame:
     files = f"{restore_delivery(spark, data_dir, name)}/{FEEDS[name]}"
-    warehouse = working_copy(spark, data_dir)
-    load_lines(warehouse, name, read_lines(spark, files, LINE_END))
+    warehouse = working_copy(spark, data_dir, at=at)
+    load_lines(warehouse, name, read_lines(spark, files, LINE_END), batch_of(data_dir, "files"))
     return warehouse.read(name)
 
 
-def load_sales_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sales_file(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The delivered sales files as a stored, typed table with one row per line."""
-    return _load(spark, data_dir, SALES)
+    return _load(spark, data_dir, SALES, at)
 
 
-def load_features_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_features_file(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The delivered feature files as a stored, typed table with one row per line."""
-    return _load(spark, data_dir, FEATURES)
+    return _load(spark, data_dir, FEATURES, at)
 
 
-def load_stores_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stores_file(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """The delivered store list as a stored, typed table with one row per line."""
-    return _load(spark, data_dir, STORES)
+    return _load(spark, data_dir, STORES, at)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
     return Arrivals(*read_tables(spark, data_dir, *names))
 
 
-def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_close(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Close the week on a copy of the history, and return the record of the close."""
-    warehouse = working_copy(spark, data_dir, SALES, FEATURES, STORES)
-    return close_week(warehouse, "current", read_arrivals(spark, data_dir))
+    warehouse = working_copy(spark, data_dir, SALES, FEATURES, STORES, at=at)
+    return close_week(warehouse, str(data_dir), read_arrivals(spark, data_dir))

@@ -12,52 +12,65 @@ DELIVERED_SALES = "delivered_sales"
 ENTERED_SALES = "entered_sales"
 
 
-def stream_load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_sales_files(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Load sales lines as they arrive; returns the stored table's control totals per file."""
-    warehouse, lines = working_copy(spark, data_dir), stream_table(spark, data_dir, SALES_LINES)
+    warehouse = working_copy(spark, data_dir, at=at)
+    lines = stream_table(spark, data_dir, SALES_LINES)
     ingest.start_file_load(warehouse, lines, into=DELIVERED_SALES).awaitTermination()
     return control_totals(warehouse.read(DELIVERED_SALES), "file_name")
 
 
-def stream_ingest_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_sales_lines(
+    spark: SparkSession, data_dir: str, at: str | None = None
+) -> DataFrame:
     """Validate entries as they arrive; returns the stored table of accepted ones."""
-    warehouse, entries = working_copy(spark, data_dir), stream_table(spark, data_dir, ENTRIES)
+    warehouse = working_copy(spark, data_dir, at=at)
+    entries = stream_table(spark, data_dir, ENTRIES)
     ingest.start_entry_ingest(warehouse, entries, into=ENTERED_SALES).awaitTermination()
     return warehouse.read(ENTERED_SALES)
 
 
-def stream_store_avg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_avg_sales(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Every store's average weekly sales, kept current as rows arrive."""
-    warehouse, sales = working_copy(spark, data_dir), stream_table(spark, data_dir, SALES)
+    warehouse = working_copy(spark, data_dir, at=at)
+    sales = stream_table(spark, data_dir, SALES)
     reports.start_store_averages(warehouse, sales).awaitTermination()
     return warehouse.read(reports.LIVE_AVERAGES).select("store", "week_count", "avg_sales")
 
 
-def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_next_week_forecast(
+    spark: SparkSession, data_dir: str, at: str | None = None
+) -> DataFrame:
     """Every store's next-week forecast, kept current as rows arrive."""
-    warehouse, sales = working_copy(spark, data_dir), stream_table(spark, data_dir, SALES)
+    warehouse = working_copy(spark, data_dir, at=at)
+    sales = stream_table(spark, data_dir, SALES)
     reports.start_forecasts(warehouse, sales).awaitTermination()
     return warehouse.read(reports.LIVE_FORECASTS)
 
 
-def stream_fuel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fuel_lift(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Every store's fuel price lift, kept current as sales and features arrive."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, at=at)
     sales, features = (stream_table(spark, data_dir, name) for name in (SALES, FEATURES))
     reports.start_factor_lift(warehouse, sales, features, "fuel_price").awaitTermination()
     return warehouse.read(reports.live_lift_table("fuel_price"))
 
 
-def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_corrections(
+    spark: SparkSession, data_dir: str, at: str | None = None
+) -> DataFrame:
     """Merge corrections as they arrive; returns each store's rows and takings afterwards."""
-    warehouse = working_copy(spark, data_dir, SALES)
+    warehouse = working_copy(spark, data_dir, SALES, at=at)
     feed = stream_table(spark, data_dir, CORRECTIONS)
     corrections.start_correction_merge(warehouse, feed).awaitTermination()
     return control_totals(warehouse.read(SALES), "store").drop("store_count")
 
 
-def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_corrections(
+    spark: SparkSession, data_dir: str, at: str | None = None
+) -> DataFrame:
     """Per day, how many corrections were issued and how far back they reach."""
-    warehouse, feed = working_copy(spark, data_dir), stream_table(spark, data_dir, CORRECTIONS)
+    warehouse = working_copy(spark, data_dir, at=at)
+    feed = stream_table(spark, data_dir, CORRECTIONS)
     corrections.start_daily_figures(warehouse, feed).awaitTermination()
     return warehouse.read(corrections.DAILY_CORRECTIONS)

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close generates more classes than the default cache holds, and would compile them twice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Without this, a long-running stream would leave every batch's checkpointed rows behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A join whose smaller side proves to fit in memory, partition by partition, need not sort.

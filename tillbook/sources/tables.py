@@ -180,6 +180,8 @@ class Table:
         if target.layout == version.layout != Layout.FLAT:
             writes = Counter(map(_period_of, old))
             old = version.folders_of({period for period, count in writes.items() if count > 1})
+            if not old:
+                return
         rows = self._rows(version, old)
         flat = target.layout is Layout.FLAT
         new = self._write(target, rows.hint("rebalance") if flat else target.layout.grouped(rows))
@@ -230,9 +232,13 @@ class Table:
         return f"versions/{number:08d}.json"
 
     def _latest(self) -> _Version:
-        if self._known.number == 0 or self._folder.exists(self._file_of(self._known.number + 1)):
-            if names := self._folder.names("versions"):
-                self._known = _Version.from_json(self._folder.read_text(f"versions/{names[-1]}"))
+        # Versions are numbered without gaps, so a few probes find the last of any number of them.
+        number, step = self._known.number, 1
+        while step:
+            found = self._folder.exists(self._file_of(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._known.number:
+            self._known = _Version.from_json(self._folder.read_text(self._file_of(number)))
         return self._known
 
     def _live(self) -> _Version:

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 
+# Every batch adds files. As the one writer of its tables, a stream has to merge them itself.
+BATCHES_PER_COMPACTION = 200
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -30,11 +33,20 @@ def start_stream(
     takes up what has arrived and ends, which suits a scheduler. Either way, it resumes where the
     last stream of this name stopped.
     """
+
+    def take(batch_rows: DataFrame, number: int) -> None:
+        batch = Batch(name, number)
+        apply_batch(warehouse, batch_rows, batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in map(warehouse.table, warehouse.table_names()):
+                if table.has_taken(batch):
+                    table.compact()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: apply_batch(warehouse, batch, Batch(name, number)))
+        .foreachBatch(take)
         .start()
     )
