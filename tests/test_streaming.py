@@ -1,5 +1,7 @@
 """Streams fed in pieces, in any order, and killed in mid-batch, against the batch results."""
 
+import os
+import time
 from datetime import datetime
 from functools import partial
 from random import Random
@@ -12,7 +14,7 @@ from tests.support import arrow_table, assert_same_rows, file_lines, friday, row
 from tillbook.jobs.corrections import KEYLESS_CORRECTIONS
 from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.jobs.load import reload_table
-from tillbook.plans import changes_sql, loads_sql, streams_sql
+from tillbook.plans import changes_sql, loads_sql, streams, streams_sql
 from tillbook.schemas import CORRECTIONS, ENTRIES, FEATURES, SALES, SALES_LINES
 from tillbook.sources.datasets import read_table, stream_table
 from tillbook.sources.delimited import stream_lines
@@ -32,7 +34,11 @@ class Feed:
 
     def deliver(self, name, rows):
         files = self.folder / f"{name}.parquet"
-        pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+        number = len(list(files.iterdir()))
+        pq.write_table(arrow_table(name, rows), files / f"{number}.parquet")
+        # Each file looks a month older than the one before, as if it had been held up.
+        written = time.time() - number * 30 * 24 * 3600
+        os.utime(files / f"{number}.parquet", (written, written))
 
     def catch_up(self):
         spark = self.warehouse.spark
@@ -132,6 +138,13 @@ def test_redelivered_corrections_count_once_a_day(replay, warehouse, awkward_dir
     assert_same_rows(warehouse.read(corrections.DAILY_CORRECTIONS), expected)
 
 
+@pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")])
+def test_a_stream_that_has_seen_no_file_has_an_empty_result(spark, tmp_path, name):
+    for table in TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert getattr(streams, name.lower())(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_stream_merges_its_own_small_files(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     feed = Feed(warehouse, tmp_path, ingest.start_file_load, SALES_LINES)

@@ -35,8 +35,8 @@ def apply_corrections(
 ) -> None:
     """Merge restatements into the sales.
 
-    Applying the same ones again changes nothing, and one that turns up after a newer one for its
-    key has been applied does not undo it.
+    Applying the same ones again leaves the sales as they are, and one that turns up after a newer
+    one for its key has been applied does not undo it.
     """
     apply_winners(warehouse, standing_corrections(warehouse, corrections), batch)
 

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import SCHEMAS
 
-# Bounds one micro-batch, so that a large backlog is taken up in restartable pieces.
-BYTES_PER_BATCH = 64 * 1024**3
+FILE_STREAM_OPTIONS = {
+    # A large backlog is taken up in restartable pieces.
+    "maxBytesPerTrigger": 64 * 1024**3,
+    # By default, a file is silently skipped if it is a week older than the newest one seen.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +24,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files it has now, then those added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream accepts a single file only through a glob; the braces make the name one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from tillbook.functions.fields import parse_flag, parse_integer, parse_number
 from tillbook.schemas import TEXT_WIDTHS
-from tillbook.sources.datasets import BYTES_PER_BATCH
+from tillbook.sources.datasets import FILE_STREAM_OPTIONS
 
 NULL_MARK = "\\N"
 LINE_END = "\n"
@@ -66,7 +66,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Like ``read_lines``, as a stream that takes up each new file once."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     return _named_lines(reader.text(path, lineSep=line_end))
 
 

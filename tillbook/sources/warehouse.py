@@ -48,10 +48,11 @@ class Warehouse:
             self._tables[name] = Table(self.spark, self._folder.path(name))
         return self._tables[name]
 
-    def ensure(self, name: str, schema: StructType, layout: Layout = Layout.FLAT) -> Table:
-        """The table of this name, created empty if it is absent."""
+    def ensure(self, name: str, schema: StructType | str, layout: Layout = Layout.FLAT) -> Table:
+        """The table of this name, created empty if it is absent. The schema may be DDL text."""
         table = self.table(name)
-        table.create(schema, layout, if_absent=True)
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        table.create(columns, layout, if_absent=True)
         return table
 
     def core_table(self, name: str) -> Table:

@@ -1,16 +1,17 @@
 """The feed of corrections: merging it into the sales, and watching its daily volume."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_week_date
 from tillbook.jobs.corrections import apply_winners
-from tillbook.operators.joins import join_lookup
 from tillbook.operators.merges import latest_corrections, without_keys
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch
+from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start_stream
 
@@ -25,14 +26,18 @@ def start_correction_merge(
     Spark's state holds the winning correction of every key, void ones too. A late, older
     correction only brings the standing winner up again, and merging that changes nothing.
     """
-    winners = latest_corrections(corrections)
-    return start_stream(warehouse, "correction_merge", winners, apply_winners, every)
+    winners, merge = latest_corrections(corrections), partial(apply_winners, warehouse)
+    return start_stream(warehouse, "correction_merge", winners, merge, every)
 
 
 def start_daily_figures(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_CORRECTIONS`` current: per day of issue, how many and how far back."""
+    """Keep ``DAILY_CORRECTIONS`` current: per day of issue, how many and how far back.
+
+    Corrections not seen before go to a ledger, and the days they fall on are counted again. One
+    that is redelivered has the same day of issue, so only a batch's own months are searched.
+    """
     issue_date = F.col("issued_at").cast("date")
     issued = corrections.select(
         "correction_id",
@@ -41,28 +46,26 @@ def start_daily_figures(
         "is_void",
         F.datediff(issue_date, parse_week_date()).alias("age_days"),
     )
-    return start_stream(warehouse, DAILY_CORRECTIONS, issued, _update_daily_figures, every)
+    ledger = warehouse.ensure(f"{DAILY_CORRECTIONS}_ledger", issued.schema, Layout.ISSUE_MONTH)
+    report = warehouse.ensure(DAILY_CORRECTIONS, _daily_figures(ledger.read()).schema)
+    update = partial(_update_daily_figures, report, ledger)
+    return start_stream(warehouse, DAILY_CORRECTIONS, issued, update, every)
 
 
-def _update_daily_figures(warehouse: Warehouse, issued: DataFrame, batch: Batch) -> None:
-    """Add the corrections not seen before to a ledger, and recount the days they fall on.
+def _daily_figures(issued: DataFrame) -> DataFrame:
+    return issued.groupBy("issue_date").agg(
+        F.count("*").alias("correction_count"),
+        F.count_if("is_void").alias("void_count"),
+        F.count_distinct("store").alias("store_count"),
+        F.max("age_days").alias("max_age_days"),
+    )
 
-    A redelivered correction has the same day of issue, so only the batch's months are searched.
-    """
+
+def _update_daily_figures(report: Table, ledger: Table, issued: DataFrame, batch: Batch) -> None:
     issued = materialize(issued.distinct())
-    ledger = warehouse.ensure(f"{DAILY_CORRECTIONS}_ledger", issued.schema, Layout.ISSUE_MONTH)
     months = ledger.periods_of(issued)
     ledger.append(issued.join(ledger.read(months), "correction_id", "left_anti"), batch)
-    days = issued.select("issue_date").distinct()
-    figures = (
-        join_lookup(ledger.read(months), days, ["issue_date"], "left_semi")
-        .groupBy("issue_date")
-        .agg(
-            F.count("*").alias("correction_count"),
-            F.count_if("is_void").alias("void_count"),
-            F.count_distinct("store").alias("store_count"),
-            F.max("age_days").alias("max_age_days"),
-        )
-    )
-    report = warehouse.ensure(DAILY_CORRECTIONS, figures.schema)
-    report.rewrite(lambda old: without_keys(old, days).unionByName(figures), batch=batch)
+    # One row per date at most: the calendar bounds this broadcast.
+    days = F.broadcast(issued.select("issue_date").distinct())
+    figures = _daily_figures(ledger.read(months).join(days, "issue_date", "left_semi"))
+    report.rewrite(partial(without_keys, keys=days), adding=figures, batch=batch)

@@ -9,7 +9,7 @@ from tillbook.jobs.entries import ingest_entries
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.schemas import SALES, SCHEMAS
 from tillbook.sources.delimited import parse_lines
-from tillbook.sources.tables import Batch, Table
+from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start_stream
 
@@ -27,11 +27,7 @@ def start_file_load(
     """
     sales = parse_lines(lines, SCHEMAS[SALES], keep=["file_name"])
     table = _target(warehouse, into, sales)
-
-    def append(_: Warehouse, rows: DataFrame, batch: Batch) -> None:
-        table.append(rows, batch)
-
-    return start_stream(warehouse, f"files_to_{into}", sales, append, every)
+    return start_stream(warehouse, f"files_to_{into}", sales, table.append, every)
 
 
 def start_entry_ingest(
@@ -42,5 +38,5 @@ def start_entry_ingest(
     Any table but the sales table itself also keeps each row's ``entry_id``.
     """
     table = _target(warehouse, into, accepted_entries(check_entries(entries)))
-    ingest = partial(ingest_entries, into=table)
+    ingest = partial(ingest_entries, warehouse, into=table)
     return start_stream(warehouse, f"entries_to_{into}", entries, ingest, every)

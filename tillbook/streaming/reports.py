@@ -21,13 +21,15 @@ from tillbook.operators.weeks import STORE, STORE_WEEK, add_up, latest_weeks, we
 from tillbook.session import run_together
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch
+from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start_stream
 
 LIVE_AVERAGES = "live_store_avg_sales"
 LIVE_FORECASTS = "live_next_week_forecast"
 
+_WEEK = "store bigint, week_date string"
+
 
 def live_lift_table(factor: str) -> str:
     """The name of the table that ``start_factor_lift`` keeps current."""
@@ -41,51 +43,53 @@ def _week_cents(sales: DataFrame) -> DataFrame:
 def start_store_averages(
     warehouse: Warehouse, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's ``week_count`` and ``avg_sales`` current in ``LIVE_AVERAGES``."""
-    return start_stream(warehouse, LIVE_AVERAGES, sales, update_store_averages, every)
-
-
-def update_store_averages(warehouse: Warehouse, sales: DataFrame, batch: Batch) -> None:
-    """Fold a batch into the averages.
+    """Keep each store's ``week_count`` and ``avg_sales`` current in ``LIVE_AVERAGES``.
 
     The mean of week totals is all takings over the number of weeks, so old totals are not needed:
-    only a running sum, and the list of weeks already counted, read for the batch's months alone.
+    only a running sum, and the list of weeks already counted, read for a batch's months alone.
     """
+    columns = "store bigint, cents double, week_count bigint, avg_sales double"
+    report = warehouse.ensure(LIVE_AVERAGES, columns)
+    counted = warehouse.ensure(f"{LIVE_AVERAGES}_weeks", _WEEK, Layout.MONTH)
+    update = partial(_update_averages, report, counted)
+    return start_stream(warehouse, LIVE_AVERAGES, sales, update, every)
 
-    def averages(sums: DataFrame) -> DataFrame:
-        mean = rounded_amount(F.try_divide("cents", "week_count"))
-        return add_up(sums, STORE).withColumn("avg_sales", mean)
 
+def _update_averages(report: Table, counted: Table, sales: DataFrame, batch: Batch) -> None:
     weeks = materialize(_week_cents(sales))
     with_amount = weeks.where(known("cents")).select(*STORE_WEEK)
-    counted = warehouse.ensure(f"{LIVE_AVERAGES}_weeks", with_amount.schema, Layout.MONTH)
-    fresh = with_amount.subtract(counted.read(counted.periods_of(weeks)))
+    fresh = materialize(with_amount.subtract(counted.read(counted.periods_of(weeks))))
     added = weeks.select("store", "cents", F.lit(0).alias("week_count")).unionByName(
         fresh.select("store", F.lit(1).alias("week_count")), allowMissingColumns=True
     )
-    report = warehouse.ensure(LIVE_AVERAGES, averages(added).schema)
+
+    def with_batch(old: DataFrame) -> DataFrame:
+        sums = add_up(old.drop("avg_sales").unionByName(added), STORE)
+        return sums.withColumn("avg_sales", rounded_amount(F.try_divide("cents", "week_count")))
+
     # The report goes first: once the weeks are listed, a retry would no longer find them fresh.
-    report.rewrite(lambda old: averages(old.drop("avg_sales").unionByName(added)), batch=batch)
+    report.rewrite(with_batch, batch=batch)
     counted.append(fresh, batch)
 
 
 def start_forecasts(
     warehouse: Warehouse, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's next-week forecast current in ``LIVE_FORECASTS``."""
-    return start_stream(warehouse, LIVE_FORECASTS, sales, update_forecasts, every)
-
-
-def update_forecasts(warehouse: Warehouse, sales: DataFrame, batch: Batch) -> None:
-    """Fold a batch into the forecasts.
+    """Keep each store's next-week forecast current in ``LIVE_FORECASTS``.
 
     Two weeks per store are all there is to remember. A week that two later ones have overtaken
     never comes back, and one that ends among the latest two was there from its first row on.
     """
-    weeks = _week_cents(sales.where(known("store")))
-    latest = warehouse.ensure(f"{LIVE_FORECASTS}_weeks", weeks.schema)
+    latest = warehouse.ensure(f"{LIVE_FORECASTS}_weeks", f"{_WEEK}, cents double")
+    report = warehouse.ensure(LIVE_FORECASTS, next_week(latest.read()).schema)
+    update = partial(_update_forecasts, report, latest)
+    return start_stream(warehouse, LIVE_FORECASTS, sales.where(known("store")), update, every)
+
+
+def _update_forecasts(report: Table, latest: Table, sales: DataFrame, batch: Batch) -> None:
+    weeks = _week_cents(sales)
     latest.rewrite(lambda old: latest_weeks(add_up(old.unionByName(weeks)), 2), batch=batch)
-    warehouse.table(LIVE_FORECASTS).overwrite(next_week(latest.read()))
+    report.overwrite(next_week(latest.read()))
 
 
 def start_factor_lift(
@@ -98,42 +102,42 @@ def start_factor_lift(
     """Keep a factor's lift per store current while sales and features arrive independently.
 
     The two streams feed one query, which runs when either has news, so the report has one writer.
+    A new reading moves the store's mean and can reclassify any of its weeks. The stores in a batch
+    are therefore measured again from all their week totals and readings, though not sales rows.
     """
-    readings = features.select(*STORE_WEEK, factor, F.lit(False).alias("is_sale"))
-    arrivals = sales.withColumn("is_sale", F.lit(True)).unionByName(
-        readings, allowMissingColumns=True
+    name, is_sale = live_lift_table(factor), F.col("is_sale")
+    report = warehouse.ensure(name, "store bigint, percent_change double")
+    weeks = warehouse.ensure(f"{name}_weeks", f"{_WEEK}, cents double, batch bigint")
+    readings = warehouse.ensure(f"{name}_readings", f"{_WEEK}, {factor} double, batch bigint")
+
+    def update(arrivals: DataFrame, batch: Batch) -> None:
+        def store(table: Table, rows: DataFrame) -> None:
+            table.append(rows.withColumn("batch", F.lit(batch.number)), batch)
+
+        run_together(
+            warehouse.spark,
+            lambda: store(weeks, _week_cents(arrivals.where(is_sale))),
+            lambda: store(readings, arrivals.where(~is_sale)),
+        )
+        _measure_again(report, weeks.read(), readings.read(), factor, batch)
+
+    both = sales.withColumn("is_sale", F.lit(True)).unionByName(
+        features.select(*STORE_WEEK, factor, F.lit(False).alias("is_sale")),
+        allowMissingColumns=True,
     )
-    identified = arrivals.where(known("store")).drop("dept")
-    update = partial(_update_factor_lift, factor=factor)
-    return start_stream(warehouse, live_lift_table(factor), identified, update, every)
+    return start_stream(warehouse, name, both.where(known("store")).drop("dept"), update, every)
 
 
-def _update_factor_lift(
-    warehouse: Warehouse, arrivals: DataFrame, batch: Batch, factor: str
+def _measure_again(
+    report: Table, weeks: DataFrame, readings: DataFrame, factor: str, batch: Batch
 ) -> None:
-    """Store the batch, then measure the stores it concerns again.
+    mentions = weeks.select("store", "batch").union(readings.select("store", "batch"))
+    in_batch = mentions.where(F.col("batch") == batch.number).select("store").distinct()
+    stores = broadcast_if_small(materialize(in_batch))
 
-    A new reading moves the store's mean and can reclassify any of its weeks, so these stores'
-    week totals and readings are needed in full. Sales rows are never read twice.
-    """
-    name, is_sale = live_lift_table(factor), F.col("is_sale")
+    def of_stores(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.drop("batch"), stores, STORE, "left_semi", copies=1)
 
-    def history(kind: str, rows: DataFrame) -> DataFrame:
-        numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
-        table = warehouse.ensure(f"{name}_{kind}", numbered.schema)
-        table.append(numbered, batch)
-        return table.read()
-
-    histories = run_together(
-        warehouse.spark,
-        lambda: history("weeks", _week_cents(arrivals.where(is_sale))),
-        lambda: history("readings", arrivals.where(~is_sale).select(*STORE_WEEK, factor)),
-    )
-    sold, measured = (rows.where(rows.batch == batch.number).select("store") for rows in histories)
-    stores = broadcast_if_small(materialize(sold.union(measured).distinct()))
-    weeks, readings = (
-        join_lookup(rows.drop("batch"), stores, STORE, "left_semi", copies=1) for rows in histories
-    )
-    lifts = lift_by_store(factor_lifts(add_up(weeks), readings, [factor]), factor)
-    report = warehouse.ensure(name, lifts.schema)
-    report.rewrite(lambda old: without_keys(old, stores).unionByName(lifts), batch=batch)
+    lifts = factor_lifts(add_up(of_stores(weeks)), of_stores(readings), [factor])
+    others = partial(without_keys, keys=stores)
+    report.rewrite(others, adding=lift_by_store(lifts, factor), batch=batch)

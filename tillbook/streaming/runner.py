@@ -24,7 +24,7 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply_batch: Callable[[Warehouse, DataFrame, Batch], object],
+    apply_batch: Callable[[DataFrame, Batch], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch of new or changed ``rows`` to ``apply_batch``.
@@ -36,7 +36,7 @@ def start_stream(
 
     def take(batch_rows: DataFrame, number: int) -> None:
         batch = Batch(name, number)
-        apply_batch(warehouse, batch_rows, batch)
+        apply_batch(batch_rows, batch)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in map(warehouse.table, warehouse.table_names()):
                 if table.has_taken(batch):
