@@ -16,13 +16,13 @@ from tests.support import rows_of
 from tillbook.functions.dates import parse_week_date
 from tillbook.functions.fields import is_word, parse_flag, parse_integer, parse_number
 from tillbook.functions.numbers import percent_change, rounded_amount, stable_mean, to_cents
-from tillbook.session import summary_frame
+from tillbook.session import small_frame
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
 
 def apply(spark, expression, values, data_type="string"):
-    column = summary_frame(spark, [(value,) for value in values], f"value {data_type}")
+    column = small_frame(spark, [(value,) for value in values], f"value {data_type}")
     return [result for (result,) in rows_of(column.select(expression(F.col("value"))))]
 
 
@@ -89,7 +89,7 @@ def test_amounts_round_half_away_from_zero_as_decimals_do(spark, mills):
 @few_examples
 @given(st.lists(st.integers(-(10**9), 10**9), min_size=1, max_size=200))
 def test_sums_and_means_are_exact_however_rows_are_partitioned(spark, cents):
-    amounts = summary_frame(spark, [(value / 100,) for value in cents], "value double")
+    amounts = small_frame(spark, [(value / 100,) for value in cents], "value double")
     measures = amounts.repartition(3).agg(F.sum(to_cents("value")), stable_mean("value"))
     assert rows_of(measures) == [(sum(cents), float(Fraction(sum(cents), 100 * len(cents))))]
 

@@ -21,7 +21,7 @@ from tests.support import (
 from tillbook.models import dept_season, next_week
 from tillbook.models.regression import TERMS, factor_effects
 from tillbook.models.segments import segment_stores
-from tillbook.models.significance import lift_significance
+from tillbook.models.significance import lift_significance, p_value
 from tillbook.operators.weeks import dated_totals, week_totals
 from tillbook.plans import factors, forecasts, inputs
 from tillbook.plans import sales as sales_plans
@@ -136,6 +136,16 @@ def test_p_values_hold_for_tiny_tied_and_lopsided_stores_and_repeat(spark):
     assert_same_rows(lift_significance(totals, readings.repartition(3), "fuel_price"), estimates)
 
 
+@pytest.mark.parametrize("pairs", [10**6, 10**10])
+@pytest.mark.parametrize("high_share", [0.000_005, 0.5])
+def test_p_value_of_a_huge_store_follows_the_normal_curve(pairs, high_share):
+    high, spread = max(2000, round(pairs * high_share)), 1e7
+    error = spread * ((1 - high / pairs) / high) ** 0.5
+    store = {"pair_count": pairs, "high_count": high, "mean": 0.0, "high_mean": error}
+    store |= {"squares": pairs * spread**2, "deviation": [-spread, spread], "pairs": [9, 9]}
+    assert p_value(store, 2500) == pytest.approx(0.317, abs=0.03)
+
+
 def grouping_costs(shares, groupings):
     costs = (shares**2).sum()
     for segment in range(4):

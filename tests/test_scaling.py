@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, rows_of
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import rank_descending, with_rows_before
 from tillbook.plans import audits, factors, reports, sales, steps
-from tillbook.session import summary_frame
+from tillbook.session import small_frame
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +115,7 @@ def test_ranks_are_right_across_ranges(large):
     random = Random(5)
     values = [0.0, None] * 99 + [quarters / 4 for quarters in range(-99, 99)]
     rows = [(n, random.choice([*"AAAB", None]), random.choice(values)) for n in range(600)]
-    table = summary_frame(large, rows, "n int, kind string, value double")
+    table = small_frame(large, rows, "n int, kind string, value double")
     valued = [row for row in rows if row[2] is not None]
     assert_same_rows(
         rank_descending(table, "kind", "value", "rank"),

@@ -100,8 +100,10 @@ def test_a_second_writer_is_refused_rather_than_overwritten(spark, warehouse, ta
 
 def test_delete_removes_every_row_of_a_key_and_keeps_null_keys(spark, table):
     keys = frame(spark, STORES, [(store, None, None) for store in (1, 1, 99, None)]).select("store")
+    march_files = table.read([202103]).inputFiles()
     for _ in range(2):
         delete_by_key(table, keys)
+        assert table.read([202103]).inputFiles() == march_files
         assert table.read().schema == SCHEMAS[SALES]
         assert_same_rows(table.read(), [MARCH, UNREADABLE])
 

@@ -3,8 +3,8 @@
 Adding doubles such as 0.10 leaves an error that varies with the order of the rows. That is enough
 to turn a zero total into a tiny divisor, or to lift a constant reading above its own mean.
 Amounts are therefore added as *cents*: doubles that hold whole numbers, whose sums are exact up
-to 2**53. Unlike decimals, they stay primitive in generated code and lose nothing of a value that
-has more digits or is very large; such a value is simply added in floating point.
+to 2**53. Unlike decimals, they stay primitive in generated code, and a value with more digits or of
+any size up to 1e306 is not cut off but simply added in floating point.
 """
 
 from pyspark.sql import Column

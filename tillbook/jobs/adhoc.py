@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES, STORES
-from tillbook.session import run_concurrently, summary_frame
+from tillbook.session import run_concurrently, small_frame
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -103,14 +103,14 @@ def run_queries(session: SparkSession, queries: DataFrame, results_dir: str) ->
             shown = run_query(session, query.query_text or "").select(as_json).take(SHOWN_ROWS)
         except (QueryRefusedError, *_SPARK_ERRORS) as error:
             return query.query_id, False, None, _headline(error)
-        page = summary_frame(session, shown, "row string").coalesce(1)
+        page = small_frame(session, shown, "row string").coalesce(1)
         _result_table(session, results_dir, query.query_id).overwrite(page)
         return query.query_id, True, len(shown), None
 
     texts = queries.select("query_id", "query_text").toLocalIterator()
     outcomes = run_concurrently(session, attempt, texts)
     columns = "query_id bigint, succeeded boolean, shown_rows bigint, message string"
-    return summary_frame(queries.sparkSession, outcomes, columns)
+    return small_frame(queries.sparkSession, outcomes, columns)
 
 
 def read_result(spark: SparkSession, results_dir: str, query_id: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES, SCHEMAS, STORES
-from tillbook.session import run_concurrently, summary_frame
+from tillbook.session import run_concurrently, small_frame
 from tillbook.sources.delimited import parse_lines, read_lines
 from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import CORE_TABLES, Warehouse
@@ -65,7 +65,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """The ``name`` and ``row_count`` of each of these stored tables."""
     sizes = (warehouse.read(name).select(F.lit(name), F.count("*")) for name in names)
-    none = summary_frame(warehouse.spark, [], "name string, row_count bigint")
+    none = small_frame(warehouse.spark, [], "name string, row_count bigint")
     return reduce(DataFrame.union, sizes, none)
 
 
@@ -81,7 +81,7 @@ def rebuild(
     if administrator is not None:
         # Passed as data: a literal would show in query plans and event logs.
         account = (administrator.login, administrator.credential, True)
-        contents[ACCOUNTS] = summary_frame(warehouse.spark, [account], SCHEMAS[ACCOUNTS].toDDL())
+        contents[ACCOUNTS] = small_frame(warehouse.spark, [account], SCHEMAS[ACCOUNTS])
 
     def rebuild_table(name: str) -> None:
         warehouse.table(name).drop(if_present=True)

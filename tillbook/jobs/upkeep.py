@@ -10,7 +10,7 @@ from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.merges import without_keys
 from tillbook.operators.performance import control_totals
 from tillbook.operators.stores import unlisted_stores
-from tillbook.session import summary_frame
+from tillbook.session import small_frame
 from tillbook.sources.layouts import UNDATED, Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch, DelimitedTable, Table
@@ -25,8 +25,12 @@ def replace_keys(
     and the stored rows then go from their old files to new ones without any shuffle.
     """
     small = fits_broadcast(keys)
-    delete = partial(without_keys, keys=F.broadcast(keys) if small else keys)
-    table.rewrite(delete, touching=keys, batch=batch, adding=rows, regroup=not small)
+    keys = touching = F.broadcast(keys) if small else keys
+    if small and "week_date" not in keys.columns:
+        # Such keys do not tell their periods. Looking them up costs far less than rewriting all.
+        touching = table.read().join(keys, keys.columns, "left_semi")
+    delete = partial(without_keys, keys=keys)
+    table.rewrite(delete, touching, batch, adding=rows, regroup=not small)
 
 
 def delete_by_key(table: Table, keys: DataFrame) -> None:
@@ -44,7 +48,7 @@ def purge_unlisted_stores(table: Table, stores: DataFrame) -> None:
 def compact_by_year(table: Table) -> DataFrame:
     """Rewrite a sales table into few files per year; returns each year's totals and file count."""
     table.compact(Layout.YEAR)
-    files = summary_frame(table.spark, table.file_counts().items(), "year int, file_count bigint")
+    files = small_frame(table.spark, table.file_counts().items(), "year int, file_count bigint")
     totals = control_totals(table.read().withColumn("year", Layout.YEAR.period()), "year")
     sales_year = F.nullif("year", F.lit(UNDATED)).alias("sales_year")
     return totals.join(files, "year").select(sales_year, "*").drop("year")

@@ -10,7 +10,7 @@ from tillbook.functions.columns import known
 from tillbook.functions.numbers import to_amount, whole_cents
 from tillbook.operators.factors import REPORTED_FACTORS, has_markdown, pair_weeks
 from tillbook.operators.weeks import STORE_WEEK
-from tillbook.session import summary_frame
+from tillbook.session import small_frame
 
 TERMS = (*REPORTED_FACTORS, "holiday", "markdown")
 
@@ -38,7 +38,7 @@ def factor_effects(weeks: DataFrame, features: DataFrame) -> DataFrame:
     pair_count, products, sizes = _centred_products(pairs, [*TERMS, "log_sales"])
     coefficients = _solve(products[:-1, :-1], products[:-1, -1], sizes[:-1])
     rows = [(term, value, pair_count) for term, value in zip(TERMS, coefficients, strict=True)]
-    return summary_frame(
+    return small_frame(
         weeks.sparkSession, rows, "term string, coefficient double, pair_count bigint"
     )
 

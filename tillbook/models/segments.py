@@ -22,7 +22,7 @@ def quarterly_profiles(dated: DataFrame) -> DataFrame:
         *[F.avg(F.when(quarter == q, F.col("cents"))).alias(s) for q, s in enumerate(SHARES, 1)]
     )
     year = sum(F.col(share) for share in SHARES)
-    complete = means.where(year.isNotNull() & (F.least(*SHARES) > 0))
+    complete = means.where((year < float("inf")) & (F.least(*SHARES) > 0))
     return complete.select("store", *[(F.col(share) / year).alias(share) for share in SHARES])
 
 

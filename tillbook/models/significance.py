@@ -73,14 +73,15 @@ def lift_significance(
 
     @F.arrow_udf("double")
     def p_values(summaries: pa.Array) -> pa.Array:
-        return pa.array([_p_value(store, draws) for store in summaries.to_pylist()], pa.float64())
+        return pa.array([p_value(store, draws) for store in summaries.to_pylist()], pa.float64())
 
     return mixed.join(outlying, "store").select(
         "store", "pair_count", "high_count", p_values(F.struct("*")).alias("p_value")
     )
 
 
-def _p_value(store: dict, draws: int) -> float:
+def p_value(store: dict, draws: int) -> float:
+    """The estimate for one store, from the summary that ``lift_significance`` makes of it."""
     total, high = store["pair_count"], store["high_count"]
     deviations, counts = np.array(store["deviation"]), np.array(store["pairs"])
     if counts.sum() == total <= _SHUFFLED_PAIRS:

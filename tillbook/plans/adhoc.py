@@ -8,7 +8,7 @@ from tillbook.sources.datasets import read_table
 from tillbook.sources.scratch import new_folder
 
 DEPARTMENTS_OF_LARGE_STORES = """
-WITH large_stores AS (SELECT DISTINCT store FROM stores WHERE store_size >= 100000),
+WITH large_stores AS (SELECT store FROM stores WHERE store_size >= 100000),
 store_departments AS (
     SELECT store, dept, count(*) AS row_count, sum(weekly_sales) AS total_sales,
            sum(weekly_sales) FILTER (WHERE is_holiday) AS holiday_sales
@@ -16,8 +16,10 @@ store_departments AS (
     GROUP BY store, dept
 )
 SELECT dept, sum(row_count) AS row_count, count(*) AS store_count,
-       round(sum(total_sales), 2) AS total_sales, round(sum(holiday_sales), 2) AS holiday_sales
-FROM store_departments JOIN large_stores USING (store)
+       -- The inner rounding clears the noise of adding doubles.
+       round(round(sum(total_sales), 6), 2) AS total_sales,
+       round(round(sum(holiday_sales), 6), 2) AS holiday_sales
+FROM store_departments LEFT SEMI JOIN large_stores USING (store)
 GROUP BY dept
 """
 

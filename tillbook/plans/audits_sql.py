@@ -77,8 +77,7 @@ FROM (SELECT *, lead(real_date) OVER (PARTITION BY store ORDER BY real_date) AS
 WHERE next_report - real_date > 7"""
 
 UNUSUAL_STORE_WEEKS = f"""
-WITH totals AS (
-    SELECT store, real_date, CAST(round(total, 2) * 100 AS DOUBLE) AS cents FROM {DATED_WEEKS}),
+WITH totals AS (SELECT store, real_date, round(cents) AS cents FROM {DATED_WEEKS}),
 middles AS (SELECT store, median(cents) AS middle FROM totals GROUP BY store HAVING count(*) >= 8),
 spreads AS (
     SELECT store, middle, median(abs(cents - middle)) AS spread

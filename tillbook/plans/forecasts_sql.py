@@ -6,11 +6,12 @@ DEPT_NEXT_WEEK_FORECAST = forecasts("store, dept")
 
 FORECAST_BACKTEST = f"""
 WITH errors AS (
-    SELECT store, 2 * lag(total) OVER past - lag(total, 2) OVER past - total AS miss,
-           lag(total) OVER past - total AS naive_miss
+    SELECT store, 2 * lag(cents) OVER past - lag(cents, 2) OVER past - cents AS miss,
+           lag(cents) OVER past - cents AS naive_miss
     FROM {DATED_WEEKS} WINDOW past AS (PARTITION BY store ORDER BY real_date))
-SELECT store, count(*) AS tested_weeks, avg(abs(miss)) AS mean_abs_error,
-       sqrt(avg(pow(miss, 2))) AS root_mean_square_error, avg(abs(naive_miss)) AS naive_abs_error
+SELECT store, count(*) AS tested_weeks, avg(abs(miss)) / 100 AS mean_abs_error,
+       sqrt(avg(miss * miss)) / 100 AS root_mean_square_error,
+       avg(abs(naive_miss)) / 100 AS naive_abs_error
 FROM errors WHERE miss IS NOT NULL GROUP BY store"""
 
 STORE_TREND_FORECAST = f"""
@@ -22,8 +23,8 @@ GROUP BY store HAVING count(*) >= 2"""
 
 SMOOTHED_TREND_FORECAST = f"""
 WITH RECURSIVE history AS MATERIALIZED (
-    SELECT store, real_date, CAST(total AS DOUBLE) AS y,
-           CAST(total - lag(total) OVER past AS DOUBLE) AS step, row_number() OVER past AS n
+    SELECT store, real_date, cents AS y, cents - lag(cents) OVER past AS step,
+           row_number() OVER past AS n
     FROM {DATED_WEEKS} WINDOW past AS (PARTITION BY store ORDER BY real_date)),
 smoothed (store, n, real_date, level, trend) AS (
     SELECT store, n, real_date, y, step FROM history WHERE n = 2
@@ -33,5 +34,5 @@ smoothed (store, n, real_date, level, trend) AS (
     FROM smoothed s JOIN history h ON h.store = s.store AND h.n = s.n + 1),
 ends AS (SELECT * FROM smoothed QUALIFY n = max(n) OVER (PARTITION BY store))
 SELECT store, weeks_ahead, real_date + 7 * weeks_ahead AS forecast_date,
-       level + weeks_ahead * trend AS forecast_sales
+       (level + weeks_ahead * trend) / 100 AS forecast_sales
 FROM (SELECT *, unnest([1, 2, 3, 4]) AS weeks_ahead FROM ends)"""

@@ -71,7 +71,7 @@ def weeks(keys: str = "store", sales: str = "dept_sales") -> str:
 WEEKS = weeks()
 
 DATED_WEEKS = f"""(
-    SELECT store, real_date, total FROM {WEEKS}
+    SELECT store, real_date, total, CAST(total * 100 AS DOUBLE) AS cents FROM {WEEKS}
     WHERE store IS NOT NULL AND real_date IS NOT NULL AND total IS NOT NULL)"""
 
 PAIRS = f"(SELECT * FROM {WEEKS} JOIN store_features USING (store, week_date))"

@@ -19,7 +19,7 @@ from tillbook.schemas import (
     STORES,
     STORES_LINES,
 )
-from tillbook.session import run_concurrently, summary_frame
+from tillbook.session import run_concurrently, small_frame
 from tillbook.sources.datasets import read_table, read_tables
 from tillbook.sources.delimited import LINE_END, read_lines, write_lines
 from tillbook.sources.scratch import new_folder
@@ -90,7 +90,7 @@ def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     measure("reopened", second_run)
     reload_table(second_run, SALES, sales(spark, data_dir))
     measure("reloaded", second_run)
-    return summary_frame(spark, stages, "stage string, row_count bigint, total_sales double")
+    return small_frame(spark, stages, "stage string, row_count bigint, total_sales double")
 
 
 def publish_reports_from_files(

@@ -86,12 +86,12 @@ SELECT real_date, store_count, {rounded("this_year")} AS this_year_sales,
 FROM sums"""
 
 STORE_MOVING_AVERAGE = f"""
-SELECT store, real_date, {rounded("total")} AS weekly_sales,
-       avg(total) OVER (past RANGE INTERVAL 27 DAYS PRECEDING) AS avg_4_weeks,
-       avg(total) OVER (past RANGE INTERVAL 90 DAYS PRECEDING) AS avg_13_weeks,
-       {rounded("sum(total) OVER (PARTITION BY store, year(real_date) ORDER BY real_date)")}
+SELECT store, real_date, cents / 100 AS weekly_sales,
+       avg(cents) OVER (past RANGE INTERVAL 27 DAYS PRECEDING) / 100 AS avg_4_weeks,
+       avg(cents) OVER (past RANGE INTERVAL 90 DAYS PRECEDING) / 100 AS avg_13_weeks,
+       sum(cents) OVER (PARTITION BY store, year(real_date) ORDER BY real_date) / 100
            AS year_to_date
-FROM (SELECT store, real_date, round(total, 2) AS total FROM {DATED_WEEKS})
+FROM (SELECT store, real_date, round(cents) AS cents FROM {DATED_WEEKS})
 WINDOW past AS (PARTITION BY store ORDER BY real_date)"""
 
 _SWEEPS = "".join(

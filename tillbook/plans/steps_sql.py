@@ -65,7 +65,8 @@ SELECT {_LISTING} FROM {WEEKS} WHERE store IS NOT NULL
 WINDOW own AS (PARTITION BY store) QUALIFY total * count(total) OVER own > sum(total) OVER own"""
 
 MEAN_WEEKLY_SALES = f"""
-SELECT store, count(total) AS week_count, avg(total) AS avg_sales FROM {WEEKS} GROUP BY store"""
+SELECT store, count(total) AS week_count, avg(CAST(total * 100 AS DOUBLE)) / 100 AS avg_sales
+FROM {WEEKS} GROUP BY store"""
 
 AVERAGE_SALES_RANGE = f"""
 SELECT max(avg_sales) AS max_sales, min(avg_sales) AS min_sales FROM ({STORE_AVG_SALES})"""

@@ -25,6 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Without this, a long-running stream would leave every batch's checkpointed rows behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # A join whose smaller side proves to fit in memory, partition by partition, need not sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -60,8 +61,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def summary_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A job's few summary rows as a DataFrame, passed as Arrow so no Python worker starts."""
-    schema = StructType.fromDDL(columns)
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
+    """A few rows, such as a job's summary, passed as Arrow so that no Python worker starts."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -20,9 +20,9 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import small_frame
 from tillbook.sources.delimited import read_export, write_export
 from tillbook.sources.folders import Folder
 from tillbook.sources.layouts import PERIOD, Layout
@@ -95,11 +95,6 @@ class Table:
         self._known = _Version()
         self._retired: deque[set[str]] = deque()
 
-    @property
-    def layout(self) -> Layout:
-        """How the table is divided into periods."""
-        return self._live().layout
-
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
         return self._latest().schema is not None
@@ -131,7 +126,7 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> set[int] | None:
         """The periods that these rows fall in; None, meaning all, if their columns do not tell."""
-        layout = self.layout
+        layout = self._live().layout
         if layout.column not in rows.columns:
             return None
         return {period for (period,) in rows.select(layout.period()).distinct().collect()}
@@ -214,10 +209,9 @@ class Table:
         rows.write.parquet(path, partitionBy=None if layout is Layout.FLAT else PERIOD)
 
     def _rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return self._load(version.schema, [self._folder.path(folder) for folder in folders])
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in version.schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        if not folders:
+            return small_frame(self.spark, [], version.schema)
+        return self._load(version.schema, [self._folder.path(folder) for folder in folders])
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         write = self._folder.claim("data")
