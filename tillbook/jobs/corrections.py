@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.jobs.upkeep import replace_keys
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import broadcast_if_small, join_lookup
 from tillbook.operators.merges import (
     SALES_KEY,
     corrected_keys,
@@ -25,7 +25,7 @@ KEYLESS_CORRECTIONS = "keyless_corrections"
 def standing_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """The winner for each key of ``corrections``, among them and those applied in earlier runs."""
     applied = warehouse.ensure(APPLIED_CORRECTIONS, SCHEMAS[CORRECTIONS]).read()
-    keys = corrections.select(*SALES_KEY).distinct()
+    keys = broadcast_if_small(corrections.select(*SALES_KEY).distinct())
     rivals = join_lookup(applied, keys, SALES_KEY, "left_semi", copies=1)
     return latest_corrections(corrections.unionByName(rivals))
 

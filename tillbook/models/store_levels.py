@@ -1,40 +1,61 @@
 """Store levels net of the season, so that stores trading in different weeks can be compared."""
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import rounded_amount
-from tillbook.session import cached
 from tillbook.sources.scratch import materialize
 
+_LAST_DAY_OF_YEAR = 366
+
 
 def season_adjusted_levels(dated: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each store's geometric mean week, ``raw_level``, and the same net of chain-wide dates.
 
     The logarithm of a positive week total is modelled as a store effect plus a date effect, and
-    each sweep fits first the one and then the other. The weeks stay partitioned by store
-    throughout. Only the date effects travel, and the calendar bounds their number, which is what
-    allows them to be broadcast.
+    each sweep fits first the one and then the other. A store's weeks are packed into one row, so
+    its effect needs no shuffle. All that passes from sweep to sweep is one number per date, which
+    the calendar bounds.
     """
-    logs = (
-        dated.select("store", "real_date", rounded_amount().alias("amount"))
-        .where(F.col("amount") > 0)
-        .select("store", "real_date", F.log("amount").alias("y"))
+    amount = F.col("amount")
+    week = F.struct(
+        F.year("real_date").alias("year"),
+        F.dayofyear("real_date").alias("day"),
+        F.log(amount).alias("y"),
+    )
+    stores = materialize(
+        dated.withColumn("amount", rounded_amount())
+        .where(amount > 0)
+        .groupBy("store")
+        .agg(F.collect_list(week).alias("weeks"), F.avg(F.log(amount)).alias("mean"))
     )
-    y = F.col("y")
-    store_effect = F.avg(y - F.col("date_effect"))
-    with cached(logs.repartition("store").sortWithinPartitions("store")) as weeks:
-        fitted = weeks.withColumn("date_effect", F.lit(0.0))
-        for _ in range(sweeps - 1):
-            date_effects = (
-                fitted.withColumn("rest", y - store_effect.over(Window.partitionBy("store")))
-                .groupBy("real_date")
-                .agg(F.avg("rest").alias("date_effect"))
-            )
-            fitted = weeks.join(F.broadcast(date_effects), "real_date")
-        levels = fitted.groupBy("store").agg(
-            F.count("*").alias("week_count"),
-            F.exp(F.avg(y)).alias("raw_level"),
-            F.exp(store_effect).alias("adjusted_level"),
+    store_effect = F.col("mean")
+    for _ in range(sweeps - 1):
+        date_effects = (
+            stores.withColumn("store_effect", store_effect)
+            .select("store_effect", F.inline("weeks"))
+            .groupBy("year", "day")
+            .agg(F.avg(F.col("y") - F.col("store_effect")))
         )
-        return materialize(levels)
+        store_effect = F.col("mean") - _mean_over_weeks(date_effects.collect())
+    return stores.select(
+        "store",
+        F.size("weeks").cast("bigint").alias("week_count"),
+        F.exp("mean").alias("raw_level"),
+        F.exp(store_effect).alias("adjusted_level"),
+    )
+
+
+def _mean_over_weeks(date_effects: list[Row]) -> Column:
+    """The mean effect of the dates in a store's ``weeks``."""
+    years = defaultdict(lambda: [None] * (_LAST_DAY_OF_YEAR + 1))
+    for year, day, effect in date_effects:
+        years[year][day] = effect
+    # Indexed by year and day, because Spark searches a map from its start on every lookup.
+    by_year = [years.get(year) for year in range(max(years, default=0) + 1)]
+    calendar = F.from_json(F.lit(json.dumps(by_year)), "array<array<double>>")
+    total = F.aggregate("weeks", F.lit(0.0), lambda so_far, w: so_far + calendar[w.year][w.day])
+    return total / F.size("weeks")

@@ -27,8 +27,7 @@ def has_sales_key() -> Column:
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The correction that counts for each key: the last issued, then the highest id.
 
-    Corrections without a full key compete with nothing, and each is kept once. This is a plain
-    aggregate, so it works on a stream as well.
+    Corrections without a full key compete with nothing, and each is kept once.
     """
     precedence = ["issued_at", "correction_id"]
     values = [name for name in corrections.columns if name not in (*precedence, *SALES_KEY)]

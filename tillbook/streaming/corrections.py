@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_week_date
-from tillbook.jobs.corrections import apply_winners
-from tillbook.operators.merges import latest_corrections, without_keys
+from tillbook.jobs.corrections import apply_corrections
+from tillbook.operators.merges import without_keys
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch, Table
@@ -23,11 +23,11 @@ def start_correction_merge(
 ) -> StreamingQuery:
     """Merge corrections into the stored sales as they arrive, in whatever order.
 
-    Spark's state holds the winning correction of every key, void ones too. A late, older
-    correction only brings the standing winner up again, and merging that changes nothing.
+    Each batch competes with the record of corrections already applied, void ones too, so a late,
+    older one never wins. Batch jobs keep the same record, and can take turns with the stream.
     """
-    winners, merge = latest_corrections(corrections), partial(apply_winners, warehouse)
-    return start_stream(warehouse, "correction_merge", winners, merge, every)
+    merge = partial(apply_corrections, warehouse)
+    return start_stream(warehouse, "correction_merge", corrections, merge, every)
 
 
 def start_daily_figures(

@@ -5,7 +5,8 @@ table records the last number it took from each stream, so the writes that had s
 skipped and the others are made up.
 
 No stream sets a watermark, because a row months late must still count. What a stream has to
-remember therefore grows with the history; most keep it in tables, not in executor memory.
+remember therefore grows with the history. It is kept in tables, which unlike Spark's state store
+are not tied to a partition count, can be read by month, and can be shared with batch jobs.
 """
 
 from collections.abc import Callable
@@ -27,7 +28,7 @@ def start_stream(
     apply_batch: Callable[[DataFrame, Batch], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of new or changed ``rows`` to ``apply_batch``.
+    """Hand each micro-batch of ``rows`` to ``apply_batch``.
 
     The stream looks for input at the interval ``every``, such as ``"5 minutes"``. Without one it
     takes up what has arrived and ends, which suits a scheduler. Either way, it resumes where the
@@ -44,8 +45,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.stream_checkpoint(name))
+        rows.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
         .foreachBatch(take)
         .start()
