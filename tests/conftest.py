@@ -13,6 +13,17 @@ from tillbook.session import build_session
 from tillbook.sources.folders import Folder
 from tillbook.sources.warehouse import Warehouse
 
+# The tests run thousands of jobs on a few rows each, so their time goes to fixed costs.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,15 +31,13 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that any result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    return build_session(settings)
+    return build_session(settings | FOR_TINY_JOBS)
 
 
 @pytest.fixture(scope="session")

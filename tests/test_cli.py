@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillbook.cli import CREDENTIAL_VARIABLE, main
+from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.plans import accounts_sql, changes_sql, reports_sql
-from tillbook.schemas import ACCOUNTS, SALES
+from tillbook.schemas import ACCOUNTS, FEATURES, SALES
 from tillbook.streaming.reports import LIVE_FORECASTS
 
 
@@ -57,14 +58,24 @@ def test_from_files_to_reports_and_back_to_files(run, warehouse, tmp_path, monke
 
 def test_changes_and_streams_from_a_data_folder(run, warehouse, awkward_dir):
     places = warehouse.location, awkward_dir
-    run("import", *places, SALES, ACCOUNTS)
+    run("import", *places, SALES, FEATURES, ACCOUNTS)
     run("correct", *places)
+    run("restate", *places)
     run("accounts", *places, "--batch", "monday")
     run("stream", *places, "forecasts")
     for name, statement in {
         SALES: changes_sql.APPLY_SALES_CORRECTIONS,
+        FEATURES: changes_sql.MERGE_FEATURES_FILE,
         ACCOUNTS: accounts_sql.REPLAY_ACCOUNT_REQUESTS,
         LIVE_FORECASTS: reports_sql.NEXT_WEEK_FORECAST,
     }.items():
         assert_same_rows(warehouse.read(name), run_sql(awkward_dir, statement))
     assert "|true|NULL|" in run("enter", *places)
+
+
+def test_entries_can_be_typed_into_a_text_file(run, warehouse, tmp_path):
+    (tmp_path / "typed.txt").write_text("7 2 05/02/2010 12.5 true\n7 2\n")
+    run("enter", warehouse.location, tmp_path / "typed.txt", "--typed-by", "ann")
+    assert_same_rows(warehouse.read(SALES), [(7, 2, "05/02/2010", 12.5, True)])
+    rejected = warehouse.read(REJECTED_ENTRIES).select("entered_by", "entry_text")
+    assert_same_rows(rejected, [("ann", "7 2")])

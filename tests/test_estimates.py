@@ -53,3 +53,11 @@ def test_repeating_rows_does_not_move_the_active_stores(spark, medium_dir):
     sales = inputs.sales(spark, medium_dir)
     once, twice = (active_stores(rows).drop("row_count") for rows in (sales, sales.union(sales)))
     assert_same_rows(twice, once)
+
+
+def test_active_stores_stay_close_in_a_chain_too_large_to_count_in_the_sketch(spark):
+    sales = spark.range(200_000).selectExpr(
+        "id AS store", "id % 4 AS dept", "'08/01/2021' AS week_date", "1D AS weekly_sales"
+    )
+    estimates = [row[-1] for row in rows_of(active_stores(sales))]
+    assert estimates == pytest.approx([50_000] * 8, rel=0.05)

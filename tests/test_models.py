@@ -210,7 +210,7 @@ def test_learned_forecast_covers_the_held_out_weeks_and_beats_the_simple_one(
         assert error_ratio(rows) <= most_error
 
 
-@pytest.mark.parametrize(
+each_learned_forecast = pytest.mark.parametrize(
     "forecast",
     [
         lambda sales, features: next_week.holdout_forecasts(dated_totals(sales), features),
@@ -218,6 +218,29 @@ def test_learned_forecast_covers_the_held_out_weeks_and_beats_the_simple_one(
     ],
     ids=["next week", "quarter"],
 )
+
+
+@each_learned_forecast
+def test_a_planted_season_and_holidays_are_learned_despite_odd_rows(spark, forecast):
+    random, holidays = np.random.default_rng(4), range(6, 130, 13)
+
+    def takings(store, week):
+        season = 1 + 0.3 * np.sin(2 * np.pi * week / 52 + store)
+        return round(store * season * (1400 if week in holidays else 1000) * random.normal(1, 0.02))
+
+    sales = [
+        (store, dept, friday(week), float(takings(store, week)), None)
+        for store, dept, week in product(range(1, 7), (1, 2), range(130))
+    ]
+    sales += [(1, 1, friday(9), 1e4, None), (2, 1, "09/01/2021", 3.0, None), (None,) * 5]
+    sales += [(3, 2, "soon", 1e9, None), (4, 2, friday(70), None, None)]
+    features = [feature_row(1, friday(week), is_holiday=week in holidays) for week in range(130)]
+    features += [*features[:9], feature_row(None, None)]
+    rows = rows_of(forecast(frame(spark, SALES, sales), frame(spark, FEATURES, features)))
+    assert error_ratio(rows) < 0.4
+
+
+@each_learned_forecast
 def test_a_weeks_own_sales_do_not_leak_into_its_forecast(spark, small_dir, forecast):
     sales, features = inputs.sales(spark, small_dir), inputs.features(spark, small_dir)
     plain = forecast(sales, features)

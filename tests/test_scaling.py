@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from tillbook.jobs.upkeep import delete_by_key
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import rank_descending, with_rows_before
 from tillbook.plans import audits, factors, reports, sales, steps
+from tillbook.plans.inputs import working_copy
+from tillbook.schemas import SALES
 from tillbook.session import small_frame
 
 
@@ -88,6 +91,14 @@ def test_dates_are_parsed_per_week_and_not_per_row(large, small_dir):
     assert "as date" not in plan[plan.rindex("Exchange") :]
 
 
+def test_a_few_keys_are_deleted_without_shuffling_the_table(large, small_dir, monkeypatch):
+    table, written = working_copy(large, small_dir, SALES).table(SALES), []
+    monkeypatch.setattr(table, "_save", lambda rows, *_: written.append(executed_plan(rows)))
+    delete_by_key(table, large.range(3).toDF("store"))
+    (plan,) = written
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def skewed_rows(session):
     """60,000 rows, of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)

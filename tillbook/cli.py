@@ -9,7 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.jobs import accounts, adhoc, close, corrections, entries, load, publish, upkeep
+from tillbook.jobs import (
+    accounts,
+    adhoc,
+    close,
+    corrections,
+    entries,
+    load,
+    publish,
+    restatements,
+    upkeep,
+)
+from tillbook.operators.entries import lines_as_entries
 from tillbook.operators.factors import FACTORS
 from tillbook.plans.catalog import ready_made_queries
 from tillbook.plans.loads import read_arrivals
@@ -86,7 +97,10 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
 
 def _enter(warehouse: Warehouse, args: Namespace) -> None:
     """Append hand-typed sales entries, setting the bad ones aside."""
-    typed = read_table(warehouse.spark, args.data, schemas.ENTRIES)
+    if args.typed_by:
+        typed = lines_as_entries(read_lines(warehouse.spark, args.data), args.typed_by)
+    else:
+        typed = read_table(warehouse.spark, args.data, schemas.ENTRIES)
     checked = entries.ingest_entries(warehouse, typed, args.batch)
     _show(checked.groupBy("accepted", "reason").count())
 
@@ -97,6 +111,12 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
     corrections.apply_corrections(warehouse, issued)
 
 
+def _restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge delivered feature lines, replacing the readings of the weeks they restate."""
+    lines = read_table(warehouse.spark, args.data, schemas.FEATURES_LINES)
+    restatements.merge_features(warehouse, lines)
+
+
 def _accounts(warehouse: Warehouse, args: Namespace) -> None:
     """Apply the administrators' requests to add and delete accounts."""
     requests = read_table(warehouse.spark, args.data, schemas.ACCOUNT_REQUESTS)
@@ -192,8 +212,11 @@ def _parser() -> ArgumentParser:
     files.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
     files.add_argument("--header", action="store_true", help="as --quoted, with a header line")
     named_batch(files)
-    named_batch(command(_enter, "warehouse", "data"))
+    enter = command(_enter, "warehouse", "data")
+    enter.add_argument("--typed-by", metavar="LOGIN", help="read data as this author's text file")
+    named_batch(enter)
     command(_correct, "warehouse", "data")
+    command(_restate, "warehouse", "data")
     named_batch(command(_accounts, "warehouse", "data"), required=True)
 
     command(_publish, "warehouse").add_argument("--input")

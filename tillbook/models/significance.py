@@ -51,14 +51,13 @@ def lift_significance(
         .groupBy("store", "cents")
         .agg(F.sum(pairs).alias("pairs"), F.sum(f"{factor}_high").alias("high"))
     )
-    moments = F.struct(
+    stores = totals.groupBy("store").agg(
         F.sum(pairs).alias("pair_count"),
         F.sum(high).alias("high_count"),
         (F.sum(cents * pairs) / F.sum(pairs)).alias("mean"),
         F.try_divide(F.sum(cents * high), F.sum(high)).alias("high_mean"),
         F.sum(cents * cents * pairs).alias("squares"),
     )
-    stores = totals.groupBy("store").agg(moments.alias("all")).select("store", "all.*")
     mixed = stores.where(F.col("high_count").between(1, F.col("pair_count") - 1))
     deviations = join_lookup(totals, mixed.select("store", "mean"), STORE).select(
         "store", (cents - F.col("mean")).alias("deviation"), "pairs"
@@ -73,7 +72,7 @@ def lift_significance(
 
     @F.arrow_udf("double")
     def p_values(summaries: pa.Array) -> pa.Array:
-        return pa.array([p_value(store, draws) for store in summaries.to_pylist()], pa.float64())
+        return pa.array([p_value(store.as_py(), draws) for store in summaries], pa.float64())
 
     return mixed.join(outlying, "store").select(
         "store", "pair_count", "high_count", p_values(F.struct("*")).alias("p_value")

@@ -24,6 +24,16 @@ _VALUES = {
 }
 
 
+def lines_as_entries(lines: DataFrame, author: str) -> DataFrame:
+    """The lines of a text file as entries made now by one author. Ids are unique in the file."""
+    return lines.select(
+        F.monotonically_increasing_id().alias("entry_id"),
+        F.localtimestamp().alias("entered_at"),
+        F.lit(author).alias("entered_by"),
+        F.col("raw_line").alias("entry_text"),
+    )
+
+
 def check_entries(entries: DataFrame) -> DataFrame:
     """Add to each entry whether it is ``accepted``, its five typed values, and a ``reason``.
 
