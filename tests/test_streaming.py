@@ -16,8 +16,9 @@ from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.jobs.load import reload_table
 from tillbook.plans import changes_sql, loads_sql, streams, streams_sql
 from tillbook.schemas import CORRECTIONS, ENTRIES, FEATURES, SALES, SALES_LINES
-from tillbook.sources.datasets import read_table, stream_table
+from tillbook.sources.datasets import FILE_STREAM_OPTIONS, read_table, stream_table
 from tillbook.sources.delimited import stream_lines
+from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import corrections, ingest, reports, runner
 
@@ -100,6 +101,18 @@ def test_late_rows_revise_the_averages(replay, warehouse, awkward_dir):
     assert_same_rows(averages, run_sql(awkward_dir, streams_sql.STREAM_STORE_AVG_SALES))
 
 
+def test_a_backlog_is_taken_up_in_several_batches_of_one_run(
+    spark, warehouse, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", 1)
+    feed = Feed(warehouse, tmp_path, reports.start_store_averages, SALES)
+    for third in range(3):
+        feed.deliver(SALES, TABLES[SALES][third::3])
+    averages = streams.stream_store_avg_sales(spark, str(tmp_path), at=warehouse.location)
+    assert warehouse.table(reports.LIVE_AVERAGES).has_taken(Batch(reports.LIVE_AVERAGES, 2))
+    assert_same_rows(averages, run_sql(awkward_dir, streams_sql.STREAM_STORE_AVG_SALES))
+
+
 def test_late_rows_revise_the_forecasts(replay, warehouse, awkward_dir):
     replay(reports.start_forecasts, SALES, changes_before_stop=1)
     expected = run_sql(awkward_dir, streams_sql.STREAM_NEXT_WEEK_FORECAST)

@@ -18,6 +18,7 @@ from tillbook.operators.factors import has_markdown, holiday_dates
 from tillbook.operators.weeks import STORE_WEEK, with_real_date
 from tillbook.sources.scratch import materialize
 
+# The first four are relative to the level of their time; the others are flags and their means.
 SIGNALS = (
     "last_week",
     "week_before",
@@ -46,16 +47,15 @@ class NextWeekModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "NextWeekModel":
-        """Ridge regression on rows of ``week_examples``, in one distributed pass."""
+        """Ridge regression on rows of ``week_examples``, solved without iterating over them."""
         training = examples.select(
             array_to_vector(F.array(*SIGNALS)).alias("features"),
             _excess(F.col("cents"), F.col("level")).alias("label"),
         ).where(known("label"))
         if training.isEmpty():
             return cls()
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False).fit(
-            training
-        )
+        ridge = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
+        fitted = ridge.fit(training)
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(SIGNALS, weights)))
 

@@ -18,6 +18,8 @@ from tillbook.operators.ranking import rank_descending, top_per_group, with_extr
 from tillbook.operators.stores import store_areas, store_types
 from tillbook.operators.weeks import STORE_WEEK
 
+# A power of two. Unlike pmod, a bit mask gives Spark no null filter to push into just one side of
+# the join, which would make it scan the sales twice.
 _TIE_BLOCKS = 32
 _PER_AREA_DECIMALS = 6
 
