@@ -62,7 +62,9 @@ def test_rebuild_discards_appends_and_completes_after_a_stop(
     spark, warehouse, tmp_path, stop_after
 ):
     (tmp_path / "sales.csv").write_text(f"1,1,{friday(0)},10,false\n\n")
-    (tmp_path / "features_north.csv").write_text("header\n")
+    with pytest.raises(FileNotFoundError, match="features"):
+        read_feeds(spark, str(tmp_path))
+    (tmp_path / "features [north].csv").write_text("header\n")
     (tmp_path / "stores").mkdir()
     (tmp_path / "stores" / "all.csv").write_text("1,A,5\n2,B,6\n3,C,7")
     feeds, administrator = read_feeds(spark, str(tmp_path)), Administrator("boss", "made-up")

@@ -50,7 +50,13 @@ class UsageError(ValueError):
     """The command cannot run as it was given."""
 
 
-_REFUSALS = (UsageError, TableMissingError, adhoc.QueryRefusedError, close.CloseRefusedError)
+_REFUSALS = (
+    UsageError,
+    FileNotFoundError,
+    TableMissingError,
+    adhoc.QueryRefusedError,
+    close.CloseRefusedError,
+)
 
 
 def _show(rows: DataFrame) -> None:

@@ -123,5 +123,6 @@ def _result_table(spark: SparkSession, results_dir: str, query_id: int) -> Table
 
 
 def _headline(error: Exception) -> str:
+    """An error's first line, without the position, which would count the words put before it."""
     cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return cause.strip().partition("\n")[0] or type(error).__name__
+    return re.split("\n| SQLSTATE", cause.strip())[0] or type(error).__name__

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES, SCHEMAS, STORES
 from tillbook.session import run_concurrently, small_frame
 from tillbook.sources.delimited import parse_lines, read_lines
+from tillbook.sources.folders import Folder
 from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import CORE_TABLES, Warehouse
 
@@ -36,10 +37,14 @@ def read_feeds(
     spark: SparkSession, input_dir: str, line_end: str | None = None
 ) -> dict[str, DataFrame]:
     """The lines of the three feeds by table: ``features*``, ``sales*`` and ``stores*``."""
-    return {
-        name: read_lines(spark, f"{input_dir}/{feed}*", line_end)
-        for name, feed in FEEDS.items()
-    }
+    folder, feeds = Folder(spark, input_dir), {}
+    entries = folder.names()
+    for name, feed in FEEDS.items():
+        paths = [folder.literal_path(entry) for entry in entries if entry.startswith(feed)]
+        if not paths:
+            raise FileNotFoundError(f"Nothing in {input_dir} has a name beginning with {feed!r}")
+        feeds[name] = read_lines(spark, paths, line_end)
+    return feeds
 
 
 def load_lines(

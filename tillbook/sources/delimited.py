@@ -56,12 +56,14 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name`` and ``raw_line`` for each line of a file, a folder or a glob.
+def read_lines(
+    spark: SparkSession, paths: str | list[str], line_end: str | None = None
+) -> DataFrame:
+    """``file_name`` and ``raw_line`` for each line of some files, folders or globs.
 
     Lines end at LF, CR or CRLF unless ``line_end`` says otherwise.
     """
-    return _named_lines(spark.read.text(path, lineSep=line_end))
+    return _named_lines(spark.read.text(paths, lineSep=line_end))
 
 
 def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def literal_path(self, name: str) -> str:
+        """The full path, escaped so that Spark's readers do not take it for a glob."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path(name))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._path(name))
