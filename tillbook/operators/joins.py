@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 DEFAULT_COPIES = 8
 BROADCAST_BYTES = 64 * 1024**2
@@ -12,21 +13,33 @@ _BYTES_PER_VALUE = 16
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured now, take no more than ``BROADCAST_BYTES``.
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """About the memory that a value takes in a broadcast table."""
+    fixed = F.lit(_BYTES_PER_VALUE).cast("long")
+    if isinstance(data_type, StringType | BinaryType):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), fixed)
+    if isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        total = F.aggregate(value, fixed, lambda size, item: size + _value_bytes(item, element))
+        return F.coalesce(total, fixed)
+    return fixed
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the rows, measured now, take no more than ``max_bytes`` or else ``BROADCAST_BYTES``.
 
     Spark learns the size of a derived table only after it has begun to shuffle the other side of
     the join. Where that side is a whole stored table, measuring first is worth a small job.
     """
-    texts = [F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string"]
-    fixed = F.count("*") * _BYTES_PER_VALUE * len(rows.columns)
-    sizes = rows.agg(fixed, *map(F.sum, texts)).first()
-    return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
+    size = rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return size <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """The rows, marked for broadcast if ``fits_broadcast`` finds them small enough."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def _planned_as_broadcast(rows: DataFrame) -> bool:
