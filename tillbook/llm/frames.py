@@ -50,13 +50,12 @@ def salts_seen() -> Column:
 def join_spread(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that have a ``salt`` to a lookup that has each key's ``salts_seen``.
+    """Join rows that have a ``salt`` to a stored lookup that has each key's ``salts_seen``.
 
     A lookup that measures small is broadcast. Otherwise each of its rows is copied to the salts
     that ask for it: a hot key is spread over ``SALTS`` tasks, which adaptive execution can split
     further, and a rare key costs no more than in a plain join.
     """
-    lookup = materialize(lookup)
     if fits_broadcast(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup.drop("salts")), list(keys), how)
     every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))

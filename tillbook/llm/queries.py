@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_dedup import find_exact_copies
+from tillbook.llm.language import identify_language, train_identifier
+from tillbook.llm.licenses import scan_licenses, train_license_classifier
+from tillbook.llm.main_text import extract_main_text, train_block_classifier
+from tillbook.llm.near_dedup import find_near_copies
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.pii import KINDS, find_pii
+from tillbook.llm.substring_dedup import remove_repeated_passages
+from tillbook.llm.warc import read_warc, write_warc
+from tillbook.sources.scratch import new_folder
+
+# One document in this many is not learned from, so that accuracy can be measured on it.
+HELD_OUT_STRIDE = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +38,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models learned from those that are not ``held_out``.
+
+    A document without an id is neither held out nor learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_STRIDE == 0
+    docs = read_corpus_table(spark, data_dir, "documents")
+    identified = identify_language(docs, train_identifier(docs.filter(~held_out)))
+    return identified.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "lang_pred",
+        "score",
+        "cross_entropy",
+        "rejected",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and whether it is the one that stays."""
+    return find_near_copies(read_corpus_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).select(
@@ -66,7 +99,55 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without what surrounds it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_classifier(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the web pages in the shared folder, and describe each record that is read back.
+
+    A response is described from its payload, and a revisit, which has none, from its header.
+    """
+    folder = new_folder(spark, "archive")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    fields = F.col("fields")
+    is_response = fields["warc-type"] == "response"
+    size = F.when(is_response, F.length("payload")).otherwise(fields["payload-length"].cast("long"))
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return read_warc(spark, folder).select(
+        fields["page-id"].cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        F.when(is_response, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
+        fields["warc-type"].alias("record_type"),
+        fields["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each document without the passages that occur earlier, and how much went."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_sentences", "n_removed_sentences", "n_removed_chars")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all those with an equal text."""
     copies = find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each document, all families confirmed in it, and the predictions refused."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    confirmed = F.size(F.filter("license_findings", lambda finding: finding["confirmed"]))
+    return scan_licenses(docs, train_license_classifier(docs)).select(
+        "doc_id",
+        "license",
+        "license_probability",
+        F.array_join("licenses", ",").alias("licenses"),
+        confirmed.cast("long").alias("n_confirmed"),
+        (F.size("license_findings") - confirmed).cast("long").alias("n_unconfirmed"),
+    )
