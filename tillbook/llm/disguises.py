@@ -25,21 +25,26 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 
 _NAME = "|".join(_DIGITS)
-_AT, _DOT = "at|arroba|arobase", "dot|punkt|punto|point"
+_AT, _DOT = "at|arroba|arobase", "dot|punkt|punto"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_BRACKETED_DOT = rf" ?{_OPEN}(?:{_DOT}|\.){_CLOSE} ?"
+_BRACKETED_DOT = rf" ?{_OPEN}(?:{_DOT}|point|\.){_CLOSE} ?"
 _SPOKEN_DOT = rf"(?:{_BRACKETED_DOT}| (?:{_DOT}) )"
 _LABEL = "[a-z0-9-]{1,63}+"
+_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|nl|ch|ca|au|ru|cn|jp|br|example|test"
+_SPOKEN_DOMAIN = rf"{_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}{_SPOKEN_DOT}(?:{_ENDINGS})\b"
+_NUMBERED_NAME = "|".join(f"(?<=[a-z._][0-9]{{{digits}}})" for digits in range(1, 5))
 
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
 _SPELLED_DIGIT = re.compile(rf"\b({_NAME})\b", re.I)
 _DIGIT_GAP = re.compile(r"(?<=[0-9])(?<![0-9]{2})(?:, |[ -])(?=[0-9](?![0-9]))")
 _SIGN = re.compile(
+    r"(?=[ \[({<p])(?:"
     rf"(?P<dot>{_SPOKEN_DOT})(?=[a-z0-9])"
     rf"|(?P<at> ?{_OPEN}(?:{_AT}|@){_CLOSE} ?| @ |(?-i:(?<=[a-z0-9]) AT ))"
-    # A plain "at" is ordinary prose, unless the domain after it is spelled out too.
-    rf"|(?P<plain_at> (?:{_AT}) )(?={_LABEL}(?:\.{_LABEL}){{0,8}}+{_SPOKEN_DOT}[a-z])"
-    r"|(?P<plus>\bplus ?|\[plus\] ?|\(plus\) ?)(?=[0-9])",
+    # A plain "at" is prose, unless the domain is spelled out too or the name ends like no word.
+    rf"|(?P<plain_at> (?:{_AT}) (?={_SPOKEN_DOMAIN})"
+    rf"|(?:{_NUMBERED_NAME}) (?:{_AT}) (?={_LABEL}\.[a-z]))"
+    r"|(?P<plus>\bplus ?|\[plus\] ?|\(plus\) ?)(?=[0-9]))",
     re.I,
 )
 _SIGNS = {"dot": ".", "at": "@", "plain_at": "@", "plus": "+"}
@@ -47,7 +52,8 @@ _SIGNS = {"dot": ".", "at": "@", "plain_at": "@", "plus": "+"}
 # An identifier needs a digit or an at sign. A text without a match of this RE2 pattern has
 # neither, nor anything from which the transducers could make an identifier.
 CLUES = (
-    rf"[0-9@]|{_BEYOND_ASCII.pattern}|(?i:\b(?:{_NAME}|{_DOT})\b|{_OPEN}(?:{_AT}|\.){_CLOSE})| AT "
+    rf"[0-9@]|{_BEYOND_ASCII.pattern}| AT "
+    rf"|(?i:\b(?:{_NAME}|{_DOT})\b|{_OPEN}(?:{_AT}|point|\.){_CLOSE})"
 )
 
 

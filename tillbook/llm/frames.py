@@ -24,12 +24,12 @@ def whole_text(column: str) -> Column:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """The rows with each field of ``struct`` as a column, which replaces one of the same name."""
-    return _select_with_fields(rows, "*", struct)
+    return _select_with_fields(rows, None, struct)
 
 
 def unpack(packed: DataFrame, struct: Column) -> DataFrame:
     """``with_fields`` for rows that were kept out of harm's way in the struct ``doc``."""
-    return _select_with_fields(packed, "doc.*", struct)
+    return _select_with_fields(packed, "doc", struct)
 
 
 def id_order(*tie_breakers: str) -> Column:
@@ -112,9 +112,10 @@ def sample_texts(rows: DataFrame, column: str, count: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64("text")).limit(count)
 
 
-def _select_with_fields(rows: DataFrame, columns: str, struct: Column) -> DataFrame:
+def _select_with_fields(rows: DataFrame, packed_in: str | None, struct: Column) -> DataFrame:
     name = _unused_name()
-    rows = rows.select(columns, struct.alias(name))
+    rows = rows.withColumn(name, struct)
+    rows = rows.select(f"{packed_in}.*", name) if packed_in else rows
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

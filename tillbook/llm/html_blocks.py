@@ -6,7 +6,7 @@ script that is never closed ends with the page.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -87,7 +87,7 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self._elements = [Element("", None, UNMARKED, False)]
-        self._open, self._open_tags = self._elements[0], Counter()
+        self._open, self._open_by_tag = self._elements[0], defaultdict(list)
         self._parts: list[str] = []
         self._linked_chars = 0
 
@@ -155,19 +155,19 @@ class Page:
                 self._close(before.tag)
         if tag in _BLOCK_TAGS or not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             self._open = Element(tag, self._open, *_role_and_hiding(tag, attributes))
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._open)
             self._elements.append(self._open)
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-        closed = None
-        while self._open_tags.get(tag) and closed != tag:
-            closed = self._open.tag
-            if closed in _BLOCK_TAGS and tag not in _BLOCK_TAGS and not self._open.hidden:
-                return
-            self._open_tags[closed] -= 1
-            self._open = self._open.parent
+        if not (candidates := self._open_by_tag.get(tag)):
+            return
+        target = candidates[-1]
+        # An inline end tag does not end a block that began inside it.
+        if tag in _BLOCK_TAGS or target.hidden or target.box is self._open.box:
+            while self._open is not target.parent:
+                self._open = self._open_by_tag[self._open.tag].pop().parent
 
     def _settle_roles(self) -> None:
         """Pass roles down the tree. What holds the headline and most text is never furniture."""
