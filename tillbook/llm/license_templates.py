@@ -77,10 +77,18 @@ GRANTS = (
 )
 
 # What may stand around a notice.
-SETTINGS = ("{}", "Copyright (c) 2020 the authors. {}", "{} See the terms of use for details.")
+SETTINGS = (
+    "{}",
+    "Notice: {}",
+    "(c) 2015 {}",
+    "Example Inc. {}",
+    "Copyright (c) 2020 the authors. {}",
+    "{} Privacy policy.",
+    "{} See the terms of use for details.",
+)
 
-# Invented licences, which teach that a grant alone names no family.
-OTHER_NAMES = ("Acme Community License", "Example Public Licence", "terms of your contract", "XYZ")
+# What is left of an unknown licence's name without its own words. A grant of these names no family.
+OTHER_NAMES = ("", "License", "Licence 1.0", "Public License", "Software License", "agreement")
 
 # Invented sentences that share words with notices but grant nothing.
 LOOKALIKES = (

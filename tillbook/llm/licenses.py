@@ -9,9 +9,10 @@ one pass over the texts without a shuffle, a join or a Python worker.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -40,8 +41,8 @@ _NOT_WORD = r"[^\p{L}\p{N}]+"
 _DOUBTFUL = r"(?i)licen[cs]|copyright|reserv|vorbehalten|réserv|permission|public domain|redistrib"
 
 _HELD_OUT_STRIDE = 5
-_TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8)
+_UNKNOWN_BIASES = (-4.0, -3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 4.0)
 
 
 @dataclass(frozen=True)
@@ -226,6 +227,9 @@ def _statements() -> Iterator[tuple[str, str]]:
         yield from ((family, grant.format(name)) for grant, name in product(templates.GRANTS, names))
     for family, texts in {**templates.NOTICES, UNKNOWN: templates.LOOKALIKES}.items():
         yield from ((family, form.format(text)) for form, text in product(templates.SETTINGS, texts))
+    # No word says enough by itself.
+    wordings = [*chain(*templates.NAMES.values(), *templates.NOTICES.values()), *templates.GRANTS]
+    yield from ((UNKNOWN, word) for word in sorted(set(re.findall(r"\w+", " ".join(wordings)))))
 
 
 def _ordinary_paragraphs(docs: DataFrame, text_col: str, count: int) -> DataFrame:
@@ -247,7 +251,7 @@ def _fit(examples: DataFrame, classes: list[str]) -> LicenseClassifier:
     vocabulary = [row.gram for row in sorted(usage.collect(), key=lambda r: (-r.uses, r.gram))]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4
+        family="multinomial", regParam=1e-5, standardization=False, maxIter=60, tol=1e-4
     )
     fitted = regression.fit(vectorizer.transform(grams.filter(~F.col("held_out"))))
     weights = fitted.coefficientMatrix.toArray().T.round(4).tolist()
