@@ -21,7 +21,7 @@ from tests.support import (
 from tillbook.models import dept_season, next_week
 from tillbook.models.regression import TERMS, factor_effects
 from tillbook.models.segments import segment_stores
-from tillbook.models.significance import lift_significance, p_value
+from tillbook.models.significance import block_shares, lift_significance
 from tillbook.operators.weeks import dated_totals, week_totals
 from tillbook.plans import factors, forecasts, inputs
 from tillbook.plans import sales as sales_plans
@@ -109,10 +109,10 @@ def assert_p_values_match(estimates, stores):
     assert max(errors) < 0.06 and np.mean(errors) < 0.02
 
 
-@pytest.mark.parametrize("outlying_totals", [256, 16])
-def test_p_values_match_a_long_permutation_test(spark, data_dir, outlying_totals):
+@pytest.mark.parametrize("block_pairs", [512, 16])
+def test_p_values_match_a_long_permutation_test(spark, data_dir, block_pairs):
     tables = inputs.store_weeks(spark, data_dir), inputs.features(spark, data_dir)
-    estimates = lift_significance(*tables, "fuel_price", outlying_totals=outlying_totals)
+    estimates = lift_significance(*tables, "fuel_price", block_pairs=block_pairs)
     assert_p_values_match(estimates, rows_of(run_sql(data_dir, FUEL_PAIRS)))
 
 
@@ -125,6 +125,10 @@ def test_p_values_hold_for_tiny_tied_and_lopsided_stores_and_repeat(spark):
         (4, [10.0] * 8 + [20.0] * 8, [True] * 5 + [False] * 8 + [True] * 3),
         (5, [1e6, *random.uniform(90, 110, 599).round(2)], [True] * 400 + [False] * 200),
     ]
+    # Two levels of sales and very few high weeks, where no normal curve comes close.
+    for pairs, high in product((520, 2000), (1, 2)):
+        levels = np.where(np.arange(pairs) % 2, 1000, 3000) + random.uniform(0, 50, pairs).round(2)
+        stores.append((pairs + high, levels, [True] * high + [False] * (pairs - high)))
     sales, features = [], []
     for store, totals, flags in stores:
         for week, (total, is_high) in enumerate(zip(totals, flags, strict=True)):
@@ -136,14 +140,15 @@ def test_p_values_hold_for_tiny_tied_and_lopsided_stores_and_repeat(spark):
     assert_same_rows(lift_significance(totals, readings.repartition(3), "fuel_price"), estimates)
 
 
-@pytest.mark.parametrize("pairs", [10**6, 10**10])
-@pytest.mark.parametrize("high_share", [0.000_005, 0.5])
-def test_p_value_of_a_huge_store_follows_the_normal_curve(pairs, high_share):
-    high, spread = max(2000, round(pairs * high_share)), 1e7
-    error = spread * ((1 - high / pairs) / high) ** 0.5
-    store = {"pair_count": pairs, "high_count": high, "mean": 0.0, "high_mean": error}
-    store |= {"squares": pairs * spread**2, "deviation": [-spread, spread], "pairs": [9, 9]}
-    assert p_value(store, 2500) == pytest.approx(0.317, abs=0.03)
+@pytest.mark.parametrize("pairs", [23, 10**6, 10**11])
+def test_blocks_share_out_a_subset_hypergeometrically_at_any_size(pairs):
+    high, size = pairs // 3, pairs // 5 + 1
+    shares = np.array([block_shares(block, pairs, high, size, 4000) for block in range(5)])
+    assert (shares.sum(axis=0) == high).all() and shares.max() <= size
+    part = size / pairs
+    spread = (high * part * (1 - part) * (pairs - high) / (pairs - 1)) ** 0.5
+    assert shares[:4].mean(axis=1) == pytest.approx(high * part, abs=0.06 * spread)
+    assert shares[:4].std(axis=1) == pytest.approx(spread, rel=0.05)
 
 
 def grouping_costs(shares, groupings):

@@ -1,6 +1,13 @@
-"""Whether a store's lift could be chance: a permutation test per store."""
+"""Whether a store's lift could be chance: a permutation test per store.
+
+A store's pairs are numbered and cut into blocks of fixed size. For each random subset, a block
+works out from seeded draws how many of the subset's pairs are its own, and picks them. So every
+pair can be drawn, the subsets are exactly uniform at any size, and no task holds a large store.
+"""
 
 import sys
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +17,22 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.factors import pair_counts
 from tillbook.operators.joins import join_lookup
-from tillbook.operators.ranking import top_per_group
+from tillbook.operators.ranking import with_rows_before
 from tillbook.operators.weeks import STORE, STORE_WEEK
-from tillbook.sources.scratch import materialize
 
-# This is the only code that executors run in Python. Sending it along spares them the package.
+# Sending this module along spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_PAIRS = 512
+
 # Mean totals within a tenth of a cent count as equally far from the overall mean.
 _TIE_CENTS = 0.1
-# Up to this many pairs are simply shuffled; their positions fit in a byte.
-_SHUFFLED_PAIRS = 255
-# numpy cannot draw without replacement from more.
-_HYPERGEOMETRIC_PAIRS = 10**9
 
-_shuffles_by_shape: dict[tuple[int, int], np.ndarray] = {}
+_STORE_COLUMNS = ["store", "pair_count", "high_count", "distance"]
+_DRAWN_COLUMNS = (
+    "store bigint, pair_count bigint, high_count bigint, distance double,"
+    " as_far bigint, sums array<double>"
+)
 
 
 def lift_significance(
@@ -32,103 +40,115 @@ def lift_significance(
     features: DataFrame,
     factor: str,
     draws: int = 2500,
-    outlying_totals: int = 256,
+    block_pairs: int = BLOCK_PAIRS,
 ) -> DataFrame:
     """Per store, the ``p_value`` of the lift of its high pairs, from ``draws`` random subsets.
 
     It estimates how often a random subset of as many pairs has a mean total as far from the
     overall mean, either way. The draws are seeded, so reruns agree.
-
-    Every pair counts, yet no task holds all pairs of a large store. Spark reduces each store to
-    its ``outlying_totals`` most extreme distinct totals, which are drawn one by one, and the
-    moments of the others. None of those can dominate their sum, so it is drawn as a normal
-    variate. A store with four years of weeks has no others.
     """
-    cents, pairs, high = F.col("cents"), F.col("pairs"), F.col("high")
-    totals = materialize(
+    blocks = _blocks(weeks, features, factor, block_pairs)
+    drawn = blocks.sortWithinPartitions("block", "pair_count", "high_count").mapInArrow(
+        lambda batches: _draw(batches, draws, block_pairs), _DRAWN_COLUMNS
+    )
+    subsets = (
+        drawn.select(*_STORE_COLUMNS, "as_far", F.posexplode_outer("sums").alias("draw", "sum"))
+        .groupBy(*_STORE_COLUMNS, "draw")
+        .agg(F.sum("as_far").alias("as_far"), F.sum("sum").alias("sum"))
+    )
+    as_far = F.sum("as_far") + F.count_if(F.abs("sum") >= F.col("distance"))
+    return subsets.groupBy(*_STORE_COLUMNS).agg((as_far / draws).alias("p_value")).drop("distance")
+
+
+def _blocks(weeks: DataFrame, features: DataFrame, factor: str, size: int) -> DataFrame:
+    """Each block's ``deviations`` from the store's mean, and the ``distance`` to be reached."""
+    cents, pairs, high, first = map(F.col, ("cents", "pairs", "high", "rows_before"))
+    totals = (
         weeks.where(cents.isNotNull())
         .join(pair_counts(features, [factor]), list(STORE_WEEK))
         .groupBy("store", "cents")
         .agg(F.sum(pairs).alias("pairs"), F.sum(f"{factor}_high").alias("high"))
     )
+    totals = with_rows_before(totals, "store", [cents], pairs)
+    mean = F.sum(cents * pairs) / F.sum(pairs)
     stores = totals.groupBy("store").agg(
         F.sum(pairs).alias("pair_count"),
         F.sum(high).alias("high_count"),
-        (F.sum(cents * pairs) / F.sum(pairs)).alias("mean"),
-        F.try_divide(F.sum(cents * high), F.sum(high)).alias("high_mean"),
-        F.sum(cents * cents * pairs).alias("squares"),
+        mean.alias("mean"),
+        (F.abs(F.sum(cents * high) - F.sum(high) * mean) - F.sum(high) * _TIE_CENTS).alias("distance"),
     )
     mixed = stores.where(F.col("high_count").between(1, F.col("pair_count") - 1))
-    deviations = join_lookup(totals, mixed.select("store", "mean"), STORE).select(
-        "store", (cents - F.col("mean")).alias("deviation"), "pairs"
-    )
-    farthest_first = [F.abs("deviation").desc(), F.desc("deviation")]
-    outlying = (
-        top_per_group(deviations, STORE, farthest_first, outlying_totals, "place")
-        .groupBy("store")
-        .agg(F.sort_array(F.collect_list(F.struct("deviation", "pairs"))).alias("outlying"))
-        .select("store", "outlying.deviation", "outlying.pairs")
-    )
-
-    @F.arrow_udf("double")
-    def p_values(summaries: pa.Array) -> pa.Array:
-        return pa.array([p_value(store.as_py(), draws) for store in summaries], pa.float64())
 
-    return mixed.join(outlying, "store").select(
-        "store", "pair_count", "high_count", p_values(F.struct("*")).alias("p_value")
+    # A total that many pairs share may reach over several blocks.
+    blocks = F.sequence(F.floor(first / size), F.floor((first + pairs - 1) / size))
+    start = F.col("block") * size
+    inside = F.least(first + pairs, start + size) - F.greatest(first, start)
+    deviations = F.array_repeat(cents - F.col("mean"), inside.cast("int"))
+    return (
+        join_lookup(totals, mixed, STORE)
+        .withColumn("block", F.explode(blocks))
+        .groupBy(*_STORE_COLUMNS, "block")
+        .agg(F.sort_array(F.flatten(F.collect_list(deviations))).alias("deviations"))
     )
 
 
-def p_value(store: dict, draws: int) -> float:
-    """The estimate for one store, from the summary that ``lift_significance`` makes of it."""
-    total, high = store["pair_count"], store["high_count"]
-    deviations, counts = np.array(store["deviation"]), np.array(store["pairs"])
-    if counts.sum() == total <= _SHUFFLED_PAIRS:
-        sums = (_shuffles(total, draws) < high) @ np.repeat(deviations, counts)
-    else:
-        squares = store["squares"] - total * store["mean"] ** 2
-        # A subset and its complement deviate by the same sum, so the smaller of the two is drawn.
-        sums = _subset_sums(deviations, counts, total, squares, min(high, total - high), draws)
-    observed = abs(store["high_mean"] - store["mean"])
-    return float(np.mean(np.abs(sums) / high >= observed - _TIE_CENTS))
-
-
-def _shuffles(size: int, draws: int) -> np.ndarray:
-    """Random orders of ``size`` pairs. Most stores have equally many, and share them."""
-    if (size, draws) not in _shuffles_by_shape:
-        orders = np.tile(np.arange(size, dtype=np.uint8), (draws, 1))
-        _shuffles_by_shape[size, draws] = np.random.default_rng(size).permuted(orders, axis=1)
-    return _shuffles_by_shape[size, draws]
+def _draw(batches: Iterator[pa.RecordBatch], draws: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Each block's part of each subset's sum. Blocks of one shape share one matrix product.
 
-
-def _subset_sums(
-    deviations: np.ndarray, counts: np.ndarray, total: int, squares: float, size: int, draws: int
+    Where a block is its whole store, the sums are final, and only ``as_far`` is passed on.
+    """
+    shuffled, orders = None, None
+    for batch in batches:
+        shapes = np.column_stack([batch[name] for name in ("block", "pair_count", "high_count")])
+        changes = 1 + np.flatnonzero(np.diff(shapes, axis=0).any(axis=1))
+        for start, stop in pairwise([0, *changes, len(batch)]):
+            rows, (block, total, high) = batch[start:stop], shapes[start].tolist()
+            deviations = rows["deviations"].flatten().to_numpy().reshape(len(rows), -1)
+            if shuffled != (block, deviations.shape[1]):
+                shuffled = (block, deviations.shape[1])
+                places = np.tile(np.arange(deviations.shape[1]), (draws, 1))
+                orders = np.random.default_rng(shuffled).permuted(places, axis=1)
+            chosen = orders < block_shares(block, total, high, size, draws)[:, None]
+            sums, as_far = deviations @ chosen.T.astype(float), np.zeros(len(rows), np.int64)
+            if total <= size:
+                as_far = (np.abs(sums) >= rows["distance"].to_numpy()[:, None]).sum(axis=1)
+                sums = sums[:, :0]
+            listed = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * sums.shape[1], sums.ravel())
+            kept = rows.select(_STORE_COLUMNS)
+            yield kept.append_column("as_far", pa.array(as_far)).append_column("sums", listed)
+
+
+def block_shares(block: int, total: int, high: int, size: int, draws: int) -> np.ndarray:
+    """For random subsets of ``high`` among ``total`` pairs, how many fall in the given block.
+
+    The range of blocks is halved until the one is left. Each halving is seeded by its range, so all
+    blocks of a store see the same splits, and their shares add up to ``high``.
+    """
+    first, end, shares = 0, -(-total // size), np.full(draws, high)
+    while end - first > 1:
+        middle, random = (first + end) // 2, np.random.default_rng([first, end, total])
+        left, right = (middle - first) * size, min(end * size, total) - middle * size
+        on_left = _hypergeometric(random, left, right, shares)
+        if block < middle:
+            end, shares = middle, on_left
+        else:
+            first, shares = middle, shares - on_left
+    return shares
+
+
+def _hypergeometric(
+    random: np.random.Generator, left: int, right: int, wanted: np.ndarray
 ) -> np.ndarray:
-    """Summed deviations of random subsets of ``size`` pairs, for a store of any size.
+    """How many of ``wanted`` items, drawn without replacement, come from the left of two heaps.
 
-    ``counts`` pairs have the listed ``deviations``. Of the others, all that is known is that the
-    deviations of all ``total`` pairs sum to zero, and their squares to ``squares``.
+    Coins halve the undecided items, and the heads are taken whole if that many are still wanted.
+    Unlike NumPy's own sampler, this has no limit on the heaps.
     """
-    random, others = np.random.default_rng(total), total - int(counts.sum())
-    drawn = _draw_counts(random, np.append(counts, others), size, draws)
-    sums, taken = drawn[:, :-1] @ deviations, drawn[:, -1]
-    if others:
-        mean = -(counts @ deviations) / others
-        variance = max((squares - counts @ deviations**2) / others - mean**2, 0.0)
-        spread = np.sqrt(variance * taken * np.maximum(others - taken, 0) / max(others - 1, 1))
-        sums += random.normal(taken * mean, spread)
-    return sums
-
-
-def _draw_counts(
-    random: np.random.Generator, counts: np.ndarray, size: int, draws: int
-) -> np.ndarray:
-    """For each random subset of ``size`` pairs, how many it takes from each of ``counts``."""
-    total = int(counts.sum())
-    if total < _HYPERGEOMETRIC_PAIRS:
-        return random.multivariate_hypergeometric(counts, size, draws)
-    # Among a billion pairs, a small subset is as good as drawn with replacement, and a large one
-    # as good as drawn by an independent coin for each pair.
-    if size * size <= total:
-        return random.multinomial(size, counts / total, draws)
-    return random.binomial(counts, size / total, (draws, len(counts)))
+    taken = np.zeros_like(wanted)
+    while wanted.any():
+        left_heads, right_heads = (random.binomial(heap, 0.5, len(wanted)) for heap in (left, right))
+        fits = left_heads + right_heads <= wanted
+        taken, wanted = taken + fits * left_heads, wanted - fits * (left_heads + right_heads)
+        left = np.where(fits, left - left_heads, left_heads)
+        right = np.where(fits, right - right_heads, right_heads)
+    return taken
