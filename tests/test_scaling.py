@@ -57,7 +57,7 @@ def executed_plan(result):
         steps.above_average_weeks,
         steps.averages_in_range,
         steps.extreme_stores,
-        steps.best_worst_holiday_store,
+        steps.best_worst_month,
     ],
 )
 def test_sales_are_scanned_once_without_python_products_or_forced_broadcasts(

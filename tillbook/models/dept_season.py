@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import known
-from tillbook.functions.numbers import clip, rounded_amount, to_amount, to_cents
+from tillbook.functions.numbers import clip, rounded_amount, to_amount
 from tillbook.operators.factors import holiday_dates
 from tillbook.operators.joins import DEFAULT_COPIES, join_lookup
-from tillbook.operators.weeks import STORE_DEPT, with_real_date
+from tillbook.operators.weeks import STORE_DEPT, dated_totals
 from tillbook.sources.scratch import materialize
 
 # The keys of the indices. Each is fitted to what those before it leave unexplained.
@@ -87,8 +87,8 @@ def _with_index(rows: DataFrame, indices: dict[tuple[str, ...], DataFrame]) -> D
 
 def holdout_forecasts(sales: DataFrame, features: DataFrame, holdout_days: int = 91) -> DataFrame:
     """Train on all but the last ``holdout_days``, and forecast all of those weeks at once."""
-    usable = sales.where(known(*STORE_DEPT, "weekly_sales"))
-    dates = with_real_date(usable.select("week_date").distinct())
+    dated = materialize(dated_totals(sales, STORE_DEPT))
+    dates = dated.select("real_date").distinct()
     holidays = holiday_dates(features).withColumn("holiday", F.lit(True))
     calendar = materialize(dates.join(holidays, "real_date", "left").fillna({"holiday": False}))
     day = F.unix_date("real_date")
@@ -97,10 +97,7 @@ def holdout_forecasts(sales: DataFrame, features: DataFrame, holdout_days: int =
 
     def totals(part: DataFrame) -> DataFrame:
         # One row per date at most: the calendar bounds this broadcast.
-        dated = usable.join(F.broadcast(part), "week_date")
-        return dated.groupBy(*STORE_DEPT, "real_date", "holiday").agg(
-            F.sum(to_cents()).alias("cents")
-        )
+        return dated.join(F.broadcast(part), "real_date")
 
     model = SeasonalModel.fit(totals(calendar.where(~held_out)))
     return model.predict(totals(calendar.where(held_out))).select(

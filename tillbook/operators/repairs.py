@@ -63,7 +63,7 @@ def slipped_decimals(sales: DataFrame, fewest_rows: int = 8, deviations: float =
     tolerance = deviations * F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2)))
     gap, places = F.col("gap"), F.rint("gap")
     return (
-        join_lookup(positive, departments, STORE_DEPT)
+        join_lookup(positive, departments, STORE_DEPT, copies=1)
         .select(*SALES_KEY, "weekly_sales", computed_once(gap=size - mean, tolerance=tolerance))
         .where((F.abs(gap) > F.col("tolerance")) & (F.abs(gap - places) <= F.col("tolerance")))
         .select(

@@ -44,16 +44,43 @@ def moving_averages(dated: DataFrame) -> DataFrame:
     )
 
 
-def week_steps(dated: DataFrame) -> DataFrame:
-    """Each store-week with its change on the store's previous one, and that change extended."""
-    cents, previous = F.col("cents"), F.col("previous")
-    return dated.withColumn("previous", F.lag(cents).over(store_history())).select(
+def weekly_changes(dated: DataFrame) -> DataFrame:
+    """Each store-week with its percent change on the store's total seven days before, if any."""
+    week_before = F.max("cents").over(store_history().rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK))
+    return dated.withColumn("previous", week_before).select(
         "store",
         "real_date",
         rounded_amount().alias("weekly_sales"),
-        rounded_percent(percent_change(cents, previous)).alias("percent_change"),
-        rounded_amount(extrapolate(cents, previous)).alias("next_week_sales"),
+        rounded_percent(percent_change(F.col("cents"), F.col("previous"))).alias("percent_change"),
+    )
+
+
+def rolling_forecasts(dated: DataFrame) -> DataFrame:
+    """Each store-week with its step from the store's total before it, however old, extended."""
+    return dated.withColumn("previous", F.lag("cents").over(store_history())).select(
+        "store",
+        "real_date",
+        rounded_amount().alias("weekly_sales"),
+        rounded_amount(extrapolate(F.col("cents"), F.col("previous"))).alias("next_week_sales"),
+    )
+
+
+def peak_and_trough_months(dated: DataFrame) -> DataFrame:
+    """The months of the year with the highest and the lowest mean store-week, side by side.
+
+    Ties are kept, so each best month stands beside each worst: at most twelve times twelve rows.
+    """
+
+    def months_at(extreme: Column) -> Column:
+        return F.inline(F.filter("months", lambda month: month["avg_sales"] == extreme))
+
+    means = dated.groupBy(F.month("real_date").alias("month")).agg(
+        rounded_amount(F.avg("cents")).alias("avg_sales")
     )
+    year = means.agg(F.collect_list(F.struct("month", "avg_sales")).alias("months"))
+    best = months_at(F.array_max("months.avg_sales")).alias("max_month", "max_performance")
+    worst = months_at(F.array_min("months.avg_sales")).alias("min_month", "min_performance")
+    return year.select("*", best).select("*", worst).drop("months")
 
 
 def chain_trend(weeks: DataFrame) -> DataFrame:

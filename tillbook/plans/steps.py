@@ -135,10 +135,9 @@ def holiday_lift_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return _means_behind(spark, data_dir, lift.HOLIDAY)
 
 
-def best_worst_holiday_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores behind the largest and the smallest holiday lift, side by side."""
-    lifts = lift.lift_by_store(store_lifts(spark, data_dir, lift.HOLIDAY), lift.HOLIDAY)
-    return performance.best_and_worst(lifts, "percent_change")
+def best_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the year in which stores sell most and least, side by side."""
+    return trends.peak_and_trough_months(dated_weeks(spark, data_dir))
 
 
 def cpi_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +158,10 @@ def last_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def week_on_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store-week's percent change on the store's previous week."""
-    return trends.week_steps(dated_weeks(spark, data_dir)).drop("next_week_sales")
+    """Each dated store-week's percent change on the store's total exactly seven days before."""
+    return trends.weekly_changes(dated_weeks(spark, data_dir))
 
 
 def past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast that the two-week rule would have given at the end of each store-week."""
-    return trends.week_steps(dated_weeks(spark, data_dir)).drop("percent_change")
+    """The forecast that the two-week rule would have given at the end of each dated store-week."""
+    return trends.rolling_forecasts(dated_weeks(spark, data_dir))

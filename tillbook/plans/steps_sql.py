@@ -15,13 +15,7 @@ from tillbook.plans.inputs_sql import (
     real_date,
     rounded,
 )
-from tillbook.plans.reports_sql import (
-    HOLIDAY_LIFT_BY_STORE,
-    NEXT_WEEK_FORECAST,
-    SPREAD,
-    STORE_AVG_SALES,
-    best_and_worst,
-)
+from tillbook.plans.reports_sql import NEXT_WEEK_FORECAST, SPREAD, STORE_AVG_SALES
 from tillbook.plans.sales_sql import WEEKLY_STORE_SALES, latest_weeks
 
 _LISTING = f"store, week_date, real_date, {rounded('total')} AS weekly_sales"
@@ -93,7 +87,14 @@ FUEL_LIFT_MEANS = f"SELECT {_TWO_MEANS} FROM {factor_lifts('fuel_price')}"
 
 HOLIDAY_LIFT_MEANS = f"SELECT {_TWO_MEANS} FROM {holiday_lifts()}"
 
-BEST_WORST_HOLIDAY_STORE = best_and_worst(HOLIDAY_LIFT_BY_STORE, "percent_change")
+BEST_WORST_MONTH = f"""
+WITH months AS (
+    SELECT CAST(month(real_date) AS INT) AS number, {rounded("avg(total)")} AS mean
+    FROM {DATED_WEEKS} GROUP BY number)
+SELECT best.number AS max_month, best.mean AS max_performance,
+       worst.number AS min_month, worst.mean AS min_performance
+FROM months best, months worst
+WHERE best.mean = (SELECT max(mean) FROM months) AND worst.mean = (SELECT min(mean) FROM months)"""
 
 CPI_LIFT_SUMMARY = f"SELECT {SPREAD} FROM {factor_lifts('cpi')}"
 
@@ -105,7 +106,9 @@ FROM ({NEXT_WEEK_FORECAST})"""
 WEEK_ON_WEEK_CHANGE = f"""
 SELECT store, real_date, {rounded("total")} AS weekly_sales,
        {rounded(change("total", "previous"), 6)} AS percent_change
-FROM {_WITH_PREVIOUS}"""
+FROM {DATED_WEEKS}
+LEFT JOIN (SELECT store, real_date + 7 AS real_date, total AS previous FROM {DATED_WEEKS})
+USING (store, real_date)"""
 
 PAST_FORECASTS = f"""
 SELECT store, real_date, {rounded("total")} AS weekly_sales,
