@@ -16,7 +16,7 @@ from tillbook.jobs.adhoc import (
 )
 from tillbook.jobs.load import reload_table
 from tillbook.plans.adhoc import adhoc_select_batch
-from tillbook.schemas import ACCOUNTS, ADHOC_QUERIES, STORES
+from tillbook.schemas import ACCOUNTS, ADHOC_QUERIES, SALES, STORES
 
 STORE_ROWS = [(1, "A", 10), (2, "drop; insert", 0)]
 
@@ -122,6 +122,27 @@ def test_a_list_goes_on_after_failures_and_delivers_whole_rows(spark, session, t
     assert (delivered["a"], delivered["b"]) == ("x" * 5000, None)
 
 
+def test_an_error_beyond_the_shown_rows_fails_the_query(spark, session, tmp_path):
+    texts = [
+        "SELECT id, 1 / (id - 9000) FROM range(0, 10000, 1, 2)",
+        "SELECT id FROM range(0, 10000, 1, 4) ORDER BY id DESC",
+    ]
+    outcomes = run_queries(session, frame(spark, ADHOC_QUERIES, enumerate(texts)), str(tmp_path))
+    (_, succeeded, shown, message), second = sorted(rows_of(outcomes))
+    assert (succeeded, shown, second) == (False, None, (1, True, SHOWN_ROWS, None))
+    assert "DIVIDE_BY_ZERO" in message
+    page = [json.loads(row)["id"] for (row,) in rows_of(read_result(spark, str(tmp_path), 1))]
+    assert page == list(range(9999, 7999, -1))
+
+
+def test_a_filter_on_the_period_reads_only_that_month(spark, warehouse):
+    rows = [(1, 1, "08/01/2021", 1.0, False), (1, 1, "05/03/2021", 2.0, False)]
+    reload_table(warehouse, SALES, frame(spark, SALES, rows))
+    text = "SELECT weekly_sales FROM dept_sales_by_period WHERE period > 202102"
+    march = run_query(warehouse_session(warehouse), text)
+    assert rows_of(march) == [(2.0,)] and len(march.inputFiles()) == 1
+
+
 def test_the_sample_list_counts_rows_as_another_engine_does(spark, small_dir):
     texts = dict(rows_of(run_sql(small_dir, "SELECT * FROM adhoc_queries")))
     outcomes = rows_of(adhoc_select_batch(spark, small_dir))

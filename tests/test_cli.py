@@ -1,7 +1,5 @@
 """The command line, from delivered files to answers."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -51,8 +49,8 @@ def test_from_files_to_reports_and_back_to_files(run, warehouse, tmp_path, monke
     assert "|50.0|" in run("sql", place, "SELECT next_week_sales FROM next_week_forecast")
     assert "read-only" in run("sql", place, "DROP VIEW stores", status=1)
     assert "no table" in run("export", place, "docks", tmp_path / "out", status=1)
-    folder = Path(run("export", place, "store_avg_sales", tmp_path / "out").strip())
-    assert [file.read_text() for file in folder.glob("*.csv")] == ["1,20.0\n"]
+    run("export", place, "store_avg_sales", tmp_path / "out")
+    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["1,20.0\n"]
     assert f"{SALES}/data/" in run("unused", place)
 
 
@@ -79,3 +77,21 @@ def test_entries_can_be_typed_into_a_text_file(run, warehouse, tmp_path):
     assert_same_rows(warehouse.read(SALES), [(7, 2, "05/02/2010", 12.5, True)])
     rejected = warehouse.read(REJECTED_ENTRIES).select("entered_by", "entry_text")
     assert_same_rows(rejected, [("ann", "7 2")])
+
+
+def test_a_refused_close_changes_no_sales_and_succeeds_on_mended_files(run, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # The junk lines are made up for the test.
+    (inbox / "sales.csv").write_text("junk\n1,1,08/01/2021,10,false\nmore junk\n")
+    (inbox / "features.csv").write_text("1,08/01/2021,50,,,,,,,,,false\n")
+    assert "defective" in run("close", warehouse.location, inbox, "week 1", status=1)
+    assert warehouse.read(SALES).isEmpty() and warehouse.read(FEATURES).isEmpty()
+
+    (inbox / "sales.csv").write_text("1,1,08/01/2021,10,false\r\n1,2,08/01/2021,5,false\r\n")
+    assert "|table|dept_sales|2|" in run("close", warehouse.location, inbox, "week 1")
+    assert_same_rows(warehouse.read("store_avg_sales"), [(1, 15.0)])
+
+    (inbox / "features2.csv").write_text("1,08/01/2021,60,,,,,,,,,false\n")
+    run("restate", warehouse.location, inbox)
+    assert_same_rows(warehouse.read(FEATURES).select("temperature"), [(60.0,)])

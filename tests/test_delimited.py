@@ -1,8 +1,7 @@
 """Reading delivered files, and exports that read back without loss."""
 
 import gzip
-from pathlib import Path
-
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -10,7 +9,6 @@ from tests.support import assert_same_rows, file_lines, frame, rows_of
 from tillbook.jobs.upkeep import export_delimited
 from tillbook.schemas import ACCOUNTS, SALES, SALES_LINES, SCHEMAS
 from tillbook.sources.delimited import LINE_END, parse_lines, read_csv, read_lines, write_lines
-from tillbook.sources.tables import DelimitedTable
 
 # Faulty lines made up for the test, and the row that each becomes.
 LINES = {
@@ -68,18 +66,25 @@ _SALES_ROWS = st.tuples(
 @example(rows=[(None, None, text, None, None) for text in TRICKY_TEXTS] * 2)
 def test_an_export_reads_back_exactly(spark, tmp_path_factory, rows):
     export = export_delimited(frame(spark, SALES, rows), str(tmp_path_factory.mktemp("export")))
-    assert sorted(map(repr, rows_of(export.read()))) == sorted(map(repr, rows))
+    assert sorted(map(repr, rows_of(export))) == sorted(map(repr, rows))
 
 
 def test_text_at_the_start_of_a_line_survives_too(spark, tmp_path):
     rows = [(text, text, None) for text in TRICKY_TEXTS]
     one_per_file = frame(spark, ACCOUNTS, rows).repartition(len(rows))
-    assert_same_rows(export_delimited(one_per_file, str(tmp_path)).read(), rows)
+    assert_same_rows(export_delimited(one_per_file, str(tmp_path)), rows)
 
 
 def test_a_rerun_replaces_the_export_with_plain_headerless_lines(spark, tmp_path):
     export_delimited(frame(spark, SALES, [(9, 9, "old", 9.0, True)]), str(tmp_path))
     export_delimited(frame(spark, SALES, [(1, None, "a,b", 2.5, False)]), str(tmp_path))
-    (folder,) = DelimitedTable(spark, str(tmp_path)).data_folders()
-    text = "".join(file.read_text() for file in Path(folder).glob("*.csv"))
-    assert text == '1,\\N,"a,b",2.5,false\n'
+    assert "".join(file.read_text() for file in tmp_path.glob("*.csv")) == '1,\\N,"a,b",2.5,false\n'
+    assert spark.read.csv(str(tmp_path)).count() == 1
+    assert "old" in "".join(file.read_text() for file in tmp_path.glob("_earlier/*/*.csv"))
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "part-of-something.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_delimited(frame(spark, SALES, []), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["kept"]

@@ -17,9 +17,19 @@ from tests.support import (
     write_dataset,
 )
 from tillbook.jobs import accounts, close, totals
-from tillbook.jobs.corrections import KEYLESS_CORRECTIONS, apply_corrections
+from tillbook.jobs.corrections import APPLIED_CORRECTIONS, KEYLESS_CORRECTIONS, apply_corrections
 from tillbook.jobs.entries import REJECTED_ENTRIES, ingest_entries
-from tillbook.jobs.load import FEEDS, Administrator, read_feeds, rebuild, reload_table
+from tillbook.jobs.load import (
+    FEEDS,
+    Administrator,
+    OverlongTextError,
+    append_rows,
+    import_table,
+    read_feeds,
+    rebuild,
+    refused_table,
+    reload_table,
+)
 from tillbook.jobs.publish import ROW_COUNTS, publish_from_files
 from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, merge_store_list
 from tillbook.operators import joins
@@ -42,7 +52,7 @@ from tillbook.schemas import (
 from tillbook.sources.datasets import read_table
 from tillbook.sources.delimited import LINE_END
 from tillbook.sources.tables import Batch
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import CORE_TABLES, Warehouse
 
 # All logins, credentials and faulty lines in this module are made up for the tests.
 NOON = datetime(2021, 2, 1, 12)
@@ -119,6 +129,42 @@ def test_an_older_correction_in_a_later_run_does_not_revive_a_void_key(spark, wa
     assert rows_of(warehouse.read(SALES)) == []
 
 
+def test_a_correction_is_recorded_once_and_forgotten_by_a_reload(spark, warehouse):
+    def correct(number, issued_at, amount):
+        correction = (number, issued_at, *SALE[:3], amount, False, False)
+        apply_corrections(warehouse, frame(spark, CORRECTIONS, [correction]))
+
+    reload_table(warehouse, SALES, frame(spark, SALES, [SALE]))
+    for _ in range(2):
+        correct(2, LATER, 999.0)
+    assert warehouse.read(APPLIED_CORRECTIONS).count() == 1
+    reload_table(warehouse, SALES, frame(spark, SALES, [SALE]))
+    correct(1, NOON, 7.0)
+    assert rows_of(warehouse.read(SALES).select("weekly_sales")) == [(7.0,)]
+
+
+def test_overlong_rows_are_set_aside_without_their_credentials(spark, warehouse):
+    rows = [("a" * 255 + "  ", "x", True), ("b" * 256, "x", True), ("c", "y" * 255 + "\t", False)]
+    import_table(warehouse, ACCOUNTS, frame(spark, ACCOUNTS, rows[:2]))
+    append_rows(warehouse, ACCOUNTS, frame(spark, ACCOUNTS, [rows[2], (None, "", None)]))
+    assert_same_rows(warehouse.read(ACCOUNTS), [("a" * 255, "x", True), (None, "", None)])
+    refused = [("b" * 256, True, "login"), ("c", False, "credential")]
+    assert_same_rows(warehouse.read(refused_table(ACCOUNTS)), refused)
+    with pytest.raises(OverlongTextError, match="^The credential has more than 255 characters$"):
+        Administrator("boss", "z" * 256)
+
+
+def test_week_totals_are_summed_again_only_for_changed_months(spark, warehouse):
+    reload_table(warehouse, SALES, frame(spark, SALES, [SALE, (1, 1, friday(9), 1.0, True)]))
+    totals.current_week_totals(warehouse)
+    january = warehouse.table(totals.REPORT_WEEKS).read([202101]).inputFiles()
+    warehouse.table(SALES).append(frame(spark, SALES, [(1, 2, friday(9), 2.0, False)]))
+    weeks = totals.current_week_totals(warehouse)
+    expected = [(1, friday(0), 1, 1000.0, 0, None), (1, friday(9), 2, 300.0, 1, 100.0)]
+    assert_same_rows(weeks, expected)
+    assert set(january) < set(weeks.inputFiles())
+
+
 def test_restated_features_replace_all_rows_of_their_week(spark, warehouse):
     stored = [feature_row(1, friday(week), cpi=1.0) for week in (0, 0, 1)]
     reload_table(warehouse, FEATURES, frame(spark, FEATURES, stored))
@@ -241,12 +287,12 @@ def test_a_close_stopped_several_times_ends_like_one_that_was_not(
     spark, awkward_dir, tmp_path, stop_after
 ):
     location = working_copy(spark, awkward_dir, SALES, FEATURES, STORES).location
-    arrivals = read_arrivals(spark, awkward_dir)
-    for changes in (5, 5, 9):
-        with stop_after(changes):
-            close.close_week(Warehouse(spark, location), "week 1", arrivals)
     warehouse = Warehouse(spark, location)
-    record = dict(rows_of(close.close_week(warehouse, "week 1", arrivals).drop("section")))
+    arrivals = read_arrivals(warehouse, awkward_dir)
+    for count in (2, 5, 12):
+        with stop_after(count):
+            close.close_week(Warehouse(spark, location), "week 1", arrivals, 1.0)
+    record = dict(rows_of(close.close_week(warehouse, "week 1", arrivals, 1.0).drop("section")))
 
     enlarged = f"{tables_sql.APPEND_ENTRIES} UNION ALL {loads_sql.LOAD_SALES_FILE}"
     enlarged_dir = write_dataset(
@@ -261,15 +307,21 @@ def test_a_close_stopped_several_times_ends_like_one_that_was_not(
     closed_dir = write_dataset(tmp_path / "closed", dept_sales=sales, store_features=features)
     assert_reports_match(warehouse, closed_dir)
     assert record[SALES] == len(sales)
-    assert record["null_store"] == sum(row[0] is None for row in sales)
+    delivered = rows_of(run_sql(awkward_dir, loads_sql.LOAD_SALES_FILE))
+    assert record["null_store"] == sum(row[0] is None for row in delivered)
+
+    for name in (SALES, FEATURES):
+        reload_table(warehouse, name, frame(spark, name, []))
+    assert set(warehouse.table_names()) <= set(CORE_TABLES)
 
 
-def test_a_close_that_fails_validation_publishes_no_report(spark, awkward_dir):
+def test_a_close_that_fails_validation_changes_nothing(spark, awkward_dir, monkeypatch):
     warehouse = working_copy(spark, awkward_dir, SALES, FEATURES, STORES)
-    arrivals = read_arrivals(spark, awkward_dir)
-    with pytest.raises(close.CloseRefusedError, match="bad_date"):
-        close.close_week(warehouse, "week 1", arrivals, max_defect_share=0.01)
-    warehouse.table(SALES).append(frame(spark, SALES, [SALE]))
+    arrivals = read_arrivals(warehouse, awkward_dir)
+    with pytest.raises(close.CloseRefusedError, match="defective"):
+        loads.weekly_close(spark, awkward_dir, at=warehouse.location)
+    monkeypatch.setattr(close, "without_keys", lambda rows, _: rows.limit(3))
     with pytest.raises(close.CloseRefusedError, match="do not reconcile"):
-        close.close_week(warehouse, "week 1", arrivals)
-    assert "store_avg_sales" not in warehouse.table_names()
+        close.close_week(warehouse, "week 1", arrivals, 1.0)
+    for name in warehouse.table_names():
+        assert_same_rows(warehouse.read(name), awkward_tables().get(name, []))

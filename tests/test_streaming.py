@@ -10,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, file_lines, friday, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    feature_row,
+    file_lines,
+    frame,
+    friday,
+    rows_of,
+    run_sql,
+)
 from tillbook.jobs.corrections import KEYLESS_CORRECTIONS
 from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.jobs.load import reload_table
@@ -18,7 +27,7 @@ from tillbook.plans import changes_sql, loads_sql, streams, streams_sql
 from tillbook.schemas import CORRECTIONS, ENTRIES, FEATURES, SALES, SALES_LINES
 from tillbook.sources.datasets import FILE_STREAM_OPTIONS, read_table, stream_table
 from tillbook.sources.delimited import stream_lines
-from tillbook.sources.tables import Batch
+from tillbook.sources.tables import Batch, Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import corrections, ingest, reports, runner
 
@@ -128,7 +137,7 @@ def test_either_stream_advances_the_lifts(replay, warehouse, awkward_dir):
 
 def test_corrections_merge_in_any_order(spark, replay, warehouse, awkward_dir):
     reload_table(warehouse, SALES, read_table(spark, awkward_dir, SALES))
-    replay(corrections.start_correction_merge, CORRECTIONS, changes_before_stop=2)
+    replay(corrections.start_correction_merge, CORRECTIONS, changes_before_stop=1)
     corrected = run_sql(awkward_dir, changes_sql.APPLY_SALES_CORRECTIONS)
     assert_same_rows(warehouse.read(SALES), corrected)
     keyless = {row for row in TABLES[CORRECTIONS] if None in row[2:5]}
@@ -166,3 +175,68 @@ def test_a_stream_merges_its_own_small_files(warehouse, tmp_path, monkeypatch):
         feed.catch_up()
         assert warehouse.table(SALES).file_counts() == {202101: files}
     assert warehouse.read(SALES).count() == 3
+
+
+def test_a_lost_checkpoint_is_an_error_but_a_reload_starts_over(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    feed = Feed(warehouse, tmp_path, ingest.start_file_load, SALES_LINES)
+    feed.deliver(SALES_LINES, file_lines(f"1,1,{friday(0)},5,true"))
+    feed.catch_up()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="another checkpoint"):
+        patch.setattr(Table, "stream_checkpoint", lambda *_: str(tmp_path / "elsewhere"))
+        feed.catch_up()
+    reload_table(warehouse, SALES, frame(spark, SALES, []))
+    feed.catch_up()
+    assert warehouse.read(SALES).count() == 1
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The table and period of every data folder that is opened from now on."""
+    opened, rows = set(), Table._rows
+
+    def note(table, version, folders):
+        name = table._folder.location.rpartition("/")[2]
+        opened.update((name, folder.rpartition("=")[2]) for folder in folders)
+        return rows(table, version, folders)
+
+    monkeypatch.setattr(Table, "_rows", note)
+    return opened
+
+
+def test_a_batch_of_corrections_neither_reads_nor_rewrites_sales(
+    spark, warehouse, tmp_path, folders_read
+):
+    history = [(1, 1, friday(week), 1.0, False) for week in (0, 5, 10)]
+    reload_table(warehouse, SALES, frame(spark, SALES, history))
+    files = set(warehouse.read(SALES).inputFiles())
+    feed = Feed(warehouse, tmp_path, corrections.start_correction_merge, CORRECTIONS)
+    restated = [(1, 1, friday(week), 9.0, False) for week in (0, 5)]
+    for number, sale in enumerate(restated):
+        folders_read.clear()
+        feed.deliver(CORRECTIONS, [(number, datetime(2021, 6, 1), *sale, False)])
+        feed.catch_up()
+        assert not folders_read
+    assert files < set(warehouse.read(SALES).inputFiles())
+
+    # A row that is posted after a correction is not touched by it, merged or not.
+    warehouse.table(SALES).append(frame(spark, SALES, history[:1]))
+    for _ in range(2):
+        assert_same_rows(warehouse.read(SALES), [*restated, history[0], history[2]])
+        warehouse.table(SALES).compact()
+
+
+def test_a_batch_of_one_store_reads_only_that_stores_group(warehouse, tmp_path, folders_read):
+    start = partial(reports.start_factor_lift, factor="fuel_price")
+    feed, stores = Feed(warehouse, tmp_path, start, SALES, FEATURES), range(6)
+    feed.deliver(SALES, [(s, 1, friday(w), 10.0 + 20 * w, False) for s in stores for w in (0, 1)])
+    prices = [feature_row(s, friday(w), fuel_price=1.0 + w) for s in stores for w in (0, 1)]
+    feed.deliver(FEATURES, prices)
+    feed.catch_up()
+    folders_read.clear()
+    feed.deliver(SALES, [(0, 2, friday(0), 20.0, False)])
+    feed.catch_up()
+    assert len({group for _, group in folders_read}) == 1
+    lifts = warehouse.read(reports.live_lift_table("fuel_price"))
+    assert_same_rows(lifts, [(store, 50.0 if store else 0.0) for store in stores])

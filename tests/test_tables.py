@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame
 from tillbook.jobs.upkeep import compact_by_year, delete_by_key
 from tillbook.schemas import SALES, SCHEMAS, STORES
+from tillbook.sources.catalog import create_table, insert_rows, new_database
 from tillbook.sources.layouts import UNDATED
 from tillbook.sources.scratch import new_folder, shared_folder
-from tillbook.sources.tables import GRACE_VERSIONS, Batch, TableExistsError, TableMissingError
+from tillbook.sources.tables import (
+    GRACE_VERSIONS,
+    Batch,
+    TableExistsError,
+    TableMissingError,
+    WriteConflictError,
+)
 from tillbook.sources.warehouse import CORE_TABLES, Warehouse
 
 JANUARY = (1, 1, "08/01/2021", 1.0, False)
@@ -75,7 +82,7 @@ def test_a_batch_counts_once_across_runs(spark, warehouse, table):
 def test_a_rewrite_leaves_other_periods_untouched(spark, table):
     before = set(table.read().inputFiles())
     march_files = set(table.read([202103]).inputFiles())
-    table.rewrite(lambda rows: rows.limit(0), touching=frame(spark, SALES, [MARCH]))
+    table.rewrite(lambda rows: rows.limit(0), table.periods_of(frame(spark, SALES, [MARCH])))
     assert set(table.read().inputFiles()) == before - march_files
     assert_same_rows(table.read(), [JANUARY, JANUARY, NEXT_YEAR, UNREADABLE])
 
@@ -93,11 +100,51 @@ def test_a_second_writer_is_refused_rather_than_overwritten(spark, warehouse, ta
         reopened(warehouse).append(frame(spark, SALES, [MARCH]))
         return rows
 
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflictError):
         table.rewrite(change_while_another_appends)
     assert_same_rows(table.read(), [*ROWS, MARCH])
 
 
+def test_an_append_is_committed_on_top_of_another_writers(spark, warehouse, table, monkeypatch):
+    save = table._save
+
+    def save_while_another_appends(*arguments):
+        reopened(warehouse).append(frame(spark, SALES, [MARCH]), Batch("other"))
+        save(*arguments)
+
+    monkeypatch.setattr(table, "_save", save_while_another_appends)
+    table.append(frame(spark, SALES, [MARCH]), Batch("own"))
+    assert_same_rows(table.read(), [*ROWS, MARCH, MARCH])
+    assert table.has_taken(Batch("other")) and table.has_taken(Batch("own"))
+
+
+def test_texts_that_are_no_dates_share_one_period(spark, warehouse):
+    # The faulty dates are made up for the test.
+    rows = [(1, 1, f"99x01x{number:04d}", 1.0, False) for number in range(60)]
+    warehouse.core_table(SALES).append(frame(spark, SALES, rows))
+    assert warehouse.table(SALES).periods() == {UNDATED}
+
+
+def test_no_append_gets_past_the_text_widths(spark, warehouse):
+    stores = warehouse.core_table(STORES)
+    stores.append(frame(spark, STORES, [(1, "A  ", 1)]))
+    with pytest.raises(Exception, match="too long for the column store_type"):
+        stores.append(frame(spark, STORES, [(2, "AB", 1)]))
+    assert_same_rows(stores.read(), [(1, "A", 1)])
+
+
+def test_catalog_tables_keep_widths_and_are_partitioned_by_month(spark):
+    database, overlong = new_database(spark), (3, 3, "x" * 256, 3.0, False)
+    name = create_table(spark, database, SALES)
+    create_table(spark, database, SALES, if_absent=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        create_table(spark, database, SALES)
+    refused = insert_rows(database, SALES, frame(spark, SALES, [*ROWS, overlong]))
+    assert_same_rows(refused, [overlong])
+    assert_same_rows(spark.sql(f"FROM {name} SELECT * WHERE period = 202103"), [(*MARCH, 202103)])
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 4
+
+
 def test_delete_removes_every_row_of_a_key_and_keeps_null_keys(spark, table):
     keys = frame(spark, STORES, [(store, None, None) for store in (1, 1, 99, None)]).select("store")
     march_files = table.read([202103]).inputFiles()

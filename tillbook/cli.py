@@ -4,6 +4,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from tillbook.jobs import (
     adhoc,
     close,
     corrections,
+    curate,
     entries,
+    intake,
     load,
     publish,
     restatements,
@@ -25,10 +28,10 @@ from tillbook.operators.factors import FACTORS
 from tillbook.plans.catalog import ready_made_queries
 from tillbook.plans.loads import read_arrivals
 from tillbook.session import build_session
-from tillbook.sources.datasets import read_table, stream_table
-from tillbook.sources.delimited import read_csv, read_lines, stream_lines
+from tillbook.sources.datasets import read_table, read_tables, stream_table
+from tillbook.sources.delimited import read_csv, read_lines, stream_lines, write_export
 from tillbook.sources.layouts import Layout
-from tillbook.sources.tables import Batch, TableMissingError
+from tillbook.sources.tables import Batch, TableMissingError, WriteConflictError
 from tillbook.sources.warehouse import CORE_TABLES, Warehouse
 from tillbook.streaming.corrections import start_correction_merge, start_daily_figures
 from tillbook.streaming.ingest import start_entry_ingest, start_file_load
@@ -52,8 +55,11 @@ class UsageError(ValueError):
 
 _REFUSALS = (
     UsageError,
+    FileExistsError,
     FileNotFoundError,
     TableMissingError,
+    WriteConflictError,
+    load.OverlongTextError,
     adhoc.QueryRefusedError,
     close.CloseRefusedError,
 )
@@ -87,16 +93,16 @@ def _reload(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _import(warehouse: Warehouse, args: Namespace) -> None:
-    """Replace core tables by those in a folder of Parquet tables."""
+    """Replace core tables by those in a folder of Parquet tables, setting overlong rows aside."""
     for name in args.tables:
-        load.reload_table(warehouse, name, read_table(warehouse.spark, args.data, name))
+        load.import_table(warehouse, name, read_table(warehouse.spark, args.data, name))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Append comma-delimited files to a core table."""
     if args.quoted or args.header:
         rows = read_csv(warehouse.spark, args.path, schemas.SCHEMAS[args.table], args.header)
-        warehouse.core_table(args.table).append(rows, args.batch)
+        load.append_rows(warehouse, args.table, rows, args.batch)
     else:
         load.load_lines(warehouse, args.table, read_lines(warehouse.spark, args.path), args.batch)
 
@@ -118,9 +124,30 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _restate(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge delivered feature lines, replacing the readings of the weeks they restate."""
-    lines = read_table(warehouse.spark, args.data, schemas.FEATURES_LINES)
-    restatements.merge_features(warehouse, lines)
+    """Merge delivered feature files, replacing the readings of the weeks they restate."""
+    restatements.merge_features(warehouse, read_arrivals(warehouse, args.data).feature_lines)
+
+
+def _intake(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the numbered lines of delivered text files, and count them by file."""
+    lines = intake.take_in_delivery(warehouse, args.input)
+    _show(lines.groupBy("feed", "file_name").count().orderBy("feed", "file_name"))
+
+
+def _clean(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the sales with one row per store, department and week, quarantining unusable rows."""
+    curate.store_clean_sales(warehouse, warehouse.read(schemas.SALES))
+
+
+def _history(warehouse: Warehouse, args: Namespace) -> None:
+    """Store every version of the sales in a folder of Parquet tables under its corrections."""
+    inputs = read_tables(warehouse.spark, args.data, schemas.SALES, schemas.CORRECTIONS)
+    curate.store_history(warehouse, *inputs)
+
+
+def _asof(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the sales figures that stood at a given time, from the stored history."""
+    _show(curate.sales_as_of(warehouse, args.time))
 
 
 def _accounts(warehouse: Warehouse, args: Namespace) -> None:
@@ -140,7 +167,7 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
 
 def _close(warehouse: Warehouse, args: Namespace) -> None:
     """Take in the week's arrivals, validate, and republish the reports."""
-    arrivals = read_arrivals(warehouse.spark, args.data)
+    arrivals = read_arrivals(warehouse, args.data)
     _show(close.close_week(warehouse, args.close_id, arrivals, args.max_defect_share))
 
 
@@ -165,12 +192,12 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 def _tables(warehouse: Warehouse, args: Namespace) -> None:
     """List the warehouse's tables with their row counts."""
-    _show(load.table_sizes(warehouse, warehouse.table_names()))
+    _show(load.table_sizes(warehouse, warehouse.table_names()).orderBy("name"))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
-    """Export a table as comma-delimited text, and print the folder that holds the files."""
-    print(*upkeep.export_delimited(warehouse.read(args.table), args.output).data_folders())
+    """Export a table as a folder of comma-delimited text."""
+    write_export(warehouse.read(args.table), args.output)
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -222,17 +249,21 @@ def _parser() -> ArgumentParser:
     enter.add_argument("--typed-by", metavar="LOGIN", help="read data as this author's text file")
     named_batch(enter)
     command(_correct, "warehouse", "data")
+    command(_intake, "warehouse", "input")
     command(_restate, "warehouse", "data")
     named_batch(command(_accounts, "warehouse", "data"), required=True)
 
     command(_publish, "warehouse").add_argument("--input")
     closing = command(_close, "warehouse", "data", "close_id")
-    closing.add_argument("--max-defect-share", type=float, default=0.05)
+    closing.add_argument("--max-defect-share", type=float, default=close.MAX_DEFECT_SHARE)
     stream = command(_stream, "warehouse", "folder")
     stream.add_argument("job", choices=["files", "lift", *_SIMPLE_STREAMS])
     stream.add_argument("--factor", choices=FACTORS, default="fuel_price")
     stream.add_argument("--every", help='an interval such as "5 minutes"')
 
+    command(_clean, "warehouse")
+    command(_history, "warehouse", "data")
+    command(_asof, "warehouse").add_argument("time", type=datetime.fromisoformat)
     command(_sql, "warehouse", "text")
     command(_tables, "warehouse")
     command(_export, "warehouse", "table", "output")

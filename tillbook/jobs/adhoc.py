@@ -5,6 +5,7 @@ Whether a text is a single query is decided by Spark's parser, never by looking
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES, STORES
 from tillbook.session import run_concurrently, small_frame
+from tillbook.sources.layouts import PERIOD
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -61,7 +64,11 @@ def analyst_session(spark: SparkSession) -> SparkSession:
 
 
 def warehouse_session(warehouse: Warehouse) -> SparkSession:
-    """An analyst's session that knows every warehouse table by name, but no credentials."""
+    """An analyst's session that knows every warehouse table by name, but no credentials.
+
+    ``dept_sales_by_period`` and ``store_features_by_period`` add the column ``period``, such as
+    202306. A filter on it reads only the files of those months.
+    """
     session = analyst_session(warehouse.spark)
     tables = Warehouse(session, warehouse.location)
     for name in tables.table_names():
@@ -70,6 +77,10 @@ def warehouse_session(warehouse: Warehouse) -> SparkSession:
         if name in _OLD_TABLE_NAMES:
             renamed = rows.withColumnsRenamed(_OLD_COLUMN_NAMES)
             renamed.createOrReplaceTempView(_OLD_TABLE_NAMES[name])
+    for name in (SALES, FEATURES):
+        table = tables.table(name)
+        if parts := [table.read([p]).withColumn(PERIOD, F.lit(p)) for p in table.periods()]:
+            reduce(DataFrame.union, parts).createOrReplaceTempView(f"{name}_by_{PERIOD}")
     return session
 
 
@@ -91,21 +102,19 @@ def run_query(session: SparkSession, text: str, args: Mapping[str, Any] | None =
 def run_queries(session: SparkSession, queries: DataFrame, results_dir: str) -> DataFrame:
     """Run a list of ``query_id`` and ``query_text``, and return how each one went.
 
-    The first ``SHOWN_ROWS`` rows of each result are stored for ``read_result``. A text that
-    fails, when it is checked or while it runs, does not affect the others.
+    Each query runs to its end, so an error in any row fails it. The first ``SHOWN_ROWS`` rows of
+    its result are stored for ``read_result``, straight from the executors. A text that fails, when
+    it is checked or while it runs, does not affect the others.
     """
 
     def attempt(query: Row) -> tuple:
-        # As JSON, any result can be stored, even one with repeated column names.
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        page = _result_table(session, results_dir, query.query_id)
         try:
-            # Unlike writing a limit, taking one stops scanning as soon as it has enough rows.
-            shown = run_query(session, query.query_text or "").select(as_json).take(SHOWN_ROWS)
+            page.overwrite(_first_page(run_query(session, query.query_text or "")))
         except (QueryRefusedError, *_SPARK_ERRORS) as error:
+            page.drop(if_present=True)
             return query.query_id, False, None, _headline(error)
-        page = small_frame(session, shown, "row string").coalesce(1)
-        _result_table(session, results_dir, query.query_id).overwrite(page)
-        return query.query_id, True, len(shown), None
+        return query.query_id, True, page.read().count(), None
 
     texts = queries.select("query_id", "query_text").toLocalIterator()
     outcomes = run_concurrently(session, attempt, texts)
@@ -118,6 +127,22 @@ def read_result(spark: SparkSession, results_dir: str, query_id: int) -> DataFra
     return _result_table(spark, results_dir, query_id).read()
 
 
+def _first_page(result: DataFrame) -> DataFrame:
+    """Compute every value of a result, and return its first rows as JSON objects.
+
+    As JSON, any result can be stored, even one with repeated column names. A limit would stop the
+    run early, so each task reads on and only keeps no more than a page.
+    """
+    rows = result.select(
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # The low 33 bits of the id count the rows of a task. The test of the length keeps Spark from
+    # skipping the values of the rows that are not kept.
+    kept = F.when(F.octet_length("row") > 0, F.col("place") % 2**33 < SHOWN_ROWS)
+    return materialize(rows.where(kept)).orderBy("place").limit(SHOWN_ROWS).select("row")
+
+
 def _result_table(spark: SparkSession, results_dir: str, query_id: int) -> Table:
     return Table(spark, f"{results_dir}/query_{query_id:d}")
 

@@ -1,37 +1,42 @@
-"""The weekly close: take in everything that arrived, check the books, republish the reports."""
+"""The weekly close: stage everything that arrived, validate it, commit it, republish the reports."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.jobs.corrections import KEYLESS_CORRECTIONS, apply_winners, standing_corrections
-from tillbook.jobs.entries import REJECTED_ENTRIES, ingest_entries
-from tillbook.jobs.load import load_lines, table_sizes
+from tillbook.functions.numbers import to_cents
+from tillbook.jobs.corrections import KEYLESS_CORRECTIONS, new_winners, record_winners
+from tillbook.jobs.entries import REJECTED_ENTRIES, set_rejected_aside
+from tillbook.jobs.load import table_sizes
 from tillbook.jobs.publish import publish, publish_reports
 from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, merge_store_list
-from tillbook.operators.audits import file_defects, sales_defects
+from tillbook.jobs.upkeep import replace_keys
+from tillbook.operators.audits import count_line_defects, sales_defects, with_line_defects
 from tillbook.operators.entries import accepted_entries, check_entries
-from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.merges import corrected_keys, restated_sales, without_keys
+from tillbook.operators.joins import broadcast_if_small, join_lookup
+from tillbook.operators.merges import SALES_KEY, corrected_keys, restated_sales, without_keys
 from tillbook.schemas import FEATURES, SALES, SCHEMAS, STORES
-from tillbook.session import run_together
+from tillbook.session import run_together, small_frame
 from tillbook.sources.delimited import parse_lines
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch, Table
+from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 
-CLOSE_JOURNAL = "close_journal"
-SALES_DEFECTS = "sales_defects"
+ARRIVAL_DEFECTS = "arrival_defects"
 FILE_DEFECTS = "sales_file_defects"
 
-# The defects that keep a row out of some report.
+# The defects that keep a row out of some report, and the share of new rows that may have each.
 BLOCKING_CHECKS = ("null_store", "null_amount", "bad_date")
+MAX_DEFECT_SHARE = 0.1
+
+# Fractions of a cent are added in floating point, in no fixed order.
+_SUMMING_ERROR = 1e-12
 
 
 class CloseRefusedError(RuntimeError):
-    """Validation failed, so the reports of the previous close stay in place."""
+    """Validation failed. No table has changed, and the same close can be run on mended input."""
 
 
 @dataclass(frozen=True)
@@ -46,90 +51,101 @@ class Arrivals:
 
 
 def close_week(
-    warehouse: Warehouse, close_id: str, arrivals: Arrivals, max_defect_share: float = 1.0
+    warehouse: Warehouse,
+    close_id: str,
+    arrivals: Arrivals,
+    max_defect_share: float = MAX_DEFECT_SHARE,
 ) -> DataFrame:
     """Run the close named ``close_id`` and return its record: ``section``, ``name``, ``row_count``.
 
-    After a stop, run it again with the same id and arrivals; finished steps are not repeated.
+    Nothing is committed unless each of ``BLOCKING_CHECKS`` fails for at most ``max_defect_share``
+    of the new sales rows, and the merged months reconcile in rows and takings. After a stop, run
+    the close again with the same id and arrivals; finished steps are not repeated.
 
-    Merging and validation are confined to the months that the arrivals touch; only the reports read
-    the whole history, once. They are published if those months reconcile with the arrivals, and
-    none of ``BLOCKING_CHECKS`` fails for more than ``max_defect_share`` of their rows.
+    The lines are parsed once, and the sales change in one write. That write and the reports' week
+    totals cover only the months concerned.
     """
-
-    def step(name: str) -> Batch:
-        return Batch(f"close/{close_id}/{name}")
-
-    def update_sales() -> DataFrame:
-        sales = warehouse.core_table(SALES)
-        winners = materialize(standing_corrections(warehouse, arrivals.corrections))
-        months, expected = _expected_sales(sales, arrivals, winners)
-        # Noted before anything changes. A rerun keeps the note of the first attempt.
-        note = _fingerprint(expected).withColumn("close_id", F.lit(close_id))
-        warehouse.ensure(CLOSE_JOURNAL, note.schema).append(note, step("expect"))
-        load_lines(warehouse, SALES, arrivals.sales_lines, step("files"))
-        ingest_entries(warehouse, arrivals.entries, step("entries"))
-        # Corrections come last, so that they also reach the rows just added.
-        apply_winners(warehouse, winners, step("corrections"))
-        return sales.read(months)
-
-    touched, *_ = run_together(
-        warehouse.spark,
-        update_sales,
-        lambda: merge_features(warehouse, arrivals.feature_lines, step("features")),
-        lambda: merge_store_list(warehouse, arrivals.store_lines, step("stores")),
+    spark, batch = warehouse.spark, Batch(f"close/{close_id}")
+    lines, entries, winners = run_together(
+        spark,
+        lambda: materialize(_parsed(arrivals.sales_lines)),
+        lambda: materialize(check_entries(arrivals.entries)),
+        lambda: new_winners(warehouse, arrivals.corrections),
     )
-    audits = {
-        SALES_DEFECTS: sales_defects(touched, warehouse.read(STORES)),
-        FILE_DEFECTS: file_defects(arrivals.sales_lines, SCHEMAS[SALES]),
-    }
-    stored, _ = run_together(
-        warehouse.spark, _fingerprint(touched).first, lambda: publish(warehouse, audits)
+    names = SCHEMAS[SALES].names
+    added = lines.select(names).union(accepted_entries(entries).select(names))
+    defects = _validated_defects(warehouse, added, arrivals.store_lines, max_defect_share)
+
+    # Corrections also reach the rows that arrive with them.
+    keys = corrected_keys(winners)
+    new_rows = without_keys(added, keys).unionByName(restated_sales(winners))
+    reconcile = partial(_reconcile, added=added, winners=winners)
+    replace_keys(warehouse.core_table(SALES), keys, new_rows, batch, verify=reconcile)
+
+    audits = {ARRIVAL_DEFECTS: defects, FILE_DEFECTS: count_line_defects(lines)}
+    run_together(
+        spark,
+        lambda: merge_features(warehouse, arrivals.feature_lines, batch),
+        lambda: merge_store_list(warehouse, arrivals.store_lines, batch),
+        lambda: record_winners(warehouse, winners, batch),
+        lambda: set_rejected_aside(warehouse, entries, batch),
+        lambda: publish(warehouse, audits),
     )
-    _validate(warehouse, close_id, stored, max_defect_share)
-    return _record(warehouse, publish_reports(warehouse))
+    return _record(warehouse, publish_reports(warehouse), defects)
 
 
-def _fingerprint(sales: DataFrame) -> DataFrame:
-    """The row count and a checksum of the rows that does not depend on their order."""
-    checksum = F.sum(F.xxhash64(*SCHEMAS[SALES].names).cast("decimal(20, 0)"))
-    return sales.agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Each line as a sales row, with its file and its defects."""
+    marked = with_line_defects(lines.select("file_name", "raw_line"), SCHEMAS[SALES])
+    return parse_lines(marked, SCHEMAS[SALES], keep=marked.drop("raw_line").columns)
 
 
-def _expected_sales(
-    sales: Table, arrivals: Arrivals, winners: DataFrame
-) -> tuple[set[int] | None, DataFrame]:
-    """The periods that the arrivals touch, and the rows that these must hold after the close."""
-    entered = accepted_entries(check_entries(arrivals.entries)).drop("entry_id")
-    added = parse_lines(arrivals.sales_lines, SCHEMAS[SALES]).unionByName(entered)
-    keys = corrected_keys(winners)
-    periods = sales.periods_of(added.select(keys.columns).union(keys))
-    kept = without_keys(sales.read(periods).unionByName(added), broadcast_if_small(keys))
-    return periods, kept.unionByName(restated_sales(winners))
-
-
-def _validate(warehouse: Warehouse, close_id: str, stored: Row, max_defect_share: float) -> None:
-    journal = warehouse.read(CLOSE_JOURNAL)
-    expected = journal.where(F.col("close_id") == close_id).drop("close_id").first()
-    if stored != expected:
-        raise CloseRefusedError(f"The sales do not reconcile: stored {stored}, expected {expected}")
-    excessive = warehouse.read(SALES_DEFECTS).where(
-        F.col("check_name").isin(*BLOCKING_CHECKS)
-        & (F.col("failed_rows") > max_defect_share * stored.row_count)
+def _validated_defects(
+    warehouse: Warehouse, added: DataFrame, store_lines: DataFrame, max_defect_share: float
+) -> DataFrame:
+    """The defects of the new sales rows, unless there are too many of a blocking kind."""
+    listed = warehouse.core_table(STORES).read().union(parse_lines(store_lines, SCHEMAS[STORES]))
+    defects = sales_defects(added, listed)
+    found, row_count = run_together(warehouse.spark, defects.collect, added.count)
+    allowed = max_defect_share * row_count
+    if excess := {name: rows for name, rows in found if name in BLOCKING_CHECKS and rows > allowed}:
+        raise CloseRefusedError(f"Too many of {row_count} new sales rows are defective: {excess}")
+    return small_frame(warehouse.spark, found, defects.schema)
+
+
+def _reconcile(stored: DataFrame, staged: DataFrame, added: DataFrame, winners: DataFrame) -> None:
+    """Check that the staged files hold what was stored and added, as corrected, in rows and cents.
+
+    The expectation is booked from the corrections themselves, without the merge's operators.
+    """
+    corrections = winners.dropna(subset=list(SALES_KEY))
+    marks = broadcast_if_small(corrections.select(*SALES_KEY, F.lit("replaced").alias("account")))
+    incoming = join_lookup(stored.unionByName(added), marks, SALES_KEY, "left", copies=1)
+    postings = (
+        incoming.select(F.coalesce("account", F.lit("expected")).alias("account"), "weekly_sales")
+        .union(corrections.where(~F.col("is_void")).select(F.lit("expected"), "weekly_sales"))
+        .union(staged.select(F.lit("staged"), "weekly_sales"))
+    )
+    measures = F.count("*"), F.sum(to_cents()), F.sum(F.abs(to_cents()))
+    books = {row[0]: row[1:] for row in postings.groupBy("account").agg(*measures).collect()}
+    (rows, cents, turnover), (staged_rows, staged_cents, _) = (
+        [figure or 0 for figure in books.get(name, (0, 0, 0))] for name in ("expected", "staged")
     )
-    if failures := dict(excessive.collect()):
-        raise CloseRefusedError(f"Too many of {stored.row_count} rows are defective: {failures}")
+    if rows != staged_rows or abs(cents - staged_cents) > _SUMMING_ERROR * turnover:
+        raise CloseRefusedError(
+            f"The sales do not reconcile: {staged_rows} rows and {staged_cents} cents were staged,"
+            f" but {rows} rows and {cents} cents are expected"
+        )
 
 
-def _record(warehouse: Warehouse, reports: list[str]) -> DataFrame:
+def _record(warehouse: Warehouse, reports: list[str], defects: DataFrame) -> DataFrame:
     sections = {
         "table": [SALES, FEATURES, STORES],
         "set_aside": [REJECTED_ENTRIES, UNUSABLE_FEATURE_LINES, KEYLESS_CORRECTIONS],
         "report": reports,
     }
-    counts = [
-        table_sizes(warehouse, names).select(F.lit(section), "*")
-        for section, names in sections.items()
-    ]
-    defects = warehouse.read(SALES_DEFECTS).select(F.lit("defect"), "check_name", "failed_rows")
-    return reduce(DataFrame.union, [*counts, defects]).toDF("section", "name", "row_count")
+    section = F.coalesce(*(F.when(F.col("name").isin(names), s) for s, names in sections.items()))
+    sizes = table_sizes(warehouse, [name for names in sections.values() for name in names])
+    return sizes.select(section.alias("section"), "*").union(
+        defects.select(F.lit("arrival_defect"), "check_name", "failed_rows")
+    )

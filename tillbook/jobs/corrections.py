@@ -1,6 +1,7 @@
 """Merging restatements into the stored sales."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.jobs.upkeep import replace_keys
 from tillbook.operators.joins import broadcast_if_small, join_lookup
@@ -14,47 +15,71 @@ from tillbook.operators.merges import (
 )
 from tillbook.schemas import CORRECTIONS, SALES, SCHEMAS
 from tillbook.session import run_together
+from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.tables import Batch, Table
+from tillbook.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
 APPLIED_CORRECTIONS = "applied_corrections"
 KEYLESS_CORRECTIONS = "keyless_corrections"
 
 
-def standing_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
-    """The winner for each key of ``corrections``, among them and those applied in earlier runs."""
-    applied = warehouse.ensure(APPLIED_CORRECTIONS, SCHEMAS[CORRECTIONS]).read()
-    keys = broadcast_if_small(corrections.select(*SALES_KEY).distinct())
-    rivals = join_lookup(applied, keys, SALES_KEY, "left_semi", copies=1)
-    return latest_corrections(corrections.unionByName(rivals))
-
-
 def apply_corrections(
     warehouse: Warehouse, corrections: DataFrame, batch: Batch | None = None
 ) -> None:
-    """Merge restatements into the sales.
+    """Merge restatements into the sales, rewriting only the months that are corrected.
 
-    Applying the same ones again leaves the sales as they are, and one that turns up after a newer
-    one for its key has been applied does not undo it.
+    Applying the same ones again changes no table, and one that turns up after a newer one for its
+    key has been applied does not undo it.
     """
-    apply_winners(warehouse, standing_corrections(warehouse, corrections), batch)
+    winners = new_winners(warehouse, corrections)
+    sales = warehouse.core_table(SALES)
+    replace_keys(sales, corrected_keys(winners), restated_sales(winners), batch)
+    record_winners(warehouse, winners, batch)
+
 
+def defer_corrections(warehouse: Warehouse, corrections: DataFrame, batch: Batch) -> None:
+    """Like ``apply_corrections`` to a reader, but the sales are rewritten only at compaction."""
+    winners = new_winners(warehouse, corrections)
+    _by_month(warehouse, PENDING_CORRECTIONS).append(winners.where(has_sales_key()), batch)
+    record_winners(warehouse, winners, batch)
 
-def apply_winners(warehouse: Warehouse, winners: DataFrame, batch: Batch | None = None) -> None:
-    """Merge one correction per key, rewriting only the months that are corrected.
 
-    They are recorded in ``APPLIED_CORRECTIONS``. Those without a full key cannot be applied and go
-    to ``KEYLESS_CORRECTIONS``, each once.
+def new_winners(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """For each key, the correction that outranks the others and all those applied before.
+
+    Of the record of those, only the months of these corrections are read.
     """
-    winners = materialize(winners)
-    keyed, keyless = winners.where(has_sales_key()), winners.where(~has_sales_key())
-    sales = warehouse.core_table(SALES)
-    applied = warehouse.ensure(APPLIED_CORRECTIONS, SCHEMAS[CORRECTIONS])
-    apart = warehouse.ensure(KEYLESS_CORRECTIONS, SCHEMAS[CORRECTIONS])
+    issued = materialize(latest_corrections(corrections))
+    applied = _by_month(warehouse, APPLIED_CORRECTIONS)
+    if not applied.periods():
+        return issued
+    keys = broadcast_if_small(corrected_keys(issued))
+    rivals = join_lookup(applied.read(applied.periods_of(issued)), keys, SALES_KEY, "left_semi")
+    # The mark comes last in the order of precedence, so a redelivery loses to its own record.
+    both = issued.withColumn("applied", F.lit(False)).unionByName(
+        rivals.withColumn("applied", F.lit(True))
+    )
+    return materialize(latest_corrections(both).where(~F.col("applied")).drop("applied"))
+
+
+def record_winners(warehouse: Warehouse, winners: DataFrame, batch: Batch | None = None) -> None:
+    """Note corrections once they are in force; a stop before then leaves them new to a rerun.
+
+    They go to ``APPLIED_CORRECTIONS``, or to ``KEYLESS_CORRECTIONS`` if they lack a full key.
+    """
+    applied, apart = (_by_month(warehouse, n) for n in (APPLIED_CORRECTIONS, KEYLESS_CORRECTIONS))
+
+    def set_aside(keyless: DataFrame) -> None:
+        earlier = apart.read(apart.periods_of(keyless)).select("correction_id")
+        apart.append(without_keys(keyless, earlier), batch)
+
     run_together(
         warehouse.spark,
-        lambda: replace_keys(sales, corrected_keys(winners), restated_sales(winners), batch),
-        lambda: applied.append(keyed, batch),
-        lambda: apart.append(without_keys(keyless, apart.read().select("correction_id")), batch),
+        lambda: applied.append(winners.where(has_sales_key()), batch),
+        lambda: set_aside(winners.where(~has_sales_key())),
     )
+
+
+def _by_month(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.ensure(name, SCHEMAS[CORRECTIONS], Layout.MONTH)

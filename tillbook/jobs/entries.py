@@ -23,12 +23,16 @@ def ingest_entries(
     Returns every entry with its verdict. The entries are parsed once for all three uses.
     """
     checked = materialize(check_entries(entries))
-    rejected = rejected_entries(checked)
     sales = into or warehouse.core_table(SALES)
-    apart = warehouse.ensure(REJECTED_ENTRIES, rejected.schema)
     run_together(
         warehouse.spark,
         lambda: sales.append(accepted_entries(checked), batch),
-        lambda: apart.append(rejected, batch),
+        lambda: set_rejected_aside(warehouse, checked, batch),
     )
     return checked
+
+
+def set_rejected_aside(warehouse: Warehouse, checked: DataFrame, batch: Batch | None) -> None:
+    """Append the rejected ones among checked entries to ``REJECTED_ENTRIES``."""
+    rejected = rejected_entries(checked)
+    warehouse.ensure(REJECTED_ENTRIES, rejected.schema).append(rejected, batch)

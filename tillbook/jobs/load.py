@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import ACCOUNTS, FEATURES, SALES, SCHEMAS, STORES
-from tillbook.session import run_concurrently, small_frame
+from tillbook.functions.columns import known
+from tillbook.functions.widths import overlong_column, within_widths
+from tillbook.jobs.reset import drop_derived
+from tillbook.schemas import ACCOUNTS, FEATURES, SALES, SCHEMAS, STORES, TEXT_WIDTHS
+from tillbook.session import run_concurrently, run_together, small_frame
 from tillbook.sources.delimited import parse_lines, read_lines
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import Batch
@@ -25,6 +28,10 @@ COUNT_NAMES = {
 }
 
 
+class OverlongTextError(ValueError):
+    """A text is longer than its column allows."""
+
+
 @dataclass(frozen=True)
 class Administrator:
     """The first account of a rebuilt warehouse. The credential is never shown."""
@@ -32,17 +39,30 @@ class Administrator:
     login: str
     credential: str = field(repr=False)
 
+    def __post_init__(self):
+        for name, text in vars(self).items():
+            if len(text.rstrip(" ")) > TEXT_WIDTHS[name]:
+                raise OverlongTextError(f"The {name} has more than {TEXT_WIDTHS[name]} characters")
+
+
+def feed_paths(spark: SparkSession, input_dir: str) -> dict[str, list[str]]:
+    """The files and folders of the three feeds by table: ``features*``, ``sales*``, ``stores*``."""
+    folder = Folder(spark, input_dir)
+    entries = [entry for entry in folder.names() if not entry.endswith(".parquet")]
+    return {
+        name: [folder.literal_path(entry) for entry in entries if entry.startswith(feed)]
+        for name, feed in FEEDS.items()
+    }
+
 
 def read_feeds(
     spark: SparkSession, input_dir: str, line_end: str | None = None
 ) -> dict[str, DataFrame]:
-    """The lines of the three feeds by table: ``features*``, ``sales*`` and ``stores*``."""
-    folder, feeds = Folder(spark, input_dir), {}
-    entries = folder.names()
-    for name, feed in FEEDS.items():
-        paths = [folder.literal_path(entry) for entry in entries if entry.startswith(feed)]
+    """The lines of the three feeds by table. None of them may be missing."""
+    feeds = {}
+    for name, paths in feed_paths(spark, input_dir).items():
         if not paths:
-            raise FileNotFoundError(f"Nothing in {input_dir} has a name beginning with {feed!r}")
+            raise FileNotFoundError(f"No name in {input_dir} begins with {FEEDS[name]!r}")
         feeds[name] = read_lines(spark, paths, line_end)
     return feeds
 
@@ -54,12 +74,44 @@ def load_lines(
     warehouse.core_table(name).append(parse_lines(lines, SCHEMAS[name]), batch)
 
 
+def refused_table(name: str) -> str:
+    """The table that holds the rows refused by a core table."""
+    return f"refused_{name}"
+
+
+def append_rows(
+    warehouse: Warehouse, name: str, rows: DataFrame, batch: Batch | None = None
+) -> None:
+    """Append typed rows to a core table, setting aside those with a text too long for it."""
+    table = warehouse.core_table(name)
+    run_together(
+        warehouse.spark,
+        lambda: table.append(rows.where(overlong_column(rows).isNull()), batch),
+        lambda: _set_overlong_aside(warehouse, name, rows, batch),
+    )
+
+
+def import_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Reload a core table from outside rows, setting aside those with a text too long for it."""
+    reload_table(warehouse, name, within_widths(rows.where(overlong_column(rows).isNull())))
+    _set_overlong_aside(warehouse, name, rows)
+
+
 def reload_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Discard whatever a core table holds, appended rows too, in favour of these rows."""
+    """Put a core table back to a copy of it, forgetting all that was added or derived since."""
     schema = SCHEMAS[name]
+    drop_derived(warehouse, [name])
     warehouse.table(name).overwrite(rows.select(schema.names).to(schema), CORE_TABLES[name])
 
 
+def _set_overlong_aside(
+    warehouse: Warehouse, name: str, rows: DataFrame, batch: Batch | None = None
+) -> None:
+    marked = rows.select(*SCHEMAS[name].names, overlong_column(rows).alias("overlong_column"))
+    refused = marked.where(known("overlong_column")).drop("credential")
+    warehouse.ensure(refused_table(name), refused.schema).append(refused, batch)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row with the row count of each of the given core tables, all counted in one job."""
     tagged = (rows.select(F.lit(name).alias("table")) for name, rows in tables.items())
@@ -69,9 +121,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """The ``name`` and ``row_count`` of each of these stored tables."""
-    sizes = (warehouse.read(name).select(F.lit(name), F.count("*")) for name in names)
-    none = small_frame(warehouse.spark, [], "name string, row_count bigint")
-    return reduce(DataFrame.union, sizes, none)
+    return sizes_of(warehouse.spark, {name: warehouse.read(name) for name in names})
+
+
+def sizes_of(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The ``name`` and ``row_count`` of each of these tables, all counted in one job."""
+    empty = small_frame(spark, [(name, 0) for name in tables], "name string, rows bigint")
+    tagged = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    stacked = reduce(DataFrame.union, tagged, empty)
+    return stacked.groupBy("name").agg(F.sum("rows").alias("row_count"))
 
 
 def rebuild(
@@ -80,7 +138,8 @@ def rebuild(
     """Drop, create and load the table of each feed, and return the stored row counts.
 
     With an ``administrator``, the accounts are rebuilt too and hold that one row; there is no
-    default account. Each run starts by dropping, so a rerun completes one that was stopped.
+    default account. Whatever was derived from the rebuilt tables goes with them. Each run starts by
+    dropping, so a rerun completes one that was stopped.
     """
     contents = {name: parse_lines(lines, SCHEMAS[name]) for name, lines in feeds.items()}
     if administrator is not None:
@@ -92,5 +151,6 @@ def rebuild(
         warehouse.table(name).drop(if_present=True)
         warehouse.core_table(name).append(contents[name])
 
+    drop_derived(warehouse, contents)
     run_concurrently(warehouse.spark, rebuild_table, contents)
     return row_counts({name: warehouse.read(name) for name in contents})

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.load import read_feeds, rebuild
-from tillbook.operators.scorecard import standard_reports, store_measures
-from tillbook.schemas import FEATURES, SALES
+from tillbook.jobs.totals import current_week_totals
+from tillbook.operators.scorecard import standard_reports, week_measures
+from tillbook.schemas import FEATURES
 from tillbook.session import run_concurrently
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
@@ -20,8 +21,8 @@ def publish(warehouse: Warehouse, results: dict[str, DataFrame]) -> None:
 
 
 def publish_reports(warehouse: Warehouse) -> list[str]:
-    """Publish all standard reports from one scan of the stored sales, and return their names."""
-    measures = store_measures(warehouse.read(SALES), warehouse.read(FEATURES))
+    """Publish all standard reports and return their names. Only changed sales are read."""
+    measures = week_measures(current_week_totals(warehouse), warehouse.read(FEATURES))
     reports = standard_reports(materialize(measures))
     publish(warehouse, reports)
     return list(reports)

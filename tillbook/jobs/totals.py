@@ -1,15 +1,17 @@
-"""A stored table of store-week totals, kept current without summing the history again."""
+"""Stored tables of store-week totals, kept current without summing the history again."""
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.numbers import rounded_amount
 from tillbook.operators.weeks import STORE_WEEK, add_up, week_totals
+from tillbook.schemas import SALES
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch
 from tillbook.sources.warehouse import Warehouse
 
 WEEK_TOTALS = "week_totals"
+REPORT_WEEKS = "report_weeks"
 
 
 def _totals(sales: DataFrame) -> DataFrame:
@@ -26,7 +28,22 @@ def add_to_totals(warehouse: Warehouse, new_sales: DataFrame, batch: Batch) -> N
     table = warehouse.ensure(WEEK_TOTALS, _totals(new_sales).schema, Layout.MONTH)
     if not table.has_taken(batch):
         added = materialize(_totals(new_sales))
-        table.rewrite(lambda stored: add_up(stored.unionByName(added)), added, batch)
+        months = table.periods_of(added)
+        table.rewrite(lambda stored: add_up(stored.unionByName(added)), months, batch)
+
+
+def current_week_totals(warehouse: Warehouse) -> DataFrame:
+    """The week totals of the stored sales, with their holiday sums, from ``REPORT_WEEKS``.
+
+    Only the months in which the sales have changed since the last call are summed again, whichever
+    job changed them.
+    """
+    sales = warehouse.core_table(SALES)
+    sales.settle()
+    weeks = warehouse.ensure(REPORT_WEEKS, week_totals(sales.read(())).schema, Layout.MONTH)
+    version, months = sales.changes_since(weeks.last_taken(SALES), Layout.MONTH)
+    weeks.rewrite(lambda _: week_totals(sales.read(months)), months, Batch(SALES, version))
+    return weeks.read()
 
 
 def read_totals(warehouse: Warehouse) -> DataFrame:

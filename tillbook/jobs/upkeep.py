@@ -1,5 +1,6 @@
 """Upkeep of stored tables: replacing and deleting by key, compacting and exporting."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,26 +12,33 @@ from tillbook.operators.merges import without_keys
 from tillbook.operators.performance import control_totals
 from tillbook.operators.stores import unlisted_stores
 from tillbook.session import small_frame
+from tillbook.sources.delimited import read_export, write_export
 from tillbook.sources.layouts import UNDATED, Layout
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Batch, DelimitedTable, Table
+from tillbook.sources.tables import Batch, Table
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame | None, batch: Batch | None = None
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame | None,
+    batch: Batch | None = None,
+    verify: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """In one step, delete every stored row that matches one of the distinct ``keys``, and add rows.
 
     Only the periods that the keys fall in are rewritten. Keys that are few enough are broadcast,
     and the stored rows then go from their old files to new ones without any shuffle.
     """
+    if table.has_taken(batch):
+        return
     small = fits_broadcast(keys)
     keys = touching = F.broadcast(keys) if small else keys
     if small and "week_date" not in keys.columns:
         # Such keys do not tell their periods. Looking them up costs far less than rewriting all.
         touching = table.read().join(keys, keys.columns, "left_semi")
-    delete = partial(without_keys, keys=keys)
-    table.rewrite(delete, touching, batch, adding=rows, regroup=not small)
+    delete, periods = partial(without_keys, keys=keys), table.periods_of(touching)
+    table.rewrite(delete, periods, batch, adding=rows, regroup=not small, verify=verify)
 
 
 def delete_by_key(table: Table, keys: DataFrame) -> None:
@@ -54,8 +62,7 @@ def compact_by_year(table: Table) -> DataFrame:
     return totals.join(files, "year").select(sales_year, "*").drop("year")
 
 
-def export_delimited(rows: DataFrame, location: str) -> DelimitedTable:
-    """Export rows as comma-delimited text. A rerun replaces the export once it is complete."""
-    export = DelimitedTable(rows.sparkSession, location)
-    export.overwrite(rows)
-    return export
+def export_delimited(rows: DataFrame, location: str) -> DataFrame:
+    """Export rows to a folder of comma-delimited text, and return them as read back from it."""
+    write_export(rows, location)
+    return read_export(rows.sparkSession, location, rows.schema)

@@ -84,6 +84,13 @@ def denied_changes(entries: DataFrame, requests: DataFrame, accounts: DataFrame)
     )
 
 
+def requested_accounts(requests: DataFrame) -> DataFrame:
+    """The account row of every add request whose credential was repeated right, fitting or not."""
+    confirmed = F.col("credential") == F.col("credential_repeat")
+    asked = _of_kind(requests, ADD_REQUEST).where(confirmed)
+    return asked.select("login", "credential", F.lit(False).alias("is_admin"))
+
+
 def granted_accounts(requests: DataFrame) -> DataFrame:
     """The account row of every valid request to add one. None is an administrator."""
     valid = _of_kind(requests, ADD_REQUEST).where(_refusal().isNull())

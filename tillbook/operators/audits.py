@@ -24,6 +24,8 @@ SALES_CHECKS = (
     "repeated_key",
 )
 
+LINE_CHECKS = ("blank_lines", "short_lines", "long_lines", "bad_date_lines", "bad_value_lines")
+
 
 def sales_defects(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """``failed_rows`` for each of ``SALES_CHECKS``. A row can fail several.
@@ -66,6 +68,17 @@ def sales_defects(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def file_defects(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per delivered file, the lines that a load into ``schema`` would pad, cut or null."""
+    return count_line_defects(with_line_defects(lines, schema))
+
+
+def count_line_defects(lines: DataFrame) -> DataFrame:
+    """Per file, its lines and how many of them have each of ``LINE_CHECKS`` set."""
+    counts = (F.count_if(name).alias(name) for name in LINE_CHECKS)
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), *counts)
+
+
+def with_line_defects(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines, with a flag for each of ``LINE_CHECKS``."""
     width, fields = len(schema), F.col("fields")
     blank, complete = F.col("raw_line") == "", F.size(fields) >= width
     unreadable = [
@@ -74,18 +87,15 @@ def file_defects(lines: DataFrame, schema: StructType) -> DataFrame:
         if column.dataType != StringType()
     ]
     undated = parse_week_date(F.get(fields, schema.names.index("week_date"))).isNull()
-    return (
-        lines.withColumn("fields", split_fields(width))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(blank).alias("blank_lines"),
-            F.count_if(~blank & ~complete).alias("short_lines"),
-            F.count_if(F.size(fields) > width).alias("long_lines"),
-            F.count_if(complete & undated).alias("bad_date_lines"),
-            F.count_if(complete & F.greatest(*unreadable)).alias("bad_value_lines"),
-        )
+    flags = (
+        blank,
+        ~blank & ~complete,
+        F.size(fields) > width,
+        complete & undated,
+        complete & F.greatest(*unreadable),
     )
+    split = lines.withColumn("fields", split_fields(width))
+    return split.withColumns(dict(zip(LINE_CHECKS, flags, strict=True))).drop("fields")
 
 
 def week_mismatches(sales: DataFrame, features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import known
 from tillbook.functions.dates import parse_week_date
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import DEFAULT_COPIES, broadcast_if_small, join_lookup
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.weeks import STORE_WEEK
 from tillbook.schemas import FEATURES, SALES, SCHEMAS
@@ -15,8 +15,12 @@ SALES_KEY = ("store", "dept", "week_date")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match none of the distinct ``keys``. Rows with a null key stay."""
-    return join_lookup(rows, keys, keys.columns, "left_anti", copies=1)
+    """The rows that match none of the distinct ``keys``. Rows with a null key stay.
+
+    A key of one column, such as a store or a login, can hold a large share of the rows and is salted.
+    """
+    copies = DEFAULT_COPIES if len(keys.columns) == 1 else 1
+    return join_lookup(rows, keys, keys.columns, "left_anti", copies)
 
 
 def has_sales_key() -> Column:
@@ -50,6 +54,13 @@ def restated_sales(winners: DataFrame) -> DataFrame:
     return winners.where(has_sales_key() & ~F.col("is_void")).select(*SCHEMAS[SALES].names)
 
 
+def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sales with the latest correction of each key in place of that key's rows."""
+    winners = latest_corrections(corrections)
+    kept = without_keys(sales, broadcast_if_small(corrected_keys(winners)))
+    return kept.unionByName(restated_sales(winners))
+
+
 def check_feature_lines(lines: DataFrame) -> DataFrame:
     """Delivered feature lines with their typed fields, and a ``reason`` where they are unusable.
 

@@ -30,12 +30,16 @@ _FORECAST = ("last_week_sales", "last_week", "this_week_sales", "this_week", "ne
 
 
 def store_measures(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """``week_measures`` of sales rows, whose week totals are computed once, in a single scan."""
+    return week_measures(materialize(week_totals(sales).drop("row_count")), features)
+
+
+def week_measures(weeks: DataFrame, features: DataFrame) -> DataFrame:
     """One row per store, the null store too: its average, its lifts and its forecast.
 
-    Three branches read the week totals, so these are computed once, in a single scan of sales.
-    The branches all end up partitioned by store and join without another shuffle.
+    Three branches read the stored week totals. They all end up partitioned by store and join
+    without another shuffle.
     """
-    weeks = materialize(week_totals(sales).drop("row_count"))
     own = weeks.groupBy("store").agg(
         rounded_amount(F.avg("cents")).alias("avg_sales"), *holiday_measures()
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import restatements, totals
+from tillbook.jobs import curate, restatements, totals
 from tillbook.jobs.corrections import apply_corrections
 from tillbook.jobs.entries import ingest_entries
 from tillbook.jobs.upkeep import purge_unlisted_stores
@@ -61,3 +61,18 @@ def delete_unlisted_store_sales(
     table = working_copy(spark, data_dir, SALES, at=at).table(SALES)
     purge_unlisted_stores(table, stores(spark, data_dir))
     return table.read()
+
+
+def clean_sales_table(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
+    """The stored clean sales: one row per store, department and week, without repeated rows."""
+    warehouse = working_copy(spark, data_dir, at=at)
+    curate.store_clean_sales(warehouse, sales(spark, data_dir))
+    return warehouse.read(curate.CLEAN_SALES)
+
+
+def sales_version_history(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
+    """The stored history of each sales figure: as posted, and after each of its corrections."""
+    warehouse = working_copy(spark, data_dir, at=at)
+    corrections = read_table(spark, data_dir, CORRECTIONS)
+    curate.store_history(warehouse, sales(spark, data_dir), corrections)
+    return warehouse.read(curate.SALES_HISTORY)

@@ -6,6 +6,7 @@ from tillbook.plans.inputs_sql import (
     DELIVERED_FEATURES,
     SALES_WITH_ENTRIES,
     TOTAL,
+    exact,
     flag,
     forecasts,
     integer,
@@ -45,3 +46,33 @@ UNION ALL SELECT * FROM winners"""
 
 DELETE_UNLISTED_STORE_SALES = """
 SELECT * FROM dept_sales WHERE store IS NULL OR store IN (SELECT store FROM stores)"""
+
+CLEAN_SALES_TABLE = f"""
+SELECT store, dept, {real_date()} AS real_date, {rounded(TOTAL)} AS weekly_sales,
+       max(is_holiday) AS is_holiday, count(*) AS posting_count,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeat_count
+FROM (SELECT *, count(*) AS copies FROM dept_sales GROUP BY ALL)
+WHERE store IS NOT NULL AND dept IS NOT NULL AND weekly_sales IS NOT NULL AND real_date IS NOT NULL
+GROUP BY store, dept, real_date"""
+
+SALES_VERSION_HISTORY = f"""
+WITH issued AS (
+    SELECT DISTINCT * FROM sales_corrections
+    WHERE store IS NOT NULL AND dept IS NOT NULL AND week_date IS NOT NULL),
+versions AS (
+    SELECT store, dept, week_date, 0 AS version, count(*) AS row_count, {TOTAL} AS total
+    FROM dept_sales GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT DISTINCT store, dept, week_date, 0 AS version, 0 AS row_count
+    FROM issued ANTI JOIN dept_sales USING (store, dept, week_date)
+    UNION ALL BY NAME
+    SELECT store, dept, week_date, correction_id, issued_at, if(is_void, 0, 1) AS row_count,
+           if(is_void, NULL, {exact("weekly_sales")}) AS total,
+           row_number() OVER (
+               PARTITION BY store, dept, week_date ORDER BY issued_at, correction_id) AS version
+    FROM issued)
+SELECT store, dept, week_date, CAST(version AS INT) AS version, correction_id,
+       issued_at AS valid_from,
+       lead(issued_at) OVER (PARTITION BY store, dept, week_date ORDER BY version) AS valid_to,
+       row_count, {rounded("total")} AS weekly_sales
+FROM versions"""

@@ -4,7 +4,7 @@ The statements follow the definitions literally, with plain joins and decimal ar
 they share none of the rewrites in the Spark code.
 """
 
-from tillbook.schemas import MARKDOWNS
+from tillbook.schemas import MARKDOWNS, TEXT_WIDTHS
 
 READINGS = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
 
@@ -56,6 +56,12 @@ def flag(text: str) -> str:
     return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
+def fits(*columns: str) -> str:
+    """Whether these texts keep their declared widths, but for trailing spaces."""
+    lengths = {name: f"coalesce(length(rtrim({name}, ' ')), 0)" for name in columns}
+    return " AND ".join(f"{length} <= {TEXT_WIDTHS[name]}" for name, length in lengths.items())
+
+
 TOTAL = f"sum({exact('weekly_sales')})"
 NEWEST_FIRST = "real_date DESC NULLS LAST, week_date DESC NULLS LAST"
 HAS_MARKDOWN = f"coalesce({' OR '.join(f'{name} > 0' for name in MARKDOWNS)}, false)"

@@ -1,29 +1,46 @@
 """Loading delivered files, exporting, and the runs that go from deliveries to reports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import rounded_amount, to_cents
-from tillbook.jobs.close import Arrivals, close_week
-from tillbook.jobs.load import FEEDS, load_lines, reload_table, row_counts
+from tillbook.jobs.close import MAX_DEFECT_SHARE, Arrivals, close_week
+from tillbook.jobs.intake import delivered_lines, take_in_delivery
+from tillbook.jobs.load import (
+    FEEDS,
+    append_rows,
+    feed_paths,
+    load_lines,
+    refused_table,
+    reload_table,
+    row_counts,
+)
 from tillbook.jobs.publish import publish_from_files
 from tillbook.jobs.upkeep import export_delimited
+from tillbook.operators.accounts import requested_accounts
 from tillbook.plans.inputs import batch_of, sales, working_copy
 from tillbook.schemas import (
+    ACCOUNTS,
+    ACCOUNT_REQUESTS,
     CORRECTIONS,
     ENTRIES,
     FEATURES,
     FEATURES_LINES,
     SALES,
     SALES_LINES,
+    SCHEMAS,
     STORES,
     STORES_LINES,
+    TEXT_WIDTHS,
 )
 from tillbook.session import run_concurrently, small_frame
-from tillbook.sources.datasets import read_table, read_tables
-from tillbook.sources.delimited import LINE_END, read_lines, write_lines
+from tillbook.sources.datasets import read_table
+from tillbook.sources.delimited import LINE_END, parse_lines, read_lines, write_lines
+from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import CORE_TABLES, Warehouse
 
 # The input table that archives the delivered lines of each core table.
 ARCHIVES = {SALES: SALES_LINES, FEATURES: FEATURES_LINES, STORES: STORES_LINES}
@@ -62,6 +79,31 @@ def load_stores_file(spark: SparkSession, data_dir: str, at: str | None = None)
     return _load(spark, data_dir, STORES, at)
 
 
+def append_within_widths(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
+    """Offer the core tables all typed rows, uncut; returns what each stored and what it refused."""
+    warehouse = working_copy(spark, data_dir, at=at)
+
+    def offer(name: str) -> DataFrame:
+        if name == ACCOUNTS:
+            more = requested_accounts(read_table(spark, data_dir, ACCOUNT_REQUESTS))
+        else:
+            lines = read_table(spark, data_dir, ARCHIVES[name])
+            more = parse_lines(lines, SCHEMAS[name], cut=False)
+        offered = read_table(spark, data_dir, name).unionByName(more)
+        append_rows(warehouse, name, offered, batch_of(data_dir, "typed rows"))
+
+        stored, refused = warehouse.read(name), warehouse.read(refused_table(name))
+        text = F.concat_ws("", *(column for column in stored.columns if column in TEXT_WIDTHS))
+        return stored.agg(F.count("*").alias("rows"), F.sum(F.length(text)).alias("length")).select(
+            F.lit(name).alias("table_name"),
+            F.col("rows").alias("stored_rows"),
+            refused.agg(F.count("*")).scalar().alias("refused_rows"),
+            F.zeroifnull("length").alias("text_length"),
+        )
+
+    return reduce(DataFrame.union, run_concurrently(spark, offer, CORE_TABLES))
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of feature, sales and store rows."""
     return row_counts({name: read_table(spark, data_dir, name) for name in FEEDS})
@@ -71,7 +113,7 @@ def export_sales_delimited(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Export the sales as comma-delimited text, and return the rows read back."""
-    return export_delimited(sales(spark, data_dir), location or new_folder(spark, "export")).read()
+    return export_delimited(sales(spark, data_dir), location or new_folder(spark, "export"))
 
 
 def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +144,34 @@ def publish_reports_from_files(
     return publish_from_files(spark, input_dir, output_dir, LINE_END).read("fuel_lift_by_store")
 
 
-def read_arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
-    """The deliveries, entries and corrections waiting in a data folder."""
-    names = (SALES_LINES, FEATURES_LINES, STORES_LINES, ENTRIES, CORRECTIONS)
-    return Arrivals(*read_tables(spark, data_dir, *names))
+def read_arrivals(warehouse: Warehouse, folder: str) -> Arrivals:
+    """What is waiting in a folder: delivered lines, entries and corrections, as far as it has any.
+
+    Delivered text files are taken in to the warehouse first. Without any, the lines come from the
+    folder's tables of archived lines.
+    """
+    spark, names = warehouse.spark, Folder(warehouse.spark, folder).names()
+    if not names:
+        raise FileNotFoundError(f"Nothing has arrived in {folder}")
 
+    def table(name: str) -> DataFrame:
+        is_there = f"{name}.parquet" in names
+        return read_table(spark, folder, name) if is_there else small_frame(spark, [], SCHEMAS[name])
 
-def weekly_close(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
+    if any(feed_paths(spark, folder).values()):
+        take_in_delivery(warehouse, folder)
+        lines = [delivered_lines(warehouse, name) for name in ARCHIVES]
+    else:
+        lines = [table(name) for name in ARCHIVES.values()]
+    return Arrivals(*lines, table(ENTRIES), table(CORRECTIONS))
+
+
+def weekly_close(
+    spark: SparkSession,
+    data_dir: str,
+    at: str | None = None,
+    max_defect_share: float = MAX_DEFECT_SHARE,
+) -> DataFrame:
     """Close the week on a copy of the history, and return the record of the close."""
     warehouse = working_copy(spark, data_dir, SALES, FEATURES, STORES, at=at)
-    return close_week(warehouse, str(data_dir), read_arrivals(spark, data_dir))
+    return close_week(warehouse, str(data_dir), read_arrivals(warehouse, data_dir), max_defect_share)

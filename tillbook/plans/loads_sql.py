@@ -6,14 +6,44 @@ from tillbook.plans.inputs_sql import (
     DELIVERED_STORES,
     TOTAL,
     factor_lifts,
+    fits,
     rounded,
 )
 from tillbook.plans.reports_sql import by_store
+from tillbook.schemas import TEXT_WIDTHS
 
 LOAD_SALES_FILE = f"SELECT * EXCLUDE (file_name) FROM {DELIVERED_SALES}"
 LOAD_FEATURES_FILE = f"SELECT * EXCLUDE (line_id, field_count) FROM {DELIVERED_FEATURES}"
 LOAD_STORES_FILE = f"SELECT * FROM {DELIVERED_STORES}"
 
+
+def _offered(table: str, more: str, *texts: str) -> str:
+    lengths = " + ".join(f"coalesce(length(left({name}, {TEXT_WIDTHS[name]})), 0)" for name in texts)
+    return f"""
+SELECT '{table}' AS table_name, count(*) FILTER (fitting) AS stored_rows,
+       count(*) FILTER (NOT fitting) AS refused_rows,
+       CAST(coalesce(sum({lengths}) FILTER (fitting), 0) AS BIGINT) AS text_length
+FROM (SELECT *, {fits(*texts)} AS fitting
+      FROM (SELECT {", ".join(texts)} FROM {table} UNION ALL {more}))"""
+
+
+def _field(lines: str, number: int) -> str:
+    return rf"SELECT nullif(string_split(raw_line, ',')[{number}], '\N') FROM {lines}"
+
+
+_REQUESTED = """
+SELECT login, credential FROM account_requests
+WHERE upper(request_kind) = 'ADDUSER' AND credential = credential_repeat"""
+
+APPEND_WITHIN_WIDTHS = " UNION ALL ".join(
+    [
+        _offered("dept_sales", _field("sales_file_lines", 3), "week_date"),
+        _offered("store_features", _field("features_file_lines", 2), "week_date"),
+        _offered("stores", _field("stores_file_lines", 2), "store_type"),
+        _offered("accounts", _REQUESTED, "login", "credential"),
+    ]
+)
+
 TABLE_COUNTS = """
 SELECT (SELECT count(*) FROM store_features) AS feature_count,
        (SELECT count(*) FROM dept_sales) AS sale_count,

@@ -3,44 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.load import FEEDS, load_lines, table_sizes
+from tillbook.jobs.load import FEEDS, load_lines, sizes_of
 from tillbook.jobs.upkeep import export_delimited, purge_unlisted_stores
 from tillbook.operators.entries import accepted_entries, check_entries
 from tillbook.plans.inputs import features, stores, working_copy
 from tillbook.plans.loads import restore_delivery
-from tillbook.schemas import ACCOUNTS, ENTRIES, FEATURES, SALES, SCHEMAS, STORES
+from tillbook.schemas import ACCOUNTS, ENTRIES, FEATURES, SALES, STORES
+from tillbook.session import run_concurrently
+from tillbook.sources.catalog import create_table, insert_rows, new_database
 from tillbook.sources.datasets import read_table
 from tillbook.sources.delimited import LINE_END, read_lines
 from tillbook.sources.scratch import new_folder
 
 
+def _catalog_copy(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A new database in Spark's catalog, with the rows of these core tables that fit them."""
+    database = new_database(spark)
+
+    def copy(name: str) -> None:
+        create_table(spark, database, name)
+        insert_rows(database, name, read_table(spark, data_dir, name))
+
+    run_concurrently(spark, copy, names)
+    return database
+
+
 def create_store_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a typed store list; returns each column's type and how many rows fill it."""
-    table = working_copy(spark, data_dir).table(STORES)
-    table.create(SCHEMAS[STORES])
-    table.append(stores(spark, data_dir))
-    stored = table.read()
+    table = f"{_catalog_copy(spark, data_dir, STORES)}.{STORES}"
+    stored = spark.table(table)
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             F.count(name).alias("filled_rows"),
         )
-        for name, data_type in stored.dtypes
+        for name, data_type, _ in spark.sql(f"DESCRIBE TABLE {table}").collect()
     ]
     return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def stored_store_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store list, read by name from the warehouse."""
-    return working_copy(spark, data_dir, STORES).read(STORES)
+    """The store list, read by name from Spark's catalog."""
+    return spark.table(f"{_catalog_copy(spark, data_dir, STORES)}.{STORES}")
 
 
 def drop_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the accounts from a warehouse; returns the tables left, with their row counts."""
-    warehouse = working_copy(spark, data_dir, FEATURES, STORES, ACCOUNTS)
-    warehouse.table(ACCOUNTS).drop()
-    return table_sizes(warehouse, warehouse.table_names())
+    """Drop a copy of the accounts with its files; returns the tables left and their row counts."""
+    database = _catalog_copy(spark, data_dir, FEATURES, STORES, ACCOUNTS)
+    spark.sql(f"DROP TABLE {database}.{ACCOUNTS}")
+    left = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
+    return sizes_of(spark, {name: spark.table(f"{database}.{name}") for name in left})
 
 
 def append_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +80,4 @@ def features_of_listed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_features_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the features as comma-delimited text, and return the rows read back."""
-    return export_delimited(features(spark, data_dir), new_folder(spark, "export")).read()
+    return export_delimited(features(spark, data_dir), new_folder(spark, "export"))

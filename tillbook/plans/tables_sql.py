@@ -1,18 +1,20 @@
 """The results of ``tillbook.plans.tables`` in DuckDB SQL."""
 
-from tillbook.plans.inputs_sql import SALES_WITH_ENTRIES
+from tillbook.plans.inputs_sql import SALES_WITH_ENTRIES, fits
 from tillbook.plans.loads_sql import LOAD_FEATURES_FILE
 
-CREATE_STORE_LIST = """
-SELECT 'store' AS column_name, 'bigint' AS data_type, count(store) AS filled_rows FROM stores
-UNION ALL SELECT 'store_type', 'string', count(store_type) FROM stores
-UNION ALL SELECT 'store_size', 'bigint', count(store_size) FROM stores"""
+STORED_STORE_LIST = f"""
+SELECT store, left(store_type, 1) AS store_type, store_size FROM stores WHERE {fits("store_type")}"""
 
-STORED_STORE_LIST = "SELECT * FROM stores"
+CREATE_STORE_LIST = f"""
+WITH stored AS ({STORED_STORE_LIST})
+SELECT 'store' AS column_name, 'bigint' AS data_type, count(store) AS filled_rows FROM stored
+UNION ALL SELECT 'store_type', 'varchar(1)', count(store_type) FROM stored
+UNION ALL SELECT 'store_size', 'bigint', count(store_size) FROM stored"""
 
-DROP_ACCOUNTS = """
-SELECT 'store_features' AS name, count(*) AS row_count FROM store_features
-UNION ALL SELECT 'stores', count(*) FROM stores"""
+DROP_ACCOUNTS = f"""
+SELECT 'store_features' AS name, count(*) AS row_count FROM store_features WHERE {fits("week_date")}
+UNION ALL SELECT 'stores', count(*) FROM ({STORED_STORE_LIST})"""
 
 APPEND_ENTRIES = f"SELECT * FROM {SALES_WITH_ENTRIES}"
 

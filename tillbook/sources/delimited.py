@@ -8,6 +8,8 @@ skip blank lines and accept padded numbers.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql.types import (
 from tillbook.functions.fields import parse_flag, parse_integer, parse_number
 from tillbook.schemas import TEXT_WIDTHS
 from tillbook.sources.datasets import FILE_STREAM_OPTIONS
+from tillbook.sources.folders import Folder
 
 NULL_MARK = "\\N"
 LINE_END = "\n"
@@ -39,6 +42,9 @@ _EXPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Within an export's folder. Readers pass over names that begin with an underscore.
+_DRAFTS, _EARLIER, _COMPLETE = "_drafts", "_earlier", "_SUCCESS"
+
 # Characters that exports write as octal bytes. Line breaks would make the files unsplittable, a
 # backslash could imitate the null mark, and readers drop NUL and the byte order mark.
 _ESCAPES = {
@@ -50,10 +56,14 @@ _ESCAPES = {
 }
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def own_file_name() -> Column:
+    """The name of the file that a row is being read from."""
     # Spark reports file names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(own_file_name().alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def read_lines(
@@ -87,21 +97,23 @@ def split_fields(width: int) -> Column:
     return F.split("raw_line", ",", width + 1)
 
 
-def parse_field(text: Column, column: StructField) -> Column:
-    """One field as a value of the column: null if it does not parse, cut if it is too long."""
+def parse_field(text: Column, column: StructField, cut: bool = True) -> Column:
+    """One field as a value of the column: null if it does not parse, ``cut`` if it is too long."""
     if column.dataType != StringType():
         return _PARSERS[column.dataType](text)
-    width = TEXT_WIDTHS.get(column.name)
+    width = cut and TEXT_WIDTHS.get(column.name)
     return F.when(text != NULL_MARK, text.substr(1, width) if width else text)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, keep: Sequence[str] = (), cut: bool = True
+) -> DataFrame:
     """One row of ``schema`` per line, after the columns in ``keep``.
 
     Missing fields are null, extra fields are ignored, and a blank line is a row of nulls.
     """
     fields = F.when(F.col("raw_line") != "", split_fields(len(schema)))
-    typed = [parse_field(F.get("_fields", i), c).alias(c.name) for i, c in enumerate(schema)]
+    typed = [parse_field(F.get("_fields", i), c, cut).alias(c.name) for i, c in enumerate(schema)]
     return lines.withColumn("_fields", fields).select(*keep, *typed)
 
 
@@ -129,12 +141,27 @@ def _unescape(text: Column) -> Column:
     return text
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
-    """Write headerless comma-delimited files, one line per row, to a new folder."""
-    _on_text_columns(rows, _escape).write.options(**_EXPORT_OPTIONS).csv(folder)
+def write_export(rows: DataFrame, location: str) -> None:
+    """Make a folder hold exactly these rows, as headerless comma-delimited files.
 
-
-def read_export(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    The folder must be new, empty or an earlier export. That export is kept, whole and readable, in
+    a subfolder of ``_earlier``. ``_SUCCESS`` is there only while the folder's files are complete.
+    """
+    folder = Folder(rows.sparkSession, location)
+    if folder.names() and not folder.exists(_DRAFTS):
+        raise FileExistsError(f"{location} holds files that are not an export")
+    draft, archive = folder.claim(_DRAFTS), f"{_EARLIER}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    _on_text_columns(rows, _escape).write.options(**_EXPORT_OPTIONS).csv(folder.path(draft))
+    for name in filter(folder.exists, [_COMPLETE, *folder.names()]):
+        if name == _COMPLETE or fnmatchcase(name, "part-*.csv"):
+            folder.move(name, f"{archive}/{name}")
+    for name in folder.names(draft):
+        folder.move(f"{draft}/{name}", name)
+    folder.create_text(_COMPLETE, "")
+    folder.remove_if_own(draft)
+
+
+def read_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Exactly the rows that ``write_export`` wrote. A damaged line is an error."""
     reader = spark.read.schema(schema).options(mode="FAILFAST", **_EXPORT_OPTIONS)
-    return _on_text_columns(reader.csv(list(folders)), _unescape)
+    return _on_text_columns(reader.csv(location), _unescape)

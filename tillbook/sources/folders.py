@@ -1,10 +1,14 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites, so jobs in one process take turns between looking and renaming.
+_CREATING = threading.Lock()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -55,9 +59,17 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            self._system.delete(draft, False)
-            raise FileExistsError(self.path(name))
+        with _CREATING:
+            if self._system.exists(target) or not self._system.rename(draft, target):
+                self._system.delete(draft, False)
+                raise FileExistsError(self.path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name within this folder. Nothing is ever overwritten."""
+        target = self._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(name), target):
+            raise FileExistsError(self.path(new_name))
 
     def claim(self, subfolder: str) -> str:
         """A fresh folder name under ``subfolder``, which this object may later remove."""

@@ -12,29 +12,34 @@ PERIOD = "period"
 # The period of rows whose date names none.
 UNDATED = 0
 
+STORE_GROUPS = 32
+
 
 class Layout(StrEnum):
-    """A period is a number: 2023 for a year, 202306 for a month. The calendar bounds them."""
+    """A period is a number: 2023 for a year, 202306 for a month. The calendar bounds them.
+
+    ``STORE`` divides by store instead of by time, into ``STORE_GROUPS`` groups.
+    """
 
     FLAT = "flat"
     YEAR = "year"
     MONTH = "month"
     ISSUE_MONTH = "issue_month"
+    STORE = "store"
 
     @property
     def column(self) -> str | None:
         """The column that decides a row's period."""
-        return {Layout.FLAT: None, Layout.ISSUE_MONTH: "issue_date"}.get(self, "week_date")
+        columns = {Layout.FLAT: None, Layout.ISSUE_MONTH: "issue_date", Layout.STORE: "store"}
+        return columns.get(self, "week_date")
 
     def period(self) -> Column:
         """The period of a row."""
         value = F.col(self.column)
-        if self is Layout.YEAR:
-            number = F.year(parse_week_date(value))
-        elif self is Layout.MONTH:
-            number = _month_as_written(value)
-        else:
-            number = F.year(value) * 100 + F.month(value)
+        if self is Layout.STORE:
+            return F.pmod(F.hash(value), F.lit(STORE_GROUPS))
+        day = value if self is Layout.ISSUE_MONTH else parse_week_date(value)
+        number = F.year(day) if self is Layout.YEAR else F.year(day) * 100 + F.month(day)
         return F.coalesce(number, F.lit(UNDATED))
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -44,13 +49,3 @@ class Layout(StrEnum):
     def grouped(self, rows: DataFrame) -> DataFrame:
         """The rows arranged for writing: large periods split and small ones gathered."""
         return rows if self is Layout.FLAT else self.labelled(rows).hint("rebalance", PERIOD)
-
-
-def _month_as_written(text: Column) -> Column:
-    """The year and month digits of dd/MM/yyyy.
-
-    This runs for every row written and costs a fifth of parsing. It may give a faulty date a month
-    too, which does no harm: all that matters is that equal texts are filed together.
-    """
-    number = F.concat(text.substr(7, 4), text.substr(4, 2)).try_cast("int")
-    return F.when((F.length(text) == 10) & (number % 100).between(1, 12), number)

@@ -1,4 +1,4 @@
-"""Stored tables that a stopped job cannot damage.
+"""The commit step that lets a job change a Parquet table without a stop being able to damage it.
 
 Spark cannot delete from a Parquet table, and overwriting one destroys the old rows before the new
 ones are safe. So a change here never touches existing files. It writes a new folder, and then a
@@ -10,26 +10,30 @@ small numbered file that lists the folders now making up the table::
 Until that file exists, readers see the table as it was. The same file records which batches the
 table has taken in, so a batch that is retried after a stop counts once.
 
-A table takes one writer at a time. Folders that fall out of use are removed only by the run that
-wrote them; ``unused_folders`` lists the rest for the site's retention policy.
+If another writer commits first, a change is committed on top of theirs, unless they altered the
+rows that it was made from. Folders that fall out of use are removed only by the run that wrote
+them; ``unused_folders`` lists the rest for the site's retention policy.
 """
 
 import json
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.session import small_frame
-from tillbook.sources.delimited import read_export, write_export
 from tillbook.sources.folders import Folder
 from tillbook.sources.layouts import PERIOD, Layout
 
 # A replaced folder outlives this many further changes, for the sake of queries still reading it.
 GRACE_VERSIONS = 10
 
+# Some periods of a table; None stands for all of its rows.
+Periods = Collection[int] | None
+
 
 class TableMissingError(LookupError):
     """The table was never created, or has been dropped."""
@@ -39,12 +43,24 @@ class TableExistsError(ValueError):
     """A table of that name is already there."""
 
 
+class WriteConflictError(RuntimeError):
+    """Another writer changed the rows that a change was made from. The change was not made."""
+
+
+class StreamResetError(RuntimeError):
+    """A stream has lost its checkpoint, so its batch numbers no longer mean what they did."""
+
+
 @dataclass(frozen=True)
 class Batch:
-    """Names a change so that a table takes it once. The numbers of one source must ascend."""
+    """Names a change so that a table takes it once.
+
+    The numbers of one source must ascend. A stream also gives the id of its checkpoint, as ``run``.
+    """
 
     source: str
     number: int = 0
+    run: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,10 +68,12 @@ class _Version:
     """One state of a table. Without a schema, the table does not exist."""
 
     number: int = 0
+    generation: int = 0
     schema: StructType | None = None
     layout: Layout = Layout.FLAT
     folders: Sequence[str] = ()
     batches: dict[str, int] = field(default_factory=dict)
+    runs: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "_Version":
@@ -66,19 +84,32 @@ class _Version:
     def to_json(self) -> str:
         return json.dumps(vars(self), default=StructType.jsonValue)
 
+    def anew(self, schema: StructType | None, layout: Layout = Layout.FLAT) -> "_Version":
+        return _Version(self.number, self.number, schema and schema.toNullable(), layout)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
     def includes(self, batch: Batch | None) -> bool:
+        if batch and batch.run and self.runs.get(batch.source, batch.run) != batch.run:
+            raise StreamResetError(
+                f"The stream {batch.source} wrote here from another checkpoint."
+                " Restore that checkpoint, or reload the table to start over."
+            )
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
-    def folders_of(self, periods: Collection[int] | None) -> list[str]:
-        if periods is not None and self.layout == Layout.FLAT:
+    def folders_of(self, periods: Periods) -> list[str]:
+        if periods and self.layout == Layout.FLAT:
             raise ValueError("A flat table has no periods")
-        return [f for f in self.folders if periods is None or _period_of(f) in periods]
+        return sorted(f for f in self.folders if periods is None or _period_of(f) in periods)
 
-    def exchanging(self, old: Sequence[str], new: Sequence[str]) -> list[str]:
-        return [*sorted(set(self.folders) - set(old)), *new]
+    def changed(self, old: Sequence[str], new: Sequence[str], batch: Batch | None) -> "_Version":
+        return replace(
+            self,
+            folders=[*sorted(set(self.folders) - set(old)), *new],
+            batches=self.batches | ({batch.source: batch.number} if batch else {}),
+            runs=self.runs | ({batch.source: batch.run} if batch and batch.run else {}),
+        )
 
 
 def _period_of(folder: str) -> int | None:
@@ -103,27 +134,41 @@ class Table:
         """Whether a change under this name has already been made."""
         return self._latest().includes(batch)
 
+    def last_taken(self, source: str) -> int | None:
+        """The number of the last batch taken from a source."""
+        return self._latest().batches.get(source)
+
+    def stream_checkpoint(self, stream: str) -> str:
+        """Where a stream into this table keeps its progress. A table made anew starts it over."""
+        return self._folder.path(f"streams/{self._live().generation}/{stream}")
+
     def create(
         self, schema: StructType, layout: Layout = Layout.FLAT, if_absent: bool = False
     ) -> None:
         """Create the table, empty and with every column nullable."""
         latest = self._latest()
-        if latest.schema is None:
-            self._commit(replace(latest, schema=schema.toNullable(), layout=layout), ())
-        elif not if_absent:
+        with suppress(FileExistsError):
+            if latest.schema is None:
+                return self._publish(latest, latest.anew(schema, layout))
+        if not if_absent:
             raise TableExistsError(f"There is already a table at {self._folder.location}")
 
     def drop(self, if_present: bool = False) -> None:
         """Drop the table with its rows and its record of batches."""
         if self.exists() or not if_present:
-            self._commit(replace(self._live(), schema=None, batches={}), ())
+            version = self._live()
+            self._publish(version, version.anew(None))
             self._remove_retired(keep=0)
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+    def read(self, periods: Periods = None) -> DataFrame:
         """The rows as they stand now: all of them, or those of some periods of the layout."""
         version = self._live()
         return self._rows(version, version.folders_of(periods))
 
+    def periods(self) -> set[int]:
+        """The periods that have rows; none for a flat table."""
+        return set(map(_period_of, self._latest().folders)) - {None}
+
     def periods_of(self, rows: DataFrame) -> set[int] | None:
         """The periods that these rows fall in; None, meaning all, if their columns do not tell."""
         layout = self._live().layout
@@ -131,60 +176,69 @@ class Table:
             return None
         return {period for (period,) in rows.select(layout.period()).distinct().collect()}
 
+    def changes_since(self, number: int | None, layout: Layout) -> tuple[int, Periods]:
+        """The table's version number, and the periods of ``layout`` changed since an older one."""
+        now, then = self._live(), self._version(number) if number else _Version()
+        if not now.layout == then.layout == layout:
+            return now.number, None
+        return now.number, set(map(_period_of, set(now.folders) ^ set(then.folders)))
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, matching columns by name. There is no check for duplicates."""
         version = self._live()
         if not version.includes(batch):
             new = self._write(version, version.layout.grouped(version.conform(rows)))
-            self._commit(version, [*version.folders, *new], batch)
+            self._commit(version, (), (), new, batch)
 
     def overwrite(self, rows: DataFrame, layout: Layout = Layout.FLAT) -> None:
         """In one step, make the table anew with these rows and their columns."""
-        fresh = replace(self._latest(), schema=rows.schema.toNullable(), layout=layout, batches={})
-        self._commit(fresh, self._write(fresh, layout.grouped(rows)))
+        latest = self._latest()
+        fresh = latest.anew(rows.schema, layout)
+        self._publish(latest, fresh.changed((), self._write(fresh, layout.grouped(rows)), None))
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        touching: DataFrame | None = None,
+        periods: Periods = None,
         batch: Batch | None = None,
         adding: DataFrame | None = None,
         regroup: bool = True,
+        verify: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
         """In one step, replace the stored rows by ``change(stored rows)`` and append ``adding``.
 
-        With ``touching``, only the periods of those rows are read and rewritten, so the cost
-        follows the reach of the change and not the length of the history. A change that does not
-        shuffle the stored rows leaves them grouped by period, and can turn ``regroup`` off.
+        With ``periods``, only those are read and rewritten, so the cost follows the reach of the
+        change and not the length of the history. A change that does not shuffle the stored rows
+        leaves them grouped by period, and can turn ``regroup`` off. ``verify`` is shown the rows
+        read and the rows written before these count, and refuses them by raising an error.
         """
         version = self._live()
         if version.includes(batch):
             return
-        old = version.folders_of(None if touching is None else self.periods_of(touching))
+        old = version.folders_of(periods)
         arrange = version.layout.grouped if regroup else version.layout.labelled
-        rows = arrange(version.conform(change(self._rows(version, old))))
+        stored = self._rows(version, old)
+        rows = arrange(version.conform(change(stored)))
         if adding is not None:
             rows = rows.union(version.layout.grouped(version.conform(adding)))
-        self._commit(version, version.exchanging(old, self._write(version, rows)), batch)
+        new = self._write(version, rows)
+        if verify:
+            verify(stored, self._rows(version, new))
+        self._commit(version, periods, old, new, batch)
 
     def compact(self, layout: Layout | None = None) -> None:
         """Merge small files: of all rows into a new layout, or of periods written piecemeal."""
         version = self._live()
         target = replace(version, layout=layout or version.layout)
-        old = version.folders
         if target.layout == version.layout != Layout.FLAT:
-            writes = Counter(map(_period_of, old))
-            old = version.folders_of({period for period, count in writes.items() if count > 1})
-            if not old:
-                return
-        rows = self._rows(version, old)
+            writes = Counter(map(_period_of, version.folders))
+            if scattered := {period for period, count in writes.items() if count > 1}:
+                self.rewrite(lambda rows: rows, scattered)
+            return
+        rows = self._rows(version, version.folders)
         flat = target.layout is Layout.FLAT
         new = self._write(target, rows.hint("rebalance") if flat else target.layout.grouped(rows))
-        self._commit(target, version.exchanging(old, new))
-
-    def data_folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return [self._folder.path(folder) for folder in self._live().folders]
+        self._publish(version, target.changed(version.folders, new, None))
 
     def file_counts(self) -> dict[int | None, int]:
         """The number of data files in each period; a flat table has the one period None."""
@@ -202,8 +256,12 @@ class Table:
             found += self._periods_in(write) if write in partly_used else [write]
         return [self._folder.path(folder) for folder in found if folder not in used]
 
-    def _load(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def consume(self, use: Callable[[DataFrame], None], periods: Periods = None) -> None:
+        """Hand the rows of some periods to ``use``, then delete them. Later arrivals stay."""
+        version = self._live()
+        if taken := version.folders_of(periods):
+            use(self._rows(version, taken))
+            self._commit(version, (), taken, ())
 
     def _save(self, rows: DataFrame, layout: Layout, path: str) -> None:
         rows.write.parquet(path, partitionBy=None if layout is Layout.FLAT else PERIOD)
@@ -211,7 +269,7 @@ class Table:
     def _rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], version.schema)
-        return self._load(version.schema, [self._folder.path(folder) for folder in folders])
+        return self.spark.read.schema(version.schema).parquet(*map(self._folder.path, folders))
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         write = self._folder.claim("data")
@@ -225,6 +283,9 @@ class Table:
     def _file_of(number: int) -> str:
         return f"versions/{number:08d}.json"
 
+    def _version(self, number: int) -> _Version:
+        return _Version.from_json(self._folder.read_text(self._file_of(number)))
+
     def _latest(self) -> _Version:
         # Versions are numbered without gaps, so a few probes find the last of any number of them.
         number, step = self._known.number, 1
@@ -232,7 +293,7 @@ class Table:
             found = self._folder.exists(self._file_of(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
         if number > self._known.number:
-            self._known = _Version.from_json(self._folder.read_text(self._file_of(number)))
+            self._known = self._version(number)
         return self._known
 
     def _live(self) -> _Version:
@@ -241,28 +302,34 @@ class Table:
             raise TableMissingError(f"There is no table at {self._folder.location}")
         return version
 
-    def _commit(self, base: _Version, folders: Sequence[str], batch: Batch | None = None) -> None:
-        """Publish the successor of ``base``. This fails if another writer got there first."""
-        batches = base.batches | ({batch.source: batch.number} if batch else {})
-        version = replace(base, number=base.number + 1, folders=folders, batches=batches)
-        self._folder.create_text(self._file_of(version.number), version.to_json())
-        self._known = version
-        self._retired.append(set(base.folders) - set(folders))
+    def _commit(
+        self,
+        base: _Version,
+        read: Periods,
+        old: Sequence[str],
+        new: Sequence[str],
+        batch: Batch | None = None,
+    ) -> None:
+        """Exchange folders in the latest version, if the periods ``read`` are as in ``base``."""
+
+        def premise(version: _Version) -> tuple:
+            return version.generation, version.layout, version.folders_of(read)
+
+        while not (latest := self._live()).includes(batch):
+            if premise(latest) != premise(base):
+                raise WriteConflictError(f"Another writer has changed {self._folder.location}")
+            with suppress(FileExistsError):
+                return self._publish(latest, latest.changed(old, new, batch))
+
+    def _publish(self, latest: _Version, successor: _Version) -> None:
+        """Write the version after ``latest``. This fails if another writer got there first."""
+        successor = replace(successor, number=latest.number + 1)
+        self._folder.create_text(self._file_of(successor.number), successor.to_json())
+        self._known = successor
+        self._retired.append(set(latest.folders) - set(successor.folders))
         self._remove_retired(keep=GRACE_VERSIONS)
 
     def _remove_retired(self, keep: int) -> None:
         while len(self._retired) > keep:
             for folder in self._retired.popleft():
                 self._folder.remove_if_own(folder)
-
-
-class DelimitedTable(Table):
-    """A flat table kept as headerless comma-delimited text, for handing to other systems."""
-
-    def _load(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return read_export(self.spark, paths, schema)
-
-    def _save(self, rows: DataFrame, layout: Layout, path: str) -> None:
-        if layout is not Layout.FLAT:
-            raise ValueError("A delimited table has no periods")
-        write_export(rows, path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES, SCHEMAS, STORES
+from tillbook.sources.core_tables import CoreTable, SalesTable
 from tillbook.sources.folders import Folder
 from tillbook.sources.layouts import Layout
 from tillbook.sources.tables import Table
@@ -19,6 +20,8 @@ CORE_TABLES = {
     ACCOUNTS: Layout.FLAT,
 }
 
+PENDING_CORRECTIONS = "pending_corrections"
+
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -45,9 +48,15 @@ class Warehouse:
         if not _NAME.fullmatch(name):
             raise ValueError(f"Not a table name: {name!r}")
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, self._folder.path(name))
+            self._tables.setdefault(name, self._attach(name))
         return self._tables[name]
 
+    def _attach(self, name: str) -> Table:
+        location = self._folder.path(name)
+        if name == SALES:
+            return SalesTable(self.spark, location, self.table(PENDING_CORRECTIONS))
+        return (CoreTable if name in CORE_TABLES else Table)(self.spark, location)
+
     def ensure(self, name: str, schema: StructType | str, layout: Layout = Layout.FLAT) -> Table:
         """The table of this name, created empty if it is absent. The schema may be DDL text."""
         table = self.table(name)
@@ -72,7 +81,3 @@ class Warehouse:
         """The folders that no table needs any more, those of dropped tables included."""
         names = filter(_NAME.fullmatch, self._folder.names())
         return [folder for name in names for folder in self.table(name).unused_folders()]
-
-    def stream_checkpoint(self, stream: str) -> str:
-        """Where a stream keeps its progress: beside the tables that record its batches."""
-        return self._folder.path(f"_streams/{stream}")

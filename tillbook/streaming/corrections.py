@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_week_date
-from tillbook.jobs.corrections import apply_corrections
+from tillbook.jobs.corrections import defer_corrections
 from tillbook.operators.merges import without_keys
+from tillbook.schemas import SALES
 from tillbook.sources.layouts import Layout
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Batch, Table
@@ -25,9 +26,12 @@ def start_correction_merge(
 
     Each batch competes with the record of corrections already applied, void ones too, so a late,
     older one never wins. Batch jobs keep the same record, and can take turns with the stream.
+
+    A batch neither reads nor rewrites any sales. Its winners are appended to the pending
+    corrections, which readers see applied and which compaction merges for good.
     """
-    merge = partial(apply_corrections, warehouse)
-    return start_stream(warehouse, "correction_merge", corrections, merge, every)
+    sales, merge = warehouse.core_table(SALES), partial(defer_corrections, warehouse)
+    return start_stream(warehouse, "correction_merge", sales, corrections, merge, every)
 
 
 def start_daily_figures(
@@ -49,7 +53,7 @@ def start_daily_figures(
     ledger = warehouse.ensure(f"{DAILY_CORRECTIONS}_ledger", issued.schema, Layout.ISSUE_MONTH)
     report = warehouse.ensure(DAILY_CORRECTIONS, _daily_figures(ledger.read()).schema)
     update = partial(_update_daily_figures, report, ledger)
-    return start_stream(warehouse, DAILY_CORRECTIONS, issued, update, every)
+    return start_stream(warehouse, DAILY_CORRECTIONS, report, issued, update, every)
 
 
 def _daily_figures(issued: DataFrame) -> DataFrame:

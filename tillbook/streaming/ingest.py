@@ -27,7 +27,7 @@ def start_file_load(
     """
     sales = parse_lines(lines, SCHEMAS[SALES], keep=["file_name"])
     table = _target(warehouse, into, sales)
-    return start_stream(warehouse, f"files_to_{into}", sales, table.append, every)
+    return start_stream(warehouse, f"files_to_{into}", table, sales, table.append, every)
 
 
 def start_entry_ingest(
@@ -39,4 +39,4 @@ def start_entry_ingest(
     """
     table = _target(warehouse, into, accepted_entries(check_entries(entries)))
     ingest = partial(ingest_entries, warehouse, into=table)
-    return start_stream(warehouse, f"entries_to_{into}", entries, ingest, every)
+    return start_stream(warehouse, f"entries_to_{into}", table, entries, ingest, every)

@@ -2,7 +2,8 @@
 
 Each is an aggregate of an aggregate (weeks, then stores) in which a late row revises an old week.
 Spark's streaming aggregates cannot be chained that way, so every micro-batch is summed into weeks
-and merged into the least that the report needs to remember.
+and merged into the least that the report needs to remember. Reports are stored in groups of
+stores, and a batch reads and rewrites only the groups of its own stores.
 """
 
 from functools import partial
@@ -49,10 +50,10 @@ def start_store_averages(
     only a running sum, and the list of weeks already counted, read for a batch's months alone.
     """
     columns = "store bigint, cents double, week_count bigint, avg_sales double"
-    report = warehouse.ensure(LIVE_AVERAGES, columns)
+    report = warehouse.ensure(LIVE_AVERAGES, columns, Layout.STORE)
     counted = warehouse.ensure(f"{LIVE_AVERAGES}_weeks", _WEEK, Layout.MONTH)
     update = partial(_update_averages, report, counted)
-    return start_stream(warehouse, LIVE_AVERAGES, sales, update, every)
+    return start_stream(warehouse, LIVE_AVERAGES, report, sales, update, every)
 
 
 def _update_averages(report: Table, counted: Table, sales: DataFrame, batch: Batch) -> None:
@@ -68,7 +69,7 @@ def _update_averages(report: Table, counted: Table, sales: DataFrame, batch: Bat
         return sums.withColumn("avg_sales", rounded_amount(F.try_divide("cents", "week_count")))
 
     # The report goes first: once the weeks are listed, a retry would no longer find them fresh.
-    report.rewrite(with_batch, batch=batch)
+    report.rewrite(with_batch, report.periods_of(weeks), batch)
     counted.append(fresh, batch)
 
 
@@ -80,16 +81,18 @@ def start_forecasts(
     Two weeks per store are all there is to remember. A week that two later ones have overtaken
     never comes back, and one that ends among the latest two was there from its first row on.
     """
-    latest = warehouse.ensure(f"{LIVE_FORECASTS}_weeks", f"{_WEEK}, cents double")
-    report = warehouse.ensure(LIVE_FORECASTS, next_week(latest.read()).schema)
+    latest = warehouse.ensure(f"{LIVE_FORECASTS}_weeks", f"{_WEEK}, cents double", Layout.STORE)
+    report = warehouse.ensure(LIVE_FORECASTS, next_week(latest.read(())).schema, Layout.STORE)
     update = partial(_update_forecasts, report, latest)
-    return start_stream(warehouse, LIVE_FORECASTS, sales.where(known("store")), update, every)
+    identified = sales.where(known("store"))
+    return start_stream(warehouse, LIVE_FORECASTS, report, identified, update, every)
 
 
 def _update_forecasts(report: Table, latest: Table, sales: DataFrame, batch: Batch) -> None:
-    weeks = _week_cents(sales)
-    latest.rewrite(lambda old: latest_weeks(add_up(old.unionByName(weeks)), 2), batch=batch)
-    report.overwrite(next_week(latest.read()))
+    weeks = materialize(_week_cents(sales))
+    groups = latest.periods_of(weeks)
+    latest.rewrite(lambda old: latest_weeks(add_up(old.unionByName(weeks)), 2), groups, batch)
+    report.rewrite(lambda _: next_week(latest.read(groups)), groups, batch)
 
 
 def start_factor_lift(
@@ -105,39 +108,37 @@ def start_factor_lift(
     A new reading moves the store's mean and can reclassify any of its weeks. The stores in a batch
     are therefore measured again from all their week totals and readings, though not sales rows.
     """
-    name, is_sale = live_lift_table(factor), F.col("is_sale")
-    report = warehouse.ensure(name, "store bigint, percent_change double")
-    weeks = warehouse.ensure(f"{name}_weeks", f"{_WEEK}, cents double, batch bigint")
-    readings = warehouse.ensure(f"{name}_readings", f"{_WEEK}, {factor} double, batch bigint")
-
-    def update(arrivals: DataFrame, batch: Batch) -> None:
-        def store(table: Table, rows: DataFrame) -> None:
-            table.append(rows.withColumn("batch", F.lit(batch.number)), batch)
-
-        run_together(
-            warehouse.spark,
-            lambda: store(weeks, _week_cents(arrivals.where(is_sale))),
-            lambda: store(readings, arrivals.where(~is_sale)),
-        )
-        _measure_again(report, weeks.read(), readings.read(), factor, batch)
-
-    both = sales.withColumn("is_sale", F.lit(True)).unionByName(
+    name = live_lift_table(factor)
+    report = warehouse.ensure(name, "store bigint, percent_change double", Layout.STORE)
+    weeks = warehouse.ensure(f"{name}_weeks", f"{_WEEK}, cents double", Layout.STORE)
+    readings = warehouse.ensure(f"{name}_readings", f"{_WEEK}, {factor} double", Layout.STORE)
+    both = sales.drop("dept").withColumn("is_sale", F.lit(True)).unionByName(
         features.select(*STORE_WEEK, factor, F.lit(False).alias("is_sale")),
         allowMissingColumns=True,
     )
-    return start_stream(warehouse, name, both.where(known("store")).drop("dept"), update, every)
+    update = partial(_update_lifts, report, weeks, readings, factor)
+    return start_stream(warehouse, name, report, both.where(known("store")), update, every)
 
 
-def _measure_again(
-    report: Table, weeks: DataFrame, readings: DataFrame, factor: str, batch: Batch
+def _update_lifts(
+    report: Table, weeks: Table, readings: Table, factor: str, arrivals: DataFrame, batch: Batch
 ) -> None:
-    mentions = weeks.select("store", "batch").union(readings.select("store", "batch"))
-    in_batch = mentions.where(F.col("batch") == batch.number).select("store").distinct()
-    stores = broadcast_if_small(materialize(in_batch))
-
-    def of_stores(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows.drop("batch"), stores, STORE, "left_semi", copies=1)
-
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        table.append(rows, batch)
+        return rows.select("store")
+
+    def of_stores(table: Table) -> DataFrame:
+        return join_lookup(table.read(groups), stores, STORE, "left_semi")
+
+    is_sale = F.col("is_sale")
+    sold, measured = run_together(
+        report.spark,
+        lambda: store(weeks, _week_cents(arrivals.where(is_sale))),
+        lambda: store(readings, arrivals.where(~is_sale).select(*STORE_WEEK, factor)),
+    )
+    stores = broadcast_if_small(materialize(sold.union(measured).distinct()))
+    groups = report.periods_of(stores)
     lifts = factor_lifts(add_up(of_stores(weeks)), of_stores(readings), [factor])
     others = partial(without_keys, keys=stores)
-    report.rewrite(others, adding=lift_by_store(lifts, factor), batch=batch)
+    report.rewrite(others, groups, batch, adding=lift_by_store(lifts, factor))

@@ -9,44 +9,58 @@ remember therefore grows with the history. It is kept in tables, which unlike Sp
 are not tied to a partition count, can be read by month, and can be shared with batch jobs.
 """
 
+import json
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.tables import Batch
-from tillbook.sources.warehouse import Warehouse
+from tillbook.schemas import SALES
+from tillbook.sources.folders import Folder
+from tillbook.sources.tables import Batch, Table, WriteConflictError
+from tillbook.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
-# Every batch adds files. As the one writer of its tables, a stream has to merge them itself.
+# Every batch adds files, so a stream merges those of its tables from time to time.
 BATCHES_PER_COMPACTION = 200
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
+    target: Table,
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, Batch], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``rows`` to ``apply_batch``.
+    """Hand each micro-batch of ``rows`` to ``apply_batch``, which keeps ``target`` current.
 
     The stream looks for input at the interval ``every``, such as ``"5 minutes"``. Without one it
     takes up what has arrived and ends, which suits a scheduler. Either way, it resumes where the
-    last stream of this name stopped.
+    last stream of this name stopped, or starts over if the target has been reloaded since. If its
+    checkpoint has been lost, it fails rather than skip or repeat rows.
     """
+    checkpoint = Folder(warehouse.spark, target.stream_checkpoint(name))
 
     def take(batch_rows: DataFrame, number: int) -> None:
-        batch = Batch(name, number)
+        batch = Batch(name, number, json.loads(checkpoint.read_text("metadata"))["id"])
+        # Asking raises the error of a lost checkpoint before any table has been changed.
+        _tables_with(warehouse, batch)
         apply_batch(batch_rows, batch)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in map(warehouse.table, warehouse.table_names()):
-                if table.has_taken(batch):
-                    table.compact()
+            for table in _tables_with(warehouse, batch):
+                # Should another stream be writing just now, the next compaction makes up for it.
+                with suppress(WriteConflictError, FileExistsError):
+                    warehouse.table(SALES if table == PENDING_CORRECTIONS else table).compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
+        rows.writeStream.option("checkpointLocation", checkpoint.location)
         .trigger(**trigger)
         .foreachBatch(take)
         .start()
     )
+
+
+def _tables_with(warehouse: Warehouse, batch: Batch) -> list[str]:
+    return [name for name in warehouse.table_names() if warehouse.table(name).has_taken(batch)]
