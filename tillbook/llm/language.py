@@ -37,7 +37,8 @@ MAX_NGRAMS = 4_000_000
 # One labelled text in this many is kept from the trial models, to calibrate on.
 CALIBRATION_STRIDE = 10
 
-MIN_CONFIDENCE = 0.5
+# Losing a good document costs more than keeping a stray one, so rejection takes nine to one.
+MIN_CONFIDENCE = 0.1
 
 # The curve before any example: even odds at 1.65 times the usual cross-entropy.
 _PRIOR_CURVE = (5.0, -10.0, 0.0, 0.0)
