@@ -35,12 +35,18 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class='menu'>{LINKS}</div><div>{ARTICLE}</div></form>",
 }
 
+# An article that ends in many short blocks which are no paragraphs.
+CELLS = [f"item {number}" for number in range(12)]
+LISTINGS = f"<ul><li>{'<li>'.join(CELLS)}</ul><table><tr><td>{'<td>'.join(CELLS)}</table>"
+LISTINGS_TEXT = "\n\n".join([TEXT, *CELLS, *CELLS])
+
 
 @pytest.mark.parametrize("seed", range(30))
 def test_the_cut_is_the_cheapest_labelling_and_of_those_the_smallest(seed):
     random = Random(seed)
     gains = [random.randint(-6, 6) for _ in range(9)]
-    ties = [(*pair, random.randint(0, 4)) for pair in random.choices([*combinations(range(9), 2)], k=14)]
+    pairs = random.choices([*combinations(range(9), 2)], k=14)
+    ties = [(*pair, random.randint(0, 4)) for pair in pairs]
 
     def cost(labels):
         parted = sum(capacity for one, other, capacity in ties if labels[one] != labels[other])
@@ -81,11 +87,15 @@ def test_the_article_is_found_in_every_layout(spark, small_dir, trained):
     cases = [
         *((name, html, TEXT) for name, html in LAYOUTS.items()),
         *[(None, None, ""), ("empty", "", ""), ("menu", f"<nav>{LINKS}</nav>", "")] * 2,
+        ("marked", f"<main><p>{OTHER}<article>{ARTICLE}{LISTINGS}</article></main>", LISTINGS_TEXT),
+        ("plain", f"{LINKS}<div>{ARTICLE}{LISTINGS}</div>", LISTINGS_TEXT),
+        ("divisions", f"{LINKS}<div><div>{FIRST}</div>{SECOND}</div>", f"{FIRST}\n\n{SECOND}"),
         ("long", "<p>".join(["<div>", *long]), "\n\n".join(long)),
     ]
     rows = with_clashes(pages(spark, [(None, name, html) for name, html, _ in cases]))
     found = extract_main_text(rows.withColumnRenamed("row", "text"), weights)
     assert_same_rows(found.select("url", "text"), [(name, text) for name, _, text in cases])
+    assert extract_main_text(rows.limit(0), weights).isEmpty()
 
 
 def test_the_query_returns_the_blocks_of_each_article(spark, medium_dir):

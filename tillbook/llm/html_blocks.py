@@ -6,7 +6,7 @@ script that is never closed ends with the page.
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.I)
+# Python refuses to read numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|(&#)0+(?=[0-9])")
 
 # HTML elements by the part that they play.
@@ -40,15 +41,16 @@ _ENDED_BY_SIBLING = {"li": "li", "dd": "dd", "dt": "dd", "td": "td", "th": "td",
 
 # Words in a class, id or role that tell what an element is for.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_CONTENT_NAMES = set("article content entry main post story".split())
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-FURNITURE, UNMARKED, ARTICLE = -1, 0, 1
+# What the markup says of an element, from the least to the most likely to be the main text.
+FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
 
 SHAPE_FEATURES = (
     "bias",
@@ -70,7 +72,7 @@ class Element:
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.box = self if parent is None or tag in _BLOCK_TAGS else parent.box
         self.container = parent.box if parent else self
-        self.chars, self.has_headline, self.in_article = 0, False, False
+        self.chars, self.has_headline = 0, False
 
 
 class Block(NamedTuple):
@@ -107,11 +109,14 @@ class Page:
 
     def shapes(self) -> list[tuple[float, ...]]:
         """The ``SHAPE_FEATURES`` of each block. None of them depends on how elements are named."""
-        mass = Counter()
+        mass = defaultdict(float)
         for text, link_share, box in self.blocks:
             mass[box.container] += len(text) * (1 - link_share)
             mass[box.container.container] += len(text) * (1 - link_share) / 4
-        most = max(1, *mass.values(), 1)
+        # A list or table counts with the container around it.
+        for element in self._elements[1:]:
+            mass[element] = max(mass[element], mass[element.parent])
+        most = max([1, *mass.values()])
         return [
             (
                 1.0,
@@ -125,10 +130,21 @@ class Page:
             for text, link_share, box in self.blocks
         ]
 
+    def main_role(self) -> int:
+        """The role from which on the markup points at the main text; ``UNMARKED`` if it does not.
+
+        A marked part with less than a third of the text is more likely a teaser, and says nothing.
+        """
+        chars = [0] * (ARTICLE + 1)
+        for block in self.blocks:
+            chars[block.box.role] += len(block.text)
+        third = sum(chars[UNMARKED:]) / 3
+        return next((role for role in (ARTICLE, CONTENT) if sum(chars[role:]) > third), UNMARKED)
+
     def _add_text(self, text: str) -> None:
         if not self._open.hidden:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub(lambda m: m[1] or "�", text))
+                text = unescape(_OVERLONG_REFERENCE.sub(lambda match: match[1] or "\ufffd", text))
             self._parts.append(text)
             if self._open.linked:
                 self._linked_chars += len(text.strip())
@@ -153,7 +169,8 @@ class Page:
             before = self._open if tag == "a" else self._open.box
             if _ENDED_BY_SIBLING.get(before.tag) == sibling:
                 self._close(before.tag)
-        if tag in _BLOCK_TAGS or not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
+        closes_itself = f" {attributes}".endswith(('"/', "'/", " /"))
+        if tag in _BLOCK_TAGS or not closes_itself:
             self._open = Element(tag, self._open, *_role_and_hiding(tag, attributes))
             self._open_by_tag[tag].append(self._open)
             self._elements.append(self._open)
@@ -176,20 +193,21 @@ class Page:
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline
         for element in below:
-            parent = element.parent
-            if element.has_headline and element.role == FURNITURE and 2 * element.chars > root.chars:
+            parent, holds_most = element.parent, 2 * element.chars > root.chars
+            if element.role == FURNITURE and element.has_headline and holds_most:
                 element.role = UNMARKED
-            element.role = FURNITURE if parent.role == FURNITURE else element.role or parent.role
-            element.in_article = element.tag == "article" or parent.in_article
-            if element.tag == "h1" and parent.in_article and parent.container.role == ARTICLE:
+            roles = element.role, parent.role
+            element.role = FURNITURE if FURNITURE in roles else max(roles)
+            # An article's own header is furniture, but for the headline.
+            if element.tag == "h1" and parent.container.role == ARTICLE:
                 element.role = ARTICLE
 
 
 def _role_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
     """What an element is for by its own markup, and whether a reader would not see its text."""
-    names, hidden = {tag} if tag in ("article", "main") else set(), tag in _WIDGET_TAGS
+    names, hidden = {tag}, tag in _WIDGET_TAGS
     if attributes and tag not in ("html", "body"):
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
         hidden = (
             hidden
             or "hidden" in values
@@ -203,4 +221,6 @@ def _role_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
         return UNMARKED, hidden
     if tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES):
         return FURNITURE, hidden
-    return UNMARKED if names.isdisjoint(_ARTICLE_NAMES) else ARTICLE, hidden
+    if names.isdisjoint(_CONTENT_NAMES):
+        return UNMARKED, hidden
+    return ARTICLE if tag == "article" else CONTENT, hidden

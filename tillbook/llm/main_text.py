@@ -16,10 +16,9 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.llm.frames import sample_texts, whole_text, with_fields
-from tillbook.llm.html_blocks import ARTICLE, FURNITURE, SHAPE_FEATURES, UNMARKED, Block, Page
+from tillbook.llm.html_blocks import FURNITURE, UNMARKED, Block, Page
 from tillbook.llm.logistic import fit_logistic
 from tillbook.llm.mincut import source_side
 from tillbook.llm.tasks import per_text
@@ -27,14 +26,13 @@ from tillbook.llm.tasks import per_text
 TRAINING_PAGES = 2000
 
 # The weights of the ``SHAPE_FEATURES`` before any example.
-PRIOR_WEIGHTS = (-4.0, 0.6, -6.0, 0.5, 1.0, 2.0, 3.5)
+PRIOR_WEIGHTS = (-4.0, 0.6, -7.0, 0.5, 0.7, 2.0, 4.7)
 _PRIOR_STRENGTH = 20.0
 
-# Log-odds: the most that shape can say, what each role adds, and what lying outside a marked
-# article takes away.
+# Log-odds: the most that shape can say, and what the markup adds for a block in furniture, outside
+# the marked main text, and inside it. Only links can be outweighed by their shape there.
 _SHAPE_LIMIT = 4.0
-_ROLE_ODDS = {FURNITURE: -12.0, UNMARKED: 0.0, ARTICLE: 3.0}
-_OUTSIDE_ODDS = -5.0
+_FURNITURE_ODDS, _OUTSIDE_ODDS, _INSIDE_ODDS, _LINK_ODDS = -12.0, -5.0, 5.0, -2.0
 
 # The cost of parting neighbours with one parent, related parents or neither, and distant siblings.
 _SIBLING_TIE, _COUSIN_TIE, _NEIGHBOUR_TIE, _DISTANT_SIBLING_TIE = 1.5, 0.8, 0.2, 0.8
@@ -86,10 +84,11 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         shapes, labels = [], []
         for page in (Page(html.as_py()) for html in batch["text"]):
-            roles = [block.box.role for block in page.blocks]
-            if ARTICLE in roles and FURNITURE in roles:
-                shapes += compress(np.round(page.shapes(), 1).tolist(), roles)
-                labels += (role == ARTICLE for role in roles if role != UNMARKED)
+            roles, main_role = np.array([block.box.role for block in page.blocks]), page.main_role()
+            if main_role != UNMARKED and FURNITURE in roles:
+                marked = (roles == FURNITURE) | (roles >= main_role)
+                shapes += np.round(page.shapes(), 1)[marked].tolist()
+                labels += (roles[marked] != FURNITURE).tolist()
         if shapes:
             yield pa.record_batch({"shape": shapes, "is_content": labels})
 
@@ -98,16 +97,20 @@ def _gains(page: Page, weights: Sequence[float]) -> list[int]:
     """What labelling each block as content saves over labelling it as boilerplate."""
     if not page.blocks:
         return []
-    chars = dict.fromkeys(_ROLE_ODDS, 0)
-    for block in page.blocks:
-        chars[block.box.role] += len(block.text)
-    # An article that holds little of the text is more likely a teaser, and says nothing of the rest.
-    outside = _OUTSIDE_ODDS if 2 * chars[ARTICLE] > chars[UNMARKED] else 0.0
-    by_markup = [_ROLE_ODDS[b.box.role] or outside * (b.box.tag != "h1") for b in page.blocks]
+    main_role = page.main_role()
+    by_markup = [_markup_odds(block, main_role) for block in page.blocks]
     by_shape = (np.array(page.shapes()) @ weights).clip(-_SHAPE_LIMIT, _SHAPE_LIMIT)
     return np.rint(_UNITS * (by_shape + by_markup)).astype(int).tolist()
 
 
+def _markup_odds(block: Block, main_role: int) -> float:
+    if block.box.role == FURNITURE:
+        return _FURNITURE_ODDS
+    if block.box.role >= main_role > UNMARKED:
+        return _INSIDE_ODDS + _LINK_ODDS * block.link_share
+    return 0.0 if main_role == UNMARKED or block.box.tag == "h1" else _OUTSIDE_ODDS
+
+
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Edges between neighbouring blocks, and from each block to the last one of its parent."""
     parents = [block.box.container for block in blocks]
