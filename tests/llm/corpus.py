@@ -16,6 +16,8 @@ CLASHING_NAMES = (
     *("a.b", "two words"),
 )
 
+LETTERS = "abcdefghijklmnopqrstuvwxyzé"
+
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of ``doc_id`` and ``text``."""
@@ -37,7 +39,7 @@ def clashing(rows: Iterable[Sequence]) -> list[tuple]:
     return [(*row, *CLASHING_NAMES) for row in rows]
 
 
-def invented_words(seed: object, count: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> list[str]:
+def invented_words(seed: object, count: int, letters: str = LETTERS) -> list[str]:
     """Words of two to twelve letters."""
     random = Random(str(seed))
     return ["".join(random.choices(letters, k=random.randint(2, 12))) for _ in range(count)]
@@ -45,7 +47,8 @@ def invented_words(seed: object, count: int, letters: str = "abcdefghijklmnopqrs
 
 def prose(seed: object, sentences: int) -> str:
     """Sentences of nine invented words each."""
-    return " ".join(" ".join(invented_words((seed, n), 9)).capitalize() + "." for n in range(sentences))
+    lines = (" ".join(invented_words((seed, number), 9)) for number in range(sentences))
+    return " ".join(f"{line.capitalize()}." for line in lines)
 
 
 def corpus_sql(data_dir: str, statement: str) -> pa.Table:

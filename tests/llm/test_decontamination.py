@@ -87,7 +87,8 @@ def test_only_contaminated_documents_are_dropped(spark, benchmark_items):
 
 
 def test_spans_are_cut_out_and_the_rest_stays(spark, benchmark_items):
-    docs = documents(spark, [(1, f"Où? {'; '.join(PASSAGE)}. A nameless end"), (2, None), (3, "Fine")])
+    text = f"Où? {'; '.join(PASSAGE)}. A nameless end"
+    docs = documents(spark, [(1, text), (2, None), (3, "Fine")])
     cut = remove_benchmark_spans(docs, benchmark_items)
     assert_same_rows(cut, [(1, "Où? . A  end"), (2, None), (3, "Fine")])
 

@@ -101,7 +101,8 @@ def test_the_whole_text_decides(identifier):
 
 
 def test_without_training_rows_everything_is_undetermined(spark):
-    found = identify_language(documents(spark, [(1, "word")]), train_identifier(labelled(spark, [])))
+    untrained = train_identifier(labelled(spark, []))
+    found = identify_language(documents(spark, [(1, "word")]), untrained)
     assert_same_rows(found, [(1, "word", "und", 0.0, None, True)])
 
 

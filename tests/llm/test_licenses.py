@@ -42,7 +42,8 @@ def test_unseen_wordings_get_their_family_and_lookalikes_none(spark, classifier)
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, classifier):
     docs = documents(spark, [(1, "Licensed under the Apache helicopter pilot rules, Version 2.0.")])
     (row,) = scan_licenses(docs, classifier).collect()
-    assert [(found.family, found.confirmed) for found in row.license_findings] == [("Apache", False)]
+    (finding,) = row.license_findings
+    assert (finding.family, finding.confirmed) == ("Apache", False)
     assert (row.license, row.license_probability, row.licenses) == (UNKNOWN, None, [])
 
 

@@ -100,5 +100,6 @@ def test_one_whole_row_of_each_class_stays(spark, classes):
 def test_components_of_a_shuffled_path_and_a_star(unbroadcast):
     path = Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:], strict=False), *((999, n) for n in range(200, 999)), (150, 150)]
-    roots = connected_components(small_frame(unbroadcast, links * 2, "a long, b long").repartition(4))
-    assert_same_rows(roots, [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 1000))])
+    graph = small_frame(unbroadcast, links * 2, "a long, b long").repartition(4)
+    expected = [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 1000))]
+    assert_same_rows(connected_components(graph), expected)

@@ -49,7 +49,8 @@ def test_encoding_in_pieces_gives_the_tokenizers_own_ids(encoders, texts):
 def test_sequences_are_full_and_hold_every_document_whole(spark, tokenizer):
     rows = [(n, prose(n, n % 7)) for n in range(40)]
     rows += [(40, None), (None, "no id"), (41, prose("long", 3000)), *[(42, "twice")] * 2]
-    pieces = pack_documents(with_clashes(documents(spark, rows)).repartition(5), sequence_length=100)
+    docs = with_clashes(documents(spark, rows)).repartition(5)
+    pieces = pack_documents(docs, sequence_length=100)
     assert "Exchange" not in plan_of(pieces)
     sequences = sorted(assemble_sequences(pieces, 100, pad_id=7).collect())
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))

@@ -17,7 +17,8 @@ def text(seed):
 def write_corpus(spark, folder, docs, items):
     rows = with_clashes(small_frame(spark, docs, "doc_id long, text string, lang string"))
     rows.write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return rows.columns
 
 

@@ -62,7 +62,8 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, rang
         offsets = list(accumulate(map(len, parts), initial=0))[:-1]
         expected += [(name, *found) for found in zip(offsets, [*BLOCKS, b"end"], strict=False)]
     records = read_warc(spark, str(tmp_path), range_bytes)
-    assert_same_rows(records.select(F.substring_index("path", "/", -1), "offset", "payload"), expected)
+    file_name = F.substring_index("path", "/", -1)
+    assert_same_rows(records.select(file_name, "offset", "payload"), expected)
 
 
 def test_a_broken_chain_is_an_error_unless_told_otherwise(spark, tmp_path):

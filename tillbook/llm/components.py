@@ -43,7 +43,8 @@ def smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.nda
 
 
 def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    return links.select("node", "root").mapInArrow(_merge, "node long, root long, unsettled boolean")
+    columns = "node long, root long, unsettled boolean"
+    return links.select("node", "root").mapInArrow(_merge, columns)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +57,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     root = smallest_reachable(len(nodes), child, parent)
     moved = np.flatnonzero(root != np.arange(len(nodes)))
     unsettled = np.full(len(moved), len(np.unique(child)) < len(child))
-    yield pa.record_batch({"node": nodes[moved], "root": nodes[root[moved]], "unsettled": unsettled})
+    stars = {"node": nodes[moved], "root": nodes[root[moved]], "unsettled": unsettled}
+    yield pa.record_batch(stars)
 
 
 def _flattened(forest: DataFrame) -> DataFrame:

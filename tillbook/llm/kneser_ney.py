@@ -135,7 +135,7 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
     models = {}
     for name in sorted({model for model, _ in histograms}):
         own = stored.filter(pc.field("model") == name).sort_by("gram")
-        models[name] = CharacterModel(*(own[part].to_numpy() for part in ("order", "gram", "share")))
+        models[name] = CharacterModel(*(column.to_numpy() for column in own.columns[1:]))
     return models
 
 

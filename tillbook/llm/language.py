@@ -7,13 +7,14 @@ models has not seen: under its own model such a text is an example of a known la
 the best of the others an example of an unknown one.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of
@@ -124,7 +125,7 @@ def identify_language(
     Only the text is looked at, so repeated rows get the same result. A text that is null or has no
     letter is ``und`` and rejected, with a score of 0; so is every text if nothing was learned.
     """
-    return with_fields(docs, _prediction(docs, identifier, min_confidence)(whole_text(text_col)))
+    return with_fields(docs, _prediction(docs, identifier, text_col, min_confidence))
 
 
 def drop_rejected(
@@ -134,15 +135,17 @@ def drop_rejected(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The documents that are in a learned language, unchanged and with all their columns."""
-    prediction = _prediction(docs, identifier, min_confidence)(whole_text(text_col))
-    return docs.filter(~prediction["rejected"])
+    return docs.filter(~_prediction(docs, identifier, text_col, min_confidence)["rejected"])
 
 
-def _prediction(docs: DataFrame, identifier: LanguageIdentifier, min_confidence: float):
+def _prediction(
+    docs: DataFrame, identifier: LanguageIdentifier, text_col: str, min_confidence: float
+) -> Column:
+    def predict(texts: pa.LargeStringArray) -> dict:
+        return _predict(shared.value, texts, min_confidence)
+
     shared = share(docs.sparkSession, identifier)
-    return per_text(
-        lambda texts: _predict(shared.value, texts, min_confidence), _PREDICTION_FIELDS, _SLICE_BYTES
-    )
+    return per_text(predict, _PREDICTION_FIELDS, _SLICE_BYTES)(whole_text(text_col))
 
 
 def _predict(
@@ -167,17 +170,10 @@ def _predict(
 def _gram_counts(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     """How often each n-gram occurs in what each final and each trial model learns from."""
     table = labelled.sparkSession.sparkContext.broadcast(symbols)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.drop_columns("text")).append_column("row", [range(len(batch))])
-            for group in numbered.group_by(["lang", "unseen"]).aggregate([("row", "list")]).to_pylist():
-                for _, texts in text_slices([batch.take(group.pop("row_list"))], _SLICE_BYTES):
-                    grams, counts = pc.value_counts(grams_of(texts, table.value)[0]).flatten()
-                    labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
-                    yield pa.record_batch({**labels, "gram": grams, "count": counts})
-
-    counts = labelled.mapInArrow(count, "lang string, unseen boolean, gram long, count long")
+    counts = labelled.mapInArrow(
+        lambda batches: _count_in_slices(batches, table.value),
+        "lang string, unseen boolean, gram long, count long",
+    )
     kinds = F.when(F.col("unseen"), F.lit([_FINAL])).otherwise(F.lit([_FINAL, _TRIAL]))
     return (
         counts.withColumn("kind", F.explode(kinds))
@@ -186,6 +182,20 @@ def _gram_counts(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     )
 
 
+def _count_in_slices(
+    batches: Iterator[pa.RecordBatch], symbols: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows_by_label = defaultdict(list)
+        for row, label in enumerate(batch.select(["lang", "unseen"]).to_pylist()):
+            rows_by_label[tuple(label.items())].append(row)
+        for label, rows in rows_by_label.items():
+            for _, texts in text_slices([batch.take(rows)], _SLICE_BYTES):
+                grams, counts = pc.value_counts(grams_of(texts, symbols)[0]).flatten()
+                labels = {name: pa.repeat(value, len(grams)) for name, value in label}
+                yield pa.record_batch({**labels, "gram": grams, "count": counts})
+
+
 def _calibrated(trial: LanguageIdentifier, unseen: DataFrame) -> LanguageIdentifier:
     """The identifier with its usual cross-entropies and its curve, from a histogram of examples."""
     shared = share(unseen.sparkSession, trial)

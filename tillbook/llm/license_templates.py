@@ -1,4 +1,4 @@
-"""How licences are named and announced. The classifier learns from these, and is checked on them."""
+"""How licences are named and announced. The classifier learns from these wordings."""
 
 # Each family's usual names, and its identifier in the SPDX list.
 NAMES = {

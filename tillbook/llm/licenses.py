@@ -134,6 +134,7 @@ def scan_licenses(
 
     Every paragraph of every text is scored, and repeated rows get the same result.
     """
+    packed = docs.select(F.struct("*").alias("doc"))
     paragraphs = F.split(whole_text(f"doc.{text_col}"), _PARAGRAPH_BREAK)
 
     def predicted(paragraph: Column, number: Column) -> Column:
@@ -158,7 +159,7 @@ def scan_licenses(
 
     findings = F.transform(F.filter(F.transform(paragraphs, predicted), is_named), compared)
     # Passing through a generator keeps Spark from repeating the scan for each use of its result.
-    scanned = docs.select(F.struct("*").alias("doc")).withColumn("all", F.explode(F.array(findings)))
+    scanned = packed.withColumn("all", F.explode(F.array(findings)))
     confirmed = F.filter("all", lambda finding: finding["confirmed"])
     highest = F.array_max(confirmed["probability"])
     best = F.get(F.filter(confirmed, lambda finding: finding["probability"] == highest), 0)
@@ -223,10 +224,11 @@ def _containment(text: Column, family: Column) -> Column:
 
 def _statements() -> Iterator[tuple[str, str]]:
     """Family and text of every example that the templates give."""
-    for family, names in {**templates.NAMES, UNKNOWN: templates.OTHER_NAMES}.items():
-        yield from ((family, grant.format(name)) for grant, name in product(templates.GRANTS, names))
-    for family, texts in {**templates.NOTICES, UNKNOWN: templates.LOOKALIKES}.items():
-        yield from ((family, form.format(text)) for form, text in product(templates.SETTINGS, texts))
+    names = {**templates.NAMES, UNKNOWN: templates.OTHER_NAMES}
+    notices = {**templates.NOTICES, UNKNOWN: templates.LOOKALIKES}
+    for fillers, forms in ((names, templates.GRANTS), (notices, templates.SETTINGS)):
+        for family, texts in fillers.items():
+            yield from ((family, form.format(text)) for form, text in product(forms, texts))
     # No word says enough by itself.
     wordings = [*chain(*templates.NAMES.values(), *templates.NOTICES.values()), *templates.GRANTS]
     yield from ((UNKNOWN, word) for word in sorted(set(re.findall(r"\w+", " ".join(wordings)))))
@@ -236,7 +238,8 @@ def _ordinary_paragraphs(docs: DataFrame, text_col: str, count: int) -> DataFram
     paragraphs = sample_texts(docs, text_col, count).select(
         F.explode(F.array_distinct(F.split("text", _PARAGRAPH_BREAK))).alias("text")
     )
-    return paragraphs.filter(~F.col("text").rlike(_DOUBTFUL)).orderBy(F.xxhash64("text")).limit(count)
+    ordinary = paragraphs.filter(~F.col("text").rlike(_DOUBTFUL))
+    return ordinary.orderBy(F.xxhash64("text")).limit(count)
 
 
 def _fit(examples: DataFrame, classes: list[str]) -> LicenseClassifier:

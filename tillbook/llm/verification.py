@@ -59,7 +59,8 @@ def tile_links(tile: pa.Table, rule: Likeness) -> pa.Table:
     links, hopeful = [], np.flatnonzero(overlap.shared_mass >= least)
     for place, text in enumerate(hopeful):
         others = hopeful[place + 1 :]
-        others = others[(group[others] != group[text]) & (one_block | (block[others] != block[text]))]
+        others = others[one_block | (block[others] != block[text])]
+        others = others[group[others] != group[text]]
         others = others[(earlier[others] != earlier[text]).all(axis=1)]
         for other in others[overlap.upper_bounds(text, others) >= least] if len(others) else ():
             if group[other] != group[text] and shingles.similarity(text, other) >= least:

@@ -30,6 +30,8 @@ RANGE_BYTES = 16 * 1024**2
 # The revisit profile that the WARC 1.1 standard defines for equal payloads.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+
 _RECORD_COLUMNS = "path string, offset long, fields map<string, string>, payload binary"
 
 
@@ -116,9 +118,7 @@ def _record_id(page: Column, date: str) -> Column:
 def _record(page: Column, original: Column, date: str) -> Column:
     """A whole record but for the two line ends after it. ``original`` is null for a response."""
     size, is_revisit = F.octet_length("payload"), original.isNotNull()
-    http_header = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", size
-    )
+    http_header = F.concat(F.lit(_HTTP_HEADER), size.cast("string"), F.lit("\r\n\r\n"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page, date),

@@ -52,7 +52,8 @@ class Extent:
         if not length or len(data) != header.end() + 2 + int(length[1]) + len(_BLANK_LINE):
             return None
         lines = _FOLD.sub(" ", header[0].decode(errors="replace")).split("\r\n")[1:-1]
-        fields = {name.lower(): value.strip(" \t") for name, _, value in map(_split_field, lines)}
+        parts = (line.partition(":") for line in lines)
+        fields = {name.lower(): value.strip(" \t") for name, _, value in parts}
         return Record(fields, data[header.end() + 2 : -len(_BLANK_LINE)], successor)
 
     def _read(self, offset: int, count: int) -> bytes:
@@ -101,7 +102,3 @@ def payload_of(record: Record) -> bytes:
     if record.fields.get("content-type", "").lower().startswith("application/http"):
         return record.block.partition(_BLANK_LINE)[2]
     return record.block
-
-
-def _split_field(line: str) -> tuple[str, str, str]:
-    return line.partition(":")
