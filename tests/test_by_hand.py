@@ -39,7 +39,9 @@ CORRECTIONS = [
     (9, MONDAY, 3, 1, friday(0), 1.0, False, False),
     (6, MONDAY, 2, None, "soon", 2.0, False, False),
 ]
-LINES = file_lines("", "1,1", f"1,1,{friday(0)},5,true,extra", "1,1,soon,5,true", f"x,1,{friday(0)},,")
+LINES = file_lines(
+    "", "1,1", f"1,1,{friday(0)},5,true,extra", "1,1,soon,5,true", f"x,1,{friday(0)},,"
+)
 
 EXPECTED = {
     steps.week_on_week_change: [
@@ -71,7 +73,10 @@ EXPECTED = {
     ],
     steps.fuel_lift_means: [(1, 113.33, 120.0)],
     steps.holiday_lift_means: [(1, 78.75, 130.0)],
-    steps.last_two_weeks: [(1, JAN_15, 120.0, FEB_5, 90.0, 21), (2, JAN_8, 40.0, NEXT_YEAR, 50.0, 364)],
+    steps.last_two_weeks: [
+        (1, JAN_15, 120.0, FEB_5, 90.0, 21),
+        (2, JAN_8, 40.0, NEXT_YEAR, 50.0, 364),
+    ],
     sales.chain_weekly_trend: [
         (JAN_8, 2, 140.0, None, None),
         (JAN_14, 1, 5.0, None, None),

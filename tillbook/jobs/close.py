@@ -1,4 +1,4 @@
-"""The weekly close: stage everything that arrived, validate it, commit it, republish the reports."""
+"""The weekly close: stage what has arrived, validate it, commit it, and republish the reports."""
 
 from dataclasses import dataclass
 from functools import partial

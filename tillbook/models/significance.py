@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_PAIRS = 512
 
+# The most blocks whose sums a task holds at once.
+_SLICE_BLOCKS = 1000
+
 # Mean totals within a tenth of a cent count as equally far from the overall mean.
 _TIE_CENTS = 0.1
 
@@ -71,11 +74,12 @@ def _blocks(weeks: DataFrame, features: DataFrame, factor: str, size: int) -> Da
     )
     totals = with_rows_before(totals, "store", [cents], pairs)
     mean = F.sum(cents * pairs) / F.sum(pairs)
+    high_deviation = F.sum(cents * high) - F.sum(high) * mean
     stores = totals.groupBy("store").agg(
         F.sum(pairs).alias("pair_count"),
         F.sum(high).alias("high_count"),
         mean.alias("mean"),
-        (F.abs(F.sum(cents * high) - F.sum(high) * mean) - F.sum(high) * _TIE_CENTS).alias("distance"),
+        (F.abs(high_deviation) - F.sum(high) * _TIE_CENTS).alias("distance"),
     )
     mixed = stores.where(F.col("high_count").between(1, F.col("pair_count") - 1))
 
@@ -98,7 +102,7 @@ def _draw(batches: Iterator[pa.RecordBatch], draws: int, size: int) -> Iterator[
     Where a block is its whole store, the sums are final, and only ``as_far`` is passed on.
     """
     shuffled, orders = None, None
-    for batch in batches:
+    for batch in _in_slices(batches):
         shapes = np.column_stack([batch[name] for name in ("block", "pair_count", "high_count")])
         changes = 1 + np.flatnonzero(np.diff(shapes, axis=0).any(axis=1))
         for start, stop in pairwise([0, *changes, len(batch)]):
@@ -113,11 +117,17 @@ def _draw(batches: Iterator[pa.RecordBatch], draws: int, size: int) -> Iterator[
             if total <= size:
                 as_far = (np.abs(sums) >= rows["distance"].to_numpy()[:, None]).sum(axis=1)
                 sums = sums[:, :0]
-            listed = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * sums.shape[1], sums.ravel())
+            offsets = np.arange(len(rows) + 1) * sums.shape[1]
+            listed = pa.ListArray.from_arrays(offsets, sums.ravel())
             kept = rows.select(_STORE_COLUMNS)
             yield kept.append_column("as_far", pa.array(as_far)).append_column("sums", listed)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(row, _SLICE_BLOCKS) for row in range(0, len(batch), _SLICE_BLOCKS))
+
+
 def block_shares(block: int, total: int, high: int, size: int, draws: int) -> np.ndarray:
     """For random subsets of ``high`` among ``total`` pairs, how many fall in the given block.
 
@@ -146,7 +156,8 @@ def _hypergeometric(
     """
     taken = np.zeros_like(wanted)
     while wanted.any():
-        left_heads, right_heads = (random.binomial(heap, 0.5, len(wanted)) for heap in (left, right))
+        left_heads = random.binomial(left, 0.5, len(wanted))
+        right_heads = random.binomial(right, 0.5, len(wanted))
         fits = left_heads + right_heads <= wanted
         taken, wanted = taken + fits * left_heads, wanted - fits * (left_heads + right_heads)
         left = np.where(fits, left - left_heads, left_heads)

@@ -49,10 +49,12 @@ def _as_posted(sales: DataFrame, issued: DataFrame) -> DataFrame:
 def _restated(issued: DataFrame) -> DataFrame:
     """The later versions. They are numbered through sorted ranges, so a key may have any number."""
     order = [F.col("issued_at"), F.col("correction_id")]
-    numbered = with_rows_before(issued.withColumn("key", F.struct(*SALES_KEY)), "key", order, F.lit(1))
+    keyed = issued.withColumn("key", F.struct(*SALES_KEY))
+    numbered = with_rows_before(keyed, "key", order, F.lit(1))
     stands, before = ~F.col("is_void"), F.col("rows_before").cast("int")
     ends = numbered.select("key", before.alias("version"), F.col("issued_at").alias("valid_to"))
-    return numbered.withColumn("version", before + 1).join(ends, ["key", "version"], "left").select(
+    versions = numbered.withColumn("version", before + 1)
+    return versions.join(ends, ["key", "version"], "left").select(
         *SALES_KEY,
         "version",
         "correction_id",

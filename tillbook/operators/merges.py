@@ -17,7 +17,7 @@ SALES_KEY = ("store", "dept", "week_date")
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of the distinct ``keys``. Rows with a null key stay.
 
-    A key of one column, such as a store or a login, can hold a large share of the rows and is salted.
+    A key of one column, such as a store or a login, can be a hot one and is salted.
     """
     copies = DEFAULT_COPIES if len(keys.columns) == 1 else 1
     return join_lookup(rows, keys, keys.columns, "left_anti", copies)

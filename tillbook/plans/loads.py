@@ -155,8 +155,9 @@ def read_arrivals(warehouse: Warehouse, folder: str) -> Arrivals:
         raise FileNotFoundError(f"Nothing has arrived in {folder}")
 
     def table(name: str) -> DataFrame:
-        is_there = f"{name}.parquet" in names
-        return read_table(spark, folder, name) if is_there else small_frame(spark, [], SCHEMAS[name])
+        if f"{name}.parquet" in names:
+            return read_table(spark, folder, name)
+        return small_frame(spark, [], SCHEMAS[name])
 
     if any(feed_paths(spark, folder).values()):
         take_in_delivery(warehouse, folder)
@@ -174,4 +175,5 @@ def weekly_close(
 ) -> DataFrame:
     """Close the week on a copy of the history, and return the record of the close."""
     warehouse = working_copy(spark, data_dir, SALES, FEATURES, STORES, at=at)
-    return close_week(warehouse, str(data_dir), read_arrivals(warehouse, data_dir), max_defect_share)
+    arrivals = read_arrivals(warehouse, data_dir)
+    return close_week(warehouse, str(data_dir), arrivals, max_defect_share)

@@ -18,7 +18,8 @@ LOAD_STORES_FILE = f"SELECT * FROM {DELIVERED_STORES}"
 
 
 def _offered(table: str, more: str, *texts: str) -> str:
-    lengths = " + ".join(f"coalesce(length(left({name}, {TEXT_WIDTHS[name]})), 0)" for name in texts)
+    stored = (f"left({name}, {TEXT_WIDTHS[name]})" for name in texts)
+    lengths = " + ".join(f"coalesce(length({text}), 0)" for text in stored)
     return f"""
 SELECT '{table}' AS table_name, count(*) FILTER (fitting) AS stored_rows,
        count(*) FILTER (NOT fitting) AS refused_rows,

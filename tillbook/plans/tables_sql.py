@@ -4,7 +4,8 @@ from tillbook.plans.inputs_sql import SALES_WITH_ENTRIES, fits
 from tillbook.plans.loads_sql import LOAD_FEATURES_FILE
 
 STORED_STORE_LIST = f"""
-SELECT store, left(store_type, 1) AS store_type, store_size FROM stores WHERE {fits("store_type")}"""
+SELECT store, left(store_type, 1) AS store_type, store_size
+FROM stores WHERE {fits("store_type")}"""
 
 CREATE_STORE_LIST = f"""
 WITH stored AS ({STORED_STORE_LIST})
