@@ -1,5 +1,9 @@
 """Token ids for a batch of texts, from a ``tokenizers`` vocabulary file."""
 
+import os
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,55 +11,103 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.arrays import cut_bytes, joined_bytes, offsets_of, slices
 
-# The first UTF-8 bytes of the white space beyond ASCII.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_SEPARATORS, _LETTERS = set(b" \n"), set(string.ascii_letters.encode())
+
+# The bytes with which white space can begin in UTF-8.
+_SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 
-_ENCODE_BYTES = 4 * 1024**2
+_LINE_PIECES = 200
+_MEMORY_BYTES = 48 * 1024**2
 
 
 class Encoder:
     """Gives each text the ids of ``tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer always begins a new token at the last space or line feed before a word.
-    Texts are therefore cut there, and each different piece of a batch is encoded only once, which
-    is many times faster. Any other tokenizer is given whole texts.
+    A byte-level tokenizer always begins a new token at the last space or line feed before a word,
+    and at punctuation after a letter. Texts are therefore cut there, and each different piece is
+    encoded once and remembered, which is many times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        can_cut = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-        )
-        self._begins_word = np.full(256, can_cut)
-        self._begins_word[[*range(0x21), *_SPACE_LEADS]] = False
-        self._begins_word[[token.content.encode()[0] for token in added]] = False
+        self._word_starts, self._punctuation = _cutting_bytes(tokenizer)
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
+        if not self._word_starts:
+            return self._encode_whole(texts)
         data, text_starts = joined_bytes(texts)
-        codes = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(codes) + 1, bool)
-        is_cut[:-2] = ((codes[:-1] == 0x20) | (codes[:-1] == 0x0A)) & self._begins_word[codes[1:]]
+        is_cut = self._begins_word(data, text_starts)
+        is_cut[1:-1] |= _is_among(data, _LETTERS)[:-1] & _is_among(data, self._punctuation)[1:]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_each(pieces.dictionary.cast(pa.large_string())).take(pieces.indices)
+        ids = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         return ids.flatten().to_numpy(), np.diff(ends)
 
-    def _encode_each(self, pieces: pa.LargeStringArray) -> pa.LargeListArray:
-        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for rows in slices(pc.binary_length(pieces).to_numpy(), _ENCODE_BYTES):
-            some = pieces[rows].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        offsets = offsets_of(np.concatenate(counts))
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+    def _recall_or_encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_each(pieces.take(new))])
+        # The common pieces turn up early, so a full memory simply stops growing.
+        if ids.nbytes + self._pieces.nbytes < _MEMORY_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces.take(new)]), ids
+        return ids.take(places)
+
+    def _encode_each(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """Pieces that begin at a cut are joined into lines, whose ids are parted by their bytes."""
+        data, starts = joined_bytes(pieces)
+        joinable = self._begins_word(data, starts)[starts]
+        joinable[::_LINE_PIECES] = False
+        ids, _ = self._encode_whole(cut_bytes(data, starts[~joinable]).cast(pa.large_string()))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), starts)
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _encode_whole(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.zeros(0, np.uint32)]
+        for rows in slices(pc.binary_length(texts).to_numpy()):
+            some = texts[rows].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += (np.array(encoding.ids, np.uint32) for encoding in encodings)
+        return np.concatenate(ids), np.array([len(own) for own in ids[1:]], np.int64)
+
+    def _begins_word(self, data: bytes, text_starts: np.ndarray) -> np.ndarray:
+        """For each position: whether a separator stands there, before a word of the same text."""
+        found = np.zeros(len(data) + 1, bool)
+        found[:-2] = _is_among(data, _SEPARATORS)[:-1] & _is_among(data, self._word_starts)[1:]
+        found[text_starts - 1] = False
+        return found
+
+
+def _cutting_bytes(tokenizer: Tokenizer) -> tuple[set[int], set[int]]:
+    """The word starts and the punctuation at which it is safe to cut texts for this tokenizer."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, pre_tokenizers.ByteLevel)
+        or not splitter.use_regex
+        or splitter.add_prefix_space
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
+        or not all(re.fullmatch("[!-~]+", token.content) for token in added)
+    ):
+        return set(), set()
+    spelled = [token.content.encode() for token in added]
+    word_starts = set(range(256)) - _SPACE_LEADS - {token[0] for token in spelled}
+    punctuation = set(string.punctuation.encode()) - set(b"".join(spelled))
+    return word_starts, punctuation
+
+
+def _is_among(data: bytes, members: set[int]) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
