@@ -19,7 +19,7 @@ from tillbook.llm.pii import KINDS, find_pii, find_spans, mask_pii
 PARTS = [
     *"ab@._%+- ()1\u200b＠о",
     *("255", "256", "007", "1.2.3", "4111 1111 1111 1111", "+49 30", "x@y.z", "5550123"),
-    *(" at ", " AT ", "[at]", " dot ", "(.)", "five ", "ZÉRO ", "plus "),
+    *(" at ", " AT ", "[at]", " dot ", "(.)", "five ", "ZÉRO ", "plus ", "double "),
 ]
 
 
@@ -68,6 +68,7 @@ def test_plain_spans_follow_their_definitions_and_no_find_lacks_a_clue(text):
         ("email", "ann.42 at mail.example.org"),
         ("email", "\N{CYRILLIC SMALL LETTER A}nn＠ex\u200bample．org"),
         ("email", "ﬁona @ example.org"),
+        ("email", "ann&#64;example_dot_org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -75,6 +76,7 @@ def test_plain_spans_follow_their_definitions_and_no_find_lacks_a_clue(text):
         ("card", "𝟒111–1111–1111–111①"),
         ("phone", "plus four four, two zero, seven nine four six zero one two three"),
         ("phone", "+1 (202) five five five-0143"),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("phone", "+٤٩ drei null 5550 123"),
     ],
 )
@@ -97,6 +99,10 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_a_lone_number_word_beside_a_number_is_no_part_of_it():
+    assert find_spans("Appelez +33 1 23 45 67 89 un jour") == [("phone", 8, 25, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "+1", " at a", "one ", "а", "a@"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()

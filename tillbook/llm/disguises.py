@@ -23,28 +23,34 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+_TIMES = {"double": 2, "triple": 3}
 
 _NAME = "|".join(_DIGITS)
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|punto"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_BRACKETED_DOT = rf" ?{_OPEN}(?:{_DOT}|point|\.){_CLOSE} ?"
-_SPOKEN_DOT = rf"(?:{_BRACKETED_DOT}| (?:{_DOT}) )"
+_MARKED_AT = rf"{_OPEN}(?:{_AT}|@){_CLOSE}|_at_|&#64;|&commat;|%40"
+_MARKED_DOT = rf"{_OPEN}(?:{_DOT}|point|\.){_CLOSE}|_dot_|&#46;"
+_SPOKEN_DOT = rf"(?: ?(?:{_MARKED_DOT}) ?| (?:{_DOT}) )"
 _LABEL = "[a-z0-9-]{1,63}+"
 _ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|nl|ch|ca|au|ru|cn|jp|br|example|test"
 _SPOKEN_DOMAIN = rf"{_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}{_SPOKEN_DOT}(?:{_ENDINGS})\b"
 _NUMBERED_NAME = "|".join(f"(?<=[a-z._][0-9]{{{digits}}})" for digits in range(1, 5))
 
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
-_SPELLED_DIGIT = re.compile(rf"\b({_NAME})\b", re.I)
+_SPELLED_DIGIT = re.compile(rf"\b(?:({'|'.join(_TIMES)})[ -])?({_NAME})\b", re.I)
+_SPELLING_BEFORE = re.compile(rf"\b(?:{_NAME}|{_DOT}|plus)[ ,-]{{1,2}}\Z", re.I)
+_SPELLING_AFTER = re.compile(rf"[ ,-]{{1,2}}(?:{_NAME}|{_DOT}|{'|'.join(_TIMES)})\b", re.I)
+_CONTEXT_CHARS = 12
 _DIGIT_GAP = re.compile(r"(?<=[0-9])(?<![0-9]{2})(?:, |[ -])(?=[0-9](?![0-9]))")
 _SIGN = re.compile(
-    r"(?=[ \[({<p])(?:"
+    r"(?=[ \[({<_&%p])(?:"
     rf"(?P<dot>{_SPOKEN_DOT})(?=[a-z0-9])"
-    rf"|(?P<at> ?{_OPEN}(?:{_AT}|@){_CLOSE} ?| @ |(?-i:(?<=[a-z0-9]) AT ))"
+    rf"|(?P<at> ?(?:{_MARKED_AT}) ?| @ |(?-i:(?<=[a-z0-9]) AT ))"
     # A plain "at" is prose, unless the domain is spelled out too or the name ends like no word.
     rf"|(?P<plain_at> (?:{_AT}) (?={_SPOKEN_DOMAIN})"
     rf"|(?:{_NUMBERED_NAME}) (?:{_AT}) (?={_LABEL}\.[a-z]))"
-    r"|(?P<plus>\bplus ?|\[plus\] ?|\(plus\) ?)(?=[0-9]))",
+    rf"|(?P<plus>(?:\bplus|{_OPEN}plus{_CLOSE}) ?)(?=[0-9]))",
     re.I,
 )
 _SIGNS = {"dot": ".", "at": "@", "plain_at": "@", "plus": "+"}
@@ -53,7 +59,8 @@ _SIGNS = {"dot": ".", "at": "@", "plain_at": "@", "plus": "+"}
 # neither, nor anything from which the transducers could make an identifier.
 CLUES = (
     rf"[0-9@]|{_BEYOND_ASCII.pattern}| AT "
-    rf"|(?i:\b(?:{_NAME}|{_DOT})\b|{_OPEN}(?:{_AT}|point|\.){_CLOSE})"
+    rf"|(?i:\b(?:{_DOT})\b|{_MARKED_AT}|{_MARKED_DOT}"
+    rf"|\b(?:{_NAME}|{'|'.join(_TIMES)}|plus)[ ,-]{{1,2}}(?:{_NAME})\b)"
 )
 
 
@@ -93,8 +100,7 @@ class PlainText:
     def __init__(self, source: str):
         self.text, self._steps = source, []
         self._apply(_BEYOND_ASCII, lambda match: _plain_character(match[0]))
-        spelled = self._apply(_SPELLED_DIGIT, lambda name: _DIGITS.get(name[0].lower(), name[0]))
-        if spelled:
+        if self._apply(_SPELLED_DIGIT, _digits_named):
             self._apply(_DIGIT_GAP, lambda _: "")
         self._apply(_SIGN, lambda match: _SIGNS[match.lastgroup])
 
@@ -111,6 +117,16 @@ class PlainText:
         return start, end
 
 
+def _digits_named(name: re.Match) -> str:
+    """The digits that a name stands for within a number. A lone "one" or "un" stays a word."""
+    before = name.string[max(0, name.start() - _CONTEXT_CHARS) : name.start()]
+    after = name.string[name.end() : name.end() + _CONTEXT_CHARS]
+    between_digits = before.rstrip(" .-)")[-1:].isdigit() and after.lstrip(" .-(")[:1].isdigit()
+    if name[1] or between_digits or _SPELLING_BEFORE.search(before) or _SPELLING_AFTER.match(after):
+        return _DIGITS.get(name[2].lower(), name[2]) * _TIMES.get((name[1] or "").lower(), 1)
+    return name[0]
+
+
 def _plain_character(character: str) -> str:
     """ASCII for a character that only imitates it, and nothing for an invisible one."""
     category = unicodedata.category(character)
