@@ -1,5 +1,8 @@
 """The pipeline: each stage's decisions take effect, and clean documents come through."""
 
+from collections import Counter
+from functools import partial
+from itertools import pairwise
 from random import Random
 
 import corpus_pipeline
@@ -30,19 +33,24 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, monkey
         "near_dedup": [(104, f"{text(3)} {VOCABULARY[0]}", "xx")],
         "decontamination": [(105, text(105), "xx")],
     }
-    left = [*clean, *(row for rows in planted.values() for row in rows)]
-    columns = write_corpus(spark, tmp_path, left, [(1, " ".join(text(105).split()[50:70]))])
-    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: f"{tmp_path}/stages")
+    corpus = [*clean, *(row for rows in planted.values() for row in rows)]
+    columns = write_corpus(spark, tmp_path, corpus, [(1, " ".join(text(105).split()[50:70]))])
+    received = []
+
+    def watched(stage, spark, docs, sf_dir):
+        assert docs.columns == columns
+        received.append(Counter(rows_of(docs.select(columns[:3]))))
+        return stage(spark, docs, sf_dir)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
 
-    for stage, dropped in planted.items():
-        for row in dropped:
-            left.remove(row)
-        kept = spark.read.parquet(f"{tmp_path}/stages/{stage}")
-        assert kept.columns == columns
-        assert sorted(map(repr, rows_of(kept.select(columns[:3])))) == sorted(map(repr, left))
+    assert [name for name, _ in stages] == [*planted, "packing"]
+    for dropped, (before, after) in zip(planted.values(), pairwise(received), strict=True):
+        assert before == after + Counter(dropped)
     first_pieces = rows_of(pieces.where("start = 0").select("doc_id"))
-    assert sorted(map(repr, first_pieces)) == sorted(repr(row[:1]) for row in clean)
+    assert Counter(first_pieces) == Counter(row[:1] for row in clean)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -9,8 +9,8 @@ import pyarrow as pa
 
 _MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/1\.[0-9]+\r\n")
-_HEADER_LINES = re.compile(_VERSION_LINE.pattern + rb"(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+")
+# The bound on the lines keeps a payload full of header-like text from taking quadratic time.
+_HEADER_LINES = re.compile(rb"WARC/1\.[0-9]+\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n){0,500}+")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.I)
 _FOLD = re.compile(r"\r\n[ \t]+")
 
@@ -47,10 +47,9 @@ class Extent:
         else:
             successor = self._successor(offset)
             data = self._read(offset, successor - offset) if successor else b""
-        header = _HEADER_LINES.match(data)
-        length = header and _CONTENT_LENGTH.search(header[0])
-        if not length or len(data) != header.end() + 2 + int(length[1]) + len(_BLANK_LINE):
+        if len(data) != _stated_size(data):
             return None
+        header = _HEADER_LINES.match(data)
         lines = _FOLD.sub(" ", header[0].decode(errors="replace")).split("\r\n")[1:-1]
         parts = (line.partition(":") for line in lines)
         fields = {name.lower(): value.strip(" \t") for name, _, value in parts}
@@ -65,11 +64,10 @@ class Extent:
     def _successor(self, offset: int) -> int | None:
         if self._gzipped:
             return self._inflate(offset)[1]
-        header = self._header(offset)
-        if not (length := _CONTENT_LENGTH.search(header)):
+        if not (size := _stated_size(self._header(offset))):
             return None
-        end = offset + len(header) + int(length[1])
-        return end + len(_BLANK_LINE) if self._read(end, len(_BLANK_LINE)) == _BLANK_LINE else None
+        ending = self._read(offset + size - len(_BLANK_LINE), len(_BLANK_LINE))
+        return offset + size if ending == _BLANK_LINE else None
 
     def _header(self, offset: int) -> bytes:
         """The header up to and with its empty line, of any length; nothing if it is malformed."""
@@ -83,8 +81,8 @@ class Extent:
         return b""
 
     def _inflate(self, offset: int) -> tuple[bytes, int | None]:
-        """Content and end of a gzip member. It is given up as soon as it proves to be no record."""
-        inflater, data = zlib.decompressobj(wbits=31), bytearray()
+        """Content and end of a gzip member. It is given up as soon as it is not one record."""
+        inflater, data, size = zlib.decompressobj(wbits=31), bytearray(), None
         while not inflater.eof:
             packed = self._read(offset, _STEP_BYTES)
             offset += len(packed)
@@ -92,7 +90,9 @@ class Extent:
                 data += inflater.decompress(packed)
             except zlib.error:
                 return b"", None
-            if not packed or not _MAGIC.startswith(data[: len(_MAGIC)]):
+            size = size or _stated_size(data)
+            overlong = size is not None and len(data) > size
+            if overlong or not packed or not _MAGIC.startswith(data[: len(_MAGIC)]):
                 return b"", None
         return bytes(data), offset - len(inflater.unused_data)
 
@@ -102,3 +102,10 @@ def payload_of(record: Record) -> bytes:
     if record.fields.get("content-type", "").lower().startswith("application/http"):
         return record.block.partition(_BLANK_LINE)[2]
     return record.block
+
+
+def _stated_size(data: bytes | bytearray) -> int | None:
+    """The bytes of the record whose whole header the data begins with; None if it does not."""
+    header = _HEADER_LINES.match(data)
+    length = header and data.startswith(b"\r\n", header.end()) and _CONTENT_LENGTH.search(header[0])
+    return header.end() + 2 + int(length[1]) + len(_BLANK_LINE) if length else None
