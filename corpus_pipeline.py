@@ -13,6 +13,7 @@ from tillbook.llm.language import drop_rejected, train_identifier
 from tillbook.llm.near_dedup import drop_near_copies
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.queries import read_corpus_table
+from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import new_folder
 
 
@@ -57,12 +58,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder.
 
     Each result is written as Parquet to the shared folder and read back for the next stage, so the
-    loss of an executor never repeats an earlier one.
+    loss of an executor never repeats an earlier one. It is removed once its successor is complete.
     """
-    folder = new_folder(spark, "corpus")
+    folder, previous = Folder(spark, new_folder(spark, "corpus")), None
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, place = stage(spark, docs, sf_dir), folder.claim(name)
+        result.write.parquet(folder.path(place), compression="zstd")
+        if previous:
+            folder.remove_if_own(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path(place)), place
     return docs
