@@ -68,16 +68,18 @@ class SalesTable(CoreTable):
             self.settle(self._pending.periods_of(rows))
         super().append(rows, batch)
 
-    def rewrite(self, *arguments, **options) -> None:
-        self.settle()
-        super().rewrite(*arguments, **options)
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], periods: Periods = None, *more, **options
+    ) -> None:
+        self.settle(periods if self._live().layout is Layout.MONTH else None)
+        super().rewrite(change, periods, *more, **options)
 
     def compact(self, layout: Layout | None = None) -> None:
         self.settle()
         super().compact(layout)
 
     def overwrite(self, rows: DataFrame, layout: Layout = Layout.FLAT) -> None:
-        self.settle()
+        self._pending.drop(if_present=True)
         super().overwrite(rows, layout)
 
     def drop(self, if_present: bool = False) -> None:
