@@ -33,7 +33,7 @@ def similarity(x, y):
 
 
 def corpus():
-    """A chain of edits, a crowd around one passage with pairs hidden in it, and odd rows."""
+    """A chain of edits, pairs and loners in a crowd around one passage, and odd rows."""
     texts, chain, passage = [], invented_words("chain", 120), invented_words("passage", 60)
     for step in range(12):
         chain[5 + 9 * step] = f"edit{step}"
@@ -41,6 +41,7 @@ def corpus():
     for number in range(40):
         own = invented_words(("own", number), 9)
         texts += [" ".join([*passage, *own[:length]]) for length in (9, 8)[: 1 + number % 2]]
+    texts += [" ".join([*passage, *invented_words(length, length)]) for length in range(12, 30)]
     long = invented_words("long", 30_000)
     texts += [" ".join(long), " ".join(long[:27_000]), " ".join(long[:15_000]), "one two", "?", "!"]
     Random(1).shuffle(texts)

@@ -50,20 +50,28 @@ def salts_seen() -> Column:
 def join_spread(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that have a ``salt`` to a stored lookup that has each key's ``salts_seen``.
+    """Join rows that have a ``salt`` to a lookup that has each key's ``salts_seen``.
 
-    A lookup that measures small is broadcast. Otherwise each of its rows is copied to the salts
-    that ask for it: a hot key is spread over ``SALTS`` tasks, which adaptive execution can split
-    further, and a rare key costs no more than in a plain join.
+    Each row of the lookup is copied to the salts that ask for it. A hot key is so spread over
+    ``SALTS`` tasks, which adaptive execution can split further, and a rare key costs no more than
+    in a plain join.
     """
-    if fits_broadcast(lookup, BROADCAST_BYTES):
-        return rows.join(F.broadcast(lookup.drop("salts")), list(keys), how)
     every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
     wanted = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
     copies = lookup.withColumn("salt", F.explode(wanted)).drop("salts")
     return rows.join(copies, [*keys, "salt"], how)
 
 
+def join_wide(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_spread`` for rows dear to shuffle: a lookup that measures small is broadcast."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup, BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup.drop("salts")), list(keys), how)
+    return join_spread(rows, lookup, keys, how)
+
+
 def attach(docs: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, str]:
     """Join facts about some documents, which have a column ``key``, to the documents themselves.
 

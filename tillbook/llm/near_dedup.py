@@ -7,7 +7,9 @@ expanded into its pairs:
 1. Identical texts become one node.
 2. Each member of a bucket is checked against the bucket's first. This connects most classes, also
    very large ones, in linear time.
-3. Buckets that still hold several classes are cut into tiles of bounded size, in which every
+3. Large buckets mostly come from a passage that many texts share. Their members are dismissed if
+   so much of their weight lies in shingles of their own that they can be alike to none.
+4. Buckets that still hold several classes are cut into tiles of bounded size, in which every
    remaining pair is decided exactly.
 
 A null text is an empty one, and a text without words is alike only to itself. The row with the
@@ -34,7 +36,14 @@ from tillbook.llm.frames import (
 )
 from tillbook.llm.probminhash import Shingles, band_hashes
 from tillbook.llm.tasks import per_text
-from tillbook.llm.verification import LINK_COLUMNS, Likeness, tile_links, verified_pairs
+from tillbook.llm.verification import (
+    LINK_COLUMNS,
+    SHARE_COLUMNS,
+    Likeness,
+    shingle_shares,
+    tile_links,
+    verified_pairs,
+)
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.scratch import materialize
 
@@ -42,7 +51,7 @@ DEFAULT_RULE = Likeness()
 
 # A tile holds two blocks of about this much text. A short text counts as ``_LEAST_LOAD``, which
 # also bounds the number of pairs in a tile.
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 512 * 1024
 _LEAST_LOAD = 2048
 
 
@@ -84,14 +93,15 @@ def _verdicts(
     members = materialize(_bucket_members(nodes))
     texts = materialize(_candidate_texts(rows, nodes, members))
 
-    roots = connected_components(_links_to_firsts(members, texts, rule))
-    placed = _blocks(_with_roots(members.filter("crowded"), roots), block_bytes)
+    roots = connected_components(materialize(_links_to_firsts(members, texts, rule)))
+    crowds = _without_loners(members.filter(F.col("size") > 2), texts, rule, block_bytes)
+    placed = _blocks(materialize(_with_roots(crowds, roots)), block_bytes)
     further = materialize(_links_in_tiles(placed, texts, rule))
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
     copies = rows.groupBy("digest", "salt", "id").agg(F.count("*").alias("repeats"))
-    return join_spread(copies, materialize(_classes(nodes, roots)), ["digest"], "left").select(
+    return join_spread(copies, _classes(nodes, roots), ["digest"], "left").select(
         "id",
         "digest",
         "repeats",
@@ -128,10 +138,12 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, beside its first node as ``other``."""
     members = nodes.select("node", "load", salt_of("node"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("other"), F.count("*").alias("size"), salts_seen()
+        F.min("node").alias("other"),
+        F.count("*").alias("size"),
+        F.sum("load").alias("bucket_load"),
+        salts_seen(),
     )
-    shared = buckets.filter(F.col("size") > 1).withColumn("crowded", F.col("size") > 2)
-    return join_spread(members, materialize(shared.drop("size")), ["bucket"])
+    return join_spread(members, buckets.filter(F.col("size") > 1), ["bucket"])
 
 
 def _candidate_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -147,11 +159,30 @@ def _links_to_firsts(members: DataFrame, texts: DataFrame, rule: Likeness) -> Da
     pairs = members.filter(F.col("node") != F.col("other")).select("node", "other", "salt")
     pairs = pairs.distinct()
     others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    firsts = materialize(pairs.groupBy("other").agg(salts_seen()).join(others, "other"))
+    firsts = pairs.groupBy("other").agg(salts_seen()).join(others, "other")
     with_texts = join_spread(pairs.join(texts.drop("buckets"), "node"), firsts, ["other"])
     return with_texts.mapInArrow(lambda batches: verified_pairs(batches, rule), LINK_COLUMNS)
 
 
+def _without_loners(
+    members: DataFrame, texts: DataFrame, rule: Likeness, block_bytes: int
+) -> DataFrame:
+    """The members, less those of large buckets that share too little with all others of them.
+
+    A similarity is at most the share of either text's weight that the two have in common.
+    """
+    is_large = F.col("bucket_load") > block_bytes
+    crowded = texts.join(members.filter(is_large), "node", "left_semi").select("node", "text")
+    shares = crowded.mapInArrow(lambda batches: shingle_shares(batches, rule), SHARE_COLUMNS)
+    shingles = shares.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share")
+    )
+    own = shingles.filter(F.col("holders") == 1).groupBy("node").agg(F.sum("share").alias("own"))
+    is_loner = 1 - F.zeroifnull("own") < rule.least_similarity
+    hopeful = members.join(own, "node", "left").filter(~(is_large & is_loner))
+    return hopeful.select("bucket", "salt", "node", "load")
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -189,7 +220,7 @@ def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     opened, closed = F.col("open_blocks"), F.col("closed_blocks")
     block = F.when(is_closed, opened + F.pmod(spread, closed)).otherwise(F.pmod(spread, opened))
     partners = F.when(is_closed, opened).otherwise(opened + closed)
-    return join_spread(members, materialize(layouts), ["bucket"]).select(
+    return join_spread(members, layouts, ["bucket"]).select(
         "bucket",
         "node",
         "root",
@@ -216,7 +247,6 @@ def _classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     classes = texts.groupBy("root").agg(
         F.min(id_order("digest")).alias("keeper"), F.sum("copies").alias("class_size"), salts_seen()
     )
-    shared = materialize(classes.filter(F.col("class_size") > 1))
-    return join_spread(texts, shared, ["root"]).select(
+    return join_spread(texts, classes.filter(F.col("class_size") > 1), ["root"]).select(
         "digest", "keeper", "class_size", F.col("row_salts").alias("salts")
     )

@@ -39,6 +39,10 @@ class Shingles:
         self.weights = 1 + np.log(np.diff(new, append=len(hashes)))
         self.first = np.searchsorted(self.owner, every_text)
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's weight as a share of its text's."""
+        return self.weights / np.bincount(self.owner, self.weights)[self.owner]
+
     def similarity(self, left: int, right: int) -> float:
         """The exact probability Jaccard similarity of two of the texts."""
         ours, theirs = (slice(self.first[text], self.first[text + 1]) for text in (left, right))

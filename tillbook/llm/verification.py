@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import offsets_of, owners, ranges, slices
 from tillbook.llm.probminhash import Shingles
+from tillbook.llm.tasks import text_slices
 
 LINK_COLUMNS = "node long, other long"
+SHARE_COLUMNS = "node long, shingle long, share double"
 
 # Sums of doubles may land a hair under a threshold that they meet exactly.
 _ROUNDING = 1e-9
@@ -29,6 +31,11 @@ class Likeness:
     bands: int = 32
     band_slots: int = 5
 
+    @property
+    def least_similarity(self) -> float:
+        """The threshold as computed similarities are held against it."""
+        return self.threshold - _ROUNDING
+
 
 def verified_pairs(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
     """The pairs of ``node`` and ``other`` whose ``text`` and ``other_text`` are near copies."""
@@ -38,10 +45,18 @@ def verified_pairs(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterato
             texts = pa.concat_arrays([pairs["text"], pairs["other_text"]]).dictionary_encode()
             shingles = Shingles(texts.dictionary.cast(pa.large_string()), rule.shingle_words)
             found = map(shingles.similarity, *texts.indices.to_numpy().reshape(2, -1))
-            alike = np.fromiter(found, float) >= rule.threshold - _ROUNDING
+            alike = np.fromiter(found, float) >= rule.least_similarity
             yield pairs.select(["node", "other"]).filter(alike)
 
 
+def shingle_shares(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
+    """Each different shingle of each node's text, with its share of the text's weight."""
+    for rows, texts in text_slices(batches):
+        shingles = Shingles(texts, rule.shingle_words)
+        nodes, hashes = rows["node"].take(shingles.owner), shingles.hashes.view(np.int64)
+        yield pa.record_batch({"node": nodes, "shingle": hashes, "share": shingles.shares()})
+
+
 def tile_links(tile: pa.Table, rule: Likeness) -> pa.Table:
     """Enough links to connect all near copies in a tile: at most one for each of its rows.
 
@@ -49,7 +64,7 @@ def tile_links(tile: pa.Table, rule: Likeness) -> pa.Table:
     tile has them, or a bound proves them unlike.
     """
     texts = tile["text"].cast(pa.large_string()).combine_chunks()
-    shingles, least = Shingles(texts, rule.shingle_words), rule.threshold - _ROUNDING
+    shingles, least = Shingles(texts, rule.shingle_words), rule.least_similarity
     overlap = _Overlap(shingles)
     nodes, block, group = (tile[name].to_numpy().copy() for name in ("node", "block", "root"))
     buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(nodes), -1)
@@ -78,8 +93,7 @@ class _Overlap:
         _, numbers, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
         shared = holders[numbers] > 1
         owner = shingles.owner[shared]
-        totals = np.bincount(shingles.owner, shingles.weights, count)
-        self._numbers, self._shares = numbers[shared], shingles.weights[shared] / totals[owner]
+        self._numbers, self._shares = numbers[shared], shingles.shares()[shared]
         self._lengths = np.bincount(owner, minlength=count)
         self._first = offsets_of(self._lengths)
         self._marked = np.zeros(len(holders))

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import SLICE_BYTES
-from tillbook.llm.frames import join_spread, salt_of, salts_seen, whole_text
+from tillbook.llm.frames import join_wide, salt_of, salts_seen, whole_text
 from tillbook.llm.warc_records import Extent, payload_of
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize
@@ -68,7 +68,7 @@ def write_warc(
         .agg(F.max(page).alias("original"), F.count("*").alias("copies"), salts_seen())
         .filter(F.col("copies") > 1)
     )
-    rows = join_spread(rows, materialize(originals), ["content"], "left")
+    rows = join_wide(rows, originals, ["content"], "left")
     is_revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original.id"))
     rows = rows.withColumn("original", F.when(is_revisit, F.col("original")))
     rows.select(_record(page, F.col("original"), date)).write.text(folder, lineSep="\r\n\r\n")
