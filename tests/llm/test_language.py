@@ -100,10 +100,10 @@ def test_the_whole_text_decides(identifier):
     assert list(identifier.models)[entropies.argmin()] == "south"
 
 
-def test_without_training_rows_everything_is_undetermined(spark):
-    untrained = train_identifier(labelled(spark, []))
-    found = identify_language(documents(spark, [(1, "word")]), untrained)
-    assert_same_rows(found, [(1, "word", "und", 0.0, None, True)])
+def test_without_training_rows_nothing_is_named_and_only_blanks_are_rejected(spark):
+    untrained = train_identifier(labelled(spark, [(None, "word")]))
+    found = identify_language(documents(spark, [(1, "word"), (2, "")]), untrained)
+    assert_same_rows(found, [(1, "word", "und", 0.0, None, False), (2, "", "und", 0.0, None, True)])
 
 
 def test_held_out_documents_are_identified_and_kept(spark, medium_dir):

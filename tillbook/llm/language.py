@@ -123,7 +123,8 @@ def identify_language(
     * ``rejected``: whether the chance of being any learned language is under ``min_confidence``.
 
     Only the text is looked at, so repeated rows get the same result. A text that is null or has no
-    letter is ``und`` and rejected, with a score of 0; so is every text if nothing was learned.
+    letter is ``und`` and rejected, with a score of 0. If nothing was learned, the other texts are
+    ``und`` too, but there is no ground to reject them.
     """
     return with_fields(docs, _prediction(docs, identifier, text_col, min_confidence))
 
@@ -151,13 +152,13 @@ def _prediction(
 def _predict(
     identifier: LanguageIdentifier, texts: pa.LargeStringArray, min_confidence: float
 ) -> dict:
+    blank = pc.invert(pc.match_substring_regex(texts, _LETTER)).to_numpy(False)
     if not identifier.models:
-        row = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None, "rejected": True}
-        return {name: [value] * len(texts) for name, value in row.items()}
+        row = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None}
+        return {name: [value] * len(texts) for name, value in row.items()} | {"rejected": blank}
     entropies, lengths = identifier.cross_entropies(texts)
     names, lowest = np.array([*identifier.models], object)[entropies.argmin(1)], entropies.min(1)
     among_learned = 1 / np.exp2((lowest[:, None] - entropies) * lengths[:, None]).sum(axis=1)
-    blank = pc.invert(pc.match_substring_regex(texts, _LETTER)).to_numpy(False)
     confidence = np.where(blank, 0, identifier.confidence(names, lowest, lengths))
     return {
         "lang_pred": np.where(blank, UNDETERMINED, names),
