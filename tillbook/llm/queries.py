@@ -140,7 +140,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence of each document, all families confirmed in it, and the predictions refused."""
+    """The licence of each document, all families confirmed in it, and the findings behind them."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     confirmed = F.size(F.filter("license_findings", lambda finding: finding["confirmed"]))
     return scan_licenses(docs, train_license_classifier(docs)).select(
@@ -150,4 +150,5 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("licenses", ",").alias("licenses"),
         confirmed.cast("long").alias("n_confirmed"),
         (F.size("license_findings") - confirmed).cast("long").alias("n_unconfirmed"),
+        F.to_json("license_findings").alias("findings"),
     )
