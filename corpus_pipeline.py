@@ -20,7 +20,7 @@ from tillbook.sources.scratch import new_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop what is in none of them or has no letter.
 
-    A document without a label is judged like any other. If none has a label, all are dropped.
+    A document without a label is judged like any other. If none has one, all with a letter stay.
     """
     return drop_rejected(docs, train_identifier(docs))
 
