@@ -12,22 +12,11 @@ from tillbook.sources.tables import Batch, Periods, Table
 
 
 class CoreTable(Table):
-    """A table that refuses a write whose new rows exceed the declared text widths."""
+    """A table that refuses to append rows that exceed the declared text widths."""
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         super().append(within_widths(rows), batch)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        periods: Periods = None,
-        batch: Batch | None = None,
-        adding: DataFrame | None = None,
-        **options,
-    ) -> None:
-        adding = None if adding is None else within_widths(adding)
-        super().rewrite(change, periods, batch, adding, **options)
-
 
 class SalesTable(CoreTable):
     """The sales, with the corrections in the table ``pending`` applied as they are read.
