@@ -1,8 +1,10 @@
 """Connected components of a graph whose links stay distributed.
 
-First the links are merged into a forest, in which each node has one parent with a smaller number.
-Then pointer jumping makes every parent a root. Links are dealt to tasks by their larger end, so the
-centre of a large star is no hot key, and every step is stored in the shared folder.
+Each link points from a node to a smaller one, and lives in the task of that larger node. In one
+step, every task replaces its links by stars around the smallest nodes they reach. It also sends one
+link of each star, as a probe, to the task of the star's centre, which answers if the centre has
+a parent of its own. So paths shorten from both ends, yet the centre of a huge star hears only once
+from each task. Every step is one shuffle, and is stored in the shared folder.
 """
 
 from collections.abc import Iterator
@@ -12,62 +14,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import join_spread, salt_of, salts_seen
 from tillbook.sources.scratch import materialize
 
+_STAR_COLUMNS = "node long, root long, probe boolean, changed boolean"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, from links of two long columns.
 
     Roots have no row of their own. Links may repeat, point either way or be loops.
     """
-    one, other = links.columns
-    forest = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    # Merging where the links lie leaves each node at most one link from each task.
-    forest = _merged_in_tasks(forest)
+    stars = _stars_in_place(links)
     while True:
-        forest = materialize(_merged_in_tasks(forest.repartition("node")))
-        if forest.filter("unsettled").isEmpty():
-            return _flattened(forest.drop("unsettled"))
+        home = F.when(F.col("probe"), F.col("root")).otherwise(F.col("node"))
+        stars = materialize(stars.repartition(home).mapInArrow(_merge, _STAR_COLUMNS))
+        if stars.filter("changed").isEmpty():
+            return stars.filter(~F.col("probe")).select("node", "root")
 
 
-def smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest one that these links connect it to."""
-    root = np.arange(count)
-    while (apart := root[one] != root[other]).any():
-        one, other = root[one[apart]], root[other[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(above := root[root], root):
-            root = above
-    return root
+def nearby_roots(links: DataFrame) -> DataFrame:
+    """Like ``connected_components``, from a single step: a component may have several roots.
 
+    Nodes with the same root are always connected, and so are most of a densely linked component.
+    """
+    return _stars_in_place(links).groupBy("node").agg(F.min("root").alias("root"))
 
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    columns = "node long, root long, unsettled boolean"
-    return links.select("node", "root").mapInArrow(_merge, columns)
+
+def _stars_in_place(links: DataFrame) -> DataFrame:
+    """Merging where the links lie leaves each node at most one link from each task."""
+    one, other = links.columns
+    downwards = links.select(F.greatest(one, other), F.least(one, other), F.lit(False))
+    return downwards.toDF("node", "root", "probe").mapInArrow(_merge, _STAR_COLUMNS)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stars in place of a task's links. They are ``unsettled`` if a node had several parents."""
-    ends = [np.stack((batch["node"], batch["root"])) for batch in batches]
-    if not ends:
+    """Stars and probes in place of a task's links; ``changed`` if any link now points elsewhere."""
+    if not (batches := list(batches)):
         return
-    nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    links = pa.concat_batches(batches)
+    nodes, numbers = np.unique(np.stack((links["node"], links["root"])), return_inverse=True)
     child, parent = numbers.reshape(2, -1)
-    root = smallest_reachable(len(nodes), child, parent)
-    moved = np.flatnonzero(root != np.arange(len(nodes)))
-    unsettled = np.full(len(moved), len(np.unique(child)) < len(child))
-    stars = {"node": nodes[moved], "root": nodes[root[moved]], "unsettled": unsettled}
-    yield pa.record_batch(stars)
+    root = _smallest_reachable(len(nodes), child, parent)
+    is_own = ~links["probe"].to_numpy(False)
+    moved = root[child] != parent
 
+    # A probe that learns nothing is dropped: its link is still there in the task that sent it.
+    members = np.union1d(child[is_own | moved], parent)
+    members = members[root[members] != members]
+    probes = members[np.unique(root[members], return_index=True)[1]]
+    sent = np.append(members, probes)
+    yield pa.record_batch(
+        {
+            "node": nodes[sent],
+            "root": nodes[root[sent]],
+            "probe": np.arange(len(sent)) >= len(members),
+            "changed": np.full(len(sent), moved.any()),
+        }
+    )
 
-def _flattened(forest: DataFrame) -> DataFrame:
-    """Replace parents by grandparents until none is left, which halves the depth each time."""
-    while True:
-        salted = forest.select("*", salt_of("node"))
-        above = forest.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        jumps = materialize(salted.groupBy("root").agg(salts_seen()).join(above, "root"))
-        if jumps.isEmpty():
-            return forest
-        jumped = join_spread(salted, jumps, ["root"], "left")
-        forest = materialize(jumped.select("node", F.coalesce("above", "root").alias("root")))
+
+def _smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest one that these links connect it to."""
+    root = np.arange(count)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return root

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of
-from tillbook.llm.components import connected_components
+from tillbook.llm.components import connected_components, nearby_roots
 from tillbook.llm.exact_dedup import sha256
 from tillbook.llm.frames import (
     BROADCAST_BYTES,
     id_order,
     join_spread,
+    join_wide,
     keep_rows,
     one_row_per_repeat,
     salt_of,
@@ -91,17 +92,17 @@ def _verdicts(
     rows = rows.select("*", salt_of("id"))
     nodes = materialize(_nodes(rows, rule))
     members = materialize(_bucket_members(nodes))
-    texts = materialize(_candidate_texts(rows, nodes, members))
+    suspects = materialize(_suspects(nodes, members))
+    texts = materialize(_texts_of(suspects.filter("in_bucket"), rows))
 
-    roots = connected_components(materialize(_links_to_firsts(members, texts, rule)))
+    # Knowing which nodes are connected only saves work here, so it need not be known in full.
+    links = materialize(_links_to_firsts(members, texts, rule))
     crowds = _without_loners(members.filter(F.col("size") > 2), texts, rule, block_bytes)
-    placed = _blocks(materialize(_with_roots(crowds, roots)), block_bytes)
-    further = materialize(_links_in_tiles(placed, texts, rule))
-    if not further.isEmpty():
-        roots = connected_components(roots.union(further))
+    placed = _blocks(materialize(_with_roots(crowds, nearby_roots(links))), block_bytes)
+    roots = connected_components(links.union(materialize(_links_in_tiles(placed, texts, rule))))
 
     copies = rows.groupBy("digest", "salt", "id").agg(F.count("*").alias("repeats"))
-    return join_spread(copies, _classes(nodes, roots), ["digest"], "left").select(
+    return join_wide(copies, _classes(suspects, roots), ["digest"], "left").select(
         "id",
         "digest",
         "repeats",
@@ -146,13 +147,19 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return join_spread(members, buckets.filter(F.col("size") > 1), ["bucket"])
 
 
-def _candidate_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Text and buckets of each node that shares a bucket, fetched from its first copy alone."""
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node"))
+def _suspects(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that have copies or are ``in_bucket`` with another. All others stand alone."""
+    sharing = materialize(members.select("node", F.lit(True).alias("in_bucket")).distinct())
+    marked = nodes.join(broadcast_if_small(sharing, BROADCAST_BYTES), "node", "left")
+    return marked.filter(F.col("in_bucket") | (F.col("copies") > 1))
+
+
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The text and buckets of each of these nodes, fetched from its first copy alone."""
     key = F.struct("id", "digest").alias("key")
-    addresses = broadcast_if_small(wanted.select(key, "node"), BROADCAST_BYTES)
+    addresses = broadcast_if_small(nodes.select(key, "node"), BROADCAST_BYTES)
     fetched = rows.select(key, "text").join(addresses, "key").select("node", "text")
-    return fetched.dropDuplicates(["node"]).join(wanted.select("node", "buckets"), "node")
+    return fetched.dropDuplicates(["node"]).join(nodes.select("node", "buckets"), "node")
 
 
 def _links_to_firsts(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
