@@ -28,9 +28,12 @@ LAYOUTS = {
         <section class="comments"><article><p>{prose(4, 30)}</p></article></section></main>
         <form><label>Name</label><button>Send</button></form><footer>{OTHER}</footer>""",
     "interrupted": f"""<article><header><h1>Headline</h1><p>By somebody</p></header><p>{FIRST}
-        <div class="ad-slot">{OTHER}</div><p>Yes.<!-- <p>{OTHER} --><p hidden>{OTHER}</p>
+        <div class="ad-slot">{OTHER}</div><p>Yes.<span class="advert">Buy</span>
+        <!-- <p>{OTHER} --><p hidden>{OTHER}</p>
         <p>{SECOND}</p>{LINKS}<footer>Tags</footer></article><div>{OTHER}</div>""",
     "unmarked": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><div>Imprint 2020</div></div>",
+    "unmarked with comments": f"""<div><p>{OTHER}</div>{LINKS}<div>{ARTICLE}</div>
+        <div>{f"<div><a href='/u'>Reader</a><p>{prose(5, 3)}</div>" * 6}</div>""",
     "tables": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td><a href='/'>Home</a></table>",
     "wrapped in a form": f"<form><div class='menu'>{LINKS}</div><div>{ARTICLE}</div></form>",
 }

@@ -41,14 +41,18 @@ _ENDED_BY_SIBLING = {"li": "li", "dd": "dd", "dt": "dd", "td": "td", "th": "td",
 
 # Words in a class, id or role that tell what an element is for.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply share sidebar social subscribe toolbar "
+    "widget".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
+_ADVERT_NAMES = set("ad ads advert advertisement adverts sponsor sponsored".split())
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+# How much more text counts beside the headline, and how much of it counts for the grandparent.
+_HEADLINE_PULL, _PASSED_UP = 3, 0.25
+
 # What the markup says of an element, from the least to the most likely to be the main text.
 FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
 
@@ -109,14 +113,7 @@ class Page:
 
     def shapes(self) -> list[tuple[float, ...]]:
         """The ``SHAPE_FEATURES`` of each block. None of them depends on how elements are named."""
-        mass = defaultdict(float)
-        for text, link_share, box in self.blocks:
-            mass[box.container] += len(text) * (1 - link_share)
-            mass[box.container.container] += len(text) * (1 - link_share) / 4
-        # A list or table counts with the container around it.
-        for element in self._elements[1:]:
-            mass[element] = max(mass[element], mass[element.parent])
-        most = max([1, *mass.values()])
+        shares = self._container_shares()
         return [
             (
                 1.0,
@@ -125,7 +122,7 @@ class Page:
                 text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}",
                 box.tag in _PROSE_TAGS,
                 box.tag == "h1",
-                mass[box.container] / most,
+                shares[box.container],
             )
             for text, link_share, box in self.blocks
         ]
@@ -141,6 +138,22 @@ class Page:
         third = sum(chars[UNMARKED:]) / 3
         return next((role for role in (ARTICLE, CONTENT) if sum(chars[role:]) > third), UNMARKED)
 
+    def _container_shares(self) -> dict[Element, float]:
+        """From 0 to 1, how each element's own text compares with that of the page's fullest.
+
+        Text beside the headline counts more, and a list or table counts with its container.
+        """
+        headlined = {block.box.container for block in self.blocks if block.box.tag == "h1"}
+        mass = dict.fromkeys(self._elements, 0.0)
+        for text, link_share, box in self.blocks:
+            chars = len(text) * (1 - link_share)
+            mass[box.container] += chars * (_HEADLINE_PULL if box.container in headlined else 1)
+            mass[box.container.container] += chars * _PASSED_UP
+        for element in self._elements[1:]:
+            mass[element] = max(mass[element], mass[element.parent])
+        most = max(1, *mass.values())
+        return {element: (own / most) ** 2 for element, own in mass.items()}
+
     def _add_text(self, text: str) -> None:
         if not self._open.hidden:
             if "&" in text:
@@ -204,7 +217,7 @@ class Page:
 
 
 def _role_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
-    """What an element is for by its own markup, and whether a reader would not see its text."""
+    """What an element is for by its own markup, and whether its text is left out unseen."""
     names, hidden = {tag}, tag in _WIDGET_TAGS
     if attributes and tag not in ("html", "body"):
         values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
@@ -217,9 +230,10 @@ def _role_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
         for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
             if not label.startswith(_STATE_PREFIXES):
                 names.update(map(str.lower, _NAME_PART.findall(label)))
+    is_advert = not names.isdisjoint(_ADVERT_NAMES)
     if tag not in _BLOCK_TAGS:
-        return UNMARKED, hidden
-    if tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES):
+        return UNMARKED, hidden or is_advert
+    if is_advert or tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES):
         return FURNITURE, hidden
     if names.isdisjoint(_CONTENT_NAMES):
         return UNMARKED, hidden
