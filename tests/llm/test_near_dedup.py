@@ -98,6 +98,10 @@ def test_one_whole_row_of_each_class_stays(spark, classes):
     assert_same_rows(kept, clashing(rows[0] for rows in classes))
 
 
+def test_an_empty_table_has_no_classes(spark):
+    assert find_near_copies(documents(spark, [])).isEmpty()
+
+
 def test_components_of_a_shuffled_path_and_a_star(unbroadcast):
     path = Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:], strict=False), *((999, n) for n in range(200, 999)), (150, 150)]

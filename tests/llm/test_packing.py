@@ -74,6 +74,10 @@ def test_a_last_sequence_of_a_power_of_two_is_not_padded(spark):
     assert (row.n_tokens, bytes(row.ids)) == (4, bytes(16))
 
 
+def test_an_empty_table_gives_no_sequences(spark):
+    assert assemble_sequences(pack_documents(documents(spark, []))).isEmpty()
+
+
 def test_the_query_gives_the_checksum_of_each_piece(spark, small_dir, tokenizer):
     texts = rows_of(corpus_sql(small_dir, "SELECT doc_id, text FROM documents"))
     ids = {doc_id: np.array([*ids_of(tokenizer, text), 0], "<u4") for doc_id, text in texts}
