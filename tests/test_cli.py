@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillbook.cli import CREDENTIAL_VARIABLE, main
+from tillbook.jobs.curate import CLEAN_SALES
 from tillbook.jobs.entries import REJECTED_ENTRIES
 from tillbook.plans import accounts_sql, changes_sql, reports_sql
 from tillbook.schemas import ACCOUNTS, FEATURES, SALES
@@ -95,3 +96,14 @@ def test_a_refused_close_changes_no_sales_and_succeeds_on_mended_files(run, ware
     (inbox / "features2.csv").write_text("1,08/01/2021,60,,,,,,,,,false\n")
     run("restate", warehouse.location, inbox)
     assert_same_rows(warehouse.read(FEATURES).select("temperature"), [(60.0,)])
+
+
+def test_curated_tables_and_intake(run, warehouse, awkward_dir, tmp_path):
+    run("import", warehouse.location, awkward_dir, SALES)
+    run("clean", warehouse.location)
+    run("history", warehouse.location, awkward_dir)
+    clean = run_sql(awkward_dir, changes_sql.CLEAN_SALES_TABLE)
+    assert_same_rows(warehouse.read(CLEAN_SALES), clean)
+    assert "|version|" in run("asof", warehouse.location, "2021-02-01T12:00")
+    (tmp_path / "stores.csv").write_text("1,A,100\n2,B,50\n")
+    assert "|stores|stores.csv|2|" in run("intake", warehouse.location, tmp_path)
