@@ -106,6 +106,12 @@ def test_without_training_rows_nothing_is_named_and_only_blanks_are_rejected(spa
     assert_same_rows(found, [(1, "word", "und", 0.0, None, False), (2, "", "und", 0.0, None, True)])
 
 
+def test_a_column_of_too_many_labels_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.language.MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="lang has 3 values"):
+        train_identifier(labelled(spark, [(name, "word") for name in "abc"]))
+
+
 def test_held_out_documents_are_identified_and_kept(spark, medium_dir):
     truth = dict(rows_of(corpus_sql(medium_dir, "SELECT doc_id, lang FROM documents")))
     found = queries.document_languages(spark, medium_dir).collect()

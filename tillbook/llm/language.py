@@ -32,8 +32,9 @@ from tillbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Bounds the broadcast models, which take at most 24 bytes for each n-gram.
+# These bound the broadcast models, which take at most 24 bytes for each n-gram.
 MAX_NGRAMS = 4_000_000
+MAX_LANGUAGES = 2000
 
 # One labelled text in this many is kept from the trial models, to calibrate on.
 CALIBRATION_STRIDE = 10
@@ -42,7 +43,10 @@ CALIBRATION_STRIDE = 10
 MIN_CONFIDENCE = 0.1
 
 # The curve before any example: even odds at 1.65 times the usual cross-entropy.
-_PRIOR_CURVE = (5.0, -10.0, 0.0, 0.0)
+_PRIOR_CURVE = (5.0, -10.0)
+
+# A short text strays further by chance. At this length, its excess counts half.
+_TRUSTED_SYMBOLS = 50
 
 _SLICE_BYTES = 4 * 1024**2
 _ENTROPY_STEP = 0.02
@@ -78,11 +82,11 @@ class LanguageIdentifier:
         return sigmoid(self.evidence(names, entropy, lengths) @ self.curve)
 
     def evidence(self, names: np.ndarray, entropy: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The curve's features. Short texts stray further, so their length takes part."""
+        """The curve's features: a constant, and the excess over the usual cross-entropy."""
         most = max(self.usual.values())
         excess = np.log(entropy / [self.usual.get(name, most) for name in names])
-        noise = 1 / np.sqrt(lengths)
-        return np.column_stack((np.ones(len(names)), excess, noise, excess * noise))
+        trust = lengths / (lengths + _TRUSTED_SYMBOLS)
+        return np.column_stack((np.ones(len(names)), trust * excess))
 
 
 def train_identifier(
@@ -91,7 +95,8 @@ def train_identifier(
     """Learn from the whole text of every row that has a language and a letter.
 
     Repeated rows count each time, but copies of a text are calibrated on or not together. With too
-    few rows to calibrate on, the identifier rejects only texts without a letter.
+    few rows to calibrate on, the identifier rejects only texts without a letter. More than
+    ``MAX_LANGUAGES`` different labels are an error: such a column does not name languages.
     """
     text = whole_text(text_col)
     labelled = docs.select(
@@ -101,7 +106,11 @@ def train_identifier(
     ).filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
 
     symbols = symbol_table()
-    models = estimate_models(materialize(_gram_counts(labelled, symbols)), max_ngrams)
+    counts = materialize(_gram_counts(labelled, symbols))
+    languages = counts.filter(F.col("model").startswith(_FINAL)).select("model").distinct().count()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} has {languages} values, too many to be languages")
+    models = estimate_models(counts, max_ngrams)
     final, trial = (
         {name.removeprefix(kind): model for name, model in models.items() if name.startswith(kind)}
         for kind in (_FINAL, _TRIAL)
