@@ -25,7 +25,6 @@ from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
-RANGE_BYTES = 16 * 1024**2
 
 # The revisit profile that the WARC 1.1 standard defines for equal payloads.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,14 +74,16 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES, strict: bool = True
+    spark: SparkSession, folder: str, range_bytes: int | None = None, strict: bool = True
 ) -> DataFrame:
     """The records of all files in a folder: ``path``, ``offset``, ``fields`` and ``payload``.
 
     ``fields`` maps lower-case header names to their values. Files named ``*.gz`` must be compressed
     record by record. Where a file's chain of records breaks, the read fails; if not ``strict``, it
-    returns that file's records before the break. Executors open the files with ``pyarrow.fs``.
+    returns that file's records before the break. Executors open the files with ``pyarrow.fs``, in
+    ranges that are by default as large as the session's own file splits.
     """
+    range_bytes = range_bytes or spark._jconf.filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").load(Folder(spark, folder).literal_path(""))
     files = materialize(files.select("path", F.col("length").alias("size")).filter("size > 0"))
     ranges_of_file = F.ceil(F.col("size") / range_bytes)
