@@ -46,23 +46,27 @@ def remove_repeated_passages(
     spans = rows.mapInArrow(lambda batches: _combined_spans(batches, rule), _SPAN_COLUMNS)
     marked, repeats = attach(docs, key, materialize(_repeats_by_document(spans)))
 
-    cut = per_text(lambda texts, removed: _cut(texts, removed, rule), _RESULT_FIELDS)
-    removed = F.coalesce(F.col(repeats)["sentences"], F.array().cast("array<int>"))
-    outcome = marked.withColumn(repeats, cut(text, removed))
+    cut = per_text(lambda texts, masks: _cut(texts, masks, rule), _RESULT_FIELDS)
+    outcome = marked.withColumn(repeats, cut(text, F.col(repeats)["masks"]))
     return with_fields(outcome, _result(F.col(repeats), text_col)).drop(repeats)
 
 
 def _repeats_by_document(spans: DataFrame) -> DataFrame:
-    """For each document that has any: its ``key``, and the ``sentences`` under repeated spans."""
+    """For each document that has any: its ``key``, and ``masks`` of its repeated sentences."""
     order = (F.asc_nulls_last("id"), "text_hash", "start")
     occurrences = Window.partitionBy("high", "low").orderBy(*order)
     repeated = spans.withColumn("place", F.rank().over(occurrences)).filter(
         F.col("known") | (F.col("place") > 1)
     )
+    # One bit for each sentence, so that overlapping spans merge before they are shuffled.
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-    return repeated.groupBy(F.struct("id", "text_hash").alias("key")).agg(
-        F.array_distinct(F.flatten(F.collect_set(covered))).alias("sentences")
+    masks = (
+        repeated.select("id", "text_hash", F.explode(covered).alias("sentence"))
+        .groupBy("id", "text_hash", F.expr("sentence - sentence % 64").alias("first"))
+        .agg(F.expr("bit_or(shiftleft(1L, sentence % 64))").alias("bits"))
     )
+    by_document = masks.groupBy(F.struct("id", "text_hash").alias("key"))
+    return by_document.agg(F.collect_list(F.struct("first", "bits")).alias("masks"))
 
 
 def _result(outcome: Column, text_col: str) -> Column:
@@ -118,11 +122,14 @@ def _spans(rows: pa.RecordBatch, texts: pa.LargeStringArray, rule: SpanRule) ->
     )
 
 
-def _cut(texts: pa.LargeStringArray, numbers: pa.ListArray, rule: SpanRule) -> dict:
+def _cut(texts: pa.LargeStringArray, masks: pa.ListArray, rule: SpanRule) -> dict:
     sentences = Sentences(texts, rule)
-    counts, first = numbers.value_lengths().to_numpy(), sentences.first
+    first, owner = sentences.first, owners(masks.value_lengths().fill_null(0).to_numpy())
+    mask_starts, bits = (field.to_numpy() for field in masks.flatten().flatten())
+    mask, bit = np.nonzero(bits[:, None] >> np.arange(64) & 1)
     removed = np.zeros(first[-1], bool)
-    removed[first[owners(counts)] + numbers.flatten().to_numpy()] = True
+    removed[first[owner[mask]] + mask_starts[mask] + bit] = True
+    counts = np.bincount(owner[mask], minlength=len(texts))
     return {
         "text": [
             sentences.without(text, removed[first[text] : first[text + 1]]) if count else None
