@@ -76,12 +76,9 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, s
     """Join facts about some documents, which have a column ``key``, to the documents themselves.
 
     Returns the documents with one more column, a struct that is null without facts, and its name.
-    The documents are shuffled only if the facts measure too large to broadcast.
     """
-    name = _unused_name()
-    packed = broadcast_if_small(facts.select(F.struct("*").alias(name)), BROADCAST_BYTES)
-    own_key = _unused_name()
-    keyed = docs.withColumn(own_key, key)
+    name, own_key = _unused_name(), _unused_name()
+    packed, keyed = facts.select(F.struct("*").alias(name)), docs.withColumn(own_key, key)
     return keyed.join(packed, F.col(own_key) == F.col(name)["key"], "left").drop(own_key), name
 
 
@@ -89,11 +86,12 @@ def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts`` keeps, with all their columns.
 
     ``verdicts`` has one row for each ``key``: whether it is ``kept``, and how many rows have it,
-    as ``repeats``. Of the rows that repeat a kept key, exactly one stays.
+    as ``repeats``. Of the rows that repeat a kept key, exactly one stays. The documents are
+    shuffled only if the verdicts that change anything measure too large to broadcast.
     """
     affected = verdicts.filter(~F.col("kept") | (F.col("repeats") > 1))
     affected = materialize(affected.select("key", "kept"))
-    marked, verdict = attach(docs, key, affected)
+    marked, verdict = attach(docs, key, broadcast_if_small(affected, BROADCAST_BYTES))
     untouched = marked.filter(F.col(verdict).isNull()).drop(verdict)
     if affected.filter("kept").isEmpty():
         return untouched
