@@ -72,8 +72,9 @@ def _verdicts(
     if groups.filter(F.col("contested_content").isNotNull()).isEmpty():
         rows = rows.withColumn("content", F.lit(""))
     members = rows.groupBy("digest", "salt", "id", "content").agg(F.count("*").alias("repeats"))
+    # Every row has a group, but an inner join would digest each text again to test for null.
     return (
-        join_spread(members, groups, ["digest"])
+        join_spread(members, groups, ["digest"], "left")
         .filter(F.coalesce(F.col("contested_content") == F.col("content"), F.lit(True)))
         .withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
     )
