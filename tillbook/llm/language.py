@@ -48,7 +48,7 @@ _PRIOR_CURVE = (5.0, -10.0)
 # A short text strays further by chance. At this length, its excess counts half.
 _TRUSTED_SYMBOLS = 50
 
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _ENTROPY_STEP = 0.02
 _LETTER = r"\p{L}"
 _FINAL, _TRIAL = "final:", "trial:"

@@ -28,7 +28,7 @@ from tillbook.sources.scratch import materialize
 SEQUENCE_LENGTH = 1024
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_TOKENIZE_BYTES = 8 * 1024**2
+_TOKENIZE_BYTES = 4 * 1024**2
 
 _TOKEN_COLUMNS = "id long, local_start long, doc_tokens long, ids binary"
 _PIECE_COLUMNS = (

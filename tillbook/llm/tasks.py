@@ -38,6 +38,8 @@ def text_slices(
         texts = batch["text"].cast(pa.large_string())
         for rows in slices(pc.binary_length(texts).to_numpy(), max_bytes):
             yield batch[rows], texts[rows]
+        # A worker outlives its task, and Arrow would keep the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(
