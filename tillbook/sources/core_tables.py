@@ -47,7 +47,7 @@ class SalesTable(CoreTable):
 
         def merge(corrections: DataFrame) -> None:
             correct = partial(corrected_sales, corrections=corrections)
-            CoreTable.rewrite(self, correct, self.periods_of(corrections))
+            Table.rewrite(self, correct, self.periods_of(corrections))
 
         if self._pending.exists():
             self._pending.consume(merge, months)
