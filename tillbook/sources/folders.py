@@ -26,6 +26,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location with its file system named, which means the same on every machine."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def literal_path(self, name: str) -> str:
         """The full path, escaped so that Spark's readers do not take it for a glob."""
         return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path(name))
