@@ -2,13 +2,16 @@
 
 import gzip
 from itertools import accumulate
+from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus_sql, pages, with_clashes
 from tests.support import assert_same_rows, assert_same_table
-from tillbook.llm import queries, queries_sql
+from tillbook.llm import queries, queries_sql, warc
 from tillbook.llm.warc import read_warc, write_warc
 
 
@@ -74,6 +77,38 @@ def test_a_broken_chain_is_an_error_unless_told_otherwise(spark, tmp_path):
     assert_same_rows(read_warc(spark, str(tmp_path), strict=False).select("payload"), [(b"whole",)])
 
 
+@pytest.mark.parametrize(("gzip_level", "unpack"), [(1, gzip.decompress), (None, bytes)])
+def test_files_are_standard_and_listed_in_the_manifest(spark, tmp_path, gzip_level, unpack):
+    rows, folder = [(number, "u", f"<p>{number}</p>") for number in range(50)], tmp_path / "archive"
+    write_warc(pages(spark, rows).repartition(3), str(folder), gzip_level=gzip_level)
+    manifest = pq.read_table(list((folder / "_manifest").glob("*.parquet"))).to_pylist()
+    assert sum(entry["records"] for entry in manifest) == len(rows)
+    for entry in manifest:
+        stored = (folder / entry["file"]).read_bytes()
+        assert len(stored) == entry["bytes"]
+        assert unpack(stored).count(b"WARC/1.1\r\n") == entry["records"]
+    payloads = read_warc(spark, str(folder), range_bytes=3000).select("payload")
+    assert_same_rows(payloads, [(html.encode(),) for _, _, html in rows])
+    with pytest.raises(FileExistsError):
+        write_warc(pages(spark, rows), str(folder))
+
+
+def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    batch = pa.record_batch({"text": [record(b"one").decode(), record(b"two").decode()]})
+
+    def dying():
+        yield batch
+        raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 4))
+    with pytest.raises(ConnectionError):
+        list(warc._write_file(dying(), tmp_path.as_uri(), 1))
+    for _ in range(2):
+        list(warc._write_file(iter([batch]), tmp_path.as_uri(), 1))
+    monkeypatch.undo()
+    assert_same_rows(read_warc(spark, str(tmp_path)).select("payload"), [(b"one",), (b"two",)])
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "archive"))
     assert read_warc(spark, str(tmp_path / "archive")).isEmpty()

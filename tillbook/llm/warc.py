@@ -7,31 +7,41 @@ the start of the file then finds the one true entry into each range, in a number
 with the logarithm of a file's ranges, and only the records that follow from there are read.
 """
 
+import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.arrays import SLICE_BYTES
+from tillbook.llm.arrays import SLICE_BYTES, SLICE_ROWS
 from tillbook.llm.frames import join_wide, salt_of, salts_seen, whole_text
+from tillbook.llm.tasks import text_slices
 from tillbook.llm.warc_records import Extent, payload_of
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
+GZIP_LEVEL = 3
 
 # The revisit profile that the WARC 1.1 standard defines for equal payloads.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
+# Hadoop's names of file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _RECORD_COLUMNS = "path string, offset long, fields map<string, string>, payload binary"
+_MANIFEST_COLUMNS = "file string, records long, bytes long"
 
 
 def write_warc(
@@ -39,6 +49,7 @@ def write_warc(
     folder: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    gzip_level: int | None = GZIP_LEVEL,
 ) -> None:
     """Write one record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
@@ -48,10 +59,15 @@ def write_warc(
     are all responses. A null id or url leaves out its field, and white space in a url is
     percent-encoded. Other columns are ignored, and an empty table gives an empty archive.
 
-    Records are built from column expressions and go through Spark's text writer, so a lost
-    executor leaves no partial file. Beside the standard fields they have ``Page-ID``,
-    ``Payload-Length`` and, in a revisit, ``Refers-To-Page-ID``.
+    Beside the standard fields, records have ``Page-ID``, ``Payload-Length`` and, in a revisit,
+    ``Refers-To-Page-ID``. Each task writes one ``.warc.gz`` file, compressed record by record, or a
+    plain ``.warc`` if ``gzip_level`` is None. A file stays hidden until it is whole, so a lost
+    executor neither cuts nor doubles records. The Parquet table ``_manifest`` lists each ``file``
+    with its ``records`` and ``bytes``, and is committed once all are there.
     """
+    target = Folder(pages.sparkSession, folder)
+    if target.exists(""):
+        raise FileExistsError(folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(
         F.col("page_id").cast("long").alias("id"),
@@ -70,7 +86,11 @@ def write_warc(
     rows = join_wide(rows, originals, ["content"], "left")
     is_revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original.id"))
     rows = rows.withColumn("original", F.when(is_revisit, F.col("original")))
-    rows.select(_record(page, F.col("original"), date)).write.text(folder, lineSep="\r\n\r\n")
+    records, uri = rows.select(_record(page, F.col("original"), date).alias("text")), target.uri()
+    files = records.mapInArrow(
+        lambda batches: _write_file(batches, uri, gzip_level), _MANIFEST_COLUMNS
+    )
+    files.write.parquet(target.path("_manifest"))
 
 
 def read_warc(
@@ -117,7 +137,7 @@ def _record_id(page: Column, date: str) -> Column:
 
 
 def _record(page: Column, original: Column, date: str) -> Column:
-    """A whole record but for the two line ends after it. ``original`` is null for a response."""
+    """A whole record. ``original`` is null for a response."""
     size, is_revisit = F.octet_length("payload"), original.isNotNull()
     http_header = F.concat(F.lit(_HTTP_HEADER), size.cast("string"), F.lit("\r\n\r\n"))
     fields = {
@@ -138,7 +158,29 @@ def _record(page: Column, original: Column, date: str) -> Column:
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    return F.concat(header, http_header, F.when(is_revisit, "").otherwise(F.col("payload")))
+    payload = F.when(is_revisit, "").otherwise(F.col("payload"))
+    return F.concat(header, http_header, payload, F.lit("\r\n\r\n"))
+
+
+def _write_file(
+    batches: Iterator[pa.RecordBatch], uri: str, gzip_level: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's records, if any. All attempts at the task give their file the same name."""
+    parts = (texts.cast(pa.large_binary()).to_pylist() for _, texts in text_slices(batches))
+    if (first := next(parts, None)) is None:
+        return
+    system, folder = _file_system(uri)
+    system.create_dir(folder)
+    draft, count, size = f"{folder}/_{uuid.uuid4().hex}", 0, 0
+    with system.open_output_stream(draft, compression=None) as file:
+        for records in chain([first], parts):
+            if gzip_level is not None:
+                records = [zlib.compress(record, gzip_level, wbits=31) for record in records]
+            count, size = count + len(records), size + file.write(b"".join(records))
+    suffix = "warc" if gzip_level is None else "warc.gz"
+    name = f"part-{TaskContext.get().partitionId():05d}.{suffix}"
+    system.move(draft, f"{folder}/{name}")
+    yield pa.record_batch({"file": [name], "records": [count], "bytes": [size]})
 
 
 def _entries(files: DataFrame, candidates: DataFrame, most_ranges: int) -> DataFrame:
@@ -165,14 +207,15 @@ def _extents(
         for row in batch.to_pylist():
             path, start = row["path"], row["offset"]
             end = min((start // range_bytes + 1) * range_bytes, row["size"])
-            with _open(path) as file:
+            system, name = _file_system(path)
+            with system.open_input_file(name) as file:
                 yield path, start, end, Extent(file, start, end, path.endswith(".gz"))
 
 
-def _open(path: str) -> pa.NativeFile:
-    """Open a path as Spark lists it, which is a URI without its escapes."""
-    system, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
-    return system.open_input_file(name)
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path for a URI as Spark lists it, which is without its escapes."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -195,14 +238,14 @@ def _records(
     batches: Iterator[pa.RecordBatch], range_bytes: int, strict: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for path, offset, end, extent in _extents(batches, range_bytes):
-        rows, sent = [], offset
+        rows, held = [], 0
         while offset < end and (record := extent.record(offset)):
             values = (path, offset, record.fields, payload_of(record))
             rows.append(dict(zip(schema.names, values, strict=True)))
-            offset = record.successor
-            if offset - sent >= SLICE_BYTES:
+            offset, held = record.successor, held + len(record.block)
+            if held >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, sent = [], offset
+                rows, held = [], 0
         if offset < end and strict:
             raise ValueError(f"No whole WARC record at byte {offset} of {path}")
         yield pa.RecordBatch.from_pylist(rows, schema)
