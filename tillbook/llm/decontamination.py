@@ -7,9 +7,12 @@ Words are those of ``words``. A window is ``window_words`` consecutive words of
 fewer words is one window, and one without words matches nothing. Every document row is judged by
 itself, so repeated rows get the same result, and a null text has no words. Repeated items count
 once. An item without an id marks words but is not listed. An empty benchmark hits nothing.
+
+For a Chinese or Japanese benchmark, pass ``split_ideographs``: only whole lines match without it.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -39,8 +42,11 @@ _HIT_FIELDS = "n_words long, hit_words array<int>, item_ids array<string>"
 class WindowIndex:
     """The different windows of some items: their hashes, their words and who has them."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
-        words = Words(pa.array([text for _, text in items], pa.large_string()))
+    def __init__(
+        self, items: list[tuple[str | None, str]], window_words: int, split_ideographs: bool = False
+    ):
+        self.split_ideographs = split_ideographs
+        words = Words(pa.array([text for _, text in items], pa.large_string()), split_ideographs)
         self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
         self._spellings = words.spellings(np.arange(len(words.starts)))
 
@@ -101,6 +107,7 @@ def find_contamination(
     text_col: str = "text",
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
+    split_ideographs: bool = False,
 ) -> DataFrame:
     """The documents with what a ``benchmark`` of ``item_id`` and ``text`` hits in them.
 
@@ -114,32 +121,46 @@ def find_contamination(
     A benchmark of more than ``shard_bytes`` is broadcast in several parts, one for each pass over
     the documents, with the same result.
     """
-    scanned = _scan(docs, benchmark, text_col, window_words, shard_bytes)
+    scanned = _scan(docs, benchmark, text_col, window_words, shard_bytes, split_ideographs)
     return unpack(scanned, F.col("hits"))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    window_words: int = WINDOW_WORDS,
+    split_ideographs: bool = False,
 ) -> DataFrame:
     """The documents that are not contaminated, unchanged and with all their columns."""
-    scanned = _scan(docs, benchmark, text_col, window_words, SHARD_BYTES)
+    scanned = _scan(docs, benchmark, text_col, window_words, SHARD_BYTES, split_ideographs)
     return scanned.filter(~F.col("hits.contaminated")).select("doc.*")
 
 
 def remove_benchmark_spans(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    window_words: int = WINDOW_WORDS,
+    split_ideographs: bool = False,
 ) -> DataFrame:
     """All documents, with every run of hit words cut out of the text. A null text stays null."""
-    scanned = _scan(docs, benchmark, text_col, window_words, SHARD_BYTES)
+    scanned = _scan(docs, benchmark, text_col, window_words, SHARD_BYTES, split_ideographs)
     is_hit = F.col("hits.n_hit") > 0
     to_cut = F.when(is_hit, whole_text(f"doc.{text_col}")).otherwise("")
-    cut = per_text(_cut_words, "text string")(to_cut, "hits.hit_words")["text"]
+    cut_words = partial(_cut_words, split_ideographs=split_ideographs)
+    cut = per_text(cut_words, "text string")(to_cut, "hits.hit_words")["text"]
     text = F.when(is_hit, cut).otherwise(F.col(f"doc.{text_col}"))
     return unpack(scanned, F.struct(text.alias(text_col)))
 
 
 def _scan(
-    docs: DataFrame, benchmark: DataFrame, text_col: str, window_words: int, shard_bytes: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str,
+    window_words: int,
+    shard_bytes: int,
+    split_ideographs: bool,
 ) -> DataFrame:
     """Each row as the struct ``doc``, beside the struct ``hits``."""
     no_hits = F.struct(
@@ -148,7 +169,7 @@ def _scan(
     )
     scanned = docs.select(F.struct("*").alias("doc"), no_hits.alias("hits"))
     for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        index = share(docs.sparkSession, WindowIndex(items, window_words))
+        index = share(docs.sparkSession, WindowIndex(items, window_words, split_ideographs))
         scanned = _add_hits(materialize(scanned) if number else scanned, index, text_col)
     n_hit = F.size("hits.hit_words").cast("long")
     contaminated = (n_hit > 0) & (WORDS_PER_HIT * n_hit >= F.col("hits.n_words"))
@@ -181,7 +202,7 @@ def _add_hits(scanned: DataFrame, index: Broadcast, text_col: str) -> DataFrame:
 
 
 def _hits(index: WindowIndex, texts: pa.LargeStringArray) -> dict:
-    words = Words(texts)
+    words = Words(texts, index.split_ideographs)
     first, lengths, windows = index.occurrences(words)
     hit = np.unique(ranges(first, lengths))
     owner = words.text_of(hit)
@@ -194,9 +215,9 @@ def _hits(index: WindowIndex, texts: pa.LargeStringArray) -> dict:
     }
 
 
-def _cut_words(texts: pa.LargeStringArray, hit_words: pa.ListArray) -> dict:
+def _cut_words(texts: pa.LargeStringArray, hit_words: pa.ListArray, split_ideographs: bool) -> dict:
     """The texts without these words, and without what stands between two neighbours of them."""
-    words = Words(texts)
+    words = Words(texts, split_ideographs)
     owner = owners(hit_words.value_lengths().to_numpy())
     hit = words.first[owner] + hit_words.flatten().to_numpy()
     starts, ends = words.starts[hit], words.ends[hit]

@@ -26,7 +26,7 @@ class Shingles:
     """
 
     def __init__(self, texts: pa.LargeStringArray, size: int):
-        words = Words(texts)
+        words = Words(texts, split_ideographs=True)
         owner, first, lengths = words.windows(size)
         hashes = RunHashes(words.hashes()).at(first, lengths)
         every_text = np.arange(len(texts) + 1)

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.words import RunHashes, Words
+from tillbook.llm.words import RunHashes, Words, wide_characters
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -14,6 +14,7 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _STOPS, _CLOSERS, _SPACES = map(_byte_set, (b".!?", b"\"')]", b" \t\r\n"))
+_WIDE_STOPS = [*map(ord, "。！？")]
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,12 @@ class Sentences:
     """The sentences of several texts, numbered through; text ``t`` has those from ``first[t]``.
 
     A sentence ends at a line feed, or at white space after a full stop, a question mark or an
-    exclamation mark. What follows it up to the next sentence belongs to it.
+    exclamation mark. The Chinese and Japanese forms of these marks need no white space. What
+    follows a sentence up to the next one belongs to it.
     """
 
     def __init__(self, texts: pa.LargeStringArray, rule: SpanRule):
-        self._rule, self._words = rule, (words := Words(texts))
+        self._rule, self._words = rule, (words := Words(texts, split_ideographs=True))
         self._word_hashes = words.hashes()
         breaks = _breaks(np.frombuffer(words.data, np.uint8))
         opening = np.searchsorted(words.starts, breaks)
@@ -91,6 +93,8 @@ def _breaks(data: np.ndarray) -> np.ndarray:
     after = 1 + np.flatnonzero(_STOPS[data])
     after += _CLOSERS[data[after]]
     ends = np.append(after[_SPACES[data[after]]], np.flatnonzero(data == ord("\n")))
+    places, codes = wide_characters(data)
+    ends = np.append(ends, places[np.isin(codes, _WIDE_STOPS)] + 2)
     return np.append(0, np.sort(ends) + 1)
 
 

@@ -2,6 +2,9 @@
 
 A word is a run of ASCII letters, digits and characters beyond ASCII. Only A to Z are lower-cased,
 so words do not depend on a locale or a Unicode version and can be found in the UTF-8 bytes.
+
+Chinese and Japanese are written without spaces, so a whole paragraph would be one such word. With
+``split_ideographs``, each ideograph begins a word, and their punctuation separates words too.
 """
 
 import numpy as np
@@ -14,10 +17,23 @@ from tillbook.llm.arrays import cut_bytes, joined_bytes, mix, offsets_of, owners
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
+# The punctuation of Chinese and Japanese.
+_WIDE_PUNCTUATION = "\N{IDEOGRAPHIC SPACE}、。〈〉《》「」『』【】！（），．：；？"
+
+# The ideographs of the Basic Multilingual Plane.
+_FIRST_IDEOGRAPH, _LAST_IDEOGRAPH = 0x3400, 0x9FFF
+
 # Odd multipliers, one for each independent hash of a run.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and code point of each character that takes three bytes of valid UTF-8."""
+    places = np.flatnonzero(data & 0xF0 == 0xE0)
+    high, middle, low = (data[places + byte].astype(np.int32) for byte in range(3))
+    return places, (high & 0x0F) << 12 | (middle & 0x3F) << 6 | low & 0x3F
+
+
 class Words:
     """The words of several texts, numbered through.
 
@@ -26,13 +42,12 @@ class Words:
     ``starts[w]`` up to ``ends[w]``.
     """
 
-    def __init__(self, texts: pa.LargeStringArray):
+    def __init__(self, texts: pa.LargeStringArray, split_ideographs: bool = False):
         nothing, line_feed = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
         lines = pc.binary_join_element_wise(texts, nothing, line_feed)
         self.data, self.text_starts = joined_bytes(lines)
         self._folded = self.data.translate(_FOLD) + bytes(8)
-        inside = np.frombuffer(self._folded, np.uint8) != 0
-        self._edges = np.flatnonzero(np.diff(inside, prepend=False))
+        self._edges = _edges(np.frombuffer(self._folded, np.uint8), split_ideographs)
         self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
         self.first = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.first)
@@ -92,3 +107,15 @@ class RunHashes:
         """The hash of the run of ``length`` words from each word on, also across texts."""
         differences = self._sums[length:] - self._sums[:-length]
         return differences * self._unshift[: len(differences)]
+
+
+def _edges(folded: np.ndarray, split_ideographs: bool) -> np.ndarray:
+    """The start and the end of each word in turn. One word may end where the next starts."""
+    inside, joints = folded != 0, []
+    if split_ideographs:
+        places, codes = wide_characters(folded)
+        inside[places[np.isin(codes, [*map(ord, _WIDE_PUNCTUATION)]), None] + np.arange(3)] = False
+        is_ideograph = (codes >= _FIRST_IDEOGRAPH) & (codes <= _LAST_IDEOGRAPH)
+        joints = np.repeat(places[is_ideograph & inside[places - 1]], 2)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    return np.insert(edges, np.searchsorted(edges, joints), joints) if len(joints) else edges
