@@ -1,7 +1,8 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Each takes DataFrames and returns one; ``queries`` applies them to the tables of a data folder.
-Ids are integers. They need be neither unique nor filled: each operator says what it makes of that.
+Ids are integers or strings, and keep their type. They need be neither unique nor filled: each
+operator says what it makes of that.
 """
 
 import sys

@@ -53,9 +53,7 @@ def find_exact_copies(
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, unchanged and with all their columns."""
     verdicts = _verdicts(docs, id_col, text_col, sha256)
-    key = F.struct(
-        F.col(id_col).cast("long").alias("id"), sha256(normalized(text_col)).alias("digest")
-    )
+    key = F.struct(F.col(id_col).alias("id"), sha256(normalized(text_col)).alias("digest"))
     return keep_rows(docs, key, verdicts.withColumn("key", F.struct("id", "digest")))
 
 
@@ -63,9 +61,8 @@ def _verdicts(
     docs: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column]
 ) -> DataFrame:
     """For each id and text: how many rows have them, and the group that they belong to."""
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"), normalized(text_col).alias("content")
-    ).select("*", digest(F.col("content")).alias("digest"), salt_of("id"))
+    rows = docs.select(F.col(id_col).alias("id"), normalized(text_col).alias("content"))
+    rows = rows.select("*", digest(F.col("content")).alias("digest"), salt_of("id"))
     groups = materialize(_combine(rows))
 
     # Where the stages found one text behind every digest, rows can find their group without it.

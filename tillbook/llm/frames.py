@@ -32,6 +32,11 @@ def unpack(packed: DataFrame, struct: Column) -> DataFrame:
     return _select_with_fields(packed, "doc", struct)
 
 
+def with_id_type(rows: DataFrame, columns: str) -> str:
+    """A list of columns in which ``{id}`` stands for the type of the rows' column ``id``."""
+    return columns.format(id=rows.schema["id"].dataType.simpleString())
+
+
 def id_order(*tie_breakers: str) -> Column:
     """A struct that sorts by the column ``id``, nulls last, and then by the columns named."""
     return F.struct(F.col("id").isNull().alias("unnumbered"), "id", *tie_breakers)

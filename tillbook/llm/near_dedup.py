@@ -81,7 +81,7 @@ def drop_near_copies(
 
 
 def _identity(id_col: str, text_col: str) -> list[Column]:
-    return [F.col(id_col).cast("long").alias("id"), sha256(whole_text(text_col)).alias("digest")]
+    return [F.col(id_col).alias("id"), sha256(whole_text(text_col)).alias("digest")]
 
 
 def _verdicts(

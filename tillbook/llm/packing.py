@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import cut_bytes, joined_bytes, offsets_of, owners, ranges, slices
-from tillbook.llm.frames import whole_text
+from tillbook.llm.frames import whole_text, with_id_type
 from tillbook.llm.tasks import text_slices
 from tillbook.llm.tokens import Encoder
 from tillbook.sources.scratch import materialize
@@ -30,9 +30,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _TOKENIZE_BYTES = 4 * 1024**2
 
-_TOKEN_COLUMNS = "id long, local_start long, doc_tokens long, ids binary"
+_TOKEN_COLUMNS = "id {id}, local_start long, doc_tokens long, ids binary"
 _PIECE_COLUMNS = (
-    "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 
 
@@ -62,14 +62,16 @@ def pack_documents(
     stored_as = np.dtype("<u2" if largest_id < 2**16 else "<u4")
     vocabulary = context.broadcast(definition)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     tokens = rows.mapInArrow(
-        lambda batches: _tokenize(batches, vocabulary, end_id, stored_as), _TOKEN_COLUMNS
+        lambda batches: _tokenize(batches, vocabulary, end_id, stored_as),
+        with_id_type(rows, _TOKEN_COLUMNS),
     )
     tokens = materialize(tokens.withColumn("part", F.spark_partition_id()))
     part_starts = context.broadcast(_partition_starts(tokens))
     pieces = tokens.mapInArrow(
-        lambda batches: _cut(batches, part_starts.value, sequence_length, stored_as), _PIECE_COLUMNS
+        lambda batches: _cut(batches, part_starts.value, sequence_length, stored_as),
+        with_id_type(rows, _PIECE_COLUMNS),
     )
     return pieces.withColumnRenamed("id", id_col)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import owners
-from tillbook.llm.frames import attach, whole_text, with_fields
+from tillbook.llm.frames import attach, whole_text, with_fields, with_id_type
 from tillbook.llm.sentences import Sentences, SpanRule
 from tillbook.llm.tasks import per_text, text_slices
 from tillbook.sources.scratch import materialize
@@ -26,7 +26,7 @@ DEFAULT_RULE = SpanRule()
 
 _COMBINE_BYTES = 16 * 1024**2
 
-_SPAN_COLUMNS = "high long, low long, id long, text_hash long, start int, length int, known boolean"
+_SPAN_COLUMNS = "high long, low long, id {id}, text_hash long, start int, length int, known boolean"
 _RESULT_FIELDS = "text string, n_sentences long, n_removed_sentences long"
 
 
@@ -41,9 +41,11 @@ def remove_repeated_passages(
     the same text are one document given twice, and get the same result.
     """
     text = whole_text(text_col)
-    key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
     rows = docs.select(key.alias("key"), text.alias("text")).select("key.*", "text")
-    spans = rows.mapInArrow(lambda batches: _combined_spans(batches, rule), _SPAN_COLUMNS)
+    spans = rows.withColumn("id_hash", F.hash("id")).mapInArrow(
+        lambda batches: _combined_spans(batches, rule), with_id_type(rows, _SPAN_COLUMNS)
+    )
     marked, repeats = attach(docs, key, materialize(_repeats_by_document(spans)))
 
     cut = per_text(lambda texts, masks: _cut(texts, masks, rule), _RESULT_FIELDS)
@@ -94,7 +96,7 @@ def _combined_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterat
         yield pa.record_batch(
             {
                 "high": np.where(known, spans["text_hash"].to_numpy(), high),
-                "low": np.where(known, spans["id"].fill_null(0).to_numpy(), low),
+                "low": np.where(known, spans["id_hash"].to_numpy(), low),
                 **{name: spans[name] for name in ("id", "text_hash", "start", "length")},
                 "known": known,
             }
@@ -114,8 +116,7 @@ def _spans(rows: pa.RecordBatch, texts: pa.LargeStringArray, rule: SpanRule) ->
         {
             "high": sentences.span_hashes(start, stop, 0).view(np.int64),
             "low": sentences.span_hashes(start, stop, 1).view(np.int64),
-            "id": rows["id"].take(text),
-            "text_hash": rows["text_hash"].take(text),
+            **{name: rows[name].take(text) for name in ("id", "id_hash", "text_hash")},
             "start": (start - sentences.first[text]).astype(np.int32),
             "length": (stop - start).astype(np.int32),
         }

@@ -56,7 +56,7 @@ def write_warc(
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the row with the largest id is a ``response`` and the others are
     ``revisit`` records that refer to it. A null id is the smallest; rows that tie for the largest
-    are all responses. A null id or url leaves out its field, and white space in a url is
+    are all responses. A null id or url leaves out its field, and white space in either is
     percent-encoded. Other columns are ignored, and an empty table gives an empty archive.
 
     Beside the standard fields, records have ``Page-ID``, ``Payload-Length`` and, in a revisit,
@@ -70,8 +70,8 @@ def write_warc(
         raise FileExistsError(folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(
-        F.col("page_id").cast("long").alias("id"),
-        _without_white_space(F.col("url").cast("string")).alias("url"),
+        F.col("page_id").alias("id"),
+        _without_white_space(F.col("url")).alias("url"),
         whole_text("html").alias("payload"),
     )
     # SHA-1 is what the format records, but it has known collisions and so decides nothing here.
@@ -123,10 +123,11 @@ def read_warc(
     )
 
 
-def _without_white_space(url: Column) -> Column:
+def _without_white_space(value: Column) -> Column:
+    text = value.cast("string")
     for character in " \t\r\n":
-        url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return url
+        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return text
 
 
 def _record_id(page: Column, date: str) -> Column:
@@ -150,8 +151,8 @@ def _record(page: Column, original: Column, date: str) -> Column:
         "WARC-Refers-To": _record_id(original, date),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": F.when(is_revisit, date),
-        "Page-ID": page["id"],
-        "Refers-To-Page-ID": original["id"],
+        "Page-ID": _without_white_space(page["id"]),
+        "Refers-To-Page-ID": _without_white_space(original["id"]),
         "Payload-Length": size,
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http_header) + F.when(is_revisit, 0).otherwise(size),
