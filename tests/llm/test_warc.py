@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import corpus_sql, pages, with_clashes
 from tests.support import assert_same_rows, assert_same_table
 from tillbook.llm import queries, queries_sql, warc
-from tillbook.llm.warc import read_warc, write_warc
+from tillbook.llm.warc import read_warc, restore_pages, write_warc
 
 
 def record(block: bytes, extra: bytes = b"") -> bytes:
@@ -109,6 +109,16 @@ def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path,
     assert_same_rows(read_warc(spark, str(tmp_path)).select("payload"), [(b"one",), (b"two",)])
 
 
+def test_revisits_get_their_payload_back_if_the_response_is_there(spark, tmp_path):
+    rows = [*((number, f"u{number}", "é" * 600) for number in range(200)), (None, None, "")] * 2
+    write_warc(pages(spark, rows), str(tmp_path / "archive"))
+    records = read_warc(spark, str(tmp_path / "archive"))
+    restored = restore_pages(records).withColumn("page_id", F.col("page_id").cast("long"))
+    assert_same_rows(restored, rows)
+    orphans = restore_pages(records.filter("fields['warc-type'] = 'revisit'"))
+    assert_same_rows(orphans.select("html"), [(None,)] * 398)
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "archive"))
     assert read_warc(spark, str(tmp_path / "archive")).isEmpty()

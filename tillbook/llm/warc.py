@@ -23,9 +23,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import SLICE_BYTES, SLICE_ROWS
-from tillbook.llm.frames import join_wide, salt_of, salts_seen, whole_text
+from tillbook.llm.frames import (
+    BROADCAST_BYTES,
+    join_spread,
+    join_wide,
+    salt_of,
+    salts_seen,
+    whole_text,
+)
 from tillbook.llm.tasks import text_slices
 from tillbook.llm.warc_records import Extent, payload_of
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize
 
@@ -123,6 +131,36 @@ def read_warc(
     )
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The strings ``page_id``, ``url`` and ``html`` of each response and revisit in ``records``.
+
+    A revisit gets the payload of the response that it refers to, or null if that is not among the
+    records. Payloads are read as UTF-8, and a missing field is null. Other records are left out.
+    The revisits of one response may be any number: they are spread over many tasks.
+    """
+    fields, columns = F.col("fields"), ("page_id", "url", "html")
+    rows = materialize(
+        records.filter(fields["warc-type"].isin("response", "revisit")).select(
+            fields["page-id"].alias("page_id"),
+            fields["warc-target-uri"].alias("url"),
+            whole_text("payload").alias("html"),
+            (fields["warc-type"] == "revisit").alias("is_revisit"),
+            fields["warc-record-id"].alias("record"),
+            fields["warc-refers-to"].alias("original"),
+        )
+    )
+    responses = rows.filter(~F.col("is_revisit"))
+    revisits = rows.filter("is_revisit").select("page_id", "url", "original", salt_of("record"))
+    wanted = materialize(revisits.groupBy("original").agg(salts_seen()))
+    originals = (
+        responses.select(F.col("record").alias("original"), "html")
+        .join(broadcast_if_small(wanted, BROADCAST_BYTES), "original")
+        .dropDuplicates(["original"])
+    )
+    restored = join_spread(revisits, originals, ["original"], "left")
+    return responses.select(*columns).union(restored.select(*columns))
+
+
 def _without_white_space(value: Column) -> Column:
     text = value.cast("string")
     for character in " \t\r\n":
