@@ -20,6 +20,13 @@ UNSEEN = {
     "The article is licensed under a Creative Commons Attribution licence.": "CC-BY",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "© 2021 Example Press. ALL RIGHTS RESERVED": "proprietary",
+    "Reuse it under https://creativecommons.org/licenses/by-sa/3.0/": "CC-BY-SA",
+    "See http://creativecommons.org/licenses/by-nc-nd/2.0/ for the terms.": "CC-BY-NC",
+    "Photo: https://creativecommons.org/licenses/by/4.0/": "CC-BY",
+    "The plug-in is made available under the Eclipse Public License 2.0.": "EPL",
+    "Map data is available under the Open Database License.": "ODbL",
+    "Distributed under the Boost Software License, Version 1.0.": "BSL",
+    "The eclipse gave the open database a boost.": UNKNOWN,
     "He lost his fishing license under a bridge.": UNKNOWN,
     "She studied at MIT and works for the public.": UNKNOWN,
     "Licensed under the Frobnicator Research License.": UNKNOWN,

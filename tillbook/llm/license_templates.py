@@ -1,11 +1,17 @@
 """How licences are named and announced. The classifier learns from these wordings."""
 
-# Each family's usual names, and its identifier in the SPDX list.
+# Each family's usual names, its identifier in the SPDX list, and any address that pages link to.
 NAMES = {
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
     "Apache": ("Apache License", "Apache Licence", "Apache Software License", "Apache-2.0"),
     "BSD": ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
-    "CC-BY": ("Creative Commons Attribution", "CC BY", "CC-BY-4.0"),
+    "BSL": ("Boost Software License", "Boost Software Licence", "BSL-1.0"),
+    "CC-BY": (
+        "Creative Commons Attribution",
+        "CC BY",
+        "CC-BY-4.0",
+        "creativecommons.org/licenses/by",
+    ),
     "CC-BY-NC": (
         "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial-NoDerivatives",
@@ -13,16 +19,36 @@ NAMES = {
         "CC BY-NC",
         "CC BY-NC-ND",
         "CC BY-NC-SA",
+        "creativecommons.org/licenses/by-nc",
+        "creativecommons.org/licenses/by-nc-nd",
+        "creativecommons.org/licenses/by-nc-sa",
+    ),
+    "CC-BY-ND": (
+        "Creative Commons Attribution-NoDerivatives",
+        "CC BY-ND",
+        "CC-BY-ND-4.0",
+        "creativecommons.org/licenses/by-nd",
+    ),
+    "CC-BY-SA": (
+        "Creative Commons Attribution-ShareAlike",
+        "CC BY-SA",
+        "CC-BY-SA-4.0",
+        "creativecommons.org/licenses/by-sa",
     ),
-    "CC-BY-ND": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND", "CC-BY-ND-4.0"),
-    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC-BY-SA-4.0"),
+    "EPL": ("Eclipse Public License", "EPL-1.0", "EPL-2.0"),
     "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL"),
     "GPL": ("GNU General Public License", "GNU GPL", "GPL", "GPL-3.0", "GPLv2", "GPLv3"),
     "ISC": ("ISC License", "ISC Licence", "ISC"),
     "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL", "LGPLv3"),
     "MIT": ("MIT License", "MIT Licence", "MIT"),
     "MPL": ("Mozilla Public License", "MPL", "MPL-2.0"),
-    "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
+    "ODbL": ("Open Database License", "ODbL", "ODbL-1.0"),
+    "public-domain": (
+        "CC0",
+        "Creative Commons Zero",
+        "Unlicense",
+        "creativecommons.org/publicdomain/zero",
+    ),
 }
 
 # Sentences of the notices that the licences themselves prescribe, and other set wordings.
