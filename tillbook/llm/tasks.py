@@ -1,6 +1,8 @@
 """Running batch functions over a text column, in slices of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -38,8 +40,7 @@ def text_slices(
         texts = batch["text"].cast(pa.large_string())
         for rows in slices(pc.binary_length(texts).to_numpy(), max_bytes):
             yield batch[rows], texts[rows]
-        # A worker outlives its task, and Arrow would keep the memory that it has freed.
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
 
 def per_text(
@@ -59,7 +60,15 @@ def per_text(
             found = function(texts[rows], *(column[rows] for column in columns[1:]))
             values = [pa.array(found[field.name], field.type) for field in arrow_type]
             parts.append(pa.StructArray.from_arrays(values, fields=list(arrow_type)))
+        _release_freed_memory()
         return pa.concat_arrays(parts)
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and Arrow and the C library would keep what they have freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
