@@ -15,7 +15,7 @@ from tillbook.jobs.restatements import UNUSABLE_FEATURE_LINES, merge_features, m
 from tillbook.jobs.upkeep import replace_keys
 from tillbook.operators.audits import count_line_defects, sales_defects, with_line_defects
 from tillbook.operators.entries import accepted_entries, check_entries
-from tillbook.operators.joins import broadcast_if_small, join_lookup
+from tillbook.operators.joins import join_sparse
 from tillbook.operators.merges import SALES_KEY, corrected_keys, restated_sales, without_keys
 from tillbook.schemas import FEATURES, SALES, SCHEMAS, STORES
 from tillbook.session import run_together, small_frame
@@ -119,8 +119,8 @@ def _reconcile(stored: DataFrame, staged: DataFrame, added: DataFrame, winners:
     The expectation is booked from the corrections themselves, without the merge's operators.
     """
     corrections = winners.dropna(subset=list(SALES_KEY))
-    marks = broadcast_if_small(corrections.select(*SALES_KEY, F.lit("replaced").alias("account")))
-    incoming = join_lookup(stored.unionByName(added), marks, SALES_KEY, "left", copies=1)
+    marks = corrections.select(*SALES_KEY, F.lit("replaced").alias("account"))
+    incoming = join_sparse(stored.unionByName(added), marks, SALES_KEY, "left")
     postings = (
         incoming.select(F.coalesce("account", F.lit("expected")).alias("account"), "weekly_sales")
         .union(corrections.where(~F.col("is_void")).select(F.lit("expected"), "weekly_sales"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs.upkeep import replace_keys
-from tillbook.operators.joins import broadcast_if_small, join_lookup
+from tillbook.operators.joins import join_sparse
 from tillbook.operators.merges import (
     SALES_KEY,
     corrected_keys,
@@ -54,8 +54,8 @@ def new_winners(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     applied = _by_month(warehouse, APPLIED_CORRECTIONS)
     if not applied.periods():
         return issued
-    keys = broadcast_if_small(corrected_keys(issued))
-    rivals = join_lookup(applied.read(applied.periods_of(issued)), keys, SALES_KEY, "left_semi")
+    keys = corrected_keys(issued)
+    rivals = join_sparse(applied.read(applied.periods_of(issued)), keys, SALES_KEY, "left_semi")
     # The mark comes last in the order of precedence, so a redelivery loses to its own record.
     both = issued.withColumn("applied", F.lit(False)).unionByName(
         rivals.withColumn("applied", F.lit(True))

@@ -27,18 +27,17 @@ def replace_keys(
 ) -> None:
     """In one step, delete every stored row that matches one of the distinct ``keys``, and add rows.
 
-    Only the periods that the keys fall in are rewritten. Keys that are few enough are broadcast,
-    and the stored rows then go from their old files to new ones without any shuffle.
+    Only the periods that the keys fall in are rewritten. The rows that stay go from their old files
+    to new ones without a shuffle, but for the few that ``join_sparse`` has to look up.
     """
     if table.has_taken(batch):
         return
-    small = fits_broadcast(keys)
-    keys = touching = F.broadcast(keys) if small else keys
-    if small and "week_date" not in keys.columns:
+    touching = keys
+    if "week_date" not in keys.columns and fits_broadcast(keys):
         # Such keys do not tell their periods. Looking them up costs far less than rewriting all.
-        touching = table.read().join(keys, keys.columns, "left_semi")
+        touching = table.read().join(F.broadcast(keys), keys.columns, "left_semi")
     delete, periods = partial(without_keys, keys=keys), table.periods_of(touching)
-    table.rewrite(delete, periods, batch, adding=rows, regroup=not small, verify=verify)
+    table.rewrite(delete, periods, batch, adding=rows, regroup=False, verify=verify)
 
 
 def delete_by_key(table: Table, keys: DataFrame) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillbook.operators.key_filter import sift
+
 DEFAULT_COPIES = 8
 BROADCAST_BYTES = 64 * 1024**2
 
@@ -77,3 +79,24 @@ def join_lookup(
         joined = salted.join(replicated, [*keys, _SALT], how)
     added = [name for name in joined.columns if name not in (*rows.columns, _SALT)]
     return joined.select(*rows.columns, *added)
+
+
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, copies: int = 1
+) -> DataFrame:
+    """``join_lookup`` for stored rows of which most match nothing. Those are not shuffled.
+
+    A lookup that ``fits_broadcast`` is broadcast. Of a larger one only a filter of its keys is, and
+    the rows that pass it are joined exactly; ``rows`` are then read twice if the rest is wanted.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if fits_broadcast(lookup):
+        return join_lookup(rows, F.broadcast(lookup), keys, how, copies=1)
+    candidates, rest = sift(rows, lookup.select(*keys))
+    joined = join_lookup(candidates, lookup, keys, how, copies)
+    if how in ("inner", "left_semi"):
+        return joined
+    if how == "left_anti":
+        # Few rows are left in each task, and would be written as that many tiny files.
+        joined = joined.hint("rebalance")
+    return joined.unionByName(rest, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import known
 from tillbook.functions.dates import parse_week_date
-from tillbook.operators.joins import DEFAULT_COPIES, broadcast_if_small, join_lookup
+from tillbook.operators.joins import DEFAULT_COPIES, join_sparse
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.weeks import STORE_WEEK
 from tillbook.schemas import FEATURES, SALES, SCHEMAS
@@ -20,7 +20,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A key of one column, such as a store or a login, can be a hot one and is salted.
     """
     copies = DEFAULT_COPIES if len(keys.columns) == 1 else 1
-    return join_lookup(rows, keys, keys.columns, "left_anti", copies)
+    return join_sparse(rows, keys, keys.columns, "left_anti", copies)
 
 
 def has_sales_key() -> Column:
@@ -57,7 +57,7 @@ def restated_sales(winners: DataFrame) -> DataFrame:
 def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """The sales with the latest correction of each key in place of that key's rows."""
     winners = latest_corrections(corrections)
-    kept = without_keys(sales, broadcast_if_small(corrected_keys(winners)))
+    kept = without_keys(sales, corrected_keys(winners))
     return kept.unionByName(restated_sales(winners))
 
 

@@ -46,6 +46,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(name))

@@ -20,6 +20,7 @@ from collections import Counter, deque
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +32,9 @@ from tillbook.sources.layouts import PERIOD, Layout
 # A replaced folder outlives this many further changes, for the sake of queries still reading it.
 GRACE_VERSIONS = 10
 
+# A task sorts the rows that it writes by period, at over ten times their size in Parquet.
+REWRITE_TASK_BYTES = 16 * 1024**2
+
 # Some periods of a table; None stands for all of its rows.
 Periods = Collection[int] | None
 
@@ -217,7 +221,7 @@ class Table:
             return
         old = version.folders_of(periods)
         arrange = version.layout.grouped if regroup else version.layout.labelled
-        stored = self._rows(version, old)
+        stored = self._rows_in_slices(version, old)
         rows = arrange(version.conform(change(stored)))
         if adding is not None:
             rows = rows.union(version.layout.grouped(version.conform(adding)))
@@ -271,6 +275,22 @@ class Table:
             return small_frame(self.spark, [], version.schema)
         return self.spark.read.schema(version.schema).parquet(*map(self._folder.path, folders))
 
+    def _rows_in_slices(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        """``_rows`` in tasks of about ``REWRITE_TASK_BYTES``, so that writing them does not spill.
+
+        Spark spreads each scan over all cores, so scans of a few folders each make smaller tasks.
+        """
+        limit = REWRITE_TASK_BYTES * self.spark.sparkContext.defaultParallelism
+        scans, filled = [[]], 0
+        for folder in folders:
+            size = self._folder.size(folder)
+            if filled and filled + size > limit:
+                scans.append([])
+                filled = 0
+            scans[-1].append(folder)
+            filled += size
+        return reduce(DataFrame.union, (self._rows(version, scan) for scan in scans))
+
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         write = self._folder.claim("data")
         self._save(rows, version.layout, self._folder.path(write))
