@@ -7,7 +7,7 @@ from tillbook.functions.columns import computed_once, known
 from tillbook.functions.dates import guess_week_date, is_friday, nearest_friday, parse_week_date
 from tillbook.functions.numbers import rounded_amount, to_cents
 from tillbook.operators.forecast import next_week
-from tillbook.operators.joins import broadcast_if_small, join_lookup
+from tillbook.operators.joins import join_lookup, join_sparse
 from tillbook.operators.merges import SALES_KEY, corrected_keys, latest_corrections, restated_sales
 from tillbook.operators.performance import store_averages
 from tillbook.operators.weeks import STORE_DEPT, STORE_WEEK, week_totals
@@ -35,9 +35,9 @@ def date_repairs(sales: DataFrame) -> DataFrame:
         )
     )
     slot = [*STORE_DEPT, "proposed_date"]
-    wanted = broadcast_if_small(misdated.select(*slot).distinct())
+    wanted = misdated.select(*slot).distinct()
     posted = sales.select(*SALES_KEY).toDF(*slot)
-    taken = join_lookup(posted, wanted, slot, "left_semi", copies=1).distinct()
+    taken = join_sparse(posted, wanted, slot, "left_semi").distinct()
     fills_gap = known("proposed_date") & F.col("taken").isNull()
     marked = join_lookup(misdated, taken.withColumn("taken", F.lit(True)), slot, "left")
     return marked.select(*misdated.columns, fills_gap.alias("fills_gap"))
@@ -78,24 +78,27 @@ def slipped_decimals(sales: DataFrame, fewest_rows: int = 8, deviations: float =
 def correction_impact(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per store that corrections would change, its average and forecast before and after.
 
-    Both versions come from one scan: sales rows are only marked as removed, and summed with the
-    restated rows into weeks that have two totals.
+    Both versions come from one aggregate: sales rows are only marked as removed, and summed with
+    the restated rows into weeks that have two totals.
     """
     winners = materialize(latest_corrections(corrections))
-    marks = broadcast_if_small(corrected_keys(winners).withColumn("removed", F.lit(True)))
+    marks = corrected_keys(winners).withColumn("removed", F.lit(True))
     rows = (
-        join_lookup(sales.where(known("store")), marks, SALES_KEY, "left", copies=1)
+        join_sparse(sales.where(known("store")), marks, SALES_KEY, "left")
         .unionByName(restated_sales(winners).withColumn("added", F.lit(True)), True)
         .fillna(False, ["removed", "added"])
     )
+    # With a store's weeks side by side, each summary below shuffles stores and not weeks.
     weeks = materialize(
-        rows.groupBy(*STORE_WEEK).agg(
+        rows.groupBy(*STORE_WEEK)
+        .agg(
             F.count("*").alias("rows"),
             F.count_if("removed").alias("removed_rows"),
             F.count_if("added").alias("added_rows"),
             F.sum(F.when(~F.col("added"), to_cents())).alias("before"),
             F.sum(F.when(~F.col("removed"), to_cents())).alias("after"),
         )
+        .hint("rebalance", "store")
     )
 
     def figures(version: str, absent_rows: Column) -> DataFrame:
